@@ -30,6 +30,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, glob: str) -> list[str]:
+        """The paths that fit a glob."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(glob)) or []]
+
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"cannot create {folder}")

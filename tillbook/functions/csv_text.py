@@ -9,35 +9,50 @@ quotes. Backslashes and spaces are plain text, and empty lines are no records.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.sql_text import sql_name
+
 # All quantifiers are possessive, so matching takes linear time and no stack, however long a field.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _NOT_BYTE_ORDER_MARK = r"(?!\A\x{FEFF})"
 _RECORD = rf"(?=[^\r\n]){_NOT_BYTE_ORDER_MARK}{_FIELD}(?:,{_FIELD})*+"
+_QUOTE = "'\"'"
 
 
-def records(text: Column) -> Column:
-    """All records of a file, the header first, without line ends or a byte-order mark."""
+def records(text: str) -> Column:
+    """All records in a column of CSV text, without line ends or a byte-order mark."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_record(text: Column) -> Column:
-    """A file's header record; null if it has no records."""
+def first_record(text: str) -> Column:
+    """The header record in a column of CSV text; null if it has no records."""
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def fields(record: str) -> Column:
+    """The fields in a column of records, still in their quotes."""
+    record = sql_name(record)
+    quoted = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"
+    return F.expr(f"if(contains({record}, {_QUOTE}), {quoted}, split({record}, ','))")
+
+
+def unquoted(field: str) -> Column:
+    """The text that a column of fields stands for."""
+    return F.expr(_unquoted(sql_name(field)))
+
+
+def names(header: str) -> Column:
+    """The column names in a column of header records; none for a missing header."""
+    quoted = f"regexp_extract_all({sql_name(header)} || ',', r'({_FIELD}),', 1)"
+    return F.expr(f"coalesce(transform({quoted}, cell -> {_unquoted('cell')}), array())")
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    in_quotes = field.startswith('"') & field.endswith('"')
-    return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def quote_count(text: str) -> Column:
+    """The number of double quotes in a column of text."""
+    text = sql_name(text)
+    return F.expr(f"octet_length({text}) - octet_length(replace({text}, {_QUOTE}))")
 
 
-def names(header: Column) -> Column:
-    """The column names in a header record; none for a missing one."""
-    return F.coalesce(F.transform(fields(header), unquoted), F.array())
+def _unquoted(field: str) -> str:
+    in_quotes = f"startswith({field}, {_QUOTE}) AND endswith({field}, {_QUOTE})"
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"if({in_quotes}, replace({inner}, repeat({_QUOTE}, 2), {_QUOTE}), {field})"

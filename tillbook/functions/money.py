@@ -6,19 +6,28 @@ from pyspark.sql import functions as F
 # Spark orders NaN above infinity. Two plain comparisons exclude both and reach the Parquet scan.
 IS_SALE_SQL = "sales_amount > 0 AND sales_amount < CAST('Infinity' AS DOUBLE)"
 
-# Amounts to six decimals. Sums of these are exact, so ranks and ties are the same in every run.
-EXACT_AMOUNT_TYPE = "DECIMAL(28, 6)"
-
 
 def is_sale() -> Column:
     """Whether a fact row's ``sales_amount`` is finite and above zero."""
     return F.expr(IS_SALE_SQL)
 
 
-def exact_sum(amount: Column | str = "sales_amount") -> Column:
-    """The exact sum of amounts rounded to six decimals; 0 if none of them is finite."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount.try_cast(EXACT_AMOUNT_TYPE)), F.lit(0))
+def exact_sum_sql(amount: str = "sales_amount") -> str:
+    """SQL text for the decimal sum of amounts that are each rounded to six decimals.
+
+    Whole units and millionths are added up apart. Both sums are exact for totals below 9e15, so
+    ranks and ties are the same in every run, and no row pays for decimal arithmetic. An amount
+    that is null, no number or beyond 1e20 counts as 0.
+    """
+    counted = f"if(abs({amount}) < 1e20, {amount}, 0d)"
+    units = f"try_cast(sum(rint({counted})) AS DECIMAL(28, 0))"
+    millionths = f"sum(CAST(rint(({counted} - rint({counted})) * 1e6) AS BIGINT))"
+    return f"({units} + {millionths} * 0.000001)"
+
+
+def exact_sum(amount: str = "sales_amount") -> Column:
+    """The aggregate that ``exact_sum_sql`` spells, for a column or an SQL expression."""
+    return F.expr(exact_sum_sql(amount))
 
 
 def round_to_cents(exact_total: Column) -> Column:

@@ -2,15 +2,18 @@
 
 Spark's casts are more generous than a loader should be: they take ``1d`` and ``inf`` for numbers
 and a bare time for an instant today. So each reader checks the spelling first, and gives null
-for whatever it cannot read.
+for whatever it cannot read. The readers take column names and are written as SQL, because every
+job applies them to many columns and Spark builds such an expression in a single call.
 """
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+from tillbook.functions.sql_text import sql_list, sql_name
+
+NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 PLAIN_INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 INSTANT_PATTERN = rf"\A{DATE_PATTERN}(?: [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?\z"
@@ -25,48 +28,68 @@ MISSING_MARKS = (
 CANCELLATION_PREFIX = "C"
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(column: str) -> Column:
     """Spark orders NaN above infinity, so one comparison rules out both."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({sql_name(column)}) < double('Infinity')")
 
 
-def is_integer(value: Column) -> Column:
+def is_integer(column: str) -> Column:
     """Whether a number is whole and fits 64 bits."""
-    return (value == F.rint(value)) & (value >= -(2.0**63)) & (value < 2.0**63)
+    value = sql_name(column)
+    return F.expr(f"{value} = rint({value}) AND {value} >= -pow(2, 63) AND {value} < pow(2, 63)")
 
 
-def is_plain_integer(text: Column) -> Column:
+def is_plain_integer(column: str) -> Column:
     """Whether text is a 64-bit integer written without a decimal point or an exponent."""
-    return text.rlike(PLAIN_INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
+    text = _text(column)
+    fits = f"octet_length({text}) < 19 OR try_cast({text} AS BIGINT) IS NOT NULL"
+    return F.expr(f"{text} RLIKE r'{PLAIN_INTEGER_PATTERN}' AND ({fits})")
 
 
-def read_number(text: Column) -> Column:
+def read_number(column: str) -> Column:
     """The finite double that text spells in decimal or exponent form, spaces around it allowed."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(value), value)
+    return F.expr(_number(column))
+
 
+def read_instant(column: str, formats: Sequence[str] = ()) -> Column:
+    """The UTC instant that ``yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]`` names, in any session time zone.
 
-def read_instant(text: Column) -> Column:
-    """The UTC instant that ``yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]`` names, in any session time zone."""
-    zoned = F.concat(text, F.when(F.octet_length(text) == 10, " 00:00:00Z").otherwise("Z"))
+    Other text is tried against ``formats``, Spark date-time patterns without a zone, in order.
+    """
+    text = _text(column)
+    zoned = f"{text} || if(octet_length({text}) = 10, ' 00:00:00Z', 'Z')"
     # Parsing a zone per row is slow. The optimizer folds that branch away in a UTC session.
-    spelt = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(zoned)
-    return F.when(text.rlike(INSTANT_PATTERN), spelt.try_cast("timestamp_ltz"))
+    spelt = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, {zoned})"
+    usual = f"if({text} RLIKE r'{INSTANT_PATTERN}', try_cast({spelt} AS TIMESTAMP_LTZ), NULL)"
+    others = [F.try_to_timestamp(F.expr(f"{text} || 'Z'"), F.lit(f"{form}X")) for form in formats]
+    return F.coalesce(F.expr(usual), *others)
 
 
-def read_customer(text: Column) -> Column:
+def read_customer(column: str) -> Column:
     """A customer number as plain digits: ``300127.0``, ``0300127`` and ``300127.9`` are one."""
-    value = text.try_cast("double")
-    beyond_64_bits = F.when(is_finite(value), F.format_string("%.0f", value))
-    digits = F.coalesce(value.try_cast("bigint").cast("string"), beyond_64_bits)
-    return F.when(text.rlike(NUMBER_PATTERN), digits)
+    value = _number(column)
+    within_64_bits = f"string(try_cast({value} AS BIGINT))"
+    beyond = f"if({value} IS NULL, NULL, format_string('%.0f', {value}))"
+    return F.expr(f"coalesce({within_64_bits}, {beyond})")
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(column: str) -> Column:
     """Null for an empty field or a missing mark; any other text unchanged."""
-    return F.when(~text.isin("", *MISSING_MARKS), text)
+    text = sql_name(column)
+    return F.expr(f"if({text} IN {sql_list(('', *MISSING_MARKS))}, NULL, {text})")
 
 
 def is_cancellation(column: str = "invoice_no", prefix: str = CANCELLATION_PREFIX) -> Column:
     """Never null: a line without an invoice number is no cancellation."""
-    return F.coalesce(F.col(column).startswith(prefix), F.lit(False))
+    return F.col(column).startswith(prefix).eqNullSafe(True)
+
+
+def _text(column: str) -> str:
+    return f"string({sql_name(column)})"
+
+
+def _number(column: str) -> str:
+    text = _text(column)
+    value = f"if({text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS DOUBLE), NULL)"
+    # The remainder keeps finite values and makes overflows NaN, without parsing the text twice.
+    return f"nanvl({value} % double('Infinity'), NULL)"

@@ -11,9 +11,9 @@ from tillbook.operators.cleaning import drop_undated
 from tillbook.operators.frames import union_batches
 from tillbook.operators.masters import country_master, merge_master, product_master
 from tillbook.session import run_together
+from tillbook.sources.copies import copy_files
 from tillbook.sources.daily_csv import write_daily_csv
-from tillbook.sources.files import copy_files, is_narrow, read_files, spread
-from tillbook.sources.landing import classify_files
+from tillbook.sources.landing import classify_files, shop_files
 from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv, write_master_csv
 from tillbook.sources.workbooks import read_workbooks
 from tillbook.storage import checkpoint, checkpoint_measuring
@@ -71,10 +71,9 @@ def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataF
     listed as missing and logged as an error, but holds nothing back.
     """
     require(source=source, target=target)
-    files = read_files(spark, source)
-    wanted = classify_files(files).where(F.isnotnull("kind"))
-    wanted = spread(wanted, "file_path") if is_narrow(files) else wanted
-    copies = checkpoint(copy_files(wanted, f"{target}/{RAW_AREA}"))
+    files = shop_files(spark, source)
+    wanted = files.spread(classify_files(files.rows).where(F.isnotnull("kind")), "file_path")
+    copies = checkpoint(copy_files(wanted, f"{target}/{RAW_AREA}", files.root))
     is_missing = F.isnull("size_bytes")
     manifest, missing = checkpoint_measuring(
         _manifest(copies).select(
@@ -99,8 +98,7 @@ def landing_manifest(spark: SparkSession, source: str, require_masters: bool = F
 
     With ``require_masters``, a missing one raises ``FileNotFoundError`` instead.
     """
-    size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
-    manifest = _manifest(read_files(spark, source).select("file_path", size))
+    manifest = _manifest(shop_files(spark, source).rows.select("file_path", "size_bytes"))
     if require_masters and (missing := manifest.where(F.isnull("size_bytes")).first()):
         raise FileNotFoundError(f"the master {missing.file_path} has not landed")
     return manifest

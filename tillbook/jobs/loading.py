@@ -113,7 +113,7 @@ def load_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame:
     Loading a date again doubles it. Use ``replace_day`` to reload one.
     """
     require(warehouse=warehouse, source=source, day=day)
-    zone = open_landing(warehouse.spark, source).of_day(as_date(day))
+    zone = open_landing(warehouse.spark, source, as_date(day))
     fact = warehouse.fact_table()
     report = load_files(zone, fact)
     return report.withColumn("table_rows", F.lit(fact.read().count()).cast("bigint"))
@@ -127,7 +127,7 @@ def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame
     """
     require(warehouse=warehouse, source=source, day=day)
     day = as_date(day)
-    with validated(open_landing(warehouse.spark, source).of_day(day)) as delivery:
+    with validated(open_landing(warehouse.spark, source, day)) as delivery:
         fact = warehouse.fact_table()
         fact.recover()
         fact.overwrite(delivery.rows.where(F.col("invoice_date") == day), [day])

@@ -11,11 +11,13 @@ from tillbook.jobs.arguments import require
 from tillbook.operators.frames import distinct_days, union_batches
 from tillbook.operators.marts import daily_summary
 from tillbook.operators.products import product_dimension
-from tillbook.operators.skew import Lookup, join_lookup, repeat_rows
+from tillbook.operators.skew import Lookup, repeat_rows
 from tillbook.operators.validation import loadable_rows
 from tillbook.schema import FACT_COLUMNS
 from tillbook.sources.warehouse import Warehouse
-from tillbook.storage import checkpoint, checkpoint_measuring, spilled
+from tillbook.storage import checkpoint, checkpoint_measuring
+
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
@@ -30,18 +32,15 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     require(warehouse=warehouse)
     fact = warehouse.fact_table()
     fact.recover()
-    # Typing merges spellings, which must stay apart to tell a redelivered row from another row.
-    spelt = F.struct("line_no", "quantity", "invoice_ts", "unit_price", "customer_id")
-    origin = ("file_date", "source_file", "spelling")
-    with spilled(loadable_rows(lines.withColumn("spelling", spelt), *origin)) as delivered:
-        newest = Lookup.of(_newest_files(delivered), "invoice_no", "file_date", "source_file")
-        incoming = newest.join_to(delivered, "semi")
-        invoices = newest.keyed_by("invoice_no")
-        outdated = invoices.join_to(fact.read().select("invoice_no", "invoice_date"), "semi")
-        outdated = checkpoint(outdated.distinct())
-        days = distinct_days(union_batches(outdated, incoming), "invoice_date")
-        untouched = invoices.join_to(fact.read(days), "anti")
-        fact.rewrite(untouched.unionByName(incoming.distinct().drop(*origin)), days)
+    newest = Lookup.of(_newest_files(lines), "invoice_no", "file_date", "source_file")
+    incoming = loadable_rows(newest.join_to(lines, "semi").distinct())
+    invoices = newest.keyed_by("invoice_no")
+    outdated, found = checkpoint_measuring(
+        invoices.join_to(fact.read().select("invoice_no", "invoice_date"), "semi").distinct(),
+        days=F.collect_set("invoice_date"),
+    )
+    staying = invoices.join_to(fact.read(found["days"]), "anti")
+    fact.rewrite(staying.unionByName(incoming), found["days"])
 
     changes = union_batches(
         invoices.rows.select("invoice_no", F.lit(True).alias("is_delivered")),
@@ -101,6 +100,29 @@ def repair_double_loads(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def compact_fact_table(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Rewrite the days that appends have left in several files of less than ``small_bytes`` each.
+
+    Sizes are judged by their mean, so one late line does not cause a large day to be rewritten.
+    Returns each day with its rows, its files before and after, and whether it was ``compacted``.
+    """
+    require(warehouse=warehouse)
+    fact = warehouse.fact_table()
+    fact.recover()
+    scattered = (F.col("files") > 1) & (F.col("mean_bytes") < small_bytes)
+    before, found = checkpoint_measuring(
+        _files_per_day(fact.read()).select(
+            "invoice_date", F.col("files").alias("files_before"), scattered.alias("compacted")
+        ),
+        days=F.collect_set(F.when(F.col("compacted"), F.col("invoice_date"))),
+    )
+    if found["days"]:
+        fact.rewrite(fact.read(found["days"]), found["days"])
+    return before.join(_files_per_day(fact.read()), "invoice_date").selectExpr(
+        "invoice_date", "row_count", "files_before", "files AS files_after", "compacted"
+    )
+
+
 def store_daily_summary(warehouse: Warehouse, days: Iterable[date] | None = None) -> None:
     """Compute the stored day-by-country mart anew for the given days, or for all."""
     fact, mart = warehouse.fact_table(), warehouse.daily_summary_table()
@@ -134,12 +156,23 @@ def store_product_dimension(warehouse: Warehouse, fact: DataFrame, listed: DataF
     return warehouse.replace("products", product_dimension(fact, listed))
 
 
-def _newest_files(delivered: DataFrame) -> DataFrame:
-    files = delivered.select("invoice_no", "file_date", "source_file").distinct()
+def _newest_files(lines: DataFrame) -> DataFrame:
+    """For each invoice, the last file in which it has a loadable line."""
+    loadable = loadable_rows(lines, "file_date", "source_file")
+    files = loadable.select("invoice_no", "file_date", "source_file").distinct()
     newest = F.max(F.struct("file_date", "source_file")).alias("newest")
     return files.groupBy("invoice_no").agg(newest).select("invoice_no", "newest.*")
 
 
+def _files_per_day(stored: DataFrame) -> DataFrame:
+    files = stored.groupBy("invoice_date", "_metadata.file_name", "_metadata.file_size").count()
+    return files.groupBy("invoice_date").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("files"),
+        F.avg("file_size").alias("mean_bytes"),
+    )
+
+
 def _gcd(numbers: Column) -> Column:
     def step(pair: Column, _: Column) -> Column:
         return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))

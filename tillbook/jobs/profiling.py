@@ -10,7 +10,7 @@ from tillbook.jobs.arguments import require
 from tillbook.operators import profiling
 from tillbook.session import run_together
 from tillbook.sources.landing import open_landing
-from tillbook.sources.tables import literal_path
+from tillbook.sources.tables import read_parquet
 from tillbook.storage import spilled
 
 
@@ -38,6 +38,6 @@ def profile_landing_zone(spark: SparkSession, source: str, target: str) -> dict[
         def write(name: str) -> DataFrame:
             report = reports[name](lines)
             report.write.parquet(f"{target}/{name}", mode="overwrite")
-            return spark.read.schema(report.schema).parquet(literal_path(f"{target}/{name}"))
+            return read_parquet(spark, f"{target}/{name}", report.schema)
 
         return dict(zip(reports, run_together(spark, *(partial(write, name) for name in reports))))

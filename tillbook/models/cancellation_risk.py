@@ -1,6 +1,7 @@
 """The chance that a purchase is cancelled soon after."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tillbook.models.logistic import fit_probability, sigmoid
 from tillbook.operators.cleaning import coerce_timestamp, drop_incomplete, normalize_customer_id
 from tillbook.operators.frames import with_columns_once
 from tillbook.operators.running import with_running
-from tillbook.operators.skew import Lookup, join_lookup
+from tillbook.operators.skew import Lookup, join_each, join_lookup
+from tillbook.session import run_together
 from tillbook.storage import checkpoint
 
 _PAIR = ("customer_id", "stock_code")
@@ -47,7 +49,7 @@ def cancellation_risk_model(
     pairs = history.rows.withColumnRenamed("past_family", "family")
     bought, taken_back = pairs.agg(F.sum("bought"), F.sum("taken_back")).first()
     usual_rate = ((taken_back or 0) + 1) / ((bought or 0) + 2)
-    records = [_track_record(pairs, group) for group in _GROUPS]
+    records = run_together(lines.sparkSession, *(partial(_track_record, pairs, g) for g in _GROUPS))
 
     # An example must not count its own outcome as evidence, so its pair is taken out of the totals.
     own = F.col("bought"), F.col("taken_back")
@@ -61,9 +63,9 @@ def cancellation_risk_model(
         usual_odds = F.log(F.lit(usual_rate / (1 - usual_rate)))
         probability = sigmoid(usual_odds + sum(F.col(lift) for lift in _LIFTS) / 2)
 
-    new = history.join_to(purchases.where(F.col("invoice_ts") >= cutoff), "left")
-    new = new.withColumn("habit", F.log1p(F.coalesce("bought", F.lit(0))))
-    scored = _with_lifts(new, records, usual_rate, F.lit(0), F.lit(0))
+    new = purchases.where(F.col("invoice_ts") >= cutoff)
+    scored = _with_lifts(new, [history, *records], usual_rate, F.lit(0), F.lit(0))
+    scored = scored.withColumn("habit", F.log1p(F.coalesce("bought", F.lit(0))))
     return scored.select(*_MOMENT, probability.alias("probability"), "cancelled")
 
 
@@ -71,7 +73,7 @@ def _labelled_purchases(lines: DataFrame, window: timedelta) -> DataFrame:
     """One row per customer, product and time of purchase, with ``family`` and ``cancelled``."""
     named = drop_incomplete(lines, ["invoice_no", *_PAIR])
     typed = normalize_customer_id(coerce_timestamp(named), on_error="null")
-    is_purchase = ~is_cancellation() & (read_number(F.col("quantity")) > 0)
+    is_purchase = ~is_cancellation() & (read_number("quantity") > 0)
     family = F.xxhash64(F.upper(F.substring_index(F.trim("description"), " ", 1)))
     moments = checkpoint(
         with_columns_once(drop_incomplete(typed, _MOMENT), {"is_purchase": is_purchase})
@@ -93,7 +95,7 @@ def _labelled_purchases(lines: DataFrame, window: timedelta) -> DataFrame:
 
 def _track_record(pairs: DataFrame, group: str) -> Lookup:
     totals = pairs.groupBy(group).agg(
-        F.sum("bought").alias("group_bought"), F.sum("taken_back").alias("group_taken_back")
+        F.sum("bought").alias(f"{group}_bought"), F.sum("taken_back").alias(f"{group}_taken_back")
     )
     return Lookup.of(totals, group)
 
@@ -106,9 +108,10 @@ def _with_lifts(
     own_taken_back: Column,
 ) -> DataFrame:
     """Add the log of each group's cancellations over those expected, both raised by one."""
-    observed = F.coalesce("group_taken_back", F.lit(0)) - own_taken_back
-    expected = usual_rate * (F.coalesce("group_bought", F.lit(0)) - own_bought)
-    for record, name in zip(records, _LIFTS):
-        rows = record.join_to(rows, "left").withColumn(name, F.log1p(observed) - F.log1p(expected))
-        rows = rows.drop("group_bought", "group_taken_back")
-    return rows
+
+    def lift(group: str) -> Column:
+        observed = F.coalesce(f"{group}_taken_back", F.lit(0)) - own_taken_back
+        expected = usual_rate * (F.coalesce(f"{group}_bought", F.lit(0)) - own_bought)
+        return F.log1p(observed) - F.log1p(expected)
+
+    return join_each(rows, records, "left").withColumns(dict(zip(_LIFTS, map(lift, _GROUPS))))

@@ -70,8 +70,8 @@ def _invoice_traits(fact: DataFrame) -> DataFrame:
         F.round(F.avg(log_quantity), 6).alias("usual_quantity"), F.count("*").alias("product_lines")
     )
     products = habits.join(median_prices(fact), "stock_code", "left")
-    price_error = F.when(is_finite(price), F.abs(F.log(price) - F.log("median_price")))
-    finite_amount = F.when(is_finite(amount), amount).otherwise(0.0)
+    price_error = F.when(is_finite("unit_price"), F.abs(F.log(price) - F.log("median_price")))
+    finite_amount = F.when(is_finite("sales_amount"), amount).otherwise(0.0)
     return (
         join_lookup(fact, products, ["stock_code"])
         .groupBy("invoice_no")

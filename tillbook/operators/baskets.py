@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import positive_sales
 from tillbook.operators.frames import union_batches
-from tillbook.operators.skew import Lookup, join_lookup
+from tillbook.operators.skew import Lookup, join_each, join_lookup
 from tillbook.session import task_count
 from tillbook.storage import checkpoint, checkpoint_measuring
 
@@ -138,9 +138,11 @@ class Baskets:
         return within.union(_across_tiles(tiles, basket, tasks)) if self.has_large else within
 
 
-def product_pair_affinity(fact: DataFrame, min_invoices: int = 3) -> DataFrame:
+def product_pair_affinity(
+    fact: DataFrame, min_invoices: int = 3, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """The pairs of products that are bought together, with confidence both ways and lift."""
-    baskets = Baskets.of(fact)
+    baskets = Baskets.of(fact, tile_size)
     together = F.col("pair_invoices")
     return baskets.pair_counts(min_invoices).withColumns(
         {
@@ -178,10 +180,12 @@ def _across_tiles(tiles: DataFrame, basket: list[str], tasks: int) -> DataFrame:
 
 
 def _with_products(pairs: DataFrame, products: Lookup) -> DataFrame:
-    for end in ("a", "b"):
-        names = {"stock_code": end, "invoices": f"{end}_invoices", "mask": f"{end}_mask"}
-        pairs = products.renamed(names).join_to(pairs)
-    return pairs
+    """Add the invoices and mask of both ends. Salted joins read their input more than once."""
+    ends = [
+        products.renamed({"stock_code": end, "invoices": f"{end}_invoices", "mask": f"{end}_mask"})
+        for end in ("a", "b")
+    ]
+    return join_each(pairs if products.fits_broadcast else checkpoint(pairs), ends)
 
 
 def _shared_bulk_baskets() -> Column:

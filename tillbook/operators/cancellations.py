@@ -68,20 +68,20 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
 
 def net_sales_by_day_country(lines: DataFrame) -> DataFrame:
     """Gross sales less cancellations, each on its own day. A day's net may be negative."""
-    cancelled, amount = is_cancellation(), F.col("sales_amount")
-    gross = exact_sum(F.when(~cancelled, amount))
-    taken_back = exact_sum(F.when(cancelled, F.abs(amount)))
+    gross = exact_sum("if(cancelled, 0, sales_amount)")
+    taken_back = exact_sum("if(cancelled, abs(sales_amount), 0)")
     return (
         lines.transform(coerce_numeric)
         .transform(coerce_timestamp)
         .transform(drop_incomplete)
         .transform(with_sales_amount)
-        .where(cancelled | (amount > 0))
+        .withColumn("cancelled", is_cancellation())
+        .where("cancelled OR sales_amount > 0")
         .groupBy(utc_day().alias("invoice_date"), "country")
         .agg(
             gross.cast("double").alias("gross_amount"),
             taken_back.cast("double").alias("cancelled_amount"),
-            F.count_if(cancelled).alias("cancelled_rows"),
+            F.count_if("cancelled").alias("cancelled_rows"),
             (gross - taken_back).cast("double").alias("net_amount"),
         )
     )

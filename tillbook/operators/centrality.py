@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import Baskets
+from tillbook.operators.baskets import TILE_SIZE, Baskets
 from tillbook.operators.skew import Lookup, hot_keys, join_lookup
 from tillbook.session import run_together, task_count
 from tillbook.storage import checkpoint, checkpoint_measuring
 
 
 def product_copurchase_rank(
-    baskets: Baskets, iterations: int = 20, damping: float = 0.85
+    fact: DataFrame, iterations: int = 20, damping: float = 0.85, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each product's ``partner_count`` and ``score``. An edge weighs the baskets with both ends."""
+    baskets = Baskets.of(fact, tile_size)
     partners, (scores, unlinked_score) = run_together(
         baskets.items.sparkSession,
         lambda: checkpoint(baskets.partner_counts()),

@@ -24,18 +24,21 @@ ESSENTIAL_FIELDS = ("quantity", "unit_price", "invoice_ts")
 
 
 def coerce_timestamp(
-    lines: DataFrame, column: str = "invoice_ts", strict: bool = False
+    lines: DataFrame, column: str = "invoice_ts", strict: bool = False, formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a column as UTC instants. Unreadable text becomes null, or fails if ``strict``."""
+    """Read a column as UTC instants. Unreadable text becomes null, or fails if ``strict``.
+
+    ``formats`` names further spellings to accept, such as ``M/d/yyyy H:mm``.
+    """
     if isinstance(lines.schema[column].dataType, TimestampType):
         return lines
-    instant = read_instant(_text(column))
+    instant = read_instant(column, formats)
     return with_columns_once(lines, {column: _or_fail(instant, column) if strict else instant})
 
 
 def coerce_numeric(lines: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Read columns as doubles. Unreadable text becomes null."""
-    return with_columns_once(lines, {column: read_number(_text(column)) for column in columns})
+    return with_columns_once(lines, {column: read_number(column) for column in columns})
 
 
 def normalize_customer_id(
@@ -47,7 +50,7 @@ def normalize_customer_id(
     """
     if on_error not in ("raise", "null"):
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
-    customer = read_customer(_text("customer_id"))
+    customer = read_customer("customer_id")
     if on_error == "raise":
         customer = _or_fail(customer, "customer_id")
     return with_columns_once(lines, {"customer_id": customer})

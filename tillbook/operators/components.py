@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import Lookup
+from tillbook.operators.skew import Lookup, join_each
 from tillbook.storage import checkpoint_measuring
 
 
@@ -13,17 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every step each node merges into the neighbour, or itself, that a hash puts first. A step
     removes a constant share of the nodes on average, so long chains take logarithmically many.
     """
-    edges, edge_count = _stored_edges(links.toDF("a", "b"))
+    edges, edge_count = _stored_edges(links)
     if not edge_count:
         return edges.toDF("node", "component")
     steps = []
     while edge_count:
         merges = Lookup.of(_merges(edges, seed=len(steps)), "node")
         steps.append(merges)
-        for end in ("a", "b"):
-            merged = merges.renamed({"node": end}).join_to(edges)
-            edges = merged.withColumn(end, F.col("component")).drop("component")
-        edges, edge_count = _stored_edges(edges)
+        ends = [merges.renamed({"node": end, "component": f"new_{end}"}) for end in ("a", "b")]
+        edges, edge_count = _stored_edges(join_each(edges, ends).select("new_a", "new_b"))
 
     labels = steps.pop()
     for merges in reversed(steps):
@@ -31,8 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    edges = links.toDF("a", "b").where("a <> b")
+    ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     stored, measured = checkpoint_measuring(ordered.distinct(), count=F.count("*"))
     return stored, measured["count"]
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import WEEKDAYS, utc_day_sql
-from tillbook.functions.money import EXACT_AMOUNT_TYPE, IS_SALE_SQL
+from tillbook.functions.money import IS_SALE_SQL, exact_sum_sql
 from tillbook.operators.cleaning import with_invoice_date
 
 _SUNDAY_FIRST = ", ".join(f"'{name}'" for name in (WEEKDAYS[-1], *WEEKDAYS[:-1]))
@@ -57,7 +57,7 @@ DAILY_SUMMARY = Mart(
                sum(quantity) AS total_quantity,
                count(DISTINCT invoice_no) AS transaction_count,
                count(DISTINCT customer_id) AS unique_customers,
-               sum(try_cast(sales_amount AS {EXACT_AMOUNT_TYPE})) AS exact_sales_amount
+               {exact_sum_sql()} AS exact_sales_amount
         FROM {{fact}} WHERE {IS_SALE_SQL} GROUP BY ALL
     """,
     presented_by="invoice_date, total_sales_amount DESC, country",
@@ -68,15 +68,10 @@ WEEKDAY_PATTERN = Mart(
     definition=f"""
         SELECT elt(weekday, {_SUNDAY_FIRST}) AS day_of_week,
                CAST(weekday AS BIGINT) AS day_num,
-               sum(amount) AS total_sales_amount,
-               count(invoice_no) AS transaction_count,
-               sum(exact_amount) AS exact_sales_amount
-        FROM (
-            SELECT dayofweek(invoice_date) AS weekday, invoice_no,
-                   sum(sales_amount) AS amount,
-                   sum(try_cast(sales_amount AS {EXACT_AMOUNT_TYPE})) AS exact_amount
-            FROM {{fact}} WHERE {IS_SALE_SQL} GROUP BY ALL
-        )
+               sum(sales_amount) AS total_sales_amount,
+               count(DISTINCT invoice_no) AS transaction_count,
+               {exact_sum_sql()} AS exact_sales_amount
+        FROM (SELECT *, dayofweek(invoice_date) AS weekday FROM {{fact}} WHERE {IS_SALE_SQL})
         GROUP BY weekday
     """,
     presented_by="day_num",

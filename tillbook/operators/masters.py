@@ -1,13 +1,11 @@
 """The product and country master lists: extract them, extend them and check rows against them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import with_invoice_date
 from tillbook.operators.frames import union_batches
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import Lookup, join_each
 
 
 def product_master(lines: DataFrame) -> DataFrame:
@@ -35,14 +33,32 @@ def merge_master(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def master_staleness(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per ``shop``, how far its own master has drifted from its lines. Both have that column."""
+    is_unlisted = F.col("status") == "added"
+    return (
+        merge_master(stored, lines)
+        .groupBy("shop")
+        .agg(
+            F.count_if(~is_unlisted).alias("listed_entries"),
+            F.count_if(F.col("status") == "unseen").alias("unused_entries"),
+            F.count_if(is_unlisted).alias("unlisted_entries"),
+            F.sum(F.when(is_unlisted, F.col("line_count")).otherwise(0)).alias("unlisted_lines"),
+            F.sum("line_count").alias("line_count"),
+        )
+    )
+
+
 def master_coverage(fact: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Per day, how many fact rows have a code, description or country that the masters lack."""
     # Structs are equal where their fields are null on both sides, which plain keys are not.
     product = F.struct("stock_code", "description")
-    rows = with_invoice_date(fact).withColumn("product", product)
-    rows = _flag_listed(rows, products, ["stock_code"], "code_listed")
-    rows = _flag_listed(rows, products.withColumn("product", product), ["product"], "pair_listed")
-    rows = _flag_listed(rows, countries, ["country"], "country_listed")
+    listings = [
+        _listing(products, "stock_code", "code_listed"),
+        _listing(products.withColumn("product", product), "product", "pair_listed"),
+        _listing(countries, "country", "country_listed"),
+    ]
+    rows = join_each(with_invoice_date(fact).withColumn("product", product), listings, "left")
     unknown_code = F.isnull("code_listed")
     per_code = rows.groupBy(
         "invoice_date", F.when(unknown_code, F.col("stock_code")).alias("unknown_code")
@@ -61,6 +77,5 @@ def master_coverage(fact: DataFrame, products: DataFrame, countries: DataFrame)
     )
 
 
-def _flag_listed(rows: DataFrame, master: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    listed = master.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(rows, listed, keys, "left")
+def _listing(master: DataFrame, key: str, flag: str) -> Lookup:
+    return Lookup.of(master.select(key).distinct().withColumn(flag, F.lit(True)), key)

@@ -177,4 +177,4 @@ def product_identity_groups(fact: DataFrame) -> DataFrame:
 
 
 def _priced(fact: DataFrame) -> DataFrame:
-    return fact.where((F.col("unit_price") > 0) & is_finite(F.col("unit_price")))
+    return fact.where((F.col("unit_price") > 0) & is_finite("unit_price"))

@@ -21,8 +21,8 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4, "string": 8}
 def anomalies() -> dict[str, Column]:
     """The conditions that mark a raw line as needing treatment. They overlap."""
     return {
-        "negative_quantity": read_number(F.col("quantity")) < 0,
-        "nonpositive_price": read_number(F.col("unit_price")) <= 0,
+        "negative_quantity": read_number("quantity") < 0,
+        "nonpositive_price": read_number("unit_price") <= 0,
         "cancelled": is_cancellation(),
     }
 
@@ -63,7 +63,7 @@ def dataset_overview(lines: DataFrame, file_column: str = "source_file") -> Data
 def profile_summary(lines: DataFrame) -> DataFrame:
     """One row: size, period, missing rates and the rows that need treatment."""
     others = [field for field in RAW_FIELDS if field != "customer_id"]
-    timed = with_columns_once(lines, {"instant": read_instant(F.col("invoice_ts"))})
+    timed = with_columns_once(lines, {"instant": read_instant("invoice_ts")})
     per_day = timed.groupBy(utc_day("instant").alias("day")).agg(
         F.count("*").alias("rows"),
         F.min("instant").alias("first_ts"),
@@ -91,7 +91,7 @@ def column_types(
 ) -> DataFrame:
     """The narrowest type that each column's values fit, and how many files would infer each."""
     per_file = lines.groupBy(file_column).agg(
-        *(F.bit_and(_fitting_types(F.col(column))).alias(column) for column in columns)
+        *(F.bit_and(_fitting_types(column)).alias(column) for column in columns)
     )
     fits = per_file.unpivot([], list(columns), "column_name", "fits")
     fits = union_batches(fits, labels(lines.sparkSession, "column_name", columns))
@@ -111,7 +111,7 @@ def describe_numeric(lines: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS)
     """
     spellings = _value_counts(lines, columns)
     counts = (
-        spellings.groupBy("column_name", read_number(F.col("value")).alias("value"))
+        spellings.groupBy("column_name", read_number("value").alias("value"))
         .agg(F.sum("rows").alias("rows"))
         .withColumn("mass", F.col("value") * F.col("rows"))
         .where(F.isnotnull("mass"))
@@ -207,15 +207,17 @@ def _quantile(share: float) -> Column:
     return below + (above - below) * F.max(index - F.floor(index))
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(column: str) -> Column:
     def bits(*kinds: str) -> int:
         return sum(_TYPE_BITS[kind] for kind in kinds)
 
+    # Text that sorts after the digits starts with neither a digit nor a sign, point or space.
     return (
-        F.when(text.isNull(), bits(*_TYPE_BITS))
-        .when(is_plain_integer(text), bits("bigint", "double", "string"))
-        .when(read_number(text).isNotNull(), bits("double", "string"))
-        .when(read_instant(text).isNotNull(), bits("timestamp", "string"))
+        F.when(F.isnull(column), bits(*_TYPE_BITS))
+        .when(F.col(column) >= ":", bits("string"))
+        .when(is_plain_integer(column), bits("bigint", "double", "string"))
+        .when(F.isnotnull(read_number(column)), bits("double", "string"))
+        .when(F.isnotnull(read_instant(column)), bits("timestamp", "string"))
         .otherwise(bits("string"))
     )
 

@@ -189,7 +189,23 @@ def calendar_gaps(deliveries: DataFrame, expected: Sequence[date]) -> DataFrame:
     )
 
 
+def delivery_punctuality(deliveries: DataFrame, days_allowed: int = 1) -> DataFrame:
+    """Per ``shop``, how many days after their ``file_date`` its files have a ``modified_at``.
+
+    A file is late beyond ``days_allowed``. The longest delay says how long a day's totals may
+    still change.
+    """
+    delay = F.datediff(utc_day("modified_at"), "file_date").cast("bigint")
+    return deliveries.groupBy("shop").agg(
+        F.count("*").alias("file_count"),
+        F.count_if(delay > days_allowed).alias("late_files"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("longest_delay_days"),
+        F.max("file_date").alias("last_file_date"),
+    )
+
+
 def _lacks_value(*fields: str) -> Column:
     """Whether any of the raw fields is null or unreadable."""
-    lacking = [_READERS[field](F.col(field)).isNull() for field in fields]
+    lacking = [_READERS[field](field).isNull() for field in fields]
     return reduce(operator.or_, lacking)

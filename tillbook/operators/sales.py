@@ -87,7 +87,7 @@ def country_sales_trend(fact: DataFrame) -> DataFrame:
 
 def day_totals(fact: DataFrame) -> DataFrame:
     """Control totals of all fact rows of each day, sales or not, to check a load by."""
-    finite_amount = F.when(is_finite(F.col("sales_amount")), F.col("sales_amount")).otherwise(0.0)
+    finite_amount = F.when(is_finite("sales_amount"), F.col("sales_amount")).otherwise(0.0)
     return (
         with_invoice_date(fact)
         .groupBy("invoice_date")

@@ -80,6 +80,15 @@ def join_lookup(
     return Lookup.of(lookup, *keys).join_to(rows, how)
 
 
+def join_each(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to several lookups. Hot keys are counted before the joins, not through them."""
+    joined = rows
+    for lookup in lookups:
+        hot = None if lookup.fits_broadcast else hot_keys(rows, lookup.keys)
+        joined = lookup.join_to(joined, how, hot)
+    return joined
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys with more rows than one task's share, and how many tasks each needs.
 

@@ -42,7 +42,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         "null_invoice_no": F.isnull("invoice_no"),
         "null_stock_code": F.isnull("stock_code"),
         "null_country": F.isnull("country"),
-        "non_integer_quantity": ~is_integer(F.col("quantity")),
+        "non_integer_quantity": ~is_integer("quantity"),
         "unreadable_customer_id": F.col("_has_customer") & F.isnull("customer_id"),
     }
     reason = (
@@ -94,7 +94,7 @@ def fact_schema_violations(lines: DataFrame, file_column: str = "source_file") -
 def enforce_fact_schema(cleaned: DataFrame) -> DataFrame:
     """Cleaned lines as fact rows. Raises ``FactSchemaError`` unless every one of them fits."""
     faults = {f"null_{column}": F.isnull(column) for column in REQUIRED_COLUMNS}
-    faults["non_integer_quantity"] = ~is_integer(F.col("quantity"))
+    faults["non_integer_quantity"] = ~is_integer("quantity")
     counts = cleaned.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
     found = {name: count for name, count in counts.first().asDict().items() if count}
     if found:

@@ -8,9 +8,10 @@ from tillbook.operators import masters
 from tillbook.operators.cleaning import filter_period
 from tillbook.operators.running import with_position
 from tillbook.plans.settings import REPORTING_PERIOD
-from tillbook.plans.sql_terms import IN_PERIOD, TYPED
+from tillbook.plans.sql_terms import FILES, IN_PERIOD, TYPED, csv_lines
 from tillbook.sources import master_csv
-from tillbook.sources.tables import read_table
+from tillbook.sources.landing import ShopFolders, read_shop_masters, shop_files, shop_of
+from tillbook.sources.tables import read_table, table_path
 from tillbook.storage import scratch_folder
 
 
@@ -84,6 +85,27 @@ MERGE_MASTER_LISTS_SQL = """
 """
 
 
+def shop_master_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, the products in its daily files that its own master lacks, and the reverse."""
+    files = shop_files(spark, table_path(data_dir, "landing_files"))
+    lines = ShopFolders.of(files).lines().withColumn("shop", shop_of("file_path"))
+    return masters.master_staleness(read_shop_masters(files, "products"), lines)
+
+
+SHOP_MASTER_STALENESS_SQL = f"""
+    WITH {FILES}, {csv_lines("files WHERE kind <> 'countries'")}, entries AS (
+        SELECT shop, stock_code, description, bool_or(kind = 'products') AS listed,
+               count(*) FILTER (kind = 'daily') AS lines
+        FROM landed JOIN files USING (file_path) GROUP BY ALL
+    )
+    SELECT shop, count(*) FILTER (listed) AS listed_entries,
+           count(*) FILTER (lines = 0) AS unused_entries,
+           count(*) FILTER (NOT listed) AS unlisted_entries,
+           sum(if(listed, 0, lines))::BIGINT AS unlisted_lines, sum(lines)::BIGINT AS line_count
+    FROM entries GROUP BY shop
+"""
+
+
 def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the fact rows whose product or country the central lists lack."""
     fact, products, countries = (

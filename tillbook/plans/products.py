@@ -151,4 +151,4 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank and number of partners in the network of joint purchases."""
-    return centrality.product_copurchase_rank(baskets.Baskets.of(_fact(spark, data_dir)))
+    return centrality.product_copurchase_rank(_fact(spark, data_dir))

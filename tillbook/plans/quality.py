@@ -6,8 +6,8 @@ from tillbook.operators import quality
 from tillbook.plans.settings import FIRST_LANDING_DATE, LAST_LANDING_DATE
 from tillbook.plans.sql_terms import FILES, LANDED, RAW, TYPED
 from tillbook.schema import HEADER_NAMES
-from tillbook.sources.landing import ShopFolders, shop_of
-from tillbook.sources.tables import read_table
+from tillbook.sources.landing import ShopFolders, shop_files, shop_of
+from tillbook.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shop_folders(spark: SparkSession, data_dir: str) -> ShopFolders:
-    return ShopFolders.of(read_table(spark, data_dir, "landing_files"))
+    return ShopFolders.of(shop_files(spark, table_path(data_dir, "landing_files")))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +153,18 @@ LANDING_CALENDAR_GAPS_SQL = f"""
     )
     WHERE file_path IS NULL GROUP BY shop, files_so_far
 """
+
+
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their dates each shop's daily files arrive."""
+    deliveries = _shop_folders(spark, data_dir).files.rows
+    return quality.delivery_punctuality(deliveries.withColumn("shop", shop_of("file_path")))
+
+
+DELIVERY_PUNCTUALITY_SQL = f"""
+    WITH {FILES}
+    SELECT shop, count(*) AS file_count, count(*) FILTER (delay > 1) AS late_files,
+           avg(delay) AS mean_delay_days, max(delay) AS longest_delay_days,
+           max(file_date) AS last_file_date
+    FROM (SELECT *, modified_at::DATE - file_date AS delay FROM daily_files) GROUP BY shop
+"""

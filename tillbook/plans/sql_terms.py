@@ -62,6 +62,40 @@ def typed(lines: str) -> str:
         )"""
 
 
+def csv_lines(files: str) -> str:
+    """Defines the ``records`` of some CSV files, and ``landed``, their lines."""
+    picked = ", ".join(
+        f"cells[list_position(header, '{name}')] AS {field}" for field, name in HEADER_NAMES.items()
+    )
+    return rf"""
+        records AS (
+            SELECT file_path, file_date, record_no, list_transform(
+                       regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1),
+                       lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell)
+                   ) AS texts
+            FROM (
+                SELECT file_path, file_date, unnest(found) AS record,
+                       generate_subscripts(found, 1) AS record_no
+                FROM (
+                    SELECT file_path, file_date, regexp_extract_all(
+                               regexp_replace(decode(file_bytes), '^\x{{FEFF}}', ''),
+                               '(?:"[^"]*"|[^"\r\n])+'
+                           ) AS found
+                    FROM {files}
+                )
+            )
+        ),
+        landed AS (
+            SELECT file_path, file_date, {picked}
+            FROM (
+                SELECT *, first(texts) OVER (PARTITION BY file_path ORDER BY record_no) AS header,
+                       list_transform(texts, lambda text: {null_if_missing("text")}) AS cells
+                FROM records
+            )
+            WHERE record_no > 1
+        )"""
+
+
 def sales(fact: str) -> str:
     """Defines ``sales``, the fact rows that count, with their day and exact amount."""
     return f"""
@@ -90,10 +124,6 @@ DAILY_MART = """
            count(DISTINCT customer_id) AS unique_customers
     FROM sales GROUP BY invoice_date, country"""
 
-_PICKED = ", ".join(
-    f"cells[list_position(header, '{name}')] AS {field}" for field, name in HEADER_NAMES.items()
-)
-
 # Defines ``files``, the shops' files without strays, and ``daily_files``.
 FILES = r"""
     files AS (
@@ -109,33 +139,7 @@ FILES = r"""
 
 # Also defines the ``records`` and ``landed`` lines of the daily files, ``typed`` and ``loadable``,
 # each file's ``verdicts``, and ``accepted``, the fact rows of the files that may load.
-LANDED = rf"""{FILES},
-    records AS (
-        SELECT file_path, file_date, record_no, list_transform(
-                   regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1),
-                   lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell)
-               ) AS texts
-        FROM (
-            SELECT file_path, file_date, unnest(found) AS record,
-                   generate_subscripts(found, 1) AS record_no
-            FROM (
-                SELECT file_path, file_date, regexp_extract_all(
-                           regexp_replace(decode(file_bytes), '^\x{{FEFF}}', ''),
-                           '(?:"[^"]*"|[^"\r\n])+'
-                       ) AS found
-                FROM daily_files
-            )
-        )
-    ),
-    landed AS (
-        SELECT file_path, file_date, {_PICKED}
-        FROM (
-            SELECT *, first(texts) OVER (PARTITION BY file_path ORDER BY record_no) AS header,
-                   list_transform(texts, lambda text: {null_if_missing("text")}) AS cells
-            FROM records
-        )
-        WHERE record_no > 1
-    ),{typed("landed")},
+LANDED = rf"""{FILES}, {csv_lines("daily_files")}, {typed("landed")},
     verdicts AS (
         SELECT file_path, file_date, count(*) FILTER (faulty) = 0 AS is_accepted,
                if(is_accepted, 'loaded', 'rejected') AS status, count(kept) AS rows_before,

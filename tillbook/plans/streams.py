@@ -6,15 +6,15 @@ from tillbook.jobs.maintenance import stored_daily_summary
 from tillbook.operators.sales import day_totals
 from tillbook.plans import sql_terms
 from tillbook.plans.sql_terms import DAILY_MART, LANDED, SALES, TYPED, sales
-from tillbook.sources.tables import stream_table
+from tillbook.sources.tables import stream_table, table_path
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import loading, products, quality, visits
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each daily file as it lands, and total the days of the fact table."""
-    files, warehouse = stream_table(spark, data_dir, "landing_files"), Warehouse.scratch(spark)
-    loading.start_file_loader(files, warehouse).awaitTermination()
+    source, warehouse = table_path(data_dir, "landing_files"), Warehouse.scratch(spark)
+    loading.start_file_loader(source, warehouse).awaitTermination()
     return day_totals(warehouse.fact_table().read())
 
 

@@ -1,0 +1,75 @@
+"""Copy files under their own names.
+
+Spark's writers choose file names themselves, so the tasks write these through Arrow. A file
+appears under its name only when whole, and a task that runs again writes the same bytes.
+"""
+
+import posixpath
+import shutil
+import sys
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from tillbook.filesystem import FileSystem
+
+# Tasks get this module's code with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PIECE_BYTES = 8 * 1024 * 1024
+
+
+def copy_files(files: DataFrame, target: str, source: str | None = None) -> DataFrame:
+    """Copy each file to its ``file_path`` under ``target``; gives each copy's ``size_bytes``.
+
+    The content streams from the folder ``source``, however large it is, or else comes from the
+    column ``file_bytes``. The copying happens when the result is computed.
+    """
+    spark = files.sparkSession
+    target = FileSystem(spark, target).qualified(target)
+    source = source and FileSystem(spark, source).qualified(source)
+    FileSystem(spark, target).make_folder(target)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _arrow_store(target)
+        for batch in batches:
+            paths = batch["file_path"]
+            sizes = [
+                _put(store, f"{folder}/{path}", content)
+                for path, content in zip(paths.to_pylist(), _contents(batch, source))
+            ]
+            yield pa.record_batch({"file_path": paths, "size_bytes": pa.array(sizes, pa.int64())})
+
+    to_copy = files.select("file_path") if source else files.select("file_path", "file_bytes")
+    return to_copy.mapInArrow(copy, "file_path string, size_bytes bigint")
+
+
+def _contents(batch: pa.RecordBatch, source: str | None) -> Iterator[pa.NativeFile]:
+    if not source:
+        return (pa.BufferReader(content.as_buffer()) for content in batch["file_bytes"])
+    store, folder = _arrow_store(source)
+    paths = batch["file_path"].to_pylist()
+    return (store.open_input_stream(f"{folder}/{path}", compression=None) for path in paths)
+
+
+def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.NativeFile) -> int:
+    folder = posixpath.dirname(path)
+    partial = f"{folder}/.partial-{uuid.uuid4().hex}"
+    store.create_dir(folder)
+    with content, store.open_output_stream(partial, compression=None) as stream:
+        shutil.copyfileobj(content, stream, _PIECE_BYTES)
+    store.move(partial, path)
+    return store.get_file_info(path).size
+
+
+def _arrow_store(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

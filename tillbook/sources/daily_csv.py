@@ -63,5 +63,5 @@ def read_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.options(**CSV_READ_OPTIONS).csv(
         literal_path(f"{root}/transactions"), schema=f"{schema}, landing_date date"
     )
-    fields = [null_if_missing(stored[header]).alias(name) for name, header in HEADER_NAMES.items()]
+    fields = [null_if_missing(header).alias(name) for name, header in HEADER_NAMES.items()]
     return stored.select("landing_date", *fields)

@@ -1,138 +1,118 @@
-"""Collections of files as DataFrames of ``file_path``, ``modified_at`` and ``file_bytes``.
+"""Collections of files as DataFrames.
 
-A collection is a folder, or an archive: a Parquet table with those three columns, which is the
+A collection is a folder, or an archive: a Parquet table with one row per file, which is the
 practical way to keep more small files than a file system can list.
 """
 
-import posixpath
-import sys
-import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileSystem
 from tillbook.schema import FILES_SCHEMA
-from tillbook.sources.tables import file_stream_reader, literal_path, stream_parquet
+from tillbook.sources.tables import file_stream_reader, literal_path, read_parquet, stream_parquet
 
-# Tasks get this module's code with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_URI = "_metadata.file_path"
 
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+@dataclass(frozen=True)
+class Files:
+    """``rows`` has each file's ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
 
-def is_archive(path: str) -> bool:
-    """Archives are told from folders by their suffix."""
-    return path.rstrip("/").endswith(".parquet")
+    ``root`` is the folder that the paths start from; an archive has none. ``narrow`` says that the
+    scan has too few splits to keep the cluster busy with decoding the files.
+    """
 
+    rows: DataFrame
+    narrow: bool
+    root: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, name_pattern: str = "*") -> "Files":
+        """The files of an archive, or those under a folder whose name fits the glob."""
+        if is_archive(path):
+            return cls.in_archive(read_parquet(spark, path, FILES_SCHEMA))
+        return cls.in_folder(spark, path, name_pattern=name_pattern)
+
+    @classmethod
+    def in_archive(cls, archive: DataFrame) -> "Files":
+        """The files that the rows of an archive hold."""
+        size = "bigint(octet_length(file_bytes)) AS size_bytes"
+        rows = archive.selectExpr("file_path", "modified_at", size, "file_bytes")
+        return cls(rows, _is_narrow(archive))
+
+    @classmethod
+    def in_folder(
+        cls, spark: SparkSession, root: str, within: str = "", name_pattern: str = "*"
+    ) -> "Files":
+        """The files at any depth under ``root``, or only under the glob ``within`` it.
+
+        A filter on ``file_path`` or ``size_bytes`` keeps the other files from being opened at all.
+        """
+        found = FileSystem(spark, root).matches(f"{literal_path(root)}/{within}")
+        if not found:
+            raise FileNotFoundError(f"nothing lies at {root}/{within}")
+        options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
+        scan = spark.read.load([literal_path(path) for path in found], "binaryFile", **options)
+        filled = scan.select(
+            _relative(spark, root),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("content").alias("file_bytes"),
+        )
+        # Spark lists files of length zero but leaves them out of the scan. They count as delivered.
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+        empty = listed.select(_relative(spark, root, "uri")).join(filled, "file_path", "anti")
+        empty = empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")})
+        return cls(filled.unionByName(empty, allowMissingColumns=True), _is_narrow(scan), root)
+
+    def spread(self, work: DataFrame, *keys: str) -> DataFrame:
+        """Deal rows that stem from a narrow scan out over all cores, by their unique ``keys``."""
+        cores = work.sparkSession.sparkContext.defaultParallelism
+        return work.repartition(cores, *keys) if self.narrow else work
+
+    def text_lines(self, paths: Sequence[str]) -> DataFrame:
+        """The ``text`` between line feeds of a folder's files, in order within each ``block``."""
+        spark = self.rows.sparkSession
+        scan = spark.read.text([literal_path(f"{self.root}/{p}") for p in paths], lineSep="\n")
+        block = F.col("_metadata.file_block_start").alias("block")
+        return scan.select(_relative(spark, self.root), block, F.col("value").alias("text"))
 
-def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The files of an archive, or those under a folder whose name fits the glob.
 
-    In a folder, a filter on ``file_path`` keeps the other files from being opened at all.
-    """
+def is_archive(path: str) -> bool:
+    """Archives are told from folders by their suffix."""
     if not path:
         raise ValueError("a source folder or archive is required")
-    if is_archive(path):
-        return spark.read.schema(FILES_SCHEMA).parquet(literal_path(path))
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
-    scan = spark.read.load(literal_path(path), format="binaryFile", **options)
-    depth = _depth(spark, path)
-    filled = _as_files(scan, depth)
-    # Spark lists files of length zero but leaves them out of the scan. They count as delivered.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(_relative(F.col("uri"), depth)).join(filled, "file_path", "anti")
-    empty = empty.withColumn("file_bytes", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of an archive or folder as they arrive."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def stream_files(
+    spark: SparkSession, path: str, within: str = "", files_per_batch: int | None = None
+) -> DataFrame:
+    """An archive's rows as they arrive, or just the ``file_path`` of a folder's new files."""
     if is_archive(path):
         return stream_parquet(spark, path, FILES_SCHEMA, files_per_batch)
     scan = file_stream_reader(spark, files_per_batch).load(
-        literal_path(path),
+        f"{literal_path(path)}/{within}",
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
     )
-    return _as_files(scan, _depth(spark, path))
-
-
-def is_narrow(files: DataFrame) -> bool:
-    """Whether a scan has too few splits to keep the cluster busy with decoding its files."""
-    return files.rdd.getNumPartitions() < 2 * files.sparkSession.sparkContext.defaultParallelism
+    return scan.select(_relative(spark, path))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all cores by their unique ``keys``."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _is_narrow(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
 
 
-def copy_files(files: DataFrame, target: str) -> DataFrame:
-    """Write each ``file_bytes`` to its ``file_path`` under ``target``; gives each copy's size.
-
-    Spark's writers choose file names themselves, so the tasks write these through Arrow. A file
-    appears under its name only when whole, and a task that runs again writes the same bytes.
-    The copying happens when the result is computed.
-    """
-    file_system = FileSystem(files.sparkSession, target)
-    root = file_system.qualified(target)
-    file_system.make_folder(root)
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _arrow_store(root)
-        for batch in batches:
-            paths, contents = batch.columns
-            sizes = [
-                _put(store, f"{folder}/{path.as_py()}", content.as_buffer())
-                for path, content in zip(paths, contents)
-            ]
-            yield pa.record_batch({"file_path": paths, "size_bytes": pa.array(sizes, pa.int64())})
-
-    to_copy = files.select("file_path", "file_bytes")
-    return to_copy.mapInArrow(copy, "file_path string, size_bytes bigint")
-
-
-def _arrow_store(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-
-
-def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.Buffer) -> int:
-    folder = posixpath.dirname(path)
-    partial = f"{folder}/.partial-{uuid.uuid4().hex}"
-    store.create_dir(folder)
-    with store.open_output_stream(partial, compression=None) as stream:
-        stream.write(content)
-    store.move(partial, path)
-    return store.get_file_info(path).size
-
-
-def _depth(spark: SparkSession, folder: str) -> int:
-    """The number of segments in a folder's absolute path."""
-    qualified = FileSystem(spark, folder).qualified(folder)
+def _relative(spark: SparkSession, root: str, uri: str = _URI) -> Column:
+    """The decoded path of a URI without the segments of ``root``."""
+    qualified = FileSystem(spark, root).qualified(root)
     path = urlsplit(qualified.replace("?", "_").replace("#", "_")).path
-    return len([segment for segment in path.split("/") if segment])
-
-
-def _as_files(scan: DataFrame, depth: int) -> DataFrame:
-    return scan.select(
-        _relative(F.col("_metadata.file_path"), depth),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _relative(uri: Column, depth: int) -> Column:
-    """The decoded path of a URI without its first ``depth`` segments."""
+    depth = len([segment for segment in path.split("/") if segment])
     inside = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("file_path")

@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileSystem
-from tillbook.functions import csv_text
-from tillbook.functions.values import DATE_PATTERN, null_if_missing
-from tillbook.operators.frames import with_columns_once
+from tillbook.functions.sql_text import sql_list
+from tillbook.functions.values import DATE_PATTERN
 from tillbook.operators.skew import Lookup
-from tillbook.schema import HEADER_NAMES, RAW_FIELDS
+from tillbook.sources import shop_csv
 from tillbook.sources.daily_csv import DAY_FOLDER_PREFIX, read_daily_csv
-from tillbook.sources.files import is_archive, is_narrow, read_files, spread
+from tillbook.sources.files import Files, is_archive, stream_files
 from tillbook.sources.master_csv import MASTER_COLUMNS
+from tillbook.sources.tables import literal_path
 
-RECORDS_PER_CHUNK = 5_000
+# Up to this many wanted files are named in a filter, which a scan can use and a join cannot.
+MAX_NAMED_FILES = 10_000
 
 _SHOP = r"\A(?!\.\.?/)[^/]+"
 _DAILY_PATH = rf"{_SHOP}/transactions/transactions_({DATE_PATTERN})\.csv\z"
@@ -51,64 +52,42 @@ class LandingZone(ABC):
 
     def only(self, paths: DataFrame) -> "LandingZone":
         """The files that a ``file_path`` column names."""
-        return self._joined(paths, "semi")
+        named = Lookup.of(paths.select("file_path").dropna().distinct(), "file_path")
+        if named.row_count <= MAX_NAMED_FILES and named.fits_broadcast:
+            listed = [row.file_path for row in named.rows.collect()]
+            return self.where(F.expr(f"file_path IN {sql_list(listed)}" if listed else "false"))
+        return self._narrowed(lambda rows: named.join_to(rows, "semi"))
 
     def without(self, paths: DataFrame) -> "LandingZone":
         """The files that a ``file_path`` column does not name."""
-        return self._joined(paths, "anti")
-
-    def of_day(self, day: date) -> "LandingZone":
-        """The files of one date. Raises ``FileNotFoundError`` if there are none."""
-        zone = self.where(F.col("file_date") == day)
-        if zone.daily_files().isEmpty():
-            raise FileNotFoundError(f"no daily file is dated {day}")
-        return zone
-
-    def _joined(self, paths: DataFrame, how: str) -> "LandingZone":
         named = Lookup.of(paths.select("file_path").distinct(), "file_path")
-        return self._narrowed(lambda rows: named.join_to(rows, how))
+        return self._narrowed(lambda rows: named.join_to(rows, "anti")) if named.row_count else self
 
 
 @dataclass(frozen=True)
 class ShopFolders(LandingZone):
     """The shops' own files, each with a header of its own."""
 
-    files: DataFrame
-    narrow: bool
+    files: Files
 
     @classmethod
-    def of(cls, files: DataFrame) -> "ShopFolders":
+    def of(cls, files: Files) -> "ShopFolders":
         """Pick the daily files out of a collection of files."""
-        return cls(classify_files(files).where(F.isnotnull("file_date")), is_narrow(files))
+        daily = files.rows.select("*", _file_date()).where("file_date IS NOT NULL")
+        return cls(replace(files, rows=daily))
 
     def daily_files(self) -> DataFrame:
-        return self.files.select("file_path", "file_date")
+        return self.files.rows.select("file_path", "file_date")
 
     def headers(self) -> DataFrame:
         """``file_path`` and ``header``, the list of column names, of each daily file."""
-        record = csv_text.first_record(F.col("file_bytes").cast("string"))
-        first = with_columns_once(self.files, {"header": record})
-        return first.select("file_path", csv_text.names(F.col("header")).alias("header"))
+        return shop_csv.read_headers(self.files)
 
     def lines(self) -> DataFrame:
-        chunks = self._chunks()
-        if self.narrow:
-            chunks = spread(chunks, "file_path", "chunk_no")
-        records = chunks.withColumn("record", F.explode_outer("records")).drop("records")
-        return pick_fields(records.where(F.isnotnull("record")))
-
-    def _chunks(self) -> DataFrame:
-        """Each file's records in bounded runs, so that several tasks can share a large file."""
-        text = F.col("file_bytes").cast("string")
-        split = self.files.select("file_path", "file_date", csv_text.records(text).alias("all"))
-        starts = F.sequence(F.lit(2), F.greatest(F.size("all"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
-        runs = F.transform(starts, lambda start: F.slice("all", start, RECORDS_PER_CHUNK))
-        return with_columns_once(split, {"places": field_places(F.get("all", 0))}).select(
-            "file_path", "file_date", "places", F.posexplode(runs).alias("chunk_no", "records")
-        )
+        return shop_csv.read_lines(self.files, _file_date())
 
     def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "ShopFolders":
-        return replace(self, files=keep(self.files))
+        return ShopFolders(replace(self.files, rows=keep(self.files.rows)))
 
 
 @dataclass(frozen=True)
@@ -138,13 +117,21 @@ class DayFolders(LandingZone):
         return DayFolders(keep(self.days), keep(self.stored))
 
 
-def open_landing(spark: SparkSession, path: str) -> LandingZone:
-    """The landing zone in a folder or archive, whichever layout it has."""
-    if path and not is_archive(path):
-        names = FileSystem(spark, path).names(f"{path}/transactions")
-        if any(f"transactions/{name}".startswith(DAY_FOLDER_PREFIX) for name in names):
-            return DayFolders.at(spark, path)
-    return ShopFolders.of(read_files(spark, path))
+def open_landing(spark: SparkSession, path: str, day: date | None = None) -> LandingZone:
+    """The landing zone in a folder or archive, whichever layout it has.
+
+    With a ``day``, only that date's files are listed, and having none raises ``FileNotFoundError``.
+    """
+    names = [] if is_archive(path) else FileSystem(spark, path).names(f"{path}/transactions")
+    if any(f"transactions/{name}".startswith(DAY_FOLDER_PREFIX) for name in names):
+        zone = DayFolders.at(spark, path)
+    else:
+        zone = ShopFolders.of(shop_files(spark, path, day))
+    if day:
+        zone = zone.where(F.col("file_date") == day)
+        if zone.daily_files().isEmpty():
+            raise FileNotFoundError(f"no daily file is dated {day}")
+    return zone
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -154,15 +141,41 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
     """The lines of one date's files. A date without a file is an error."""
-    return open_landing(spark, path).of_day(day).lines()
+    return open_landing(spark, path, day).lines()
+
+
+def read_shop_masters(files: Files, name: str) -> DataFrame:
+    """``shop`` and the entries of the shops' own ``products`` or ``countries`` masters."""
+    masters = replace(files, rows=classify_files(files.rows).where(F.col("kind") == name))
+    shop = shop_of("file_path").alias("shop")
+    return shop_csv.read_lines(masters, shop, MASTER_COLUMNS[name]).drop("file_path")
+
+
+def shop_files(spark: SparkSession, path: str, day: date | None = None) -> Files:
+    """The files in an archive, in a folder of shops, or in one shop's own folder.
+
+    A ``day`` spares a folder from being listed beyond that date's files.
+    """
+    if is_archive(path):
+        return Files.at(spark, path)
+    root, shop = _root_and_shop(spark, path)
+    within = f"{shop or '*'}/transactions/transactions_{day}.csv" if day else shop
+    return Files.in_folder(spark, root, within)
+
+
+def stream_shop_files(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files of ``shop_files`` as they arrive."""
+    root, shop = (path, "") if is_archive(path) else _root_and_shop(spark, path)
+    return stream_files(spark, root, shop, files_per_batch)
 
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add ``shop``, ``kind`` (daily, products, countries or null for strays) and ``file_date``."""
-    file_date = F.regexp_extract("file_path", _DAILY_PATH, 1).try_cast("date")
     master = F.nullif(F.regexp_extract("file_path", _MASTER_PATH, 1), F.lit(""))
-    kind = F.when(file_date.isNotNull(), "daily").otherwise(master)
-    return files.withColumns({"shop": shop_of("file_path"), "kind": kind, "file_date": file_date})
+    kind = F.when(_file_date().isNotNull(), "daily").otherwise(master)
+    return files.select("*", shop_of("file_path").alias("shop"), kind.alias("kind"), _file_date())
 
 
 def shop_of(file_path: Column | str) -> Column:
@@ -175,17 +188,14 @@ def daily_path(shop: Column, day: Column) -> Column:
     return F.concat(shop, F.lit("/transactions/transactions_"), day, F.lit(".csv"))
 
 
-def field_places(header: Column) -> Column:
-    """For each raw field, its first index in a header record, or -1 if the header lacks it."""
-    expected = F.lit(list(HEADER_NAMES.values()))
-    names = csv_text.names(header)
-    return F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
+def _file_date() -> Column:
+    return F.regexp_extract("file_path", _DAILY_PATH, 1).try_cast("date").alias("file_date")
 
 
-def pick_fields(records: DataFrame) -> DataFrame:
-    """Turn each ``record`` into a line by its file's ``places``."""
-    split = records.withColumn("fields", csv_text.fields(F.col("record")))
-    picked = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(RAW_FIELDS)}
-    texts = {name: null_if_missing(csv_text.unquoted(F.col(name))) for name in RAW_FIELDS}
-    lines = with_columns_once(split.withColumns(picked), texts)
-    return lines.select("file_path", "file_date", *RAW_FIELDS)
+def _root_and_shop(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The folder that shops' paths start from, and the shop's glob if ``folder`` is its own."""
+    file_system = FileSystem(spark, folder)
+    if not file_system.is_folder(f"{folder}/transactions"):
+        return folder, ""
+    root, _, shop = file_system.qualified(folder).rpartition("/")
+    return root, literal_path(shop)

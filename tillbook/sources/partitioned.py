@@ -14,16 +14,18 @@ have one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillbook.filesystem import FileSystem
-from tillbook.sources.tables import literal_path
+from tillbook.functions.sql_text import sql_string
+from tillbook.sources.tables import literal_path, read_parquet
 
 Partition = date | int
 
@@ -57,6 +59,7 @@ class PartitionedTable:
         self.partition_column = partition_column
         if not spark.catalog.tableExists(name):
             self._create(schema, location)
+        self.schema = spark.table(name).schema
         details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
         self._files = FileSystem(spark, details["Location"])
         self.location = self._files.qualified(details["Location"])
@@ -75,7 +78,7 @@ class PartitionedTable:
     def read_log(self, schema: str) -> DataFrame:
         """All entries that appends have logged since the table was last emptied."""
         self._files.make_folder(f"{self.location}/{_LOG}")
-        return self.spark.read.schema(schema).parquet(literal_path(f"{self.location}/{_LOG}"))
+        return read_parquet(self.spark, f"{self.location}/{_LOG}", schema)
 
     def append(
         self, rows: DataFrame, change_id: str | None = None, log: DataFrame | None = None
@@ -88,33 +91,27 @@ class PartitionedTable:
         if not self.has_applied(change_id):
             self._change(rows, change_id, log=log)
         note = json.loads(self._files.read_text(f"{self._applied}/{change_id}"))
-        is_dated = dict(self.read().dtypes)[self.partition_column] == "date"
+        is_dated = self.schema[self.partition_column].dataType == DateType()
         partitions = map(date.fromisoformat if is_dated else int, note["partitions"])
         return Written(note["row_count"], sorted(partitions))
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Replace partitions by rows derived from them, which a rerun could not get back."""
+        """Take out what ``partitions`` hold and add ``rows``, wherever they fall, as one change.
+
+        This suits rows that derive from those partitions, which a rerun could not get back.
+        """
         self.recover()
-        self._change(rows, uuid.uuid4().hex, replaces=[str(value) for value in partitions])
+        stored = set(self._files.names(self.location))
+        replaces = [str(value) for value in partitions if self._folder(value) in stored]
+        self._change(rows, uuid.uuid4().hex, replaces)
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable[Partition | str] = ()) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace the partitions of ``rows``, and empty those of ``partitions`` that get none.
 
         This skips the staging and suits rows that a rerun can compute again.
         """
-        seen = Observation()
-        written = F.collect_set(F.col(self.partition_column).cast("string")).alias("partitions")
-        writer = self._arranged(rows).observe(seen, written).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.location, mode="overwrite", partitionBy=self.partition_column
-        )
-        filled = seen.get["partitions"]
-        for value in {str(value) for value in partitions}.difference(filled):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} {self._clause(value)}"
-                f" SELECT * EXCEPT ({self.partition_column}) FROM {{nothing}}",
-                nothing=self._no_rows(),
-            )
+        filled = self._write(self._arranged(rows), self.location, "overwrite")["partitions"]
+        self._empty({str(value) for value in partitions}.difference(filled))
         self._register(filled)
 
     def truncate(self) -> None:
@@ -133,12 +130,7 @@ class PartitionedTable:
         """Finish what a stopped job left pending. Call it before planning from the contents."""
         for change_id in self._files.names(self._pending):
             note = json.loads(self._files.read_text(f"{self._pending}/{change_id}"))
-            staged = f"{self.location}/_changes/{note['staged']}"
-            if note["replaces"] is None:
-                self._move_in(staged, note["partitions"])
-            else:
-                rows = self.spark.read.schema(self.read().schema).parquet(literal_path(staged))
-                self.overwrite(rows, note["replaces"])
+            self._put_in_place(note)
             self._files.make_folder(self._applied)
             self._files.move(f"{self._pending}/{change_id}", f"{self._applied}/{change_id}")
 
@@ -146,55 +138,77 @@ class PartitionedTable:
         self,
         rows: DataFrame,
         change_id: str,
-        replaces: list[str] | None = None,
+        replaces: Sequence[str] = (),
         log: DataFrame | None = None,
     ) -> None:
         staged = self._files.new_folder(f"{self.location}/_changes", "staged")
-        seen = Observation()
-        totals = F.count("*").alias("rows"), F.collect_set(self.partition_column).alias("values")
         try:
-            writer = self._arranged(rows).observe(seen, *totals).write
-            writer.parquet(staged.path, mode="append", partitionBy=self.partition_column)
+            written = self._write(self._arranged(rows), staged.path, "append")
             if log is not None:
                 log.write.parquet(f"{staged.path}/{_LOG}")
         except Exception:
             staged.remove()
             raise
-        note = {
-            "staged": staged.path.rpartition("/")[2],
-            "row_count": seen.get["rows"],
-            "partitions": [str(value) for value in seen.get["values"]],
-            "replaces": replaces,
-        }
+        note = {**written, "staged": staged.path.rpartition("/")[2], "replaces": replaces}
         self._files.write_text(f"{staged.path}/_note", json.dumps(note))
         self._files.make_folder(self._pending)
         self._files.move(f"{staged.path}/_note", f"{self._pending}/{change_id}")
         self.recover()
         staged.remove()
 
-    def _move_in(self, staged: str, partitions: list[str]) -> None:
+    def _put_in_place(self, note: dict) -> None:
+        """Spark overwrites the replaced partitions; all other staged files only have to move."""
+        staged = f"{self.location}/_changes/{note['staged']}"
+        filled, replaced = set(note["partitions"]), set(note["replaces"])
+        if filled & replaced:
+            folders = [literal_path(f"{staged}/{self._folder(v)}") for v in filled & replaced]
+            reader = self.spark.read.schema(self.schema).option("basePath", staged)
+            self._write(reader.parquet(*folders), self.location, "overwrite")
+        self._empty(replaced - filled)
+
         def move(folder: str) -> None:
             self._files.move(f"{staged}/{folder}", f"{self.location}/{folder}")
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, [_LOG, *(f"{self.partition_column}={v}" for v in partitions)]))
-        self._register(partitions)
+            list(pool.map(move, [_LOG, *map(self._folder, filled - replaced)]))
+        self._register(filled)
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> dict:
+        """Write partition folders; returns their ``row_count`` and the ``partitions`` as text."""
+        seen = Observation()
+        values = F.collect_set(self.partition_column).cast("array<string>")
+        counted = rows.observe(seen, F.count("*").alias("row_count"), values.alias("partitions"))
+        counted.write.option("partitionOverwriteMode", "dynamic").parquet(
+            folder, mode, partitionBy=self.partition_column
+        )
+        return seen.get
+
+    def _empty(self, partitions: Iterable[str]) -> None:
+        for value in partitions:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name} {self._clause(value)}"
+                f" SELECT * EXCEPT ({self.partition_column}) FROM {{nothing}}",
+                nothing=self._no_rows(),
+            )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files. Unlike ``repartition``, this splits large ones."""
-        return rows.to(self.read().schema).hint("rebalance", self.partition_column)
+        return rows.to(self.schema).hint("rebalance", self.partition_column)
 
-    def _register(self, partitions: list[str]) -> None:
+    def _register(self, partitions: Collection[str]) -> None:
         if partitions:
             clauses = " ".join(self._clause(value) for value in partitions)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _folder(self, value: Partition | str) -> str:
+        return f"{self.partition_column}={value}"
+
     def _clause(self, value: str) -> str:
         return f"PARTITION ({self.partition_column} = {sql_string(value)})"
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.read().schema]
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls)
 
     def _create(self, schema: str, location: str | None) -> None:
@@ -216,11 +230,6 @@ class PartitionedTable:
             self.spark.catalog.recoverPartitions(self.name)
 
 
-def sql_string(text: str) -> str:
-    """A string literal, for the clauses in which Spark accepts no parameter."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _checked_id(change_id: str) -> str:
     if not re.fullmatch(r"\w[\w.-]*", change_id):
         raise ValueError(f"a change id holds letters, digits, dots and dashes, not {change_id!r}")

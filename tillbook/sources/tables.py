@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillbook.filesystem import FileSystem
 from tillbook.schema import TABLE_SCHEMAS
@@ -18,8 +19,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema, which spares a job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
+    """A table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet files at ``path``. Declaring the schema spares a job that would infer it."""
+    return spark.read.schema(schema).parquet(literal_path(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import FileSystem
+from tillbook.functions.sql_text import sql_string
 from tillbook.schema import FACT_SCHEMA
-from tillbook.sources.partitioned import PartitionedTable, sql_string
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.storage import scratch_folder
 
 DAILY_SUMMARY_SCHEMA = (

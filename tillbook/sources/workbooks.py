@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillbook.functions.values import null_if_missing, read_number
 from tillbook.schema import HEADER_NAMES, RAW_FIELDS
 from tillbook.sources import xlsx
-from tillbook.sources.files import is_narrow, read_files, spread
+from tillbook.sources.files import Files
 from tillbook.storage import checkpoint_measuring
 
 # Tasks get this code with the task, so executors need not have the package installed.
@@ -47,15 +47,12 @@ class Workbooks(NamedTuple):
 
 
 def read_workbooks(spark: SparkSession, source: str) -> Workbooks:
-    """Read the first sheet of every workbook in a folder or archive."""
-    return decode_workbooks(read_files(spark, source, "*.xlsx"))
+    """Read the first sheet of every workbook in a folder or archive.
 
-
-def decode_workbooks(files: DataFrame) -> Workbooks:
-    """Decode each file once. A workbook that is damaged anywhere gives no lines at all."""
-    if is_narrow(files):
-        files = spread(files, "file_path")
-    contents = files.select("file_path", "file_bytes")
+    Each is decoded once. A workbook that is damaged anywhere gives no lines at all.
+    """
+    files = Files.at(spark, source, "*.xlsx")
+    contents = files.spread(files.rows.select("file_path", "file_bytes"), "file_path")
     unpacked, found = checkpoint_measuring(
         contents.mapInArrow(_unpack, from_arrow_schema(_UNPACKED)),
         broken=F.count("problem"),
@@ -63,7 +60,7 @@ def decode_workbooks(files: DataFrame) -> Workbooks:
     )
     if found["broken"]:
         log.warning("%(broken)d workbooks cannot be opened, among them %(example)s", found)
-    texts = {field: null_if_missing(F.col(field)) for field in RAW_FIELDS}
+    texts = {field: null_if_missing(field) for field in RAW_FIELDS}
     texts["invoice_ts"] = F.coalesce(_serial_date_text(), texts["invoice_ts"])
     return Workbooks(
         lines=unpacked.where(F.isnull("problem")).withColumns(texts).drop("day_zero", "problem"),
@@ -74,7 +71,7 @@ def decode_workbooks(files: DataFrame) -> Workbooks:
 
 def _serial_date_text() -> Column:
     """A count of days from ``day_zero`` as a time to the second; null outside the calendar."""
-    days = read_number(F.col("invoice_ts"))
+    days = read_number("invoice_ts")
     seconds = F.when(F.abs(days) < 4_000_000, F.floor(days * 86400 + 0.5))
     moment = F.col("day_zero").cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")
     return F.when(F.year(moment).between(1, 9999), moment.cast("string"))

@@ -4,6 +4,7 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 """
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.filesystem import FileSystem, OwnFolder
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -19,11 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, where every task sees the same disk, may do without the setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            context.setCheckpointDir(configured or _local_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -59,6 +61,15 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    parent = f"file:{tempfile.gettempdir()}"
+    folder = FileSystem(spark, parent).new_folder(parent, "tillbook")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     parent = shared_folder(spark)
     return FileSystem(spark, parent).new_folder(parent, purpose)

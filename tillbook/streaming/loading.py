@@ -11,22 +11,29 @@ from tillbook.jobs.maintenance import refresh_daily_summary
 from tillbook.operators.frames import distinct_days
 from tillbook.operators.skew import Lookup
 from tillbook.schema import DELIVERED_LINES_SCHEMA
-from tillbook.sources.landing import ShopFolders
+from tillbook.sources.files import Files, is_archive
+from tillbook.sources.landing import ShopFolders, shop_files, stream_shop_files
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.batches import start_batches
 
 
 def start_file_loader(
-    files: DataFrame, warehouse: Warehouse, every: str | None = None
+    source: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append each arriving daily file to the fact table; the load history records rejected ones."""
-    fact = warehouse.fact_table()
+    spark, fact = warehouse.spark, warehouse.fact_table()
 
     def load(batch: DataFrame, change_id: str) -> None:
-        if not fact.has_applied(change_id):
-            load_files(ShopFolders.of(batch), fact, change_id)
+        if fact.has_applied(change_id):
+            return
+        if is_archive(source):
+            zone = ShopFolders.of(Files.in_archive(batch))
+        else:
+            zone = ShopFolders.of(shop_files(spark, source)).only(batch)
+        load_files(zone, fact, change_id)
 
+    files = stream_shop_files(spark, source, files_per_batch)
     return start_batches(files, warehouse, "file_loader", load, every)
 
 
