@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.baskets import TILE_SIZE, Baskets
 from tillbook.operators.skew import Lookup, hot_keys, join_lookup
 from tillbook.session import run_together, task_count
-from tillbook.storage import checkpoint, checkpoint_measuring
+from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuring
 
 
 def product_copurchase_rank(
@@ -28,40 +28,52 @@ def _page_rank(baskets: Baskets, iterations: int, damping: float) -> tuple[DataF
     The edges are never built. A product pays its score per unit of weight into each of its
     baskets and receives what the others there paid, so a step is linear in the basket items.
     """
-    sized = join_lookup(baskets.items.select("basket", "stock_code"), baskets.sizes, ["basket"])
-    weights, measured = checkpoint_measuring(
-        sized.groupBy("stock_code").agg(F.sum(F.col("size") - 1).alias("weight")),
-        products=F.count("*"),
+    # The steps join and group by numbers, which is much cheaper than by text.
+    number = F.monotonically_increasing_id()
+    sized = join_lookup(baskets.items, baskets.sizes.withColumn("basket_no", number), ["basket"])
+    weight = F.sum(F.col("size") - 1).alias("weight")
+    products, counts = checkpoint_measuring(
+        sized.groupBy("stock_code").agg(weight).withColumn("product_no", number),
+        all=F.greatest(F.count("*"), F.lit(1)),
         unlinked=F.count_if(F.col("weight") == 0),
     )
-    products = max(measured["products"], 1)
-    unlinked_score = 1 / products
-    linked = weights.where("weight > 0").withColumn("score", F.lit(unlinked_score))
-    scores = Lookup.of(linked, "stock_code")
-
-    items = sized.where("size > 1").repartition(task_count(sized.sparkSession), "basket")
-    items = items.sortWithinPartitions("basket").persist()
+    numbers = products.select("stock_code", "product_no")
+    items = (
+        join_lookup(sized.where("size > 1"), numbers, ["stock_code"])
+        .select("basket_no", "product_no", (F.col("size") > baskets.tile_size).alias("is_large"))
+        .withColumn("tile", F.when(F.col("is_large"), F.col("product_no")))
+        .repartition(task_count(sized.sparkSession), "basket_no", "tile")
+        .sortWithinPartitions("basket_no", "tile")
+        .persist()
+    )
+    unlinked_score = 1 / counts["all"]
+    linked = products.where("weight > 0").drop("stock_code")
+    scores = Lookup.of(linked.withColumn("score", F.lit(unlinked_score)), "product_no")
     try:
-        hot = None if scores.fits_broadcast else hot_keys(items, ["stock_code"])
+        hot = None if scores.fits_broadcast else hot_keys(items, scores.keys)
         for _ in range(iterations):
-            spread_evenly = 1 - damping + damping * measured["unlinked"] * unlinked_score
-            unlinked_score = spread_evenly / products
-            paying = scores.join_to(items, hot=hot).withColumn("paid", F.expr("score / weight"))
-            score = unlinked_score + damping * F.sum(F.col("pool") - F.col("paid"))
-            receivers = _with_pools(paying, baskets).groupBy("stock_code", "weight")
-            scores = Lookup.of(receivers.agg(score.alias("score")), "stock_code")
+            spread_evenly = 1 - damping + damping * counts["unlinked"] * unlinked_score
+            unlinked_score = spread_evenly / counts["all"]
+            paying = scores.join_to(items, hot=hot).selectExpr("*", "score / weight AS paid")
+            receivers = _with_pools(paying, baskets.has_large).groupBy("product_no", "weight")
+            score = unlinked_score + damping * F.expr("sum(pool - paid)")
+            scores = Lookup.of(receivers.agg(score.alias("score")), "product_no")
     finally:
         items.unpersist()
-    return scores.rows.drop("weight"), unlinked_score
+    return numbers.join(scores.rows, "product_no").select("stock_code", "score"), unlinked_score
 
 
-def _with_pools(paying: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add what each item's whole basket paid: by a window if it is ordinary, else by a join."""
-    is_large = F.col("size") > baskets.tile_size
-    in_basket = Window.partitionBy("basket")
-    ordinary = paying.where(~is_large).withColumn("pool", F.sum("paid").over(in_basket))
-    if not baskets.has_large:
+def _with_pools(paying: DataFrame, has_large: bool) -> DataFrame:
+    """Add what each item's whole basket paid.
+
+    An ordinary basket is one tile, which a window adds up. The items of a large one are spread
+    over all tasks and get their pool by a join.
+    """
+    pool = "sum(paid) OVER (PARTITION BY basket_no, tile) AS pool"
+    ordinary = paying.where("NOT is_large").selectExpr("*", pool)
+    if not has_large:
         return ordinary
-    large = paying.where(is_large)
-    pools = large.groupBy("basket").agg(F.sum("paid").alias("pool"))
-    return ordinary.unionByName(join_lookup(large, pools, ["basket"]))
+    large = paying.where("is_large")
+    totals = large.groupBy("basket_no").agg(F.sum("paid").alias("pool"))
+    pools = Lookup.of(totals, "basket_no", keep=checkpoint_as_table)
+    return ordinary.unionByName(pools.join_to(large))

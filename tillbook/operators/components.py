@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Lookup, join_each
-from tillbook.storage import checkpoint_measuring
+from tillbook.storage import checkpoint_as_table, checkpoint_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
     edges = links.toDF("a", "b").where("a <> b")
     ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    stored, measured = checkpoint_measuring(ordered.distinct(), count=F.count("*"))
-    return stored, measured["count"]
+    stored, measured = checkpoint_measuring(ordered.distinct(), checkpoint_as_table, n=F.count("*"))
+    return stored, measured["n"]
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.operators.baskets import Baskets, after
 from tillbook.operators.frames import union_batches, with_columns_once
 from tillbook.operators.skew import Lookup, join_lookup
 from tillbook.session import task_count
-from tillbook.storage import checkpoint
+from tillbook.storage import checkpoint, checkpoint_as_table
 
 
 def frequent_product_sets(
@@ -51,7 +51,7 @@ def frequent_product_sets(
 def _by_prefix(frequent: DataFrame) -> Lookup:
     """The frequent sets of one size: each sorted ``prefix`` with the codes that complete it."""
     endings = F.sort_array(F.collect_list(F.struct("code", "invoices"))).alias("endings")
-    return Lookup.of(frequent.groupBy("prefix").agg(endings), "prefix")
+    return Lookup.of(frequent.groupBy("prefix").agg(endings), "prefix", keep=checkpoint_as_table)
 
 
 def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:

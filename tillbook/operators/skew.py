@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillbook.session import task_count
-from tillbook.storage import checkpoint, checkpoint_measuring
+from tillbook.storage import Keep, checkpoint, checkpoint_as_table, checkpoint_measuring
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 REPEAT_CHUNK = 10_000
@@ -26,10 +26,10 @@ class Lookup:
     byte_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
+    def of(cls, rows: DataFrame, *keys: str, keep: Keep = checkpoint) -> "Lookup":
         """Compute, store and measure ``rows``."""
         stored, measured = checkpoint_measuring(
-            rows, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows))
+            rows, keep, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows))
         )
         return cls(stored, keys, measured["row_count"], measured["byte_count"] or 0)
 
@@ -97,7 +97,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     share = counts.agg(F.sum("count")).scalar() / task_count(rows.sparkSession)
     ways = F.ceil(F.col("count") / share).cast("int")
-    return checkpoint(counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1"))
+    return checkpoint_as_table(counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1"))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -5,7 +5,7 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.filesystem import FileSystem, OwnFolder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -42,11 +44,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table that lasts until the application ends.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
+    digits grow exponentially until planning stalls. A table's size is measured anew.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def checkpoint_measuring(
+    rows: DataFrame, keep: Keep = checkpoint, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    stored = checkpoint(rows.observe(observation, *named))
+    stored = keep(rows.observe(observation, *named))
     return stored, observation.get
 
 
@@ -55,12 +68,16 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold wide ``rows`` as a Parquet table for a block whose readers each need few columns."""
     folder = _new_folder(rows.sparkSession, "spill")
     try:
-        rows.write.mode("append").parquet(folder.path)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        yield _written(rows, folder.path)
     finally:
         folder.remove()
 
 
+def _written(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
