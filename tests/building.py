@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import as_instant
 from tillbook.operators.cleaning import with_invoice_date
-from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA, FILES_SCHEMA, HEADER_NAMES
+from tillbook.schema import (
+    DELIVERED_LINES_SCHEMA,
+    FACT_SCHEMA,
+    FILES_SCHEMA,
+    HEADER_NAMES,
+    RAW_FIELDS,
+)
 from tillbook.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
@@ -93,7 +99,7 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: str) -> str:
     return str(path)
 
 
-def csv_file(lines: Iterable[dict], fields: Sequence[str] = tuple(HEADER_NAMES), **dialect) -> bytes:
+def csv_file(lines: Iterable[dict], fields: Sequence[str] = RAW_FIELDS, **dialect) -> bytes:
     """Lines as CSV with a header. A field that is no raw field keeps its own name."""
     text = io.StringIO()
     writer = csv.writer(text, **dialect)

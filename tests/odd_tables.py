@@ -20,6 +20,7 @@ DAYS = (
     "2011-01-25", "2011-01-31", "2011-02-15", "2011-02-28",
 )
 TIMES = ("00:00:00", "08:00:00", "08:30:00", "09:00:00.000001", "23:45:00")
+FAR_TIMES = ("1582-10-10 12:00:00", "1899-12-30", "1969-12-31 23:59:59.5", "9999-12-31 23:59:59")
 CODES = ("10", "010", "9", "10a", "10A", " 10A", "POST", "", "É", "\U0001f381", "Ａ")
 NAMES = (
     "MUG", "MUG", "mug", " LAMP ", '7" FRAME, RED', "TWO\r\nLINES", "BACK\\SLASH\\", "CAFÉ",
@@ -77,6 +78,7 @@ def odd_lines(random: Random) -> list[dict]:
         lines = _lines(random, day, 20, faulty=number % 3 == 0)
         origin = {"source_file": f"file_{number}.csv", "file_date": date.fromisoformat(day)}
         rows += [{**row, **origin, "line_no": no} for no, row in enumerate(lines + lines[:2], 1)]
+    rows += [line(invoice_ts=time) for time in FAR_TIMES]
     return rows + [row for row in rows if row["source_file"] == "file_5.csv"]
 
 
@@ -97,7 +99,8 @@ def odd_sales(random: Random) -> list[dict]:
         for day in DAYS * 40
         if day != "2010-12-04"
     ]
-    rows += [sale(stock_code=f"LONE{n}", description=name) for n, name in enumerate((" ", " ", None))]
+    rows += [sale(stock_code=f"L{n}", description=text) for n, text in enumerate((" ", " ", None))]
+    rows += [sale(time, customer_id="8") for time in FAR_TIMES]
     return rows + 2 * [row for row in rows if row["invoice_ts"].date() == date(2010, 12, 8)]
 
 

@@ -68,6 +68,19 @@ def test_exit_codes_tell_faults_from_refusals(run, tmp_path):
         run(f"load-day TABLES --source {source}")
 
 
+def test_the_delivery_checks_are_written(run, tmp_path):
+    source = write_folder(tmp_path, {daily("a"): csv_file([line()], ["stock_code", "Till"])})
+    period = "--start 2010-12-01 --end 2010-12-05"
+    assert run(f"check-landing --source {source} --target {tmp_path} {period}") == DONE
+    for report, column, expected in (
+        ("gaps", "missing_days", 3),
+        ("header_drift", "extra_columns", "Till"),
+        ("punctuality", "late_files", 1),
+        ("master_staleness", "unlisted_entries", 1),
+    ):
+        assert pq.read_table(tmp_path / report)[column].to_pylist() == [expected]
+
+
 def test_named_queries_are_listed_and_run(run, small_dir, capsys):
     assert run("queries") == DONE
     assert "monthly_row_counts" in capsys.readouterr().out

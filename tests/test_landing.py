@@ -145,7 +145,7 @@ def test_masters_merge_in_place_and_a_second_merge_adds_nothing(spark, tmp_path)
 
 @pytest.mark.parametrize("write", [write_folder, write_archive])
 def test_publishing_copies_bytes_and_reports_missing_masters(spark, tmp_path, caplog, write):
-    files = {daily("a b"): IRREGULAR, daily("a b", "2010-12-02"): b"", "a b/products.csv": b"\xff\0"}
+    files = {daily("a b"): IRREGULAR, daily("a b", "2010-12-02"): b"", "a b/products.csv": b"\xff"}
     source, target = write(tmp_path, {**files, "a b/notes.txt": b"x"}), tmp_path / "published"
     for _ in range(2):
         manifest = publish_landing_zone(spark, source, str(target))

@@ -8,7 +8,7 @@ import pytest
 from tests.building import line, raw_lines, sale, stock
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import BEFORE_COMMIT, BEFORE_DONE, stopped_at
-from tillbook.jobs import maintenance
+from tillbook.jobs import derived, maintenance
 from tillbook.operators.marts import daily_summary
 
 
@@ -69,14 +69,14 @@ def test_compaction_merges_small_files_only(warehouse):
 
 def test_a_refresh_rewrites_the_days_of_late_lines_and_survives_a_stop(spark, warehouse):
     stock(warehouse, [sale(invoice_no="1001"), sale("2010-12-02")])
-    maintenance.store_daily_summary(warehouse)
+    derived.store_daily_summary(warehouse)
     untouched = files_of(warehouse.daily_summary_table(), "2010-12-02")
     delivery = raw_lines(spark, [line(), line(invoice_ts="2010-12-05", unit_price="0")])
     with stopped_at(BEFORE_DONE):
-        maintenance.refresh_daily_summary(warehouse, delivery, "delivery-1")
-    days = maintenance.refresh_daily_summary(warehouse, delivery, "delivery-1")
+        derived.refresh_daily_summary(warehouse, delivery, "delivery-1")
+    days = derived.refresh_daily_summary(warehouse, delivery, "delivery-1")
     fact = warehouse.fact_table().read()
     assert days == [date(2010, 12, 1), date(2010, 12, 5)]
     assert fact.count() == 4
-    assert_same_rows(maintenance.stored_daily_summary(warehouse), daily_summary(fact))
+    assert_same_rows(derived.stored_daily_summary(warehouse), daily_summary(fact))
     assert files_of(warehouse.daily_summary_table(), "2010-12-02") == untouched

@@ -116,8 +116,8 @@ def test_likely_repeat_buyers_rank_higher(spark, large_dir):
 
 
 def test_repeat_purchase_outcomes(spark, odd_dir):
-    expected = []
-    for customer, rows in by_hand.grouped(customer_sales(odd_dir), lambda r: r["customer_id"]).items():
+    customers, expected = by_hand.grouped(customer_sales(odd_dir), lambda r: r["customer_id"]), []
+    for customer, rows in customers.items():
         before = {row["invoice_no"] for row in rows if row["invoice_ts"] < CUTOFF}
         again = any(CUTOFF <= row["invoice_ts"] < CUTOFF + timedelta(28) for row in rows)
         expected += [(customer, len(before), again)] if before else []

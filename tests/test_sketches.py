@@ -1,15 +1,16 @@
 """The estimates stay within their stated error of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from tests import by_hand
-from tests.comparing import rows_of, table_rows
-from tillbook.operators.sketches import QUANTILES
+from tests.comparing import assert_same_rows, rows_of, table_rows
+from tillbook.operators.sketches import QUANTILES, approx_frequent_values
 from tillbook.plans import customers, profiling
-from tillbook.schema import NUMERIC_FIELDS, RAW_FIELDS
+from tillbook.schema import NUMERIC_FIELDS, RAW_FIELDS, TEXT_FIELDS
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -28,7 +29,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             if (value := by_hand.number(row[column])) is not None:
                 groups.setdefault((column, row["file_date"]), []).append(value)
                 groups.setdefault((column, None), []).append(value)
-    found = {row[:2]: row[2:] for row in rows_of(profiling.approx_describe_numeric(spark, data_dir))}
+    described = rows_of(profiling.approx_describe_numeric(spark, data_dir))
+    found = {row[:2]: row[2:] for row in described}
     assert found.keys() == groups.keys()
     for key, (count, least, *estimates, greatest) in found.items():
         values = sorted(groups[key])
@@ -48,6 +50,29 @@ def test_distinct_values_per_column(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_frequent_values_are_exact_while_the_counters_suffice(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    lines = table_rows(data_dir, "invoice_lines")
+    for field in TEXT_FIELDS:
+        counts = Counter(row[field] for row in lines if row[field] is not None)
+        total = counts.total()
+        expected += [(field, value, n, total) for value, n in counts.items() if 200 * n >= total]
+    assert_same_rows(profiling.approx_frequent_values(spark, data_dir), expected)
+
+
+def test_frequent_values_stand_out_among_far_more_values_than_counters(spark):
+    value = """CASE WHEN id >= 400000 THEN NULL WHEN id % 200 = 0 THEN 'just enough'
+                    WHEN id % 256 = 1 THEN 'too rare' WHEN id < 40000 THEN 'early'
+                    ELSE string(id) END"""
+    rows = spark.range(0, 500_000, numPartitions=7).selectExpr(f"{value} AS x", "string(NULL) AS y")
+    exact = dict(rows.where("x > 'a'").groupBy("x").count().collect())
+    assert sorted(rows_of(approx_frequent_values(rows, ["x", "y"]))) == [
+        ("x", name, pytest.approx(exact[name], abs=200), 400_000)
+        for name in ("early", "just enough")
+    ]
+
+
 def test_customers_and_invoices_count_once_per_period(spark, data_dir):
     starts = {
         "day": lambda day: day,

@@ -55,7 +55,8 @@ def test_running_aggregates_equal_a_window(configure, skewed, combine):
     group = Window.partitionBy("key")
     in_order = group.orderBy(F.desc("id"))
     found = with_running(rows, ["value"], [F.desc("id")], ["key"], combine)
-    assert_same_rows(found, rows.select("*", *(combine("value").over(w) for w in (in_order, group))))
+    windowed = rows.select("*", combine("value").over(in_order), combine("value").over(group))
+    assert_same_rows(found, windowed)
     assert largest_share(found) < 0.25
 
 
@@ -66,7 +67,7 @@ def test_positions_run_through_all_tasks(skewed):
 def test_the_copies_of_one_row_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(skew, "REPEAT_CHUNK", 10)
     wanted = {"none": 0, "one": 1, "many": 1005}
-    repeated = repeat_rows(spark.createDataFrame(wanted.items(), "name string, times long"), "times")
+    repeated = repeat_rows(spark.createDataFrame(wanted.items(), "name string, n long"), "n")
     assert Counter(name for (name,) in rows_of(repeated)) == Counter(wanted)
     assert largest_share(repeated) < 0.5
 

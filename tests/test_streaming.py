@@ -7,8 +7,8 @@ import pytest
 from tests.building import csv_file, daily, line, sale, write_folder, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows
 from tests.stopping import BEFORE_DONE, stopped_at
+from tillbook.jobs.derived import stored_daily_summary
 from tillbook.jobs.loading import load_history
-from tillbook.jobs.maintenance import stored_daily_summary
 from tillbook.operators.sales import day_totals
 from tillbook.plans import streams
 from tillbook.schema import FACT_SCHEMA, RAW_FIELDS, TABLE_SCHEMAS

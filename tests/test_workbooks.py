@@ -120,5 +120,5 @@ def test_a_second_rebuild_doubles_nothing(warehouse, tmp_path):
     source = write_folder(tmp_path, {"a.xlsx": workbook_of(lines)})
     for _ in range(2):
         rebuilt = rebuild_from_workbooks(warehouse, source, f"{tmp_path}/landing", REPORTING_PERIOD)
-        assert [row.total_sales_amount for row in rebuilt.marts["v_daily_summary"].collect()] == [15]
+        assert rows_of(rebuilt.marts["v_daily_summary"].select("total_sales_amount")) == [(15.0,)]
         assert sorted(row.status for row in rebuilt.days.collect()) == ["loaded", "rejected"]

@@ -91,8 +91,8 @@ def _parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(command).parameters
         for option, parameter in parameters.items():
             if option != "spark":
-                flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
-                subparser.add_argument(flag, required=required, **_OPTIONS[option])
+                traits = {**_OPTIONS[option], "required": parameter.default is parameter.empty}
+                subparser.add_argument(f"--{option.replace('_', '-')}", **traits)
         if "warehouse" in parameters:
             subparser.add_argument("--namespace", default="retail", help="of the tables and views")
         subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")

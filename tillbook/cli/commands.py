@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import Period
+from tillbook.jobs import derived, loading, maintenance, profiling
 from tillbook.jobs import landing as landing_jobs
-from tillbook.jobs import loading, maintenance, profiling
 from tillbook.jobs.rebuild import rebuild_from_workbooks
 from tillbook.models.forecast import forecast_daily_sales
 from tillbook.models.recommendations import recommend_products
@@ -88,6 +88,13 @@ def profile(spark: SparkSession, source: str, target: str) -> DataFrame:
     return profiling.profile_landing_zone(spark, source, target)["summary"]
 
 
+def check_landing(
+    spark: SparkSession, source: str, target: str, start: datetime, end: datetime
+) -> DataFrame:
+    """Write reports on the shops' headers, delays and masters, and show their missing days."""
+    return profiling.check_deliveries(spark, source, target, start.date(), end.date())["gaps"]
+
+
 def load_day(warehouse: Warehouse, source: str, day: date) -> DataFrame:
     """Clean the files of one date and append them to the fact table."""
     return loading.load_day(warehouse, source, day)
@@ -161,14 +168,14 @@ def compact(warehouse: Warehouse) -> DataFrame:
 
 def store_summary(warehouse: Warehouse, days: list[date] | None = None) -> DataFrame:
     """Compute the stored day-by-country mart anew."""
-    maintenance.store_daily_summary(warehouse, days)
-    return maintenance.stored_daily_summary(warehouse)
+    derived.store_daily_summary(warehouse, days)
+    return derived.stored_daily_summary(warehouse)
 
 
 def refresh_summary(warehouse: Warehouse, lines: str, change_id: str | None = None) -> DataFrame:
     """Append a delivery of raw lines and update the stored mart's days that it touches."""
-    maintenance.refresh_daily_summary(warehouse, _lines(warehouse.spark, lines), change_id)
-    return maintenance.stored_daily_summary(warehouse)
+    derived.refresh_daily_summary(warehouse, _lines(warehouse.spark, lines), change_id)
+    return derived.stored_daily_summary(warehouse)
 
 
 def merge_masters(spark: SparkSession, lines: str, masters: str) -> DataFrame:
@@ -248,6 +255,7 @@ COMMANDS = (
     split_workbooks,
     publish,
     profile,
+    check_landing,
     load_day,
     replace_day,
     backfill,

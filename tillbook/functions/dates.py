@@ -64,4 +64,5 @@ class Period:
 
     def holds(self, instant: Column) -> Column:
         """Whether an instant lies in the period."""
-        return instant.between(F.lit(self.start), F.lit(self.end))
+        start, end = (F.expr(f"TIMESTAMP_LTZ '{moment}'") for moment in (self.start, self.end))
+        return instant.between(start, end)

@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def sql_name(name: str) -> str:
     """A quoted identifier."""
@@ -13,6 +16,7 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def sql_list(texts: Iterable[str]) -> str:
-    """The right side of ``IN`` for one or more strings."""
-    return f"({', '.join(map(sql_string, texts))})"
+def is_among(column: str, values: Iterable[object], data_type: str = "string") -> Column:
+    """Like ``isin``, but built in one call, and no date passes through Java's old calendar."""
+    listed = ", ".join(f"{data_type}({sql_string(str(value))})" for value in values)
+    return F.expr(f"{sql_name(column)} IN ({listed})" if listed else "false")

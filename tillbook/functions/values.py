@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.sql_text import sql_list, sql_name
+from tillbook.functions.sql_text import sql_name, sql_string
 
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 PLAIN_INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
@@ -75,8 +75,8 @@ def read_customer(column: str) -> Column:
 
 def null_if_missing(column: str) -> Column:
     """Null for an empty field or a missing mark; any other text unchanged."""
-    text = sql_name(column)
-    return F.expr(f"if({text} IN {sql_list(('', *MISSING_MARKS))}, NULL, {text})")
+    text, marks = sql_name(column), ", ".join(map(sql_string, MISSING_MARKS))
+    return F.expr(f"if({text} IN ('', {marks}), NULL, {text})")
 
 
 def is_cancellation(column: str = "invoice_no", prefix: str = CANCELLATION_PREFIX) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_day
 from tillbook.functions.requests import json_members, last_member
+from tillbook.functions.sql_text import is_among
 from tillbook.jobs.arguments import as_date, require
 from tillbook.operators.frames import distinct_days, with_columns_once
 from tillbook.operators.skew import join_lookup, repeat_rows
@@ -90,7 +91,9 @@ def validated(zone: LandingZone) -> Iterator[Delivery]:
         yield Delivery(report, as_fact_rows(rows, "file_path"))
 
 
-def load_files(zone: LandingZone, fact: PartitionedTable, change_id: str | None = None) -> DataFrame:
+def load_files(
+    zone: LandingZone, fact: PartitionedTable, change_id: str | None = None
+) -> DataFrame:
     """Append a zone's accepted files and log all of them, as one change; returns the report."""
     with validated(zone) as delivery:
         fact.append(delivery.rows, change_id, log=delivery.report)
@@ -151,7 +154,7 @@ def backfill(
     require(warehouse=warehouse, source=source)
     zone = open_landing(warehouse.spark, source)
     if days is not None:
-        zone = zone.where(F.col("file_date").isin([as_date(day) for day in days]))
+        zone = zone.where(is_among("file_date", map(as_date, days), "date"))
     fact = warehouse.fact_table()
     with validated(zone) as delivery:
         if truncate:
@@ -175,8 +178,8 @@ def resume_backfill(warehouse: Warehouse, source: str) -> DataFrame:
     zone = open_landing(warehouse.spark, source)
     fact = warehouse.fact_table()
     fact.recover()
-    is_done = F.col("file_date").isin(distinct_days(fact.read(), "invoice_date"))
-    loaded_before = fact.read_log(LOAD_REPORT_SCHEMA).where((F.col("status") == "loaded") & ~is_done)
+    is_done = is_among("file_date", distinct_days(fact.read(), "invoice_date"), "date")
+    loaded_before = fact.read_log(LOAD_REPORT_SCHEMA).where("status = 'loaded'").where(~is_done)
     report = load_files(zone.where(~is_done).without(loaded_before), fact)
     return (
         zone.daily_files()
@@ -222,7 +225,6 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     All other lines go unchanged, with their ``reason``, to the table ``quarantine``, whose rows
     are returned.
     """
-    require(warehouse=warehouse)
     fact = warehouse.fact_table()
     schema = f"{DELIVERED_LINES_SCHEMA}, reason string"
     quarantine = warehouse.table("quarantine", schema, "file_date")

@@ -1,16 +1,10 @@
-"""Correct the fact table, touching only the days concerned, and keep derived tables current."""
-
-from collections.abc import Iterable
-from datetime import date
+"""Correct the fact table, touching only the days concerned."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum
-from tillbook.jobs.arguments import require
 from tillbook.operators.frames import distinct_days, union_batches
-from tillbook.operators.marts import daily_summary
-from tillbook.operators.products import product_dimension
 from tillbook.operators.skew import Lookup, repeat_rows
 from tillbook.operators.validation import loadable_rows
 from tillbook.schema import FACT_COLUMNS
@@ -29,15 +23,14 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns each invoice of the merged table with its totals and whether it was inserted,
     replaced or kept. Merging the same lines again changes nothing.
     """
-    require(warehouse=warehouse)
     fact = warehouse.fact_table()
     fact.recover()
     newest = Lookup.of(_newest_files(lines), "invoice_no", "file_date", "source_file")
     incoming = loadable_rows(newest.join_to(lines, "semi").distinct())
-    invoices = newest.keyed_by("invoice_no")
+    invoices = newest.selecting("invoice_no")
     outdated, found = checkpoint_measuring(
         invoices.join_to(fact.read().select("invoice_no", "invoice_date"), "semi").distinct(),
-        days=F.collect_set("invoice_date"),
+        days=_days(),
     )
     staying = invoices.join_to(fact.read(found["days"]), "anti")
     fact.rewrite(staying.unionByName(incoming), found["days"])
@@ -70,7 +63,6 @@ def repair_double_loads(warehouse: Warehouse) -> DataFrame:
     of those numbers is the day's ``load_count``, and dividing by it keeps the lines that really
     were entered twice. Returns each day with its rows before and after.
     """
-    require(warehouse=warehouse)
     fact = warehouse.fact_table()
     fact.recover()
     # A hash that occurs once proves its day sound, without shuffling the rows themselves.
@@ -79,7 +71,7 @@ def repair_double_loads(warehouse: Warehouse) -> DataFrame:
         hashes.groupBy("invoice_date").agg(
             F.sum("count").alias("rows_before"), F.min("count").alias("fewest")
         ),
-        days=F.collect_set(F.when(F.col("fewest") > 1, F.col("invoice_date"))),
+        days=_days("fewest > 1"),
     )
     alike = checkpoint(fact.read(suspect["days"]).groupBy("invoice_date", *FACT_COLUMNS).count())
     loads = alike.groupBy("invoice_date").agg(_gcd(F.collect_set("count")).alias("loads"))
@@ -106,7 +98,6 @@ def compact_fact_table(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES
     Sizes are judged by their mean, so one late line does not cause a large day to be rewritten.
     Returns each day with its rows, its files before and after, and whether it was ``compacted``.
     """
-    require(warehouse=warehouse)
     fact = warehouse.fact_table()
     fact.recover()
     scattered = (F.col("files") > 1) & (F.col("mean_bytes") < small_bytes)
@@ -114,7 +105,7 @@ def compact_fact_table(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES
         _files_per_day(fact.read()).select(
             "invoice_date", F.col("files").alias("files_before"), scattered.alias("compacted")
         ),
-        days=F.collect_set(F.when(F.col("compacted"), F.col("invoice_date"))),
+        days=_days("compacted"),
     )
     if found["days"]:
         fact.rewrite(fact.read(found["days"]), found["days"])
@@ -123,37 +114,9 @@ def compact_fact_table(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES
     )
 
 
-def store_daily_summary(warehouse: Warehouse, days: Iterable[date] | None = None) -> None:
-    """Compute the stored day-by-country mart anew for the given days, or for all."""
-    fact, mart = warehouse.fact_table(), warehouse.daily_summary_table()
-    fact.recover()
-    stale = distinct_days(mart.read(), "invoice_date") if days is None else list(days)
-    mart.overwrite(daily_summary(fact.read(None if days is None else stale)), stale)
-
-
-def stored_daily_summary(warehouse: Warehouse) -> DataFrame:
-    """The stored mart, with its columns in the order of the view's."""
-    rows = warehouse.daily_summary_table().read()
-    return rows.select("invoice_date", *rows.drop("invoice_date").columns)
-
-
-def refresh_daily_summary(
-    warehouse: Warehouse, delivery: DataFrame, change_id: str | None = None
-) -> list[date]:
-    """Append a delivery's loadable lines and rewrite the mart days they fall on; returns those.
-
-    Distinct counts cannot be adjusted by the new lines alone, so each such day is computed from
-    its fact partition. With a ``change_id``, a rerun after a stop does not append twice.
-    """
-    require(warehouse=warehouse)
-    days = warehouse.fact_table().append(loadable_rows(delivery), change_id).partitions
-    store_daily_summary(warehouse, days)
-    return days
-
-
-def store_product_dimension(warehouse: Warehouse, fact: DataFrame, listed: DataFrame) -> DataFrame:
-    """Replace the table ``products`` by one row for each code that sold or is listed."""
-    return warehouse.replace("products", product_dimension(fact, listed))
+def _days(condition: str = "true") -> Column:
+    """An aggregate that lists the partitions of the rows that meet a condition."""
+    return F.expr(f"collect_set(if({condition}, string(invoice_date), NULL))")
 
 
 def _newest_files(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,23 @@
-"""Profile a landing zone, to learn what cleaning has to deal with."""
+"""Look over a landing zone before it is loaded: what its lines hold, and how it was delivered."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs.arguments import require
-from tillbook.operators import profiling
+from tillbook.operators import profiling, quality
+from tillbook.operators.masters import master_staleness
 from tillbook.session import run_together
-from tillbook.sources.landing import open_landing
+from tillbook.sources.landing import (
+    ShopFolders,
+    open_landing,
+    read_shop_masters,
+    shop_files,
+    with_shop,
+)
 from tillbook.sources.tables import read_parquet
 from tillbook.storage import spilled
 
@@ -32,12 +40,36 @@ def profile_landing_zone(spark: SparkSession, source: str, target: str) -> dict[
         "lines_per_day": profiling.daily_row_counts,
         "lines_per_weekday": profiling.weekday_row_counts,
     }
-
     with spilled(zone.lines()) as lines:
+        of_lines = {name: partial(report, lines) for name, report in reports.items()}
+        return _write_together(spark, of_lines, target)
+
+
+def check_deliveries(
+    spark: SparkSession, source: str, target: str, first_day: date, last_day: date
+) -> dict[str, DataFrame]:
+    """Write reports on the shops' headers, missing days, delays and masters under ``target``."""
+    require(source=source, target=target, first_day=first_day, last_day=last_day)
+    files = shop_files(spark, source)
+    zone = ShopFolders.of(files)
+    deliveries, expected = with_shop(zone.files.rows), quality.trading_days(first_day, last_day)
+    reports = {
+        "header_drift": partial(quality.header_drift, zone.headers()),
+        "gaps": partial(quality.calendar_gaps, deliveries, expected),
+        "punctuality": partial(quality.delivery_punctuality, deliveries),
+        "master_staleness": partial(
+            master_staleness, read_shop_masters(files, "products"), with_shop(zone.lines())
+        ),
+    }
+    return _write_together(spark, reports, target)
+
 
-        def write(name: str) -> DataFrame:
-            report = reports[name](lines)
-            report.write.parquet(f"{target}/{name}", mode="overwrite")
-            return read_parquet(spark, f"{target}/{name}", report.schema)
+def _write_together(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], target: str
+) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        report = reports[name]()
+        report.write.parquet(f"{target}/{name}", mode="overwrite")
+        return read_parquet(spark, f"{target}/{name}", report.schema)
 
-        return dict(zip(reports, run_together(spark, *(partial(write, name) for name in reports))))
+    return dict(zip(reports, run_together(spark, *(partial(write, name) for name in reports))))

@@ -6,18 +6,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_instant
-from tillbook.functions.values import is_cancellation, read_number
+from tillbook.functions.dates import Period, as_instant
 from tillbook.models.logistic import fit_probability, sigmoid
-from tillbook.operators.cleaning import coerce_timestamp, drop_incomplete, normalize_customer_id
-from tillbook.operators.frames import with_columns_once
-from tillbook.operators.running import with_running
-from tillbook.operators.skew import Lookup, join_each, join_lookup
+from tillbook.operators import cleaning
+from tillbook.operators.skew import Lookup, join_each
 from tillbook.session import run_together
-from tillbook.storage import checkpoint
+from tillbook.storage import checkpoint, checkpoint_measuring
 
 _PAIR = ("customer_id", "stock_code")
 _MOMENT = (*_PAIR, "invoice_ts")
+_TICK = timedelta(microseconds=1)
 
 # The groups whose past cancellations are evidence. A product's family, the first word of its
 # name, speaks for products that have sold too little to speak for themselves.
@@ -35,83 +33,100 @@ def cancellation_risk_model(
     customer had bought the product.
     """
     cutoff = as_instant(cutoff)
-    purchases = _labelled_purchases(lines, window)
-    history = Lookup.of(
-        purchases.where(F.col("invoice_ts") < cutoff - window)
-        .groupBy(*_PAIR)
-        .agg(
-            F.min("family").alias("past_family"),
+    cancellations = _cancellations_by_slot(lines, window)
+    periods = Period.of(date.min, cutoff - window - _TICK), Period.of(cutoff, datetime.max)
+    past, new = (_labelled(_purchases(lines, period), cancellations, window) for period in periods)
+    history, totals = checkpoint_measuring(
+        past.groupBy(*_PAIR).agg(
+            F.min("family").alias("family"),
             F.count("*").alias("bought"),
             F.count_if("cancelled").alias("taken_back"),
         ),
-        *_PAIR,
+        bought=F.sum("bought"),
+        taken_back=F.sum("taken_back"),
     )
-    pairs = history.rows.withColumnRenamed("past_family", "family")
-    bought, taken_back = pairs.agg(F.sum("bought"), F.sum("taken_back")).first()
-    usual_rate = ((taken_back or 0) + 1) / ((bought or 0) + 2)
-    records = run_together(lines.sparkSession, *(partial(_track_record, pairs, g) for g in _GROUPS))
+    usual_rate = ((totals["taken_back"] or 0) + 1) / ((totals["bought"] or 0) + 2)
+    new, habits, *records = run_together(
+        lines.sparkSession,
+        partial(checkpoint, new),
+        partial(Lookup.of, history.select(*_PAIR, "bought"), *_PAIR),
+        *(partial(_record, history, group) for group in _GROUPS),
+    )
+    scored = join_each(new, [habits, *records], "left").withColumns(
+        {**_lifts(usual_rate), "habit": F.log1p(F.zeroifnull("bought"))}
+    )
+    probability = _learned_probability(history, records, usual_rate)
+    return scored.select(*_MOMENT, probability.alias("probability"), "cancelled")
 
+
+def _learned_probability(history: DataFrame, records: list[Lookup], usual_rate: float) -> Column:
     # An example must not count its own outcome as evidence, so its pair is taken out of the totals.
-    own = F.col("bought"), F.col("taken_back")
-    examples = _with_lifts(pairs, records, usual_rate, *own).selectExpr(
+    lifts = _lifts(usual_rate, F.col("bought"), F.col("taken_back"))
+    examples = join_each(history, records).withColumns(lifts).selectExpr(
         *_LIFTS,
         "log(bought) AS habit",
         "stack(2, true, taken_back, false, bought - taken_back) AS (label, weight)",
     )
-    probability = fit_probability(examples.where("weight > 0"), [*_LIFTS, "habit"], penalty=0.005)
-    if probability is None:
-        usual_odds = F.log(F.lit(usual_rate / (1 - usual_rate)))
-        probability = sigmoid(usual_odds + sum(F.col(lift) for lift in _LIFTS) / 2)
-
-    new = purchases.where(F.col("invoice_ts") >= cutoff)
-    scored = _with_lifts(new, [history, *records], usual_rate, F.lit(0), F.lit(0))
-    scored = scored.withColumn("habit", F.log1p(F.coalesce("bought", F.lit(0))))
-    return scored.select(*_MOMENT, probability.alias("probability"), "cancelled")
+    fitted = fit_probability(examples.where("weight > 0"), [*_LIFTS, "habit"], penalty=0.005)
+    if fitted is not None:
+        return fitted
+    usual_odds = F.log(F.lit(usual_rate / (1 - usual_rate)))
+    return sigmoid(usual_odds + sum(F.col(lift) for lift in _LIFTS) / 2)
 
 
-def _labelled_purchases(lines: DataFrame, window: timedelta) -> DataFrame:
-    """One row per customer, product and time of purchase, with ``family`` and ``cancelled``."""
-    named = drop_incomplete(lines, ["invoice_no", *_PAIR])
-    typed = normalize_customer_id(coerce_timestamp(named), on_error="null")
-    is_purchase = ~is_cancellation() & (read_number("quantity") > 0)
+def _identified(lines: DataFrame) -> DataFrame:
+    typed = cleaning.normalize_customer_id(cleaning.coerce_timestamp(lines), on_error="null")
+    return cleaning.drop_incomplete(typed, ["invoice_no", *_MOMENT])
+
+
+def _purchases(lines: DataFrame, period: Period) -> DataFrame:
+    """One row per customer, product and time of purchase, with the product's ``family``."""
+    in_period = cleaning.filter_period(cleaning.exclude_cancellations(lines), period)
+    bought = cleaning.coerce_numeric(_identified(in_period), ["quantity"]).where("quantity > 0")
     family = F.xxhash64(F.upper(F.substring_index(F.trim("description"), " ", 1)))
-    moments = checkpoint(
-        with_columns_once(drop_incomplete(typed, _MOMENT), {"is_purchase": is_purchase})
-        .groupBy(*_MOMENT)
-        .agg(
-            F.min(F.when(F.col("is_purchase"), family)).alias("family"),
-            F.min(F.when(is_cancellation(), F.col("invoice_ts"))).alias("cancelled_ts"),
-        )
-    )
-    concerned = moments.where(F.isnotnull("cancelled_ts")).select(*_PAIR).distinct()
-    timeline = join_lookup(moments, concerned, _PAIR, "semi")
-    backwards = with_running(timeline, ["cancelled_ts"], [F.desc("invoice_ts")], _PAIR, F.min)
-    wait = F.unix_micros("running_cancelled_ts") - F.unix_micros("invoice_ts")
-    in_time = backwards.where(wait <= window // timedelta(microseconds=1))
-    cancelled = checkpoint(in_time.select(*_MOMENT, F.lit(True).alias("cancelled")))
-    purchases = moments.where(F.isnotnull("family")).select(*_MOMENT, "family")
-    return purchases.join(cancelled, list(_MOMENT), "left").fillna({"cancelled": False})
-
-
-def _track_record(pairs: DataFrame, group: str) -> Lookup:
-    totals = pairs.groupBy(group).agg(
+    return bought.groupBy(*_MOMENT).agg(F.min(family).alias("family"))
+
+
+def _cancellations_by_slot(lines: DataFrame, window: timedelta) -> Lookup:
+    """Per pair and time slot one window long, its last cancellation and the next slot's first.
+
+    Those two tell whether any purchase in the slot is cancelled in time, so no purchase is ever
+    set against all of a pair's cancellations.
+    """
+    cancelled = _with_slot(_identified(cleaning.select_cancellations(lines)), window)
+    sides = "stack(2, slot, time, NULL, slot - 1, NULL, time) AS (slot, own, next)"
+    slots = cancelled.selectExpr(*_PAIR, sides).groupBy(*_PAIR, "slot")
+    nearest = slots.agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"))
+    return Lookup.of(nearest, *_PAIR, "slot")
+
+
+def _labelled(purchases: DataFrame, cancellations: Lookup, window: timedelta) -> DataFrame:
+    in_time = f"(last_own >= time OR first_next - time <= {window // _TICK}) IS TRUE AS cancelled"
+    joined = cancellations.join_to(_with_slot(purchases, window), "left")
+    return joined.selectExpr(*purchases.columns, in_time)
+
+
+def _with_slot(rows: DataFrame, window: timedelta) -> DataFrame:
+    time, length = "unix_micros(invoice_ts)", window // _TICK
+    slot = f"({time} - pmod({time}, {length})) DIV {length}"
+    return rows.selectExpr("*", f"{time} AS time", f"{slot} AS slot")
+
+
+def _record(history: DataFrame, group: str) -> Lookup:
+    totals = history.groupBy(group).agg(
         F.sum("bought").alias(f"{group}_bought"), F.sum("taken_back").alias(f"{group}_taken_back")
     )
     return Lookup.of(totals, group)
 
 
-def _with_lifts(
-    rows: DataFrame,
-    records: list[Lookup],
-    usual_rate: float,
-    own_bought: Column,
-    own_taken_back: Column,
-) -> DataFrame:
-    """Add the log of each group's cancellations over those expected, both raised by one."""
+def _lifts(
+    usual_rate: float, own_bought: Column | int = 0, own_taken_back: Column | int = 0
+) -> dict[str, Column]:
+    """The log of each group's cancellations over those expected, both raised by one."""
 
     def lift(group: str) -> Column:
-        observed = F.coalesce(f"{group}_taken_back", F.lit(0)) - own_taken_back
-        expected = usual_rate * (F.coalesce(f"{group}_bought", F.lit(0)) - own_bought)
+        observed = F.zeroifnull(f"{group}_taken_back") - own_taken_back
+        expected = usual_rate * (F.zeroifnull(f"{group}_bought") - own_bought)
         return F.log1p(observed) - F.log1p(expected)
 
-    return join_each(rows, records, "left").withColumns(dict(zip(_LIFTS, map(lift, _GROUPS))))
+    return dict(zip(_LIFTS, map(lift, _GROUPS)))

@@ -14,14 +14,21 @@ MIN_EXAMPLES = 20
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], penalty: float = 0.01
+    examples: DataFrame, features: Sequence[str], penalty: float = 0.01, step: float = 0.05
 ) -> Column | None:
-    """Learn the chance of ``label`` from examples with a ``weight``; None if they are too few."""
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    """Learn the chance of ``label`` from examples with a ``weight``; None if they are too few.
+
+    Examples whose features round to the same multiples of ``step`` are merged first. All of them
+    count, but the solver's many passes then cost the same however many there are.
+    """
+    rounded = [(F.rint(F.col(name) / step) * step).alias(name) for name in features]
+    cells = examples.groupBy(F.col("label").cast("double").alias("label"), *rounded).agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("examples")
+    )
     training, seen = checkpoint_measuring(
-        examples.select(vector.alias("features"), F.col("label").cast("double"), "weight"),
-        positive=F.count_if(F.col("label") == 1),
-        negative=F.count_if(F.col("label") == 0),
+        cells.withColumn("features", array_to_vector(F.array(*features))),
+        positive=F.expr("zeroifnull(sum(examples * label))"),
+        negative=F.expr("zeroifnull(sum(examples * (1 - label)))"),
     )
     if min(seen.values()) < MIN_EXAMPLES:
         return None

@@ -4,6 +4,8 @@ The method is outlier detection by empirical distributions (Li et al., ECOD, 202
 labels and assumes no shape of distribution, and each score splits into its reasons.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ TRAITS = (
 
 # Traits are binned by this step. As logarithms of doubles they have a bounded number of bins.
 _STEP = 0.02
-# A price of zero or less, or one that is no number, counts as off by this factor.
-_WORTHLESS_PRICE_FACTOR = 100.0
+# A price of zero or less, or one that is no number, counts as off by a factor of a hundred.
+_WORTHLESS_PRICE_ERROR = math.log(100)
 _HOURS_PER_WEEK = 168
 
 
@@ -48,16 +50,16 @@ def unusual_invoices(fact: DataFrame) -> DataFrame:
         scores = tails.where(F.col("trait") == trait).selectExpr("bin", f"tail AS {trait}_score")
         invoices = invoices.withColumn("bin", _bin(trait)).join(F.broadcast(scores), "bin")
 
-    parts = {trait: F.col(f"{trait}_score") for trait in TRAITS}
-    reasons = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()]
+    parts = [F.col(f"{trait}_score") for trait in TRAITS]
+    reasons = [F.expr(f"struct({trait}_score AS part, '{trait}' AS name)") for trait in TRAITS]
     scored = invoices.select(
         "invoice_no",
         "first_ts",
         "line_count",
         "total_amount",
-        F.sqrt(sum(part**2 for part in parts.values())).alias("score"),
+        F.sqrt(sum(part**2 for part in parts)).alias("score"),
         F.greatest(*reasons)["name"].alias("reason"),
-        *parts.values(),
+        *parts,
     )
     return with_position(scored, [F.desc("score"), F.asc("invoice_no")])
 
@@ -82,14 +84,14 @@ def _invoice_traits(fact: DataFrame) -> DataFrame:
             F.log(F.count("*")).alias("many_lines"),
             F.log1p(F.sum(F.abs(finite_amount))).alias("high_value"),
             F.max(log_quantity - F.col("usual_quantity")).alias("bulk_quantity"),
-            F.max(F.coalesce(price_error, F.log(F.lit(_WORTHLESS_PRICE_FACTOR)))).alias("odd_price"),
+            F.max(F.coalesce(price_error, F.lit(_WORTHLESS_PRICE_ERROR))).alias("odd_price"),
             F.avg(-F.log("product_lines")).alias("rare_products"),
         )
     )
 
 
 def _tail_scores(invoices: DataFrame) -> DataFrame:
-    bins = invoices.select(row_per_label("trait", {trait: {"bin": _bin(trait)} for trait in TRAITS}))
+    bins = invoices.select(row_per_label("trait", {name: {"bin": _bin(name)} for name in TRAITS}))
     of_trait = Window.partitionBy("trait")
     as_extreme = F.sum("count").over(of_trait.orderBy(F.desc("bin")))
     tail = F.log(F.sum("count").over(of_trait) / as_extreme).alias("tail")

@@ -1,12 +1,9 @@
 """Baskets, the distinct products of each invoice's sales, and what is bought together.
 
-Every basket counts in full, yet pairing up a huge one would take quadratic work. Baskets are
-therefore handled by size:
-
-* An ordinary basket, of at most ``tile_size`` products, is paired up within one task.
-* The 63 largest of the others are *bulk* baskets. Each product notes in one bit mask which of them
-  hold it, and the number that two products share is read off their masks.
-* Whatever else is large is cut into tiles, and each pair of tiles is a bounded piece of work.
+Every basket counts in full, yet going through the pairs of a huge one would take quadratic work.
+So the 63 largest baskets beyond ``tile_size`` are *bulk* baskets. Each product notes in one bit
+mask which of them hold it, and the number that two products share is read off their masks.
+``count_meetings`` handles all other baskets, of any size.
 """
 
 from dataclasses import dataclass
@@ -15,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import positive_sales
+from tillbook.operators.cooccurrence import count_meetings
 from tillbook.operators.frames import union_batches
 from tillbook.operators.skew import Lookup, join_each, join_lookup
 from tillbook.session import task_count
@@ -31,6 +29,7 @@ class Baskets:
     items: DataFrame
     sizes: DataFrame
     count: int
+    item_count: int
     tile_size: int
     has_large: bool
 
@@ -39,25 +38,31 @@ class Baskets:
         """Build and store the baskets of fact rows."""
         sold = positive_sales(fact).select(F.col("invoice_no").alias("basket"), "stock_code")
         items = checkpoint(sold.distinct())
-        sizes, measured = checkpoint_measuring(
+        sizes, found = checkpoint_measuring(
             items.groupBy("basket").agg(F.count("*").alias("size")),
             count=F.count("*"),
+            items=F.sum("size"),
             large=F.count_if(F.col("size") > tile_size),
         )
-        if measured["large"]:
+        if found["large"]:
             bulk = sizes.where(F.col("size") > tile_size).orderBy(F.desc("size"), "basket")
             bit = F.expr("shiftleft(1L, row_number() OVER (ORDER BY size DESC, basket) - 1)")
             bits = checkpoint(bulk.limit(BULK_BASKETS).select("basket", bit.alias("bulk_bit")))
             items = items.join(F.broadcast(bits), "basket", "left").fillna({"bulk_bit": 0})
         else:
             items = items.withColumn("bulk_bit", F.lit(0).cast("bigint"))
-        return cls(items, sizes, measured["count"], tile_size, measured["large"] > 0)
+        return cls(items, sizes, found["count"], found["items"] or 0, tile_size, found["large"] > 0)
+
+    def products(self, min_invoices: int = 1) -> Lookup:
+        """Per ``stock_code`` a ``product_no``, its ``invoices`` and its bulk baskets' ``mask``.
 
-    def products(self) -> DataFrame:
-        """Per ``stock_code``, its number of ``invoices`` and the ``mask`` of its bulk baskets."""
-        return self.items.groupBy("stock_code").agg(
+        The numbers are arbitrary. They stand in for the codes, being much cheaper to group by.
+        """
+        counted = self.items.groupBy("stock_code").agg(
             F.count("*").alias("invoices"), F.bit_or("bulk_bit").alias("mask")
         )
+        numbered = counted.withColumn("product_no", F.monotonically_increasing_id())
+        return Lookup.of(numbered.where(F.col("invoices") >= min_invoices), "stock_code")
 
     def pair_counts(self, min_invoices: int) -> DataFrame:
         """The pairs ``code_a < code_b`` that share at least ``min_invoices`` baskets.
@@ -66,76 +71,59 @@ class Baskets:
         ``min_invoices - 1`` largest bulk baskets: a qualifying pair still meets in the smallest
         basket it shares, and the masks supply the rest of its count.
         """
-        frequent = self.products().where(F.col("invoices") >= min_invoices)
-        products = Lookup.of(frequent, "stock_code")
-        is_bulk = F.col("bulk_bit") != 0
-        larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bulk_bit") - 1))
-        listed = products.join_to(self.items).where(~is_bulk | (larger_baskets >= min_invoices - 1))
-        members = listed.select("basket", is_bulk.alias("is_bulk"), F.col("stock_code").alias("x"))
-        pairs = self._meetings(members).groupBy("a", "b").agg(
-            F.count_if(~F.col("is_bulk")).alias("pair_invoices")
-        )
-        is_frequent = F.col("pair_invoices") >= min_invoices
-        pairs = _with_products(pairs if self.has_large else pairs.where(is_frequent), products)
-        return (
-            pairs.withColumn("pair_invoices", F.col("pair_invoices") + _shared_bulk_baskets())
-            .where(is_frequent)
-            .select("a", "b", "pair_invoices", "a_invoices", "b_invoices")
-            .withColumnsRenamed({"a": "code_a", "b": "code_b"})
+        products = self.products(min_invoices)
+        meets = f"bulk_bit = 0 OR bit_count(mask & (bulk_bit - 1)) >= {min_invoices - 1}"
+        pairs = self._meetings(products.join_to(self.items).where(meets), products)
+        if not self.has_large:
+            pairs = pairs.where(F.col("weight") >= min_invoices)
+        first, second = F.least("a_product", "b_product"), F.greatest("a_product", "b_product")
+        named = _with_products(pairs, products).select(
+            first["stock_code"].alias("code_a"),
+            second["stock_code"].alias("code_b"),
+            (F.col("weight") + _shared_bulk_baskets()).alias("pair_invoices"),
+            first["invoices"].alias("a_invoices"),
+            second["invoices"].alias("b_invoices"),
         )
+        return named.where(F.col("pair_invoices") >= min_invoices)
 
-    def partner_counts(self) -> DataFrame:
-        """Per ``stock_code``, the ``partner_count`` of other products it shares a basket with."""
-        products = Lookup.of(self.products(), "stock_code")
-        members = self.items.where("bulk_bit = 0").select("basket", F.col("stock_code").alias("x"))
-        pairs = self._meetings(members).select("a", "b").distinct()
-        in_bulk = products.rows.select("stock_code", F.lit(0).alias("partners"))
+    def partner_counts(self, products: Lookup) -> DataFrame:
+        """Per ``product_no``, the ``partner_count`` of other products it shares a basket with."""
+        pairs = self._meetings(products.join_to(self.items.where("bulk_bit = 0")), products)
+        in_bulk = products.rows.select("product_no", F.lit(0).alias("partners"))
         if self.has_large:
             pairs = _with_products(pairs, products).where(_shared_bulk_baskets() == 0)
             in_bulk = self._bulk_partners(products.rows)
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("stock_code"))
-        return (
-            union_batches(ends.withColumn("partners", F.lit(1)), in_bulk)
-            .groupBy("stock_code")
-            .agg(F.sum("partners").alias("partner_count"))
+        ends = pairs.selectExpr("explode(array(a, b)) AS product_no", "1 AS partners")
+        counts = union_batches(ends, in_bulk).groupBy("product_no")
+        return counts.agg(F.sum("partners").alias("partner_count"))
+
+    def _meetings(self, items: DataFrame, products: Lookup) -> DataFrame:
+        """The product numbers that meet, with the ``weight`` of their baskets that are not bulk."""
+        # Fewer products than there are tasks can have more than one task's share of the items.
+        share = self.item_count / task_count(items.sparkSession)
+        dominant = products.rows.where(F.col("invoices") > share).select("product_no").collect()
+        members = items.selectExpr(
+            "basket AS group", "int(bulk_bit = 0) AS weight", "product_no AS member"
         )
+        tile_size = self.tile_size if self.has_large else None
+        return count_meetings(members, tile_size, [row.product_no for row in dominant])
 
     def _bulk_partners(self, products: DataFrame) -> DataFrame:
-        """Products with equal masks have the same partners in bulk, so only masks are paired."""
+        """Products with equal masks have the same partners in bulk, so only masks have to meet."""
         classes = products.where("mask <> 0").groupBy("mask").agg(F.count("*").alias("products"))
-        members = classes.select(
-            F.explode(F.sequence(F.lit(0), F.lit(BULK_BASKETS - 1))).alias("basket"),
-            F.struct("mask", "products").alias("x"),
-        ).where("getbit(x.mask, basket) = 1")
-        overlaps = self._meetings(checkpoint(members)).select("a", "b").distinct()
+        members = classes.selectExpr(
+            f"explode(sequence(0, {BULK_BASKETS - 1})) AS group",
+            "1 AS weight",
+            "struct(mask, products) AS member",
+        ).where("getbit(member.mask, group) = 1")
+        overlaps = count_meetings(checkpoint(members), self.tile_size)
         reach = union_batches(
             overlaps.selectExpr("stack(2, a.mask, b.products, b.mask, a.products) AS (mask, n)"),
-            classes.select("mask", (F.col("products") - 1).alias("n")),
+            classes.selectExpr("mask", "products - 1 AS n"),
         )
         per_mask = reach.groupBy("mask").agg(F.sum("n").alias("partners"))
         joined = join_lookup(products, per_mask, ["mask"], "left")
-        return joined.select("stock_code", F.coalesce("partners", F.lit(0)).alias("partners"))
-
-    def _meetings(self, members: DataFrame) -> DataFrame:
-        """Each two members ``x`` of a ``basket`` as ``a < b``, beside the basket's columns."""
-        basket = [column for column in members.columns if column != "x"]
-        tasks = task_count(members.sparkSession)
-        if self.has_large:
-            tile_counts = F.ceil(F.count("*") / self.tile_size).cast("int").alias("tiles")
-            cut = members.groupBy("basket").agg(tile_counts).where("tiles > 1")
-            members = join_lookup(members, cut, ["basket"], "left").fillna({"tiles": 1})
-        else:
-            members = members.withColumn("tiles", F.lit(1))
-        # Tiles are small but expand, so their number of tasks must not follow from their size.
-        tiles = (
-            members.withColumn("tile", F.pmod(F.xxhash64("x"), "tiles").cast("int"))
-            .repartition(tasks, "basket", "tile")
-            .groupBy(*basket, "tiles", "tile")
-            .agg(F.sort_array(F.collect_list("x")).alias("xs"))
-        )
-        firsts = tiles.select(*basket, "xs", F.posexplode_outer("xs").alias("index", "a"))
-        within = firsts.select(*basket, "a", F.explode(after("xs", "index")).alias("b"))
-        return within.union(_across_tiles(tiles, basket, tasks)) if self.has_large else within
+        return joined.selectExpr("product_no", "coalesce(partners, 0) AS partners")
 
 
 def product_pair_affinity(
@@ -153,40 +141,15 @@ def product_pair_affinity(
     )
 
 
-def after(array: str, index: str) -> Column:
-    """The elements of an array that follow the one at a zero-based index."""
-    return F.slice(array, F.col(index) + 2, F.size(array))
-
-
-def _across_tiles(tiles: DataFrame, basket: list[str], tasks: int) -> DataFrame:
-    tile, last = F.col("tile"), F.col("tiles") - 1
-    low = tiles.where(tile < last).select(
-        *basket, tile.alias("low"), F.explode(F.sequence(tile + 1, last)).alias("high"), "xs"
-    )
-    high = tiles.where(tile > 0).select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), tile - 1)).alias("low"),
-        tile.alias("high"),
-        F.col("xs").alias("ys"),
-    )
-    keys = ["basket", "low", "high"]
-    return (
-        low.repartition(tasks, *keys)
-        .join(high.repartition(tasks, *keys).hint("merge"), keys)
-        .select(*basket, "ys", F.explode("xs").alias("x"))
-        .select(*basket, "x", F.explode("ys").alias("y"))
-        .select(*basket, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    )
-
-
 def _with_products(pairs: DataFrame, products: Lookup) -> DataFrame:
-    """Add the invoices and mask of both ends. Salted joins read their input more than once."""
+    """Add ``a_product`` and ``b_product``. Salted joins read their input more than once."""
+    product = F.struct("stock_code", "invoices", "mask")
     ends = [
-        products.renamed({"stock_code": end, "invoices": f"{end}_invoices", "mask": f"{end}_mask"})
+        products.selecting(F.col("product_no").alias(end), product.alias(f"{end}_product"))
         for end in ("a", "b")
     ]
     return join_each(pairs if products.fits_broadcast else checkpoint(pairs), ends)
 
 
 def _shared_bulk_baskets() -> Column:
-    return F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
+    return F.expr("bit_count(a_product.mask & b_product.mask)")

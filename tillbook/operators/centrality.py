@@ -1,12 +1,16 @@
-"""Rank products by weighted PageRank in the network of joint purchases."""
+"""Rank products by weighted PageRank in the network of joint purchases.
 
-from pyspark.sql import DataFrame, Window
+The edges are never built. A product pays its score per unit of weight into each of its baskets
+and receives what the others there paid, so a step is linear in the number of basket items.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import TILE_SIZE, Baskets
-from tillbook.operators.skew import Lookup, hot_keys, join_lookup
+from tillbook.operators.skew import Lookup, hot_keys, join_each
 from tillbook.session import run_together, task_count
-from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuring
+from tillbook.storage import checkpoint, checkpoint_as_table
 
 
 def product_copurchase_rank(
@@ -14,66 +18,63 @@ def product_copurchase_rank(
 ) -> DataFrame:
     """Each product's ``partner_count`` and ``score``. An edge weighs the baskets with both ends."""
     baskets = Baskets.of(fact, tile_size)
+    products = baskets.products()
     partners, (scores, unlinked_score) = run_together(
-        baskets.items.sparkSession,
-        lambda: checkpoint(baskets.partner_counts()),
-        lambda: _page_rank(baskets, iterations, damping),
+        fact.sparkSession,
+        lambda: checkpoint(baskets.partner_counts(products)),
+        lambda: _page_rank(baskets, products, iterations, damping),
     )
-    return partners.join(scores, "stock_code", "left").fillna({"score": unlinked_score})
-
+    ranked = products.rows.join(partners, "product_no").join(scores, "product_no", "left")
+    return ranked.select("stock_code", "partner_count", "score").fillna({"score": unlinked_score})
 
-def _page_rank(baskets: Baskets, iterations: int, damping: float) -> tuple[DataFrame, float]:
-    """The scores of products with partners, and the one score that all the others have.
 
-    The edges are never built. A product pays its score per unit of weight into each of its
-    baskets and receives what the others there paid, so a step is linear in the basket items.
-    """
-    # The steps join and group by numbers, which is much cheaper than by text.
-    number = F.monotonically_increasing_id()
-    sized = join_lookup(baskets.items, baskets.sizes.withColumn("basket_no", number), ["basket"])
-    weight = F.sum(F.col("size") - 1).alias("weight")
-    products, counts = checkpoint_measuring(
-        sized.groupBy("stock_code").agg(weight).withColumn("product_no", number),
-        all=F.greatest(F.count("*"), F.lit(1)),
-        unlinked=F.count_if(F.col("weight") == 0),
-    )
-    numbers = products.select("stock_code", "product_no")
-    items = (
-        join_lookup(sized.where("size > 1"), numbers, ["stock_code"])
-        .select("basket_no", "product_no", (F.col("size") > baskets.tile_size).alias("is_large"))
-        .withColumn("tile", F.when(F.col("is_large"), F.col("product_no")))
-        .repartition(task_count(sized.sparkSession), "basket_no", "tile")
-        .sortWithinPartitions("basket_no", "tile")
-        .persist()
-    )
-    unlinked_score = 1 / counts["all"]
-    linked = products.where("weight > 0").drop("stock_code")
-    scores = Lookup.of(linked.withColumn("score", F.lit(unlinked_score)), "product_no")
+def _page_rank(
+    baskets: Baskets, products: Lookup, iterations: int, damping: float
+) -> tuple[DataFrame, float]:
+    """The scores of products with partners, and the one score that all the others have."""
+    product_count = max(products.row_count, 1)
+    unlinked_score = 1 / product_count
+    items = _shared_items(baskets, products).persist()
     try:
+        weights = items.groupBy("product_no").agg(F.expr("sum(size - 1) AS weight"))
+        scores = Lookup.of(weights.withColumn("score", F.lit(unlinked_score)), "product_no")
+        unlinked_count = products.row_count - scores.row_count
         hot = None if scores.fits_broadcast else hot_keys(items, scores.keys)
         for _ in range(iterations):
-            spread_evenly = 1 - damping + damping * counts["unlinked"] * unlinked_score
-            unlinked_score = spread_evenly / counts["all"]
+            spread_evenly = 1 - damping + damping * unlinked_count * unlinked_score
+            unlinked_score = spread_evenly / product_count
             paying = scores.join_to(items, hot=hot).selectExpr("*", "score / weight AS paid")
             receivers = _with_pools(paying, baskets.has_large).groupBy("product_no", "weight")
             score = unlinked_score + damping * F.expr("sum(pool - paid)")
             scores = Lookup.of(receivers.agg(score.alias("score")), "product_no")
     finally:
         items.unpersist()
-    return numbers.join(scores.rows, "product_no").select("stock_code", "score"), unlinked_score
+    return scores.rows, unlinked_score
 
 
-def _with_pools(paying: DataFrame, has_large: bool) -> DataFrame:
-    """Add what each item's whole basket paid.
+def _shared_items(baskets: Baskets, products: Lookup) -> DataFrame:
+    """The items of baskets with several products, numbered and laid out for ``_with_pools``.
 
-    An ordinary basket is one tile, which a window adds up. The items of a large one are spread
-    over all tasks and get their pool by a join.
+    An ordinary basket lies in one task. The items of a large one are spread by their ``salt``.
     """
-    pool = "sum(paid) OVER (PARTITION BY basket_no, tile) AS pool"
-    ordinary = paying.where("NOT is_large").selectExpr("*", pool)
+    number = F.monotonically_increasing_id()
+    shared = baskets.sizes.where("size > 1").withColumn("basket_no", number)
+    salt = F.when(F.col("size") > baskets.tile_size, F.col("product_no")).alias("salt")
+    return (
+        join_each(baskets.items, [Lookup.of(shared, "basket"), products])
+        .select("basket_no", "product_no", "size", salt)
+        .repartition(task_count(shared.sparkSession), "basket_no", "salt")
+        .sortWithinPartitions("basket_no", "salt")
+    )
+
+
+def _with_pools(paying: DataFrame, has_large: bool) -> DataFrame:
+    """Add what each item's whole basket paid: by a window if it is ordinary, else by a join."""
+    pool = "sum(paid) OVER (PARTITION BY basket_no, salt) AS pool"
+    ordinary = paying.where("salt IS NULL").selectExpr("*", pool)
     if not has_large:
         return ordinary
-    large = paying.where("is_large")
+    large = paying.where("salt IS NOT NULL")
     totals = large.groupBy("basket_no").agg(F.sum("paid").alias("pool"))
     pools = Lookup.of(totals, "basket_no", keep=checkpoint_as_table)
     return ordinary.unionByName(pools.join_to(large))

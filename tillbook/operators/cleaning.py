@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from tillbook.functions.dates import Period, utc_day
 from tillbook.functions.money import is_sale
@@ -70,9 +70,12 @@ def drop_undated(lines: DataFrame, column: str = "invoice_ts") -> DataFrame:
 
 def filter_period(lines: DataFrame, period: Period) -> DataFrame:
     """Keep the lines whose time lies in the period, with that time as an instant."""
+    # The coarse filters let a scan skip day partitions and row groups, which the exact one cannot.
+    first, last = period.start.date(), period.end.date()
     if "invoice_date" in lines.columns:
-        # A filter on the time alone would not prune the day partitions of a table.
-        lines = lines.where(F.col("invoice_date").between(period.start.date(), period.end.date()))
+        lines = lines.where(F.col("invoice_date").between(first, last))
+    if isinstance(lines.schema["invoice_ts"].dataType, StringType):
+        lines = lines.where(F.col("invoice_ts").between(f"{first}", f"{last} 24"))
     return coerce_timestamp(lines).where(period.holds(F.col("invoice_ts")))
 
 

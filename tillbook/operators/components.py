@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while edge_count:
         merges = Lookup.of(_merges(edges, seed=len(steps)), "node")
         steps.append(merges)
-        ends = [merges.renamed({"node": end, "component": f"new_{end}"}) for end in ("a", "b")]
+        ends = [_renamed(merges, end, f"new_{end}") for end in ("a", "b")]
         edges, edge_count = _stored_edges(join_each(edges, ends).select("new_a", "new_b"))
 
     labels = steps.pop()
@@ -44,7 +44,10 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 def _followed(merges: Lookup, later: Lookup) -> Lookup:
     """Where the nodes of one step end up, given the labels of the steps after it."""
-    onward = later.renamed({"component": "final"}).renamed({"node": "component"})
-    joined = onward.join_to(merges.rows, "left")
+    joined = _renamed(later, "component", "final").join_to(merges.rows, "left")
     label = F.coalesce("final", "component").alias("component")
     return Lookup.of(joined.select("node", label), "node")
+
+
+def _renamed(merges: Lookup, node: str, component: str) -> Lookup:
+    return merges.selecting(F.col("node").alias(node), F.col("component").alias(component))

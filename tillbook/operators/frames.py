@@ -41,4 +41,4 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 def distinct_days(rows: DataFrame, column: str) -> list:
     """The sorted dates that occur in a date column. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

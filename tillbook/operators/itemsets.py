@@ -10,7 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import Baskets, after
+from tillbook.operators.baskets import Baskets
+from tillbook.operators.cooccurrence import after
 from tillbook.operators.frames import union_batches, with_columns_once
 from tillbook.operators.skew import Lookup, join_lookup
 from tillbook.session import task_count

@@ -104,7 +104,7 @@ def median_prices(fact: DataFrame) -> DataFrame:
     ranked = with_running(counts, ["rows"], order=["unit_price"], by=["stock_code"])
     running, overall = F.col("running_rows"), F.col("overall_rows")
     holds_middle = (2 * running >= overall) & (2 * (running - F.col("rows")) < overall)
-    return ranked.where(holds_middle).select("stock_code", F.col("unit_price").alias("median_price"))
+    return ranked.where(holds_middle).selectExpr("stock_code", "unit_price AS median_price")
 
 
 def price_outliers(fact: DataFrame, factor: float = 4.0) -> DataFrame:

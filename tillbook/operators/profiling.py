@@ -146,7 +146,7 @@ def describe_categorical(lines: DataFrame, columns: Sequence[str] = TEXT_FIELDS)
 
 def missing_profile(lines: DataFrame, columns: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Each column's nulls as a count, a rate and a percent label, the most missing first."""
-    filled = [F.struct(F.count(name).alias("filled"), F.lit(name).alias("name")) for name in columns]
+    filled = [F.struct(F.count(c).alias("filled"), F.lit(c).alias("name")) for c in columns]
     counts = lines.agg(F.count("*").alias("rows"), F.sort_array(F.array(*filled)).alias("columns"))
     missing = F.col("rows") - F.col("column.filled")
     percent = F.try_divide((100 * missing).cast("decimal(20, 0)"), "rows")

@@ -1,11 +1,13 @@
 """Estimates from summaries of bounded size, for data too large to shuffle value by value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, week_start
+from tillbook.functions.sql_text import sql_name
 from tillbook.operators.cleaning import coerce_numeric, positive_sales
 from tillbook.operators.frames import row_per_label
 from tillbook.schema import NUMERIC_FIELDS, RAW_FIELDS, TEXT_FIELDS
@@ -55,24 +57,18 @@ def approx_frequent_values(
 ) -> DataFrame:
     """The values that make up at least ``min_share`` of a column's non-null values.
 
-    A first pass keeps ``2 / min_share`` counters per column, which cannot miss such a value. The
-    second pass counts those candidates and lumps all else together, so little is shuffled.
+    One pass fills a sketch of ``40 / min_share`` counters per column. Its counts are never too low,
+    and too high by less than a tenth of ``min_share`` of the values.
     """
-    found = lines.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = found.unpivot([], list(columns), "column_name", "values").select(
-        "column_name", F.explode("values").alias("value")
-    )
-    candidates = candidates.withColumn("frequent_value", F.col("value"))
-    counts = (
-        lines.unpivot([], list(columns), "column_name", "value")
-        .where(F.isnotnull("value"))
-        .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", "frequent_value")
-        .agg(F.count("*").alias("approx_count"))
-        .withColumn("value_count", F.expr("sum(approx_count) OVER (PARTITION BY column_name)"))
+    counters = math.ceil(40 / min_share)
+    sketch = "struct(count({0}) AS total, approx_top_k({0}, {1}, {1}) AS top) AS {0}"
+    sketched = lines.selectExpr(*(sketch.format(sql_name(column), counters) for column in columns))
+    return (
+        sketched.unpivot([], list(columns), "column_name", "found")
+        .selectExpr("column_name", "inline(found.top)", "found.total")
+        .toDF("column_name", "frequent_value", "approx_count", "value_count")
+        .where(f"frequent_value IS NOT NULL AND approx_count >= {min_share} * value_count")
     )
-    is_frequent = F.col("approx_count") / F.col("value_count") >= min_share
-    return counts.where(F.isnotnull("frequent_value") & is_frequent)
 
 
 def daily_sketches(fact: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +39,10 @@ class Lookup:
         threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return self.byte_count <= BROADCAST_BYTES and not threshold.startswith("-")
 
-    def keyed_by(self, *keys: str) -> "Lookup":
-        """The same stored rows, to be joined on other columns."""
-        return replace(self, keys=keys)
-
-    def renamed(self, names: Mapping[str, str]) -> "Lookup":
-        """The same stored rows under other column names."""
-        keys = tuple(names.get(key, key) for key in self.keys)
-        return replace(self, rows=self.rows.withColumnsRenamed(dict(names)), keys=keys)
+    def selecting(self, key: Column | str, *values: Column | str) -> "Lookup":
+        """Some columns of the same stored rows, perhaps renamed, to be joined on the first."""
+        rows = self.rows.select(key, *values)
+        return replace(self, rows=rows, keys=(rows.columns[0],))
 
     def join_to(
         self, rows: DataFrame, how: str = "inner", hot: DataFrame | None = None

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.derived import store_daily_sketches
 from tillbook.operators import customers, sketches
 from tillbook.plans.sql_terms import SALES
 from tillbook.sources.tables import read_table
@@ -47,6 +48,6 @@ COHORT_RETENTION_SQL = f"""
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and country, and estimate customers and invoices from those alone."""
-    daily = sketches.daily_sketches(read_table(spark, data_dir, "fact_lines"))
-    stored = Warehouse.scratch(spark).replace("daily_sketches", daily)
+    fact = read_table(spark, data_dir, "fact_lines")
+    stored = store_daily_sketches(Warehouse.scratch(spark), fact)
     return sketches.unique_customers_by_period(stored)

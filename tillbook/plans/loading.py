@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import loading, maintenance
+from tillbook.functions.sql_text import is_among
+from tillbook.jobs import derived, loading, maintenance
 from tillbook.jobs.rebuild import rebuild_from_workbooks
 from tillbook.operators.cleaning import with_invoice_date
 from tillbook.operators.marts import DAILY_SUMMARY
@@ -208,13 +209,13 @@ COMPACT_FACT_TABLE_SQL = f"""
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one date's delivery, and return the stored mart with the rewritten days marked."""
     warehouse = _stocked_warehouse(spark, data_dir)
-    maintenance.store_daily_summary(warehouse)
+    derived.store_daily_summary(warehouse)
     delivery = read_table(spark, data_dir, "invoice_lines").where(
         F.col("file_date") == DELIVERY_DATE
     )
-    days = maintenance.refresh_daily_summary(warehouse, delivery)
-    mart = maintenance.stored_daily_summary(warehouse)
-    return mart.withColumn("refreshed", F.col("invoice_date").isin(days))
+    days = derived.refresh_daily_summary(warehouse, delivery)
+    mart = derived.stored_daily_summary(warehouse)
+    return mart.withColumn("refreshed", is_among("invoice_date", days, "date"))
 
 
 REFRESH_DAILY_SUMMARY_SQL = f"""

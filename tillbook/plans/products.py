@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.maintenance import store_product_dimension
+from tillbook.jobs.derived import store_product_dimension
 from tillbook.operators import baskets, centrality, itemsets, products
 from tillbook.plans.sql_terms import BASKETS, SALES
 from tillbook.sources.tables import read_table

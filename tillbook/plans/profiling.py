@@ -225,14 +225,3 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices, products, customers and countries on at least 0.5% of the raw lines."""
     return sketches.approx_frequent_values(_lines(spark, data_dir))
-
-
-APPROX_FREQUENT_VALUES_SQL = per_column(
-    """
-    SELECT 'COLUMN' AS column_name, COLUMN AS frequent_value, count(*) AS approx_count,
-           (sum(count(*)) OVER ())::BIGINT AS value_count
-    FROM invoice_lines WHERE COLUMN IS NOT NULL GROUP BY COLUMN
-    QUALIFY 200 * approx_count >= value_count
-    """,
-    TEXT_FIELDS,
-)

@@ -6,7 +6,7 @@ from tillbook.operators import quality
 from tillbook.plans.settings import FIRST_LANDING_DATE, LAST_LANDING_DATE
 from tillbook.plans.sql_terms import FILES, LANDED, RAW, TYPED
 from tillbook.schema import HEADER_NAMES
-from tillbook.sources.landing import ShopFolders, shop_files, shop_of
+from tillbook.sources.landing import ShopFolders, shop_files, with_shop
 from tillbook.sources.tables import read_table, table_path
 
 
@@ -136,7 +136,7 @@ def landing_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days for which a shop has landed no daily file."""
     deliveries = _shop_folders(spark, data_dir).daily_files()
     expected = quality.trading_days(FIRST_LANDING_DATE, LAST_LANDING_DATE)
-    return quality.calendar_gaps(deliveries.withColumn("shop", shop_of("file_path")), expected)
+    return quality.calendar_gaps(with_shop(deliveries), expected)
 
 
 LANDING_CALENDAR_GAPS_SQL = f"""
@@ -158,7 +158,7 @@ LANDING_CALENDAR_GAPS_SQL = f"""
 def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their dates each shop's daily files arrive."""
     deliveries = _shop_folders(spark, data_dir).files.rows
-    return quality.delivery_punctuality(deliveries.withColumn("shop", shop_of("file_path")))
+    return quality.delivery_punctuality(with_shop(deliveries))
 
 
 DELIVERY_PUNCTUALITY_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.maintenance import stored_daily_summary
+from tillbook.jobs.derived import stored_daily_summary
 from tillbook.operators.sales import day_totals
 from tillbook.plans import sql_terms
 from tillbook.plans.sql_terms import DAILY_MART, LANDED, SALES, TYPED, sales

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileSystem
-from tillbook.functions.sql_text import sql_list
+from tillbook.functions.sql_text import is_among
 from tillbook.functions.values import DATE_PATTERN
 from tillbook.operators.skew import Lookup
+from tillbook.schema import RAW_FIELDS
 from tillbook.sources import shop_csv
 from tillbook.sources.daily_csv import DAY_FOLDER_PREFIX, read_daily_csv
 from tillbook.sources.files import Files, is_archive, stream_files
@@ -54,8 +55,7 @@ class LandingZone(ABC):
         """The files that a ``file_path`` column names."""
         named = Lookup.of(paths.select("file_path").dropna().distinct(), "file_path")
         if named.row_count <= MAX_NAMED_FILES and named.fits_broadcast:
-            listed = [row.file_path for row in named.rows.collect()]
-            return self.where(F.expr(f"file_path IN {sql_list(listed)}" if listed else "false"))
+            return self.where(is_among("file_path", [path for (path,) in named.rows.collect()]))
         return self._narrowed(lambda rows: named.join_to(rows, "semi"))
 
     def without(self, paths: DataFrame) -> "LandingZone":
@@ -84,7 +84,7 @@ class ShopFolders(LandingZone):
         return shop_csv.read_headers(self.files)
 
     def lines(self) -> DataFrame:
-        return shop_csv.read_lines(self.files, _file_date())
+        return shop_csv.read_lines(self.files, RAW_FIELDS, _file_date())
 
     def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "ShopFolders":
         return ShopFolders(replace(self.files, rows=keep(self.files.rows)))
@@ -147,8 +147,7 @@ def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
 def read_shop_masters(files: Files, name: str) -> DataFrame:
     """``shop`` and the entries of the shops' own ``products`` or ``countries`` masters."""
     masters = replace(files, rows=classify_files(files.rows).where(F.col("kind") == name))
-    shop = shop_of("file_path").alias("shop")
-    return shop_csv.read_lines(masters, shop, MASTER_COLUMNS[name]).drop("file_path")
+    return with_shop(shop_csv.read_lines(masters, MASTER_COLUMNS[name])).drop("file_path")
 
 
 def shop_files(spark: SparkSession, path: str, day: date | None = None) -> Files:
@@ -175,12 +174,12 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Add ``shop``, ``kind`` (daily, products, countries or null for strays) and ``file_date``."""
     master = F.nullif(F.regexp_extract("file_path", _MASTER_PATH, 1), F.lit(""))
     kind = F.when(_file_date().isNotNull(), "daily").otherwise(master)
-    return files.select("*", shop_of("file_path").alias("shop"), kind.alias("kind"), _file_date())
+    return with_shop(files).select("*", kind.alias("kind"), _file_date())
 
 
-def shop_of(file_path: Column | str) -> Column:
-    """The first segment of a path."""
-    return F.substring_index(file_path, "/", 1)
+def with_shop(rows: DataFrame) -> DataFrame:
+    """Add ``shop``, the first segment of ``file_path``."""
+    return rows.withColumn("shop", F.substring_index("file_path", "/", 1))
 
 
 def daily_path(shop: Column, day: Column) -> Column:

@@ -21,13 +21,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tillbook.filesystem import FileSystem
-from tillbook.functions.sql_text import sql_string
+from tillbook.functions.sql_text import is_among, sql_string
 from tillbook.sources.tables import literal_path, read_parquet
 
-Partition = date | int
+# A partition's value, or that value as text.
+Partition = date | int | str
 
 _LOG = "_changes/log"
 _MOVES_AT_ONCE = 16
@@ -60,6 +60,7 @@ class PartitionedTable:
         if not spark.catalog.tableExists(name):
             self._create(schema, location)
         self.schema = spark.table(name).schema
+        self._partition_type = self.schema[partition_column].dataType.simpleString()
         details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
         self._files = FileSystem(spark, details["Location"])
         self.location = self._files.qualified(details["Location"])
@@ -73,7 +74,12 @@ class PartitionedTable:
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+        return rows.where(is_among(self.partition_column, partitions, self._partition_type))
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder, in order. An emptied one may be among them."""
+        folders = (name.partition("=") for name in self._files.names(self.location))
+        return self._typed(value for column, _, value in folders if column == self.partition_column)
 
     def read_log(self, schema: str) -> DataFrame:
         """All entries that appends have logged since the table was last emptied."""
@@ -91,9 +97,7 @@ class PartitionedTable:
         if not self.has_applied(change_id):
             self._change(rows, change_id, log=log)
         note = json.loads(self._files.read_text(f"{self._applied}/{change_id}"))
-        is_dated = self.schema[self.partition_column].dataType == DateType()
-        partitions = map(date.fromisoformat if is_dated else int, note["partitions"])
-        return Written(note["row_count"], sorted(partitions))
+        return Written(note["row_count"], self._typed(note["partitions"]))
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Take out what ``partitions`` hold and add ``rows``, wherever they fall, as one change.
@@ -101,8 +105,7 @@ class PartitionedTable:
         This suits rows that derive from those partitions, which a rerun could not get back.
         """
         self.recover()
-        stored = set(self._files.names(self.location))
-        replaces = [str(value) for value in partitions if self._folder(value) in stored]
+        replaces = sorted(set(map(str, partitions)) & set(map(str, self.partitions())))
         self._change(rows, uuid.uuid4().hex, replaces)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
@@ -201,7 +204,10 @@ class PartitionedTable:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _folder(self, value: Partition | str) -> str:
+    def _typed(self, values: Iterable[str]) -> list[Partition]:
+        return sorted(map(date.fromisoformat if self._partition_type == "date" else int, values))
+
+    def _folder(self, value: str) -> str:
         return f"{self.partition_column}={value}"
 
     def _clause(self, value: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import csv_text
 from tillbook.functions.values import null_if_missing
 from tillbook.operators.frames import with_columns_once
-from tillbook.schema import HEADER_NAMES, RAW_FIELDS
+from tillbook.schema import HEADER_NAMES
 from tillbook.sources import large_csv
 from tillbook.sources.files import Files
 
@@ -26,13 +26,13 @@ def read_headers(files: Files) -> DataFrame:
     return headers.withColumn("header", csv_text.names("header"))
 
 
-def read_lines(files: Files, origin: Column, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """Each line's ``file_path``, an ``origin`` column that derives from it, and its ``fields``."""
+def read_lines(files: Files, fields: Sequence[str], *origin: Column) -> DataFrame:
+    """Each line's ``file_path``, any ``origin`` columns that derive from it, and its ``fields``."""
     whole, large = _by_size(files)
     chunks = files.spread(_record_chunks(whole), "file_path", "chunk_no").drop("chunk_no")
     if large is not None:
         chunks = chunks.unionByName(large_csv.record_chunks(large, RECORDS_PER_CHUNK))
-    per_chunk = {"origin": F.struct("file_path", origin), "places": _places(fields)}
+    per_chunk = {"origin": F.struct("file_path", *origin), "places": _places(fields)}
     records = with_columns_once(chunks, per_chunk).select(
         "origin", "places", F.explode_outer("records").alias("record")
     )

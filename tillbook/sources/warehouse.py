@@ -16,6 +16,9 @@ DAILY_SUMMARY_SCHEMA = (
     "country string, total_sales_amount double, total_quantity bigint,"
     " transaction_count bigint, unique_customers bigint, invoice_date date"
 )
+DAILY_SKETCHES_SCHEMA = (
+    "country string, sale_rows bigint, customers binary, invoices binary, invoice_date date"
+)
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,10 @@ class Warehouse:
         """The day-by-country mart in stored form."""
         return self.table(name, DAILY_SUMMARY_SCHEMA, "invoice_date")
 
+    def daily_sketches_table(self, name: str = "daily_sketches") -> PartitionedTable:
+        """Per day and country, mergeable sketches of the customers and invoices."""
+        return self.table(name, DAILY_SKETCHES_SCHEMA, "invoice_date")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store derived rows as an unpartitioned table, in place of the earlier ones."""
         table = f"{self.namespace}.{name}"

@@ -1,10 +1,11 @@
-"""Unpack the first sheet of one xlsx file. Runs inside tasks; Spark has no reader for zipped XML."""
+"""Unpack the first sheet of an xlsx file inside a task, as Spark has no reader for zipped XML."""
 
 import io
 import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -41,7 +42,7 @@ def _rows(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, dic
         row_no = int(row.get("r", row_no + 1))
         column, cells = 0, {}
         for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
+            column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
             if text := _cell_text(cell, shared):
                 cells[column] = (text, cell.get("t", "n") == "n")
         if cells:
@@ -60,14 +61,14 @@ def _cell_text(cell: Element, shared: list[str]) -> str | None:
 
 def _rich_text(item: Element) -> str:
     """The text of all runs, without the phonetic hints that lie beside them."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+    pieces = [part for child in item for part in (child if child.tag.endswith("}r") else [child])]
+    text = "".join([piece.text or "" for piece in pieces if piece.tag.endswith("}t")])
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

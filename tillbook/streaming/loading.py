@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.jobs.derived import refresh_daily_summary
 from tillbook.jobs.loading import load_files
-from tillbook.jobs.maintenance import refresh_daily_summary
 from tillbook.operators.frames import distinct_days
 from tillbook.operators.skew import Lookup
 from tillbook.schema import DELIVERED_LINES_SCHEMA

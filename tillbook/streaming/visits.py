@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import utc_day
 from tillbook.operators.customers import VISIT_GAP, customer_sales, merge_visits, visit_fragments
-from tillbook.operators.frames import distinct_days
 from tillbook.operators.skew import Lookup
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
@@ -45,7 +44,7 @@ def start_customer_visits(
             return
         visits.recover()
         spans = _affected_spans(batch, visits.read())
-        days = _days_of(spans.rows)
+        days = _days_within(spans.rows, fragments.partitions())
         inside = spans.join_to(fragments.read(days)).where("first_ts BETWEEN since AND until")
         fresh = merge_visits(inside).withColumn("visit_date", utc_day("visit_start"))
         outside = spans.join_to(visits.read(days), "left").where(
@@ -53,17 +52,21 @@ def start_customer_visits(
         )
         visits.rewrite(outside.drop("since", "until").unionByName(fresh), days)
 
-    return start_batches(fact, warehouse, "visits", update, every)
+    # A batch is read with all its columns, so the others are dropped from the stream itself.
+    sales = customer_sales(fact).select("customer_id", "invoice_no", "invoice_ts", "sales_amount")
+    return start_batches(sales, warehouse, "visits", update, every)
 
 
 def _affected_spans(batch: DataFrame, visits: DataFrame) -> Lookup:
     """Per customer, the time that covers the new sales and every stored visit within reach."""
-    new = Lookup.of(_spans(customer_sales(batch), "invoice_ts", "invoice_ts"), "customer_id")
+    new = Lookup.of(_spans(batch, "invoice_ts", "invoice_ts"), "customer_id")
     gap = F.lit(VISIT_GAP)
     # Stored visits that ended earlier are skipped by the statistics of their files.
     earliest = new.rows.agg(F.min("since") - gap).scalar()
-    in_reach = new.join_to(visits.where(F.col("visit_end") >= earliest)).where(
-        (F.col("visit_end") >= F.col("since") - gap) & (F.col("visit_start") <= F.col("until") + gap)
+    in_reach = (
+        new.join_to(visits.where(F.col("visit_end") >= earliest))
+        .where(F.col("visit_end") >= F.col("since") - gap)
+        .where(F.col("visit_start") <= F.col("until") + gap)
     )
     times = in_reach.select("customer_id", "visit_start", "visit_end").union(new.rows)
     return Lookup.of(_spans(times, "visit_start", "visit_end"), "customer_id")
@@ -73,6 +76,7 @@ def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
 
 
-def _days_of(spans: DataFrame) -> list[date]:
-    days = spans.select(F.explode(F.sequence(utc_day("since"), utc_day("until"))).alias("day"))
-    return distinct_days(days, "day")
+def _days_within(spans: DataFrame, days: list[date]) -> list[date]:
+    """The days that some span touches. Only the longest span from each first day is looked at."""
+    longest = spans.groupBy(utc_day("since")).agg(F.max(utc_day("until"))).collect()
+    return [day for day in days if any(first <= day <= last for first, last in longest)]
