@@ -10,6 +10,7 @@ from tests.spreadsheets import workbook_of
 from tillbook.cli import DONE, DONE_WITH_FAULTS, REFUSED, main
 from tillbook.cli.commands import COMMANDS
 from tillbook.schema import DELIVERED_LINES_SCHEMA
+from tillbook.streaming.marts import MART_NAME
 
 
 @pytest.fixture
@@ -49,13 +50,14 @@ def test_commands_that_take_raw_lines(run, tmp_path, warehouse):
     for command, row_count in {
         f"load-with-quarantine TABLES --lines {lines}": 1,
         f"refresh-summary TABLES --lines {lines}": 2,
-        f"stream-lines TABLES --stream daily-summary --lines {lines}": 3,
-        "compact TABLES": 3,
+        "compact TABLES": 2,
         "repair-double-loads TABLES": 1,
         f"upsert-invoices TABLES --lines {lines}": 1,
     }.items():
         assert run(command) == DONE
         assert warehouse.fact_table().read().count() == row_count
+    assert run(f"stream-lines TABLES --stream daily-summary --lines {lines}") == DONE
+    assert warehouse.daily_summary_table(MART_NAME).read().first().total_sales_amount == 15
 
 
 def test_exit_codes_tell_faults_from_refusals(run, tmp_path):

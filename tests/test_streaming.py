@@ -13,7 +13,7 @@ from tillbook.operators.sales import day_totals
 from tillbook.plans import streams
 from tillbook.schema import FACT_SCHEMA, RAW_FIELDS, TABLE_SCHEMAS
 from tillbook.sources.tables import stream_parquet
-from tillbook.streaming import loading, products, quality, visits
+from tillbook.streaming import loading, marts, products, quality, visits
 
 
 @pytest.fixture
@@ -64,8 +64,9 @@ def test_files_of_a_folder_load_once_and_rejections_are_recorded(tmp_path, wareh
 
 
 def test_daily_summary(feed, odd_dir, warehouse):
-    feed("invoice_lines", loading.start_daily_summary)
-    assert_matches_sql(stored_daily_summary(warehouse), odd_dir, streams.STREAM_DAILY_SUMMARY_SQL)
+    feed("invoice_lines", marts.start_daily_summary)
+    stored = stored_daily_summary(warehouse, marts.MART_NAME)
+    assert_matches_sql(stored, odd_dir, streams.STREAM_DAILY_SUMMARY_SQL)
 
 
 def test_redeliveries(feed, odd_dir, warehouse):

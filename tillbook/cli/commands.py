@@ -22,6 +22,7 @@ from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv
 from tillbook.sources.tables import read_parquet, stream_parquet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import loading as streams
+from tillbook.streaming.marts import start_daily_summary
 from tillbook.streaming.products import start_product_master
 from tillbook.streaming.quality import start_quality_monitor
 from tillbook.streaming.visits import start_customer_visits
@@ -59,7 +60,7 @@ MODELS = {
 }
 # Each takes a stream of raw lines and a warehouse.
 LINE_STREAMS = {
-    "daily-summary": streams.start_daily_summary,
+    "daily-summary": start_daily_summary,
     "first-deliveries": streams.start_redelivery_filter,
     "quality": start_quality_monitor,
     "products": start_product_master,

@@ -20,9 +20,9 @@ def store_daily_summary(warehouse: Warehouse, days: Iterable[date] | None = None
     mart.overwrite(daily_summary(fact.read(None if days is None else stale)), stale)
 
 
-def stored_daily_summary(warehouse: Warehouse) -> DataFrame:
-    """The stored mart, with its columns in the order of the view's."""
-    rows = warehouse.daily_summary_table().read()
+def stored_daily_summary(warehouse: Warehouse, name: str = "daily_summary") -> DataFrame:
+    """A stored mart, with its columns in the order of the view's."""
+    rows = warehouse.daily_summary_table(name).read()
     return rows.select("invoice_date", *rows.drop("invoice_date").columns)
 
 

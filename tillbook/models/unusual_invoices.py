@@ -1,102 +1,114 @@
 """Rank invoices for review by how far they lie out in the tails of what is normal.
 
-The method is outlier detection by empirical distributions (Li et al., ECOD, 2022). It needs no
-labels and assumes no shape of distribution, and each score splits into its reasons.
+The method follows outlier detection by empirical distributions (Li et al., ECOD, 2022). It needs
+no labels and assumes no shape of distribution, and each score splits into its reasons.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import exact_sum
 from tillbook.functions.values import is_finite
-from tillbook.operators.frames import row_per_label
 from tillbook.operators.products import median_prices
 from tillbook.operators.running import with_position
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import Lookup, join_each
+from tillbook.session import run_together
 from tillbook.storage import checkpoint
 
 # Every trait is a logarithm, and the higher it is, the less usual the invoice.
 TRAITS = (
     "many_lines",
     "high_value",
+    "large_for_customer",
     "bulk_quantity",
     "odd_price",
     "odd_hour",
     "rare_products",
 )
+_INVOICE = ("invoice_no", "first_ts", "customer_id", "line_count", "total_amount")
 
 # Traits are binned by this step. As logarithms of doubles they have a bounded number of bins.
 _STEP = 0.02
-# A price of zero or less, or one that is no number, counts as off by a factor of a hundred.
-_WORTHLESS_PRICE_ERROR = math.log(100)
+# A price of zero or less, or one that is no number, counts as off by a factor of five: a free
+# item is odd, but less so than a misplaced decimal point.
+_WORTHLESS_PRICE_ERROR = math.log(5)
 _HOURS_PER_WEEK = 168
 
 
 def unusual_invoices(fact: DataFrame) -> DataFrame:
     """All invoices, with ``position`` 1 for the most unusual.
 
-    ``<trait>_score`` is ``-ln`` of the share of invoices that are at least as extreme in a trait.
-    ``score`` is the root of their summed squares, so that one extreme trait outweighs several
-    mild ones, and ``reason`` names the highest.
+    ``<trait>_score`` is ``-ln`` of the share of invoices that are at least as extreme in a trait,
+    and ``reason`` names the highest. ``score`` is that one plus a twentieth of all. The traits of
+    size go together, so a plain sum would fill the list with large but ordinary orders.
     """
-    invoices = checkpoint(_invoice_traits(fact))
-    hour = F.pmod(F.floor(F.unix_seconds("first_ts") / 3600), _HOURS_PER_WEEK).alias("hour")
-    busy = invoices.groupBy(hour).agg((-F.log(F.count("*"))).alias("odd_hour"))
-    invoices = invoices.select("*", hour).join(F.broadcast(busy), "hour")
-
-    tails = checkpoint(_tail_scores(invoices))
-    for trait in TRAITS:
-        scores = tails.where(F.col("trait") == trait).selectExpr("bin", f"tail AS {trait}_score")
-        invoices = invoices.withColumn("bin", _bin(trait)).join(F.broadcast(scores), "bin")
-
-    parts = [F.col(f"{trait}_score") for trait in TRAITS]
-    reasons = [F.expr(f"struct({trait}_score AS part, '{trait}' AS name)") for trait in TRAITS]
-    scored = invoices.select(
-        "invoice_no",
-        "first_ts",
-        "line_count",
-        "total_amount",
-        F.sqrt(sum(part**2 for part in parts)).alias("score"),
-        F.greatest(*reasons)["name"].alias("reason"),
-        *parts,
+    traits = _with_context(checkpoint(_own_traits(fact)))
+    binned = traits.unpivot(list(_INVOICE), list(TRAITS), "trait", "value").withColumn(
+        "bin", F.rint(F.col("value") / _STEP)
+    )
+    scored = (
+        Lookup.of(_tail_scores(binned), "trait", "bin")
+        .join_to(binned)
+        .groupBy(*_INVOICE)
+        .agg(*(F.expr(f"max(tail) FILTER (WHERE trait = '{name}') AS {name}") for name in TRAITS))
     )
-    return with_position(scored, [F.desc("score"), F.asc("invoice_no")])
+    strongest = F.greatest(*(F.expr(f"struct({t} AS tail, '{t}' AS name)") for t in TRAITS))
+    explained = scored.select(
+        *_INVOICE,
+        (strongest["tail"] + sum(map(F.col, TRAITS)) / 20).alias("score"),
+        strongest["name"].alias("reason"),
+        *(F.col(name).alias(f"{name}_score") for name in TRAITS),
+    )
+    return with_position(checkpoint(explained), [F.desc("score"), F.asc("invoice_no")])
 
 
-def _invoice_traits(fact: DataFrame) -> DataFrame:
+def _own_traits(fact: DataFrame) -> DataFrame:
     """Each line is held against its product's usual price, quantity and frequency."""
-    price, amount = F.col("unit_price"), F.col("sales_amount")
     log_quantity = F.log1p(F.abs(F.col("quantity").cast("double")))
     habits = fact.groupBy("stock_code").agg(
         F.round(F.avg(log_quantity), 6).alias("usual_quantity"), F.count("*").alias("product_lines")
     )
-    products = habits.join(median_prices(fact), "stock_code", "left")
-    price_error = F.when(is_finite("unit_price"), F.abs(F.log(price) - F.log("median_price")))
-    finite_amount = F.when(is_finite("sales_amount"), amount).otherwise(0.0)
+    products = run_together(
+        fact.sparkSession,
+        partial(Lookup.of, habits, "stock_code"),
+        lambda: Lookup.of(median_prices(fact), "stock_code"),
+    )
+    off_by = F.when(is_finite("unit_price"), F.abs(F.log("unit_price") - F.log("median_price")))
     return (
-        join_lookup(fact, products, ["stock_code"])
+        join_each(fact, products, "left")
         .groupBy("invoice_no")
         .agg(
             F.min("invoice_ts").alias("first_ts"),
+            F.min("customer_id").alias("customer_id"),
             F.count("*").alias("line_count"),
-            F.sum(finite_amount).alias("total_amount"),
+            exact_sum().cast("double").alias("total_amount"),
             F.log(F.count("*")).alias("many_lines"),
-            F.log1p(F.sum(F.abs(finite_amount))).alias("high_value"),
+            F.log1p(exact_sum("abs(sales_amount)")).alias("high_value"),
             F.max(log_quantity - F.col("usual_quantity")).alias("bulk_quantity"),
-            F.max(F.coalesce(price_error, F.lit(_WORTHLESS_PRICE_ERROR))).alias("odd_price"),
+            F.max(F.coalesce(off_by, F.lit(_WORTHLESS_PRICE_ERROR))).alias("odd_price"),
             F.avg(-F.log("product_lines")).alias("rare_products"),
         )
     )
 
 
-def _tail_scores(invoices: DataFrame) -> DataFrame:
-    bins = invoices.select(row_per_label("trait", {name: {"bin": _bin(name)} for name in TRAITS}))
+def _with_context(invoices: DataFrame) -> DataFrame:
+    """Add how quiet the invoice's hour of the week is, and how it exceeds its customer's usual."""
+    hour = F.pmod(F.floor(F.unix_seconds("first_ts") / 3600), _HOURS_PER_WEEK).alias("hour")
+    hours = invoices.groupBy(hour).agg((-F.log(F.count("*"))).alias("odd_hour"))
+    usual = invoices.groupBy("customer_id").agg(F.round(F.avg("high_value"), 6).alias("usual"))
+    return (
+        Lookup.of(usual, "customer_id")
+        .join_to(invoices.select("*", hour), "left")
+        .join(F.broadcast(hours), "hour")
+        .withColumn("large_for_customer", F.zeroifnull(F.col("high_value") - F.col("usual")))
+    )
+
+
+def _tail_scores(binned: DataFrame) -> DataFrame:
     of_trait = Window.partitionBy("trait")
     as_extreme = F.sum("count").over(of_trait.orderBy(F.desc("bin")))
     tail = F.log(F.sum("count").over(of_trait) / as_extreme).alias("tail")
-    return bins.groupBy("trait", "bin").count().select("trait", "bin", tail)
-
-
-def _bin(trait: str) -> Column:
-    return F.rint(F.col(trait) / _STEP)
+    return binned.groupBy("trait", "bin").count().select("trait", "bin", tail)

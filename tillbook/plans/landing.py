@@ -68,14 +68,7 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landing(spark, table_path(data_dir, "landing_files"))
 
 
-def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the shops' files to a raw area, and read all lines from that folder."""
-    target = scratch_folder(spark, "published")
-    jobs.publish_landing_zone(spark, table_path(data_dir, "landing_files"), target)
-    return landing.read_landing(spark, f"{target}/{jobs.RAW_AREA}")
-
-
-READ_LANDING_FILES_SQL = READ_LANDING_SQL = f"WITH {LANDED} SELECT * FROM landed"
+READ_LANDING_FILES_SQL = f"WITH {LANDED} SELECT * FROM landed"
 
 
 def read_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,20 +192,6 @@ REPAIR_DOUBLE_LOADS_SQL = """
 """
 
 
-def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every daily file to the fact table, merge its small files, and total its days."""
-    warehouse = _stocked_warehouse(spark, data_dir)
-    loading.backfill(warehouse, _landing(data_dir))
-    maintenance.compact_fact_table(warehouse)
-    return day_totals(warehouse.fact_table().read())
-
-
-COMPACT_FACT_TABLE_SQL = f"""
-    WITH {LANDED}, grown AS (SELECT {FACT} FROM fact_lines UNION ALL SELECT {FACT} FROM accepted)
-    {sql_terms.day_totals("grown")}
-"""
-
-
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one date's delivery, and return the stored mart with the rewritten days marked."""
     warehouse = _stocked_warehouse(spark, data_dir)

@@ -8,7 +8,7 @@ from tillbook.plans import sql_terms
 from tillbook.plans.sql_terms import DAILY_MART, LANDED, SALES, TYPED, sales
 from tillbook.sources.tables import stream_table, table_path
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import loading, products, quality, visits
+from tillbook.streaming import loading, marts, products, quality, visits
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ STREAM_LOAD_FILES_SQL = f"WITH {LANDED} {sql_terms.day_totals('accepted')}"
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the day-by-country mart current from arriving raw lines, late ones included."""
     lines, warehouse = stream_table(spark, data_dir, "invoice_lines"), Warehouse.scratch(spark)
-    loading.start_daily_summary(lines, warehouse).awaitTermination()
-    return stored_daily_summary(warehouse)
+    marts.start_daily_summary(lines, warehouse).awaitTermination()
+    return stored_daily_summary(warehouse, marts.MART_NAME)
 
 
 STREAM_DAILY_SUMMARY_SQL = f"WITH {TYPED}, {sales('loadable')} {DAILY_MART}"

@@ -1,12 +1,9 @@
 """Load files and lines as they arrive, each exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.jobs.derived import refresh_daily_summary
 from tillbook.jobs.loading import load_files
 from tillbook.operators.frames import distinct_days
 from tillbook.operators.skew import Lookup
@@ -37,14 +34,6 @@ def start_file_loader(
     return start_batches(files, warehouse, "file_loader", load, every)
 
 
-def start_daily_summary(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Append arriving lines to the fact table and refresh the stored mart's days they fall on."""
-    refresh = partial(refresh_daily_summary, warehouse)
-    return start_batches(lines, warehouse, "daily_summary", refresh, every)
-
-
 def first_deliveries_table(warehouse: Warehouse) -> PartitionedTable:
     """The distinct raw rows that have arrived, by the date of their file."""
     return warehouse.table("first_deliveries", DELIVERED_LINES_SCHEMA, "file_date")
