@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -36,6 +37,19 @@ IRREGULAR_LINES = [
 ]
 
 
+def hostile_lines():
+    """Made-up lines whose text is a jumble of the characters that CSV tools treat specially."""
+    random = Random(12)
+
+    def jumble():
+        return "".join(random.choices('"",\\\r\n\0\t #\'a\ufeff\x85\u2028', k=random.randrange(6)))
+
+    return [line(description=jumble(), country=jumble()) for _ in range(2000)]
+
+
+HOSTILE = hostile_lines()
+
+
 @pytest.fixture
 def tiny_blocks(configure, monkeypatch):
     """Treats every file as a large one, with blocks so short that records straddle them."""
@@ -76,6 +90,26 @@ def test_the_given_files_read_as_with_the_standard_library(spark, medium_dir):
     assert_same_rows(zone.lines().drop("file_date"), expected)
 
 
+@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
+def test_hostile_text_survives_reading(spark, tmp_path, configure, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(shop_csv, "LARGE_FILE_BYTES", large_file_bytes)
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    fields = ("description", "country")
+    lines = read_landing(spark, write_folder(tmp_path, {daily("a"): csv_file(HOSTILE, fields)}))
+    assert_same_rows(lines.select(*fields), [[row[f] or None for f in fields] for row in HOSTILE])
+
+
+def test_hostile_text_survives_writing(spark, tmp_path):
+    lines, root = raw_lines(spark, HOSTILE), str(tmp_path)
+    write_daily_csv(lines, root)
+    write_master_csv(lines, root, "countries")
+    assert_same_rows(
+        read_landing(spark, root).select("description", "country"),
+        [(row["description"] or None, row["country"] or None) for row in HOSTILE],
+    )
+    assert_same_rows(read_master_csv(spark, root, "countries"), lines.select("country"))
+
+
 def test_only_exact_paths_are_daily_files(spark, tmp_path):
     wanted = [daily("a b+c%41"), daily("empty", "2012-02-29")]
     strays = [daily("a", "2011-02-29"), daily("a/old"), daily("a") + ".bak", "a/products.csv"]
@@ -153,6 +187,7 @@ def test_publishing_copies_bytes_and_reports_missing_masters(spark, tmp_path, ca
         assert {str(c.relative_to(target / "raw")): c.read_bytes() for c in copies} == files
     missing = manifest.where("status = 'missing'").select("target_path", "size_bytes")
     assert rows_of(missing) == [("raw/a b/countries.csv", None)]
+    assert spark.read.json(f"{target}/errors").first().target_path == "raw/a b/countries.csv"
     assert "raw/a b/countries.csv" in caplog.text
 
 

@@ -44,9 +44,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_distinct_values_per_column(spark, data_dir):
     lines = table_rows(data_dir, "invoice_lines")
-    assert rows_of(profiling.approx_column_cardinality(spark, data_dir)) == [
+    assert sorted(rows_of(profiling.approx_column_cardinality(spark, data_dir))) == [
         (field, sum(row[field] is not None for row in lines), about(by_hand.distinct(lines, field)))
-        for field in RAW_FIELDS
+        for field in sorted(RAW_FIELDS)
     ]
 
 

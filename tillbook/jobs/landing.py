@@ -67,8 +67,8 @@ def split_summary(lines: DataFrame, period: Period) -> DataFrame:
 def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the shops' daily files and masters byte for byte to ``raw/`` under ``target``.
 
-    Returns the manifest, which is also stored in ``manifest/``. A master that a shop lacks is
-    listed as missing and logged as an error, but holds nothing back.
+    Returns the manifest, which is also stored in ``manifest/``. A master that a shop lacks holds
+    nothing back. It is listed as missing, and gets an entry in the error report ``errors/``.
     """
     require(source=source, target=target)
     files = shop_files(spark, source)
@@ -87,7 +87,12 @@ def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataF
         count=F.count_if(is_missing),
         example=F.min(F.when(is_missing, F.col("target_path"))),
     )
-    manifest.write.parquet(f"{target}/manifest", mode="overwrite")
+    errors = manifest.where(is_missing).selectExpr("target_path", "'master is missing' AS error")
+    run_together(
+        spark,
+        lambda: manifest.write.parquet(f"{target}/manifest", mode="overwrite"),
+        lambda: errors.write.json(f"{target}/errors", mode="overwrite"),
+    )
     if missing["count"]:
         log.error("the manifest lists %(count)d missing masters, among them %(example)s", missing)
     return manifest

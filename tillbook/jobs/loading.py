@@ -101,7 +101,7 @@ def load_files(
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
-    """The reports of all files offered to the fact table since it was last emptied."""
+    """The reports of all files offered for appending since the table was last emptied."""
     return warehouse.fact_table().read_log(LOAD_REPORT_SCHEMA)
 
 

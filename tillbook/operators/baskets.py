@@ -53,6 +53,11 @@ class Baskets:
             items = items.withColumn("bulk_bit", F.lit(0).cast("bigint"))
         return cls(items, sizes, found["count"], found["items"] or 0, tile_size, found["large"] > 0)
 
+    @property
+    def tasks(self) -> int:
+        """Into how many tasks to split the work on the items."""
+        return task_count(self.items.sparkSession, self.item_count)
+
     def products(self, min_invoices: int = 1) -> Lookup:
         """Per ``stock_code`` a ``product_no``, its ``invoices`` and its bulk baskets' ``mask``.
 
@@ -100,13 +105,13 @@ class Baskets:
     def _meetings(self, items: DataFrame, products: Lookup) -> DataFrame:
         """The product numbers that meet, with the ``weight`` of their baskets that are not bulk."""
         # Fewer products than there are tasks can have more than one task's share of the items.
-        share = self.item_count / task_count(items.sparkSession)
+        share = self.item_count / self.tasks
         dominant = products.rows.where(F.col("invoices") > share).select("product_no").collect()
         members = items.selectExpr(
             "basket AS group", "int(bulk_bit = 0) AS weight", "product_no AS member"
         )
         tile_size = self.tile_size if self.has_large else None
-        return count_meetings(members, tile_size, [row.product_no for row in dominant])
+        return count_meetings(members, self.tasks, tile_size, [row.product_no for row in dominant])
 
     def _bulk_partners(self, products: DataFrame) -> DataFrame:
         """Products with equal masks have the same partners in bulk, so only masks have to meet."""
@@ -116,7 +121,7 @@ class Baskets:
             "1 AS weight",
             "struct(mask, products) AS member",
         ).where("getbit(member.mask, group) = 1")
-        overlaps = count_meetings(checkpoint(members), self.tile_size)
+        overlaps = count_meetings(checkpoint(members), self.tasks, self.tile_size)
         reach = union_batches(
             overlaps.selectExpr("stack(2, a.mask, b.products, b.mask, a.products) AS (mask, n)"),
             classes.selectExpr("mask", "products - 1 AS n"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import TILE_SIZE, Baskets
-from tillbook.operators.skew import Lookup, hot_keys, join_each
-from tillbook.session import run_together, task_count
+from tillbook.operators.skew import Lookup, join_each
+from tillbook.session import run_together
 from tillbook.storage import checkpoint, checkpoint_as_table
 
 
@@ -39,11 +39,11 @@ def _page_rank(
         weights = items.groupBy("product_no").agg(F.expr("sum(size - 1) AS weight"))
         scores = Lookup.of(weights.withColumn("score", F.lit(unlinked_score)), "product_no")
         unlinked_count = products.row_count - scores.row_count
-        hot = None if scores.fits_broadcast else hot_keys(items, scores.keys)
+        ways = scores.ways_for(items)
         for _ in range(iterations):
             spread_evenly = 1 - damping + damping * unlinked_count * unlinked_score
             unlinked_score = spread_evenly / product_count
-            paying = scores.join_to(items, hot=hot).selectExpr("*", "score / weight AS paid")
+            paying = scores.join_to(items, ways=ways).selectExpr("*", "score / weight AS paid")
             receivers = _with_pools(paying, baskets.has_large).groupBy("product_no", "weight")
             score = unlinked_score + damping * F.expr("sum(pool - paid)")
             scores = Lookup.of(receivers.agg(score.alias("score")), "product_no")
@@ -63,7 +63,7 @@ def _shared_items(baskets: Baskets, products: Lookup) -> DataFrame:
     return (
         join_each(baskets.items, [Lookup.of(shared, "basket"), products])
         .select("basket_no", "product_no", "size", salt)
-        .repartition(task_count(shared.sparkSession), "basket_no", "salt")
+        .repartition(baskets.tasks, "basket_no", "salt")
         .sortWithinPartitions("basket_no", "salt")
     )
 

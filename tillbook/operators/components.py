@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Lookup, join_each
@@ -37,8 +37,13 @@ def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+    def ranked(end: str) -> Column:
+        # The first step goes by name, which at once collapses every star around its least node.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
+    first = F.least(ranked("a"), ranked("b")).alias("first")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
     return offers.groupBy("node").agg(F.min("first")["name"].alias("component"))
 
 

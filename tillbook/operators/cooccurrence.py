@@ -8,31 +8,32 @@ Two things keep that balanced:
 * The stripes of a dominant member stay where they are and are counted there first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.sql_text import is_among
 from tillbook.operators.skew import join_lookup
-from tillbook.session import task_count
 
 # Stripes are small but expand, so they are dealt out to more tasks than their size suggests.
 _EXPANSION = 4
 
 
 def count_meetings(
-    members: DataFrame, tile_size: int | None, dominant: list[int] | None = None
+    members: DataFrame, tasks: int, tile_size: int | None, dominant: Sequence[int] = ()
 ) -> DataFrame:
     """For each two members ``a < b`` that meet, the summed ``weight`` of the groups they share.
 
     ``members`` has ``group``, its ``weight`` and ``member``. Without a ``tile_size``, every group
-    must be known to be small.
+    must be known to be small. ``dominant`` lists the members that one of ``tasks`` cannot hold.
     """
-    tasks = task_count(members.sparkSession)
     tiles = _tiles(members, tile_size, tasks)
     own = tiles.select("weight", "members", F.posexplode_outer("members").alias("index", "a"))
     stripes = own.select("weight", "a", after("members", "index").alias("stripe"))
     if tile_size:
         stripes = stripes.union(_across_tiles(tiles, tasks))
-    is_dominant = F.col("a").isin(dominant) if dominant else F.lit(False)
+    is_dominant = is_among("a", dominant, "bigint")
     gathered = stripes.where(~is_dominant).repartition(_EXPANSION * tasks, "a")
     return _counted(gathered).union(_counted(stripes.where(is_dominant)))
 

@@ -14,7 +14,6 @@ from tillbook.operators.baskets import Baskets
 from tillbook.operators.cooccurrence import after
 from tillbook.operators.frames import union_batches, with_columns_once
 from tillbook.operators.skew import Lookup, join_lookup
-from tillbook.session import task_count
 from tillbook.storage import checkpoint, checkpoint_as_table
 
 
@@ -64,7 +63,7 @@ def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     codes = pairs.select(F.explode(F.concat("prefix", "endings.code")).alias("stock_code"))
     lists = (
         join_lookup(baskets.items, codes.distinct(), ["stock_code"], "semi")
-        .repartition(task_count(pairs.sparkSession), "basket")
+        .repartition(baskets.tasks, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("stock_code")).alias("rest"))
     )

@@ -1,55 +1,61 @@
-"""Estimates from summaries of bounded size, for data too large to shuffle value by value."""
+"""Estimates from summaries of bounded size, for data too large to shuffle value by value.
+
+Each task fills its own sketches. A large scan has so many tasks that one could not merge them all,
+so they are merged in two steps: within a fixed number of lanes, and then across the lanes.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, week_start
 from tillbook.functions.sql_text import sql_name
 from tillbook.operators.cleaning import coerce_numeric, positive_sales
-from tillbook.operators.frames import row_per_label
+from tillbook.operators.frames import labels, row_per_label, union_batches
 from tillbook.schema import NUMERIC_FIELDS, RAW_FIELDS, TEXT_FIELDS
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
-SKETCH_BITS = 14
+_LANES = 256
+# About 50 KB, with ranks that are off by less than 0.15% in 99 of 100 cases.
+_QUANTILE_SKETCH = "kll_sketch_agg_double({0}, 2048)"
+# At most 16 KB, with a standard error of 0.8%. It would skip empty text, so it is given hashes.
+_DISTINCT_SKETCH = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
 
 
-def approx_describe_numeric(
-    lines: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS, rank_error: float = 0.001
-) -> DataFrame:
+def approx_describe_numeric(lines: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Quartiles and tails per ``file_date``, and over all dates in the row where that is null.
 
-    Each estimate is one of the values, and its rank is off by at most ``rank_error`` of them.
+    Each estimate is one of the values. Counts and extremes are exact.
     """
-    values = coerce_numeric(lines, columns).unpivot("file_date", list(columns), "column_name", "x")
-    estimates = F.percentile_approx("x", list(QUANTILES.values()), round(1 / rank_error))
-    groups = [["column_name", "file_date"], ["column_name"]]
+    summary = f"{_QUANTILE_SKETCH} AS sketch, min({{0}}) AS least, max({{0}}) AS greatest"
+    merged = F.kll_merge_agg_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
     return (
-        values.where(F.isnotnull("x"))
-        .groupingSets(groups, "column_name", "file_date")
+        _per_lane(coerce_numeric(lines, columns), columns, summary, "file_date")
+        .groupingSets([["column_name", "file_date"], ["column_name"]], "column_name", "file_date")
         .agg(
-            F.count("*").alias("value_count"),
-            F.min("x").alias("min_value"),
+            F.sum("value_count").alias("value_count"),
+            F.min("least").alias("min_value"),
             *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-            F.max("x").alias("max_value"),
+            F.max("greatest").alias("max_value"),
         )
     )
 
 
 def approx_column_cardinality(lines: DataFrame, columns: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """The exact number of values in each column and an estimate of the distinct ones."""
-    totals = lines.agg(
-        *(
-            F.array(F.count(column), F.hll_sketch_estimate(_sketch(column))).alias(column)
-            for column in columns
+    lanes = _per_lane(lines, columns, f"{_DISTINCT_SKETCH} AS sketch")
+    return (
+        union_batches(lanes, labels(lines.sparkSession, "column_name", columns))
+        .groupBy("column_name")
+        .agg(
+            F.zeroifnull(F.sum("value_count")).alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
     )
-    figures = {c: {"value_count": totals[c][0], "approx_distinct": totals[c][1]} for c in columns}
-    return totals.select(row_per_label("column_name", figures))
 
 
 def approx_frequent_values(
@@ -57,16 +63,16 @@ def approx_frequent_values(
 ) -> DataFrame:
     """The values that make up at least ``min_share`` of a column's non-null values.
 
-    One pass fills a sketch of ``40 / min_share`` counters per column. Its counts are never too low,
-    and too high by less than a tenth of ``min_share`` of the values.
+    A sketch has ``40 / min_share`` counters. Its counts are never too low, and too high by less
+    than a tenth of ``min_share`` of the values.
     """
     counters = math.ceil(40 / min_share)
-    sketch = "struct(count({0}) AS total, approx_top_k({0}, {1}, {1}) AS top) AS {0}"
-    sketched = lines.selectExpr(*(sketch.format(sql_name(column), counters) for column in columns))
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})"
     return (
-        sketched.unpivot([], list(columns), "column_name", "found")
-        .selectExpr("column_name", "inline(found.top)", "found.total")
-        .toDF("column_name", "frequent_value", "approx_count", "value_count")
+        _per_lane(lines, columns, f"approx_top_k_accumulate({{0}}, {counters}) AS sketch")
+        .groupBy("column_name")
+        .agg(F.expr(top).alias("top"), F.sum("value_count").alias("value_count"))
+        .selectExpr("column_name", "inline(top) AS (frequent_value, approx_count)", "value_count")
         .where(f"frequent_value IS NOT NULL AND approx_count >= {min_share} * value_count")
     )
 
@@ -78,8 +84,8 @@ def daily_sketches(fact: DataFrame) -> DataFrame:
         .groupBy("invoice_date", "country")
         .agg(
             F.count("*").alias("sale_rows"),
-            _sketch("customer_id").alias("customers"),
-            _sketch("invoice_no").alias("invoices"),
+            F.expr(_DISTINCT_SKETCH.format("customer_id")).alias("customers"),
+            F.expr(_DISTINCT_SKETCH.format("invoice_no")).alias("invoices"),
         )
     )
 
@@ -107,6 +113,16 @@ def unique_customers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(column: str) -> Column:
-    """Values are hashed first, because the sketch would skip empty text."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+def _per_lane(rows: DataFrame, columns: Sequence[str], summary: str, *by: str) -> DataFrame:
+    """Per lane and ``column_name`` with values, their ``value_count`` and their ``summary``.
+
+    That is a list of SQL aggregates, in which ``{0}`` stands for the column.
+    """
+    template = f"struct(count({{0}}) AS value_count, {summary}) AS {{0}}"
+    return (
+        rows.groupBy(F.pmod(F.spark_partition_id(), _LANES), *by)
+        .agg(*(F.expr(template.format(sql_name(column))) for column in columns))
+        .unpivot(list(by), list(columns), "column_name", "summary")
+        .select("column_name", *by, "summary.*")
+        .where("value_count > 0")
+    )

@@ -1,5 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillbook.session import task_count
-from tillbook.storage import Keep, checkpoint, checkpoint_as_table, checkpoint_measuring
+from tillbook.storage import Keep, checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+FEW_COPIES = 8
 REPEAT_CHUNK = 10_000
 
+_BUCKETS_PER_TASK = 4
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
@@ -44,30 +47,37 @@ class Lookup:
         rows = self.rows.select(key, *values)
         return replace(self, rows=rows, keys=(rows.columns[0],))
 
-    def join_to(
-        self, rows: DataFrame, how: str = "inner", hot: DataFrame | None = None
-    ) -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "inner", ways: Column | None = None) -> DataFrame:
         """Join ``rows`` to this lookup: ``inner``, ``left``, ``semi`` or ``anti``.
 
         A lookup of checked size is broadcast. Otherwise the rows of each hot key are spread over
         several tasks, which all get a copy of its entry. Callers that join the same rows many
-        times can pass their ``hot_keys`` to save counting them again.
+        times can pass the result of ``ways_for`` to save counting them again.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
-        hot = hot_keys(rows, self.keys) if hot is None else hot
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            tagged = side.withColumn("_key_hash", F.xxhash64(*self.keys))
-            tagged = tagged.join(F.broadcast(hot), "_key_hash", "left")
-            return tagged.withColumn("_salt", salt).drop("_key_hash", "_ways")
-
+        ways = self.ways_for(rows) if ways is None else ways
         # The input partition separates even identical rows, and is the same when a task reruns.
-        ways = F.coalesce("_ways", F.lit(1))
-        spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
-        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
+        spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+        copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return spread.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def ways_for(self, rows: DataFrame) -> Column:
+        """An expression for the number of tasks over which a key's ``rows`` must be spread.
+
+        Keys are counted in a few hash buckets per task. That shuffles next to nothing however many
+        keys there are, and a hot key still stands out.
+        """
+        if self.fits_broadcast:
+            return F.lit(1)
+        tasks = task_count(rows.sparkSession)
+        bucket = F.pmod(F.xxhash64(*self.keys), _BUCKETS_PER_TASK * tasks)
+        counts = dict(rows.groupBy(bucket).count().collect())
+        share = sum(counts.values()) / tasks
+        hot = (f"{number}, {math.ceil(n / share)}" for number, n in counts.items() if n > share)
+        ways = F.expr(f"CAST(map({', '.join(hot)}) AS MAP<BIGINT, INT>)")
+        return F.coalesce(ways[bucket], F.lit(1))
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -80,36 +90,28 @@ def join_each(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") ->
     """Join ``rows`` to several lookups. Hot keys are counted before the joins, not through them."""
     joined = rows
     for lookup in lookups:
-        hot = None if lookup.fits_broadcast else hot_keys(rows, lookup.keys)
-        joined = lookup.join_to(joined, how, hot)
+        joined = lookup.join_to(joined, how, lookup.ways_for(rows))
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more rows than one task's share, and how many tasks each needs.
-
-    There are fewer such keys than tasks, so the result is always safe to broadcast.
-    """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    share = counts.agg(F.sum("count")).scalar() / task_count(rows.sparkSession)
-    ways = F.ceil(F.col("count") / share).cast("int")
-    return checkpoint_as_table(counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1"))
-
-
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, and drop that column.
 
-    Large counts are cut into chunks first, so that many tasks share the copies of one row.
+    A few copies are made in place. Rows that need more are dealt out over all tasks first, and
+    very large counts in chunks, so that many tasks share the copies of one row.
     """
     count = F.col(times)
-    starts = F.sequence(F.lit(0), count - 1, F.lit(REPEAT_CHUNK))
-    chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    size = F.least(count - F.col("_start"), F.lit(REPEAT_CHUNK)).cast("int")
-    return (
-        chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(times, "_start", "_copy")
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(REPEAT_CHUNK)))
+    chunks = (
+        rows.where(count > FEW_COPIES)
+        .withColumn("_start", starts)
+        .repartition(task_count(rows.sparkSession), *rows.columns, "_start")
+        .withColumn(times, F.least(count - F.col("_start"), F.lit(REPEAT_CHUNK)))
+        .drop("_start")
     )
+    copies = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
+    bounded = rows.where(count <= FEW_COPIES).union(chunks)
+    return bounded.withColumn("_copy", copies).drop(times, "_copy")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small result may still be written to many partition folders, each of which takes time.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the legacy INT96 form, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Without this a long-running stream would pile up the checkpoints of its past batches.
@@ -22,6 +24,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+MIN_ROWS_PER_TASK = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,10 +37,15 @@ def build_session(
     return builder.getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Into how many tasks to split work that is heavier than its input size suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, row_count: int | None = None) -> int:
+    """Into how many tasks to split work that is heavier than its input size suggests.
+
+    That is as many as a shuffle has. A known ``row_count`` may lower it to one per core.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if row_count is not None:
+        tasks = min(tasks, row_count // MIN_ROWS_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,10 +18,12 @@ log = logging.getLogger(__name__)
 
 DAY_FOLDER_PREFIX = "transactions/landing_date="
 
-# Spark's defaults trim spaces, escape with backslashes and translate line ends inside quotes.
+# Spark's defaults trim spaces, take backslashes and NULs for escapes, and translate line ends
+# inside quotes.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -6,7 +6,8 @@ spreads by file. Tasks only unpack the cells; dates and missing marks are left t
 
 import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
+_BATCH_ROWS = 10_000
 _UNPACKED = pa.schema(
     [
         ("file_path", pa.string()),
@@ -81,10 +83,14 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(*batch.columns):
             try:
-                rows = list(_sheet_lines(path.as_py(), content.as_py()))
+                unpacked = list(_in_batches(_sheet_lines(path.as_py(), content.as_py())))
             except xlsx.DAMAGE as damage:
-                rows = [{"file_path": path.as_py(), "problem": repr(damage)}]
-            yield from pa.Table.from_pylist(rows, _UNPACKED).to_batches(max_chunksize=10_000)
+                unpacked = _in_batches([{"file_path": path.as_py(), "problem": repr(damage)}])
+            yield from unpacked
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(some, _UNPACKED) for some in batched(rows, _BATCH_ROWS))
 
 
 def _sheet_lines(path: str, content: bytes) -> Iterator[dict]:
