@@ -34,6 +34,7 @@ def test_from_workbooks_to_a_report(run, tmp_path, capsys):
     period = "--start 2010-12-01 --end 2010-12-02 --whole-end-day"
     assert run(f"split-workbooks --source {books} --target {landing} {period}") == DONE
     assert run(f"profile --source {landing} --target {tmp_path}/profile") == DONE
+    assert run(f"publish --source {landing} --target {tmp_path}/raw") == REFUSED
     assert run(f"load-day TABLES --source {landing} --day 2010-12-01") == DONE
     assert run(f"resume-backfill TABLES --source {landing}") == DONE
     assert run(f"report TABLES --report top-countries --output {tmp_path}/top") == DONE
@@ -70,6 +71,12 @@ def test_exit_codes_tell_faults_from_refusals(run, tmp_path):
         run(f"load-day TABLES --source {source}")
 
 
+def test_a_table_is_never_laid_over_landed_files(run, tmp_path):
+    shop = write_folder(tmp_path, {daily("a"): csv_file([line()])}) + "/a"
+    assert run(f"full-reload --source {shop} --warehouse {shop} --namespace overlaid") == REFUSED
+    assert (tmp_path / "files" / daily("a")).exists()
+
+
 def test_the_delivery_checks_are_written(run, tmp_path):
     source = write_folder(tmp_path, {daily("a"): csv_file([line()], ["stock_code", "Till"])})
     period = "--start 2010-12-01 --end 2010-12-05"

@@ -68,7 +68,7 @@ def test_the_copies_of_one_row_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(skew, "REPEAT_CHUNK", 10)
     wanted = {"none": 0, "one": 1, "many": 1005}
     repeated = repeat_rows(spark.createDataFrame(wanted.items(), "name string, n long"), "n")
-    assert Counter(name for (name,) in rows_of(repeated)) == Counter(wanted)
+    assert_same_rows(repeated, [(name, n + 1) for name in wanted for n in range(wanted[name])])
     assert largest_share(repeated) < 0.5
 
 

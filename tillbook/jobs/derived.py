@@ -47,5 +47,5 @@ def store_daily_sketches(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 
 
 def store_product_dimension(warehouse: Warehouse, fact: DataFrame, listed: DataFrame) -> DataFrame:
-    """Replace the table ``products`` by one row for each code that sold or is listed."""
-    return warehouse.replace("products", product_dimension(fact, listed))
+    """Replace the table ``product_dimension``: one row for each code that sold or is listed."""
+    return warehouse.replace("product_dimension", product_dimension(fact, listed))

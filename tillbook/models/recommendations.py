@@ -10,7 +10,7 @@ from tillbook.operators.baskets import Baskets
 from tillbook.operators.customers import customer_sales
 from tillbook.operators.frames import union_batches
 from tillbook.operators.running import with_position
-from tillbook.operators.skew import Lookup, join_lookup
+from tillbook.operators.skew import Lookup, join_lookup, repeat_rows
 from tillbook.session import run_together
 from tillbook.storage import checkpoint
 
@@ -80,6 +80,5 @@ def _popular(owned: DataFrame, count: int) -> DataFrame:
     """Whoever owns k products finds ``count`` others among the ``k + count`` most popular."""
     ranked = with_position(owned.groupBy("stock_code").count(), [F.desc("count"), "stock_code"])
     chart = Lookup.of(ranked.selectExpr("stock_code", "position AS popularity"), "popularity")
-    depth = F.least(F.count("*") + count, F.lit(chart.row_count)).alias("depth")
-    places = F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")).alias("popularity")
-    return chart.join_to(owned.groupBy("customer_id").agg(depth).select("customer_id", places))
+    depth = F.least(F.count("*") + count, F.lit(chart.row_count)).alias("popularity")
+    return chart.join_to(repeat_rows(owned.groupBy("customer_id").agg(depth), "popularity"))

@@ -10,7 +10,7 @@ from tillbook.models.logistic import fit_probability
 from tillbook.operators.customers import customer_sales
 from tillbook.storage import checkpoint
 
-# A customer's pace is measured twice: past buying days fade fast in one, slowly in the other.
+# A customer's pace is measured twice: past invoices fade fast in one, slowly in the other.
 HALF_LIFE_DAYS = {"recent_pace": 7, "steady_pace": 21}
 
 
@@ -20,39 +20,34 @@ def repeat_purchase_model(fact: DataFrame, cutoff: date, horizon_days: int = 28)
     The model learns from the same question asked one horizon earlier, whose answers are all in by
     the cutoff. With too short a history for that, the customer's steady pace is taken as is.
     """
-    buying_days = checkpoint(
+    invoices = checkpoint(
         customer_sales(fact).select("customer_id", "invoice_date", "invoice_no").distinct()
     )
-    earlier = _as_of(buying_days, cutoff - timedelta(horizon_days), horizon_days)
+    earlier = _as_of(invoices, cutoff - timedelta(horizon_days), horizon_days)
     examples = earlier.withColumns({"label": F.col("bought_again"), "weight": F.lit(1.0)})
     probability = fit_probability(examples, list(HALF_LIFE_DAYS), penalty=0.05)
     if probability is None:
         probability = 1 - F.exp(-horizon_days * F.exp("steady_pace"))
-
-    invoices = buying_days.where(F.col("invoice_date") < cutoff).groupBy("customer_id")
-    return (
-        _as_of(buying_days, cutoff, horizon_days)
-        .join(invoices.agg(F.count_distinct("invoice_no").alias("prior_invoices")), "customer_id")
-        .select("customer_id", "prior_invoices", probability.alias("probability"), "bought_again")
+    return _as_of(invoices, cutoff, horizon_days).select(
+        "customer_id", "prior_invoices", probability.alias("probability"), "bought_again"
     )
 
 
-def _as_of(buying_days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """For each customer known at a cutoff: the log paces until then, and what followed."""
+def _as_of(invoices: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """For each customer known at a cutoff: the invoices and log paces so far, and what followed."""
     age = F.datediff(F.lit(cutoff), "invoice_date")
 
     def log_pace(half_life: int) -> Column:
         decay = math.log(2) / half_life
-        days_per_day = decay * F.sum(F.when(age > 0, F.exp(-decay * age)))
-        return F.log(days_per_day + 1e-4)
+        invoices_per_day = decay * F.sum(F.when(age > 0, F.exp(-decay * age)))
+        return F.log(invoices_per_day + 1e-4)
 
     return (
-        buying_days.select("customer_id", "invoice_date")
-        .distinct()
-        .groupBy("customer_id")
+        invoices.groupBy("customer_id")
         .agg(
+            F.count_distinct(F.when(age > 0, F.col("invoice_no"))).alias("prior_invoices"),
             *(log_pace(half_life).alias(name) for name, half_life in HALF_LIFE_DAYS.items()),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
         )
-        .dropna()
+        .where("prior_invoices > 0")
     )

@@ -95,23 +95,20 @@ def join_each(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") ->
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says, and drop that column.
+    """Repeat each row as often as its column ``times`` says, which then numbers the copies from 1.
 
     A few copies are made in place. Rows that need more are dealt out over all tasks first, and
     very large counts in chunks, so that many tasks share the copies of one row.
     """
-    count = F.col(times)
-    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(REPEAT_CHUNK)))
-    chunks = (
+    count, first = F.col(times), F.col("_first")
+    few = rows.where(count.between(1, FEW_COPIES)).withColumn("_first", F.lit(1))
+    many = (
         rows.where(count > FEW_COPIES)
-        .withColumn("_start", starts)
-        .repartition(task_count(rows.sparkSession), *rows.columns, "_start")
-        .withColumn(times, F.least(count - F.col("_start"), F.lit(REPEAT_CHUNK)))
-        .drop("_start")
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(REPEAT_CHUNK))))
+        .repartition(task_count(rows.sparkSession), *rows.columns, first)
     )
-    copies = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
-    bounded = rows.where(count <= FEW_COPIES).union(chunks)
-    return bounded.withColumn("_copy", copies).drop(times, "_copy")
+    numbers = F.sequence(first, F.least(count, first + (REPEAT_CHUNK - 1)))
+    return few.union(many).withColumn(times, F.explode(numbers)).drop("_first")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

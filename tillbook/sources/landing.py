@@ -122,8 +122,7 @@ def open_landing(spark: SparkSession, path: str, day: date | None = None) -> Lan
 
     With a ``day``, only that date's files are listed, and having none raises ``FileNotFoundError``.
     """
-    names = [] if is_archive(path) else FileSystem(spark, path).names(f"{path}/transactions")
-    if any(f"transactions/{name}".startswith(DAY_FOLDER_PREFIX) for name in names):
+    if not is_archive(path) and _has_day_folders(spark, path):
         zone = DayFolders.at(spark, path)
     else:
         zone = ShopFolders.of(shop_files(spark, path, day))
@@ -191,10 +190,17 @@ def _file_date() -> Column:
     return F.regexp_extract("file_path", _DAILY_PATH, 1).try_cast("date").alias("file_date")
 
 
+def _has_day_folders(spark: SparkSession, folder: str) -> bool:
+    names = FileSystem(spark, folder).names(f"{folder}/transactions")
+    return any(f"transactions/{name}".startswith(DAY_FOLDER_PREFIX) for name in names)
+
+
 def _root_and_shop(spark: SparkSession, folder: str) -> tuple[str, str]:
     """The folder that shops' paths start from, and the shop's glob if ``folder`` is its own."""
     file_system = FileSystem(spark, folder)
     if not file_system.is_folder(f"{folder}/transactions"):
         return folder, ""
+    if _has_day_folders(spark, folder):
+        raise ValueError(f"{folder} holds lines split out of workbooks, not the files of shops")
     root, _, shop = file_system.qualified(folder).rpartition("/")
     return root, literal_path(shop)

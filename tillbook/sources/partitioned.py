@@ -44,30 +44,21 @@ class PartitionedTable:
     """A table partitioned by one date or integer column, which is never null."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: str,
-        partition_column: str,
-        location: str | None = None,
+        self, spark: SparkSession, name: str, schema: str, partition_column: str, location: str
     ):
-        """Create the table unless the catalog has it. Files already at ``location`` are kept."""
-        if not name or not re.fullmatch(r"\w+(\.\w+){0,2}", name):
+        """Create the table unless the catalog has it. Its files at ``location`` are kept."""
+        if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
             raise ValueError(f"a table name such as retail.transactions is required, not {name!r}")
         self.spark = spark
         self.name = name
         self.partition_column = partition_column
-        if not spark.catalog.tableExists(name):
-            self._create(schema, location)
-        self.schema = spark.table(name).schema
-        self._partition_type = self.schema[partition_column].dataType.simpleString()
-        details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
-        self._files = FileSystem(spark, details["Location"])
-        self.location = self._files.qualified(details["Location"])
-        if location and self._files.qualified(location) != self.location:
-            raise ValueError(f"{name} lies at {self.location}, not at {location}")
+        self._files = FileSystem(spark, location)
+        self.location = self._files.qualified(location)
         self._pending = f"{self.location}/_changes/pending"
         self._applied = f"{self.location}/_changes/applied"
+        self._open(schema)
+        self.schema = spark.table(name).schema
+        self._partition_type = self.schema[partition_column].dataType.simpleString()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
@@ -217,22 +208,24 @@ class PartitionedTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls)
 
-    def _create(self, schema: str, location: str | None) -> None:
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        statement = (
+    def _open(self, schema: str) -> None:
+        """Refuse a folder with other contents, since emptying the table would take them along."""
+        names = self._files.names(self.location)
+        if foreign := [name for name in names if not name.startswith(("_", ".", self._folder("")))]:
+            raise ValueError(f"{self.location} holds {foreign[0]}, which is no part of {self.name}")
+        if self.spark.catalog.tableExists(self.name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            listed = dict(row[:2] for row in details)["Location"]
+            if FileSystem(self.spark, listed).qualified(listed) != self.location:
+                raise ValueError(f"{self.name} lies at {listed}, not at {self.location}")
+            return
+        self._files.make_folder(self.location)
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({self.partition_column})"
+            f" LOCATION {sql_string(self.location)}"
         )
-        if not location:
-            self.spark.sql(statement)
-            return
-        files = FileSystem(self.spark, location)
-        has_files = bool(files.names(location))
-        files.make_folder(location)
-        self.spark.sql(f"{statement} LOCATION {sql_string(files.qualified(location))}")
-        if has_files:
+        if names:
             self.spark.catalog.recoverPartitions(self.name)
 
 

@@ -30,7 +30,7 @@ def start_quality_monitor(
     year = F.coalesce(F.year(utc_day("hour_start")), F.lit(0))
 
     def publish(counts: DataFrame, _: str) -> None:
-        table.overwrite(counts.withColumn("year", year))
+        table.overwrite(counts.withColumn("year", year).repartition("year"))
 
     counts = hourly_quality(lines)
     return start_batches(counts, warehouse, "quality_monitor", publish, every, "complete")
