@@ -37,6 +37,9 @@ def test_from_workbooks_to_a_report(run, tmp_path, capsys):
     assert run(f"publish --source {landing} --target {tmp_path}/raw") == REFUSED
     assert run(f"load-day TABLES --source {landing} --day 2010-12-01") == DONE
     assert run(f"resume-backfill TABLES --source {landing}") == DONE
+    assert run(f"store-products TABLES --masters {landing}") == DONE
+    assert run("store-sketches TABLES --days 2010-12-01") == DONE
+    assert run("predict TABLES --model sales --cutoff 2010-12-02") == DONE
     assert run(f"report TABLES --report top-countries --output {tmp_path}/top") == DONE
     assert pq.read_table(tmp_path / "top")["country"].to_pylist() == ["France", "Spain"]
     assert pq.read_table(tmp_path / "profile/summary")["cancelled_rows"].to_pylist() == [1]

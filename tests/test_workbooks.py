@@ -1,6 +1,7 @@
 """Reading workbooks, and the jobs that start from them."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -80,6 +81,19 @@ def test_broken_workbooks_are_reported_and_give_no_lines(spark, tmp_path, write)
     assert found.broken_count == 3
 
 
+def test_no_damage_stops_the_job_or_lets_part_of_a_workbook_through(spark, tmp_path):
+    random, sound = Random(13), workbook_of([line(), line()])
+
+    def corrupted():
+        content = bytearray(sound)
+        content[random.randrange(len(content))] = random.choice((0, 1, 12, 14, 99, 255))
+        return bytes(content)
+
+    files = {f"{number}.xlsx": corrupted() for number in range(20_000)}
+    found = read_workbooks(spark, write_archive(tmp_path, files))
+    assert found.lines.count() == 2 * (len(files) - found.broken_count)
+
+
 def test_odd_text_comes_back_as_it_was_written(spark, odd_dir):
     assert_same_rows(
         landing.read_workbooks(spark, odd_dir),

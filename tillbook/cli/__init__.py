@@ -14,7 +14,7 @@ from tillbook.functions.dates import as_instant
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # Exit codes, beside the 2 that stands for wrong usage.
 DONE, REFUSED, DONE_WITH_FAULTS = 0, 1, 3
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = _run(arguments)
     except (ValueError, FileNotFoundError) as refusal:
-        log.error("%s", refusal)
+        logger.error("%s", refusal)
         return REFUSED
     if result is None:
         return DONE

@@ -16,6 +16,7 @@ from tillbook.models.segments import customer_segments
 from tillbook.models.unusual_invoices import unusual_invoices
 from tillbook.operators import baskets, centrality, customers, itemsets, products, reports, sales
 from tillbook.operators.marts import DAILY_SUMMARY, WEEKDAY_PATTERN, register_marts
+from tillbook.operators.sketches import unique_customers_by_period
 from tillbook.plans import named_queries
 from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA, REQUESTS_SCHEMA
 from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv
@@ -179,6 +180,18 @@ def refresh_summary(warehouse: Warehouse, lines: str, change_id: str | None = No
     return derived.stored_daily_summary(warehouse)
 
 
+def store_sketches(warehouse: Warehouse, days: list[date] | None = None) -> DataFrame:
+    """Sketch each day's customers and invoices, and estimate them per week, month and overall."""
+    stored = derived.store_daily_sketches(warehouse, warehouse.fact_table().read(days))
+    return unique_customers_by_period(stored)
+
+
+def store_products(warehouse: Warehouse, masters: str) -> DataFrame:
+    """Rebuild the table that has one row and one name for each stock code."""
+    listed = read_master_csv(warehouse.spark, masters, "products")
+    return derived.store_product_dimension(warehouse, warehouse.fact_table().read(), listed)
+
+
 def merge_masters(spark: SparkSession, lines: str, masters: str) -> DataFrame:
     """Add the products and countries of raw lines to the masters."""
     stored = [read_master_csv(spark, masters, name) for name in MASTER_COLUMNS]
@@ -271,6 +284,8 @@ COMMANDS = (
     compact,
     store_summary,
     refresh_summary,
+    store_sketches,
+    store_products,
     merge_masters,
     publish_marts,
     sql,

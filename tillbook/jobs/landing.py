@@ -18,7 +18,7 @@ from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv, write_m
 from tillbook.sources.workbooks import read_workbooks
 from tillbook.storage import checkpoint, checkpoint_measuring
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 RAW_AREA = "raw/"
 
@@ -94,7 +94,7 @@ def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataF
         lambda: errors.write.json(f"{target}/errors", mode="overwrite"),
     )
     if missing["count"]:
-        log.error("the manifest lists %(count)d missing masters, among them %(example)s", missing)
+        logger.error("%(count)d masters are missing, among them %(example)s", missing)
     return manifest
 
 

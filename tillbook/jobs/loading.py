@@ -35,7 +35,7 @@ from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpoint, checkpoint_measuring, spilled
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # One row per file. ``other_day_rows`` are the cleaned lines that are not of the file's own date.
 LOAD_REPORT_SCHEMA = (
@@ -85,7 +85,7 @@ def validated(zone: LandingZone) -> Iterator[Delivery]:
         )
         rows = lines.where(kept)
         if rejected["count"]:
-            log.warning("%(count)d files break the fact schema, among them %(example)s", rejected)
+            logger.warning("%(count)d files are rejected, among them %(example)s", rejected)
             refused = report.where(is_rejected).select("file_path")
             rows = join_lookup(rows, refused, ["file_path"], "anti")
         yield Delivery(report, as_fact_rows(rows, "file_path"))
@@ -136,7 +136,7 @@ def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame
         fact.overwrite(delivery.rows.where(F.col("invoice_date") == day), [day])
     left_out = F.when(F.col("status") == "loaded", F.col("other_day_rows")).otherwise(0)
     if total := delivery.report.agg(F.sum(left_out)).first()[0]:
-        log.warning("%d lines in the files of %s belong to other days and are left out", total, day)
+        logger.warning("left out %d lines of other days in the files of %s", total, day)
     report = delivery.report.withColumn("rows_loaded", F.col("rows_loaded") - left_out)
     return report.drop("amount_loaded")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.products import product_dimension
 from tillbook.operators.skew import Lookup, join_lookup
+from tillbook.session import run_together
 from tillbook.storage import checkpoint
 
 UNCATEGORIZED = "(none)"
@@ -29,10 +30,13 @@ def product_categories(
     that fewest share its ``product_range``. A product without such a word takes the category that
     most often leads its baskets. ``basis`` says which of the two ways applied.
     """
-    named = checkpoint(product_dimension(fact, products).select("stock_code", "description"))
+    named, baskets = run_together(
+        fact.sparkSession,
+        lambda: checkpoint(product_dimension(fact, products).select("stock_code", "description")),
+        lambda: Baskets.of(fact),
+    )
     distinct_words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(_WORD), 0))
     words = named.select("stock_code", F.explode(distinct_words).alias("word"))
-    baskets = Baskets.of(fact)
 
     cohesive = word_cohesion(baskets, words).where(F.col("cohesion") >= min_cohesion)
     spread = words.groupBy("word").agg(F.count("*").alias("products"))

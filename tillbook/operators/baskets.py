@@ -18,7 +18,7 @@ from tillbook.operators.skew import Lookup, join_each, join_lookup
 from tillbook.session import task_count
 from tillbook.storage import checkpoint, checkpoint_measuring
 
-TILE_SIZE = 400
+TILE_SIZE = 1_000
 BULK_BASKETS = 63
 
 
@@ -30,8 +30,9 @@ class Baskets:
     sizes: DataFrame
     count: int
     item_count: int
+    largest_size: int
+    bulk_count: int
     tile_size: int
-    has_large: bool
 
     @classmethod
     def of(cls, fact: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
@@ -41,17 +42,18 @@ class Baskets:
         sizes, found = checkpoint_measuring(
             items.groupBy("basket").agg(F.count("*").alias("size")),
             count=F.count("*"),
-            items=F.sum("size"),
-            large=F.count_if(F.col("size") > tile_size),
+            item_count=F.zeroifnull(F.sum("size")),
+            largest_size=F.zeroifnull(F.max("size")),
+            bulk_count=F.least(F.count_if(F.col("size") > tile_size), F.lit(BULK_BASKETS)),
         )
-        if found["large"]:
+        if found["bulk_count"]:
             bulk = sizes.where(F.col("size") > tile_size).orderBy(F.desc("size"), "basket")
             bit = F.expr("shiftleft(1L, row_number() OVER (ORDER BY size DESC, basket) - 1)")
             bits = checkpoint(bulk.limit(BULK_BASKETS).select("basket", bit.alias("bulk_bit")))
             items = items.join(F.broadcast(bits), "basket", "left").fillna({"bulk_bit": 0})
         else:
             items = items.withColumn("bulk_bit", F.lit(0).cast("bigint"))
-        return cls(items, sizes, found["count"], found["items"] or 0, tile_size, found["large"] > 0)
+        return cls(items, sizes, tile_size=tile_size, **found)
 
     @property
     def tasks(self) -> int:
@@ -79,8 +81,7 @@ class Baskets:
         products = self.products(min_invoices)
         meets = f"bulk_bit = 0 OR bit_count(mask & (bulk_bit - 1)) >= {min_invoices - 1}"
         pairs = self._meetings(products.join_to(self.items).where(meets), products)
-        if not self.has_large:
-            pairs = pairs.where(F.col("weight") >= min_invoices)
+        pairs = pairs.where(F.col("weight") + self.bulk_count >= min_invoices)
         first, second = F.least("a_product", "b_product"), F.greatest("a_product", "b_product")
         named = _with_products(pairs, products).select(
             first["stock_code"].alias("code_a"),
@@ -95,7 +96,7 @@ class Baskets:
         """Per ``product_no``, the ``partner_count`` of other products it shares a basket with."""
         pairs = self._meetings(products.join_to(self.items.where("bulk_bit = 0")), products)
         in_bulk = products.rows.select("product_no", F.lit(0).alias("partners"))
-        if self.has_large:
+        if self.bulk_count:
             pairs = _with_products(pairs, products).where(_shared_bulk_baskets() == 0)
             in_bulk = self._bulk_partners(products.rows)
         ends = pairs.selectExpr("explode(array(a, b)) AS product_no", "1 AS partners")
@@ -110,7 +111,7 @@ class Baskets:
         members = items.selectExpr(
             "basket AS group", "int(bulk_bit = 0) AS weight", "product_no AS member"
         )
-        tile_size = self.tile_size if self.has_large else None
+        tile_size = self.tile_size if self.bulk_count else None
         return count_meetings(members, self.tasks, tile_size, [row.product_no for row in dominant])
 
     def _bulk_partners(self, products: DataFrame) -> DataFrame:

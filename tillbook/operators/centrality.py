@@ -4,13 +4,13 @@ The edges are never built. A product pays its score per unit of weight into each
 and receives what the others there paid, so a step is linear in the number of basket items.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import TILE_SIZE, Baskets
 from tillbook.operators.skew import Lookup, join_each
 from tillbook.session import run_together
-from tillbook.storage import checkpoint, checkpoint_as_table
+from tillbook.storage import checkpoint
 
 
 def product_copurchase_rank(
@@ -34,7 +34,9 @@ def _page_rank(
     """The scores of products with partners, and the one score that all the others have."""
     product_count = max(products.row_count, 1)
     unlinked_score = 1 / product_count
-    items = _shared_items(baskets, products).persist()
+    # A basket with more than a quarter of a task's share of the items is spread over all tasks.
+    spread_above = max(baskets.tile_size, baskets.item_count // (4 * baskets.tasks))
+    items = _shared_items(baskets, products, spread_above).persist()
     try:
         weights = items.groupBy("product_no").agg(F.expr("sum(size - 1) AS weight"))
         scores = Lookup.of(weights.withColumn("score", F.lit(unlinked_score)), "product_no")
@@ -44,7 +46,8 @@ def _page_rank(
             spread_evenly = 1 - damping + damping * unlinked_count * unlinked_score
             unlinked_score = spread_evenly / product_count
             paying = scores.join_to(items, ways=ways).selectExpr("*", "score / weight AS paid")
-            receivers = _with_pools(paying, baskets.has_large).groupBy("product_no", "weight")
+            pool = _pool(paying, any_spread=baskets.largest_size > spread_above)
+            receivers = paying.withColumn("pool", pool).groupBy("product_no", "weight")
             score = unlinked_score + damping * F.expr("sum(pool - paid)")
             scores = Lookup.of(receivers.agg(score.alias("score")), "product_no")
     finally:
@@ -52,14 +55,11 @@ def _page_rank(
     return scores.rows, unlinked_score
 
 
-def _shared_items(baskets: Baskets, products: Lookup) -> DataFrame:
-    """The items of baskets with several products, numbered and laid out for ``_with_pools``.
-
-    An ordinary basket lies in one task. The items of a large one are spread by their ``salt``.
-    """
+def _shared_items(baskets: Baskets, products: Lookup, spread_above: int) -> DataFrame:
+    """The numbered items of baskets with several products. Only spread ones have a ``salt``."""
     number = F.monotonically_increasing_id()
     shared = baskets.sizes.where("size > 1").withColumn("basket_no", number)
-    salt = F.when(F.col("size") > baskets.tile_size, F.col("product_no")).alias("salt")
+    salt = F.when(F.col("size") > spread_above, F.col("product_no")).alias("salt")
     return (
         join_each(baskets.items, [Lookup.of(shared, "basket"), products])
         .select("basket_no", "product_no", "size", salt)
@@ -68,13 +68,11 @@ def _shared_items(baskets: Baskets, products: Lookup) -> DataFrame:
     )
 
 
-def _with_pools(paying: DataFrame, has_large: bool) -> DataFrame:
-    """Add what each item's whole basket paid: by a window if it is ordinary, else by a join."""
-    pool = "sum(paid) OVER (PARTITION BY basket_no, salt) AS pool"
-    ordinary = paying.where("salt IS NULL").selectExpr("*", pool)
-    if not has_large:
-        return ordinary
-    large = paying.where("salt IS NOT NULL")
-    totals = large.groupBy("basket_no").agg(F.sum("paid").alias("pool"))
-    pools = Lookup.of(totals, "basket_no", keep=checkpoint_as_table)
-    return ordinary.unionByName(pools.join_to(large))
+def _pool(paying: DataFrame, any_spread: bool) -> Column:
+    """What an item's whole basket paid. Spread baskets, under four per task, are summed apart."""
+    in_task = F.expr("sum(paid) OVER (PARTITION BY basket_no, salt)")
+    if not any_spread:
+        return in_task
+    spread = paying.where("salt IS NOT NULL").groupBy("basket_no").agg(F.sum("paid").alias("pool"))
+    pools = spread.selectExpr("map_from_entries(collect_list(struct(basket_no, pool)))").scalar()
+    return F.coalesce(pools[F.col("basket_no")], in_task)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import with_invoice_date
 from tillbook.operators.frames import union_batches
 from tillbook.operators.skew import Lookup, join_each
+from tillbook.session import run_together
 
 
 def product_master(lines: DataFrame) -> DataFrame:
@@ -53,11 +54,12 @@ def master_coverage(fact: DataFrame, products: DataFrame, countries: DataFrame)
     """Per day, how many fact rows have a code, description or country that the masters lack."""
     # Structs are equal where their fields are null on both sides, which plain keys are not.
     product = F.struct("stock_code", "description")
-    listings = [
-        _listing(products, "stock_code", "code_listed"),
-        _listing(products.withColumn("product", product), "product", "pair_listed"),
-        _listing(countries, "country", "country_listed"),
-    ]
+    listings = run_together(
+        fact.sparkSession,
+        lambda: _listing(products, "stock_code", "code_listed"),
+        lambda: _listing(products.withColumn("product", product), "product", "pair_listed"),
+        lambda: _listing(countries, "country", "country_listed"),
+    )
     rows = join_each(with_invoice_date(fact).withColumn("product", product), listings, "left")
     unknown_code = F.isnull("code_listed")
     per_code = rows.groupBy(

@@ -14,7 +14,7 @@ from tillbook.operators.cleaning import drop_undated
 from tillbook.schema import HEADER_NAMES
 from tillbook.sources.tables import literal_path
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 DAY_FOLDER_PREFIX = "transactions/landing_date="
 
@@ -55,7 +55,7 @@ def write_daily_csv(lines: DataFrame, root: str) -> int:
         .partitionBy("landing_date")
         .csv(f"{root}/transactions", mode="overwrite")
     )
-    log.info("wrote %d days to %s", seen.get["days"], root)
+    logger.info("wrote %d days to %s", seen.get["days"], root)
     return seen.get["days"]
 
 

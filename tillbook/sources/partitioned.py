@@ -12,6 +12,7 @@ have one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
@@ -26,6 +27,8 @@ from tillbook.filesystem import FileSystem
 from tillbook.functions.sql_text import is_among, sql_string
 from tillbook.sources.tables import literal_path, read_parquet
 
+logger = logging.getLogger(__name__)
+
 # A partition's value, or that value as text.
 Partition = date | int | str
 
@@ -149,6 +152,7 @@ class PartitionedTable:
         self._files.move(f"{staged.path}/_note", f"{self._pending}/{change_id}")
         self.recover()
         staged.remove()
+        logger.info("wrote %d rows to %s", written["row_count"], self.name)
 
     def _put_in_place(self, note: dict) -> None:
         """Spark overwrites the replaced partitions; all other staged files only have to move."""

@@ -26,7 +26,7 @@ from tillbook.storage import checkpoint_measuring
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 _BATCH_ROWS = 10_000
 _UNPACKED = pa.schema(
@@ -61,7 +61,7 @@ def read_workbooks(spark: SparkSession, source: str) -> Workbooks:
         example=F.min(F.when(F.isnotnull("problem"), F.col("file_path"))),
     )
     if found["broken"]:
-        log.warning("%(broken)d workbooks cannot be opened, among them %(example)s", found)
+        logger.warning("%(broken)d workbooks cannot be opened, among them %(example)s", found)
     texts = {field: null_if_missing(field) for field in RAW_FIELDS}
     texts["invoice_ts"] = F.coalesce(_serial_date_text(), texts["invoice_ts"])
     return Workbooks(

@@ -5,13 +5,16 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from lzma import LZMAError
 from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
-# What a damaged archive, a missing part or malformed XML raises.
-DAMAGE = (BadZipFile, zlib.error, EOFError, LookupError, SyntaxError, ValueError, RuntimeError)
+# What a damaged archive, a missing part or malformed XML raises. The content is in memory, so an
+# OSError can only come from unpacking it.
+_BAD_ARCHIVE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError)
+DAMAGE = (*_BAD_ARCHIVE, LookupError, SyntaxError, ValueError, OverflowError)
 
 # A cell's text, and whether it is stored as a number.
 Cell = tuple[str, bool]
