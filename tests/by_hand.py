@@ -4,7 +4,10 @@ import csv
 import io
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
+from fractions import Fraction
+from xml.dom import minidom
+from zipfile import ZipFile
 
 from tillbook.functions.values import MISSING_MARKS
 from tillbook.schema import HEADER_NAMES
@@ -46,6 +49,44 @@ def csv_lines(content: bytes) -> list[dict]:
     return [{field: filled(row.get(name)) for field, name in HEADER_NAMES.items()} for row in named]
 
 
+def sheet_lines(content: bytes) -> dict[int, list]:
+    """The raw fields by row number, for a workbook with the usual part names."""
+    archive = ZipFile(io.BytesIO(content))
+
+    def elements(part, tag):
+        xml = archive.read(part) if part in archive.namelist() else "<absent/>"
+        return minidom.parseString(xml).getElementsByTagName(tag)
+
+    def text(element, tag):
+        return "".join(n.data for e in element.getElementsByTagName(tag) for n in e.childNodes)
+
+    def value(cell, name):
+        kind, digits = cell.getAttribute("t"), text(cell, "v")
+        if kind in ("s", "inlineStr", "e"):
+            return strings[int(digits)] if kind == "s" else text(cell, "t")
+        is_date = digits and name == "InvoiceDate"
+        return str(zero + timedelta(seconds=round(Fraction(digits) * 86400))) if is_date else digits
+
+    def cells(row):
+        return {cell.getAttribute("r").rstrip("0123456789"): cell for cell in row.childNodes}
+
+    strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
+    system = elements("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904")
+    zero = datetime(1904, 1, 1) if system in ("1", "true") else datetime(1899, 12, 30)
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    first_tab = targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")]
+    header, *rows = elements(f"xl/{first_tab.removeprefix('/xl/')}", "row")
+    names = {column: value(cell, None) for column, cell in cells(header).items()}
+    lines = {}
+    for row in rows:
+        named = {names.get(c): value(cell, names.get(c)) for c, cell in cells(row).items()}
+        if any(named.values()):
+            fields = [filled(named.get(name)) for name in HEADER_NAMES.values()]
+            lines[int(row.getAttribute("r"))] = fields
+    return lines
+
+
 def loaded(lines: Iterable[dict]) -> list[dict] | None:
     """The fact rows that one file's lines give; None if the file is rejected."""
     rows = []

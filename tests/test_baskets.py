@@ -100,3 +100,20 @@ def test_frequent_sets_of_every_size(spark, min_support, min_invoices, needed):
     assert max(size for _, size, *_ in expected) >= 5
     found = frequent_product_sets(fact_rows(spark, rows + rows[:30]), min_support, min_invoices)
     assert_same_rows(found, expected)
+
+
+def test_frequent_sets_of_the_given_sales(spark, medium_dir):
+    contents, holders = baskets_of(table_rows(medium_dir, "fact_lines")), {}
+    for number, basket in enumerate(contents):
+        for code in basket:
+            holders.setdefault(code, set()).add(number)
+
+    def grow(codes, shared, later):
+        frequent = [c for c in later if len(shared & holders[c]) >= max(10, len(contents) / 500)]
+        for place, code in enumerate(frequent):
+            yield (*codes, code), len(shared & holders[code])
+            yield from grow((*codes, code), shared & holders[code], frequent[place + 1 :])
+
+    found = grow((), set(range(len(contents))), sorted(holders))
+    expected = [(codes, len(codes), n, n / len(contents)) for codes, n in found if len(codes) > 1]
+    assert_same_rows(queries.frequent_product_sets(spark, medium_dir), expected)

@@ -42,11 +42,11 @@ def test_loading_a_day_appends_whole_files_each_time(warehouse, source):
     loading.load_day(warehouse, source, DAY)
     report = loading.load_day(warehouse, source, "2010-12-01")
     assert_same_rows(
-        report.select("file_path", "status", "rows_before", "rows_loaded", "table_rows"),
+        report.select("file_path", "status", "rows_before", "rows_loaded"),
         [
-            (daily("sound"), "loaded", 3, 2, 4),
-            (daily("faulty"), "rejected", 2, 0, 4),
-            (daily("empty"), "loaded", 0, 0, 4),
+            (daily("sound"), "loaded", 3, 2),
+            (daily("faulty"), "rejected", 2, 0),
+            (daily("empty"), "loaded", 0, 0),
         ],
     )
     assert invoices(warehouse) == "late late new new"

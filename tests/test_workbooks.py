@@ -1,13 +1,15 @@
 """Reading workbooks, and the jobs that start from them."""
 
+from contextlib import suppress
 from datetime import datetime
 from random import Random
+from zipfile import BadZipFile
 
 import pytest
 
 from tests import by_hand
 from tests.building import line, write_archive, write_folder
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.odd_tables import workbook_lines
 from tests.spreadsheets import error, number, shared, text, workbook, workbook_of
 from tillbook.jobs.rebuild import rebuild_from_workbooks
@@ -105,6 +107,16 @@ def test_odd_text_comes_back_as_it_was_written(spark, odd_dir):
     )
 
 
+def test_the_given_workbooks_read_as_with_a_plain_xml_parser(spark, large_dir):
+    expected = []
+    for file in table_rows(large_dir, "workbooks"):
+        with suppress(BadZipFile):
+            lines = by_hand.sheet_lines(file["file_bytes"])
+            expected += [(file["file_path"], row_no, *fields) for row_no, fields in lines.items()]
+    assert expected
+    assert_same_rows(landing.read_workbooks(spark, large_dir), expected)
+
+
 def test_the_summary_of_a_split(spark, odd_dir):
     days = period_days(odd_lines())
     kept = [row for rows in days.values() for row in rows]

@@ -111,15 +111,13 @@ def append_fact(warehouse: Warehouse, cleaned: DataFrame) -> int:
 
 
 def load_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame:
-    """Append the files of one date; returns their report with the table's new ``table_rows``.
+    """Append the files of one date; returns their report.
 
     Loading a date again doubles it. Use ``replace_day`` to reload one.
     """
     require(warehouse=warehouse, source=source, day=day)
     zone = open_landing(warehouse.spark, source, as_date(day))
-    fact = warehouse.fact_table()
-    report = load_files(zone, fact)
-    return report.withColumn("table_rows", F.lit(fact.read().count()).cast("bigint"))
+    return load_files(zone, warehouse.fact_table())
 
 
 def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame:

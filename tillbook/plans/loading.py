@@ -65,8 +65,10 @@ TRUNCATE_FACT_SQL = "SELECT count(*) AS rows_before, 0::BIGINT AS rows_after FRO
 
 def load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the daily files of one date to the fact table, and report on each."""
-    report = loading.load_day(_stocked_warehouse(spark, data_dir), _landing(data_dir), LOAD_DATE)
-    return report.select(*_FILE_OUTCOME, "table_rows")
+    warehouse = _stocked_warehouse(spark, data_dir)
+    report = loading.load_day(warehouse, _landing(data_dir), LOAD_DATE)
+    table_rows = warehouse.fact_table().read().agg(F.count("*")).scalar()
+    return report.select(*_FILE_OUTCOME, table_rows.alias("table_rows"))
 
 
 LOAD_DAY_SQL = f"""
