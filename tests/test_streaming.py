@@ -11,7 +11,7 @@ from tillbook.jobs.derived import stored_daily_summary
 from tillbook.jobs.loading import load_history
 from tillbook.operators.sales import day_totals
 from tillbook.plans import streams
-from tillbook.schema import FACT_SCHEMA, RAW_FIELDS, TABLE_SCHEMAS
+from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA, RAW_FIELDS, TABLE_SCHEMAS
 from tillbook.sources.tables import stream_parquet
 from tillbook.streaming import loading, marts, products, quality, visits
 
@@ -69,6 +69,14 @@ def test_daily_summary(feed, odd_dir, warehouse):
     assert_matches_sql(stored, odd_dir, streams.STREAM_DAILY_SUMMARY_SQL)
 
 
+def test_an_absurd_quantity_spoils_only_its_own_total(spark, tmp_path, warehouse):
+    rows, schema = [line(quantity="9e18")] * 2 + [line(country="Spain")], DELIVERED_LINES_SCHEMA
+    arriving = stream_parquet(spark, write_parquet(tmp_path / "lines", rows, schema), schema)
+    marts.start_daily_summary(arriving, warehouse).awaitTermination()
+    stored = stored_daily_summary(warehouse, marts.MART_NAME)
+    assert_same_rows(stored.select("country", "total_quantity"), [("France", None), ("Spain", 6)])
+
+
 def test_redeliveries(feed, odd_dir, warehouse):
     feed("invoice_lines", loading.start_redelivery_filter)
     stored = loading.first_deliveries_table(warehouse).read()

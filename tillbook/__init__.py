@@ -7,6 +7,7 @@
 ``streaming``  jobs that keep tables current as input arrives
 ``models``     forecasts, scores, segments and recommendations
 ``plans``      named queries over a folder of Parquet tables
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

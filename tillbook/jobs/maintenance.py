@@ -50,7 +50,7 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         .agg(
             action.alias("action"),
             F.count("invoice_date").alias("line_count"),
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("quantity").alias("total_quantity"),
             exact_sum().cast("double").alias("total_amount"),
         )
     )
@@ -81,7 +81,7 @@ def repair_double_loads(warehouse: Warehouse) -> DataFrame:
         fact.rewrite(repeat_rows(reduced, "count"), distinct_days(doubled.rows, "invoice_date"))
 
     after = fact.read().groupBy("invoice_date").agg(
-        F.count("*").alias("rows_after"), F.sum("quantity").alias("quantity_after")
+        F.count("*").alias("rows_after"), F.try_sum("quantity").alias("quantity_after")
     )
     return before.join(after, "invoice_date").select(
         "invoice_date",

@@ -54,7 +54,7 @@ DAILY_SUMMARY = Mart(
     definition=f"""
         SELECT invoice_date, country,
                sum(sales_amount) AS total_sales_amount,
-               sum(quantity) AS total_quantity,
+               try_cast(try_sum(quantity) AS BIGINT) AS total_quantity,
                count(DISTINCT invoice_no) AS transaction_count,
                count(DISTINCT customer_id) AS unique_customers,
                {exact_sum_sql()} AS exact_sales_amount

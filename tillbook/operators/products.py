@@ -69,7 +69,7 @@ def top_products_by_country(fact: DataFrame, limit: int = 10) -> DataFrame:
         join_lookup(lines, winners, ["country", "stock_code"])
         .groupBy(*winners.columns)
         .agg(
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("quantity").alias("total_quantity"),
             F.count_distinct("invoice_no").alias("transaction_count"),
             F.try_divide("total_sales_amount", "country_total").alias("country_share"),
         )

@@ -211,14 +211,16 @@ def _fitting_types(column: str) -> Column:
     def bits(*kinds: str) -> int:
         return sum(_TYPE_BITS[kind] for kind in kinds)
 
-    # Text that sorts after the digits starts with neither a digit nor a sign, point or space.
+    text, is_instant = F.col(column), read_instant(column).isNotNull()
+    no_number = F.when(is_instant, bits("timestamp", "string")).otherwise(bits("string"))
+    # Cheap tests come first. No readable text sorts after the digits, and no number has a colon.
     return (
-        F.when(F.isnull(column), bits(*_TYPE_BITS))
-        .when(F.col(column) >= ":", bits("string"))
-        .when(is_plain_integer(column), bits("bigint", "double", "string"))
-        .when(F.isnotnull(read_number(column)), bits("double", "string"))
-        .when(F.isnotnull(read_instant(column)), bits("timestamp", "string"))
-        .otherwise(bits("string"))
+        F.when(text.isNull(), bits(*_TYPE_BITS))
+        .when(text >= ":", bits("string"))
+        .when(text.contains(":"), no_number)
+        .when(~text.contains(".") & is_plain_integer(column), bits("bigint", "double", "string"))
+        .when(read_number(column).isNotNull(), bits("double", "string"))
+        .otherwise(no_number)
     )
 
 

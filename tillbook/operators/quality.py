@@ -129,7 +129,10 @@ def reconcile_landing_with_fact(lines: DataFrame, fact: DataFrame) -> DataFrame:
         fact.select(*item, F.lit(False).alias("is_landed")),
     )
     items = both.groupBy(*item).agg(
-        F.count_if("is_landed").alias("landed"), F.count_if(~F.col("is_landed")).alias("loaded")
+        F.count_if("is_landed").alias("landed"),
+        F.count_if(~F.col("is_landed")).alias("loaded"),
+        # Whole doubles add up exactly below 9e15, and a larger sum cannot stop the job.
+        F.col("quantity").cast("double").alias("wide_quantity"),
     )
     status = (
         F.when(F.sum("loaded") == 0, "not_loaded")
@@ -140,8 +143,8 @@ def reconcile_landing_with_fact(lines: DataFrame, fact: DataFrame) -> DataFrame:
     return items.groupBy("invoice_no").agg(
         F.sum("landed").alias("landed_lines"),
         F.sum("loaded").alias("loaded_lines"),
-        F.sum(F.col("landed") * F.col("quantity")).alias("landed_quantity"),
-        F.sum(F.col("loaded") * F.col("quantity")).alias("loaded_quantity"),
+        F.expr("try_cast(sum(landed * wide_quantity) AS BIGINT) AS landed_quantity"),
+        F.expr("try_cast(sum(loaded * wide_quantity) AS BIGINT) AS loaded_quantity"),
         status.alias("status"),
     )
 

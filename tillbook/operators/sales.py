@@ -22,7 +22,7 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
             F.min("country").alias("country"),
             F.count("*").alias("line_count"),
             F.count_distinct("stock_code").alias("product_count"),
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("quantity").alias("total_quantity"),
             F.sum("sales_amount").alias("total_amount"),
         )
     )
@@ -94,7 +94,7 @@ def day_totals(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("invoice_no").alias("invoice_count"),
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("quantity").alias("total_quantity"),
             F.sum(finite_amount).alias("total_amount"),
         )
     )

@@ -18,10 +18,9 @@ from tillbook.streaming.batches import start_batches
 MART_NAME = "live_daily_summary"
 
 _INVOICE = ("invoice_date", "country", "invoice_no", "customer_id")
-_SUMMED = ("quantity", "sales_amount")
 _INVOICES_SCHEMA = (
-    "country string, invoice_no string, customer_id string, quantity bigint, sales_amount double,"
-    " invoice_date date"
+    "country string, invoice_no string, customer_id string, quantity decimal(30, 0),"
+    " sales_amount double, invoice_date date"
 )
 
 
@@ -33,9 +32,12 @@ def start_daily_summary(
     mart = warehouse.daily_summary_table(MART_NAME)
 
     def update(batch: DataFrame, change_id: str) -> None:
-        totals = batch.groupBy(*_INVOICE).agg(*(F.sum(name).alias(name) for name in _SUMMED))
+        totals = batch.groupBy(*_INVOICE).agg(
+            F.sum(F.col("quantity").cast("decimal(20, 0)")).alias("quantity"),
+            F.sum("sales_amount").alias("sales_amount"),
+        )
         days = invoices.append(totals, change_id).partitions
         mart.overwrite(daily_summary(invoices.read(days)))
 
-    sales = positive_sales(loadable_rows(lines)).select(*_INVOICE, *_SUMMED)
+    sales = positive_sales(loadable_rows(lines)).select(*_INVOICE, "quantity", "sales_amount")
     return start_batches(sales, warehouse, "daily_summary", update, every)
