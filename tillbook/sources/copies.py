@@ -37,12 +37,12 @@ def copy_files(files: DataFrame, target: str, source: str | None = None) -> Data
     FileSystem(spark, target).make_folder(target)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _arrow_store(target)
+        store, folder = arrow_store(target)
         for batch in batches:
             paths = batch["file_path"]
             sizes = [
                 _put(store, f"{folder}/{path}", content)
-                for path, content in zip(paths.to_pylist(), _contents(batch, source))
+                for path, content in zip(paths.to_pylist(), open_contents(batch, source))
             ]
             yield pa.record_batch({"file_path": paths, "size_bytes": pa.array(sizes, pa.int64())})
 
@@ -50,12 +50,13 @@ def copy_files(files: DataFrame, target: str, source: str | None = None) -> Data
     return to_copy.mapInArrow(copy, "file_path string, size_bytes bigint")
 
 
-def _contents(batch: pa.RecordBatch, source: str | None) -> Iterator[pa.NativeFile]:
+def open_contents(batch: pa.RecordBatch, source: str | None) -> Iterator[pa.NativeFile]:
+    """In a task, open each ``file_path`` under the folder ``source``, or else its ``file_bytes``."""
     if not source:
         return (pa.BufferReader(content.as_buffer()) for content in batch["file_bytes"])
-    store, folder = _arrow_store(source)
+    store, folder = arrow_store(source)
     paths = batch["file_path"].to_pylist()
-    return (store.open_input_stream(f"{folder}/{path}", compression=None) for path in paths)
+    return (store.open_input_file(f"{folder}/{path}") for path in paths)
 
 
 def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.NativeFile) -> int:
@@ -68,7 +69,8 @@ def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.NativeFile) -> int
     return store.get_file_info(path).size
 
 
-def _arrow_store(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def arrow_store(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system for a qualified Hadoop path, and the path within it."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), rest
