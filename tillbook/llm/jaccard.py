@@ -204,10 +204,12 @@ def _cell_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
     once = F.col("in_largest") | (one["cell"]["component"] < other["cell"]["component"])
     needed = similarity.least_early_tokens(one["size"], other["size"])
+    # Which of two cells is the seeker may differ from token to token.
+    cells = one["cell"], other["cell"]
     return (
         seekers.join(holders.hint("merge"), ["token", "way"])
         .where(once & similarity.is_early(one, other))
-        .groupBy(one["cell"].alias("one"), other["cell"].alias("other"))
+        .groupBy(F.least(*cells).alias("one"), F.greatest(*cells).alias("other"))
         .agg((F.count("*") >= F.min(needed)).alias("passes"))
         .where("passes")
     )
