@@ -9,9 +9,14 @@ from fractions import Fraction
 from xml.dom import minidom
 from zipfile import ZipFile
 
-from tillbook.functions.values import MISSING_MARKS
 from tillbook.schema import HEADER_NAMES
 
+# What stands for a missing value in a file, stated apart from the code under test.
+MISSING_MARKS = (
+    "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 
 def number(text: str | None) -> float | None:
     if text is None or not set(text) <= set("0123456789+-.eE "):

@@ -1,19 +1,29 @@
 """Reading, writing and publishing the CSV files of landing zones."""
 
+import csv
+import io
 from datetime import date
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.building import csv_file, daily, line, raw_lines, write_archive, write_folder
 from tests.comparing import assert_same_rows, rows_of, table_rows
-from tillbook.jobs.landing import landing_manifest, merge_master_lists, publish_landing_zone
+from tillbook.functions.dates import Period
+from tillbook.jobs.landing import (
+    landing_manifest,
+    merge_master_lists,
+    prepare_landing,
+    publish_landing_zone,
+)
 from tillbook.schema import HEADER_NAMES, RAW_FIELDS
 from tillbook.sources import landing, shop_csv
 from tillbook.sources.daily_csv import write_daily_csv
-from tillbook.sources.landing import open_landing, read_day, read_landing
+from tillbook.sources.files import Files
+from tillbook.sources.landing import Landing, open_landing, read_day, read_landing
 from tillbook.sources.master_csv import read_master_csv, write_master_csv
 
 # Made up, to hold every irregularity of the format in one file.
@@ -50,25 +60,12 @@ def hostile_lines():
 HOSTILE = hostile_lines()
 
 
-@pytest.fixture
-def tiny_blocks(configure, monkeypatch):
-    """Treats every file as a large one, with blocks so short that records straddle them."""
-    monkeypatch.setattr(shop_csv, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(shop_csv, "RECORDS_PER_CHUNK", 2)
-    configure("spark.sql.files.maxPartitionBytes", "13")
-
-
+@pytest.mark.parametrize("chunk_bytes", [13, 10**6])
 @pytest.mark.parametrize("write", [write_folder, write_archive])
-def test_irregular_csv(spark, tmp_path, monkeypatch, write):
-    monkeypatch.setattr(shop_csv, "RECORDS_PER_CHUNK", 4)
-    lines = read_landing(spark, write(tmp_path, {daily("shop"): IRREGULAR}))
-    assert_same_rows(lines.select("invoice_no", "description"), IRREGULAR_LINES)
-
-
-@pytest.mark.usefixtures("tiny_blocks")
-def test_a_large_file_reads_the_same_block_by_block(spark, tmp_path):
+def test_irregular_csv(spark, tmp_path, monkeypatch, write, chunk_bytes):
+    monkeypatch.setattr(shop_csv, "CHUNK_BYTES", chunk_bytes)
     files = {daily("a [1]"): IRREGULAR, daily("b"): csv_file([]), daily("c"): b""}
-    zone = open_landing(spark, write_folder(tmp_path, files))
+    zone = open_landing(spark, write(tmp_path, files))
     assert_same_rows(zone.lines().select("invoice_no", "description"), IRREGULAR_LINES)
     assert sorted(rows_of(zone.headers())) == [
         (daily("a [1]"), ("Description", "Till", "InvoiceNo", "Description")),
@@ -77,6 +74,30 @@ def test_a_large_file_reads_the_same_block_by_block(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7])
+def test_even_broken_csv_reads_the_same_in_chunks(spark, tmp_path, monkeypatch, chunk_bytes):
+    random = Random(3)
+    header = '\ufeff\n"Till\nNo",Description,Country\n'
+    # Made-up jumbles, full of bare and unclosed quotes.
+    jumbles = ["".join(random.choices('"",,\n\n\raaé\ufeff', k=n)) for n in range(120)]
+    files = {daily(f"s{n}"): (header + text).encode() for n, text in enumerate(jumbles)}
+    source = write_archive(tmp_path, files)
+    whole = rows_of(read_landing(spark, source))
+    monkeypatch.setattr(shop_csv, "CHUNK_BYTES", chunk_bytes)
+    assert any(row[4] for row in whole)
+    assert_same_rows(read_landing(spark, source), whole)
+
+
+@pytest.mark.parametrize("odd_field", ['7" FRAME', '"never closed'])
+def test_one_odd_quote_makes_no_oversized_chunk(spark, tmp_path, monkeypatch, odd_field):
+    monkeypatch.setattr(shop_csv, "CHUNK_BYTES", 100)
+    text = f"Description\n{odd_field}\n" + "MUG\n" * 1000
+    files = Files.at(spark, write_folder(tmp_path, {"a.csv": text.encode()}))
+    chunks = [row.text for row in shop_csv.read_chunks(files).orderBy("offset").collect()]
+    assert "".join(chunks) == text
+    assert max(map(len, chunks)) < 110
+
+
 def test_the_given_files_read_as_with_the_standard_library(spark, medium_dir):
     zone = open_landing(spark, f"{medium_dir}/landing_files.parquet")
     paths = {row.file_path for row in zone.daily_files().collect()}
@@ -90,10 +111,9 @@ def test_the_given_files_read_as_with_the_standard_library(spark, medium_dir):
     assert_same_rows(zone.lines().drop("file_date"), expected)
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
-def test_hostile_text_survives_reading(spark, tmp_path, configure, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(shop_csv, "LARGE_FILE_BYTES", large_file_bytes)
-    configure("spark.sql.files.maxPartitionBytes", "1000")
+@pytest.mark.parametrize("chunk_bytes", [1000, 10**9])
+def test_hostile_text_survives_reading(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(shop_csv, "CHUNK_BYTES", chunk_bytes)
     fields = ("description", "country")
     lines = read_landing(spark, write_folder(tmp_path, {daily("a"): csv_file(HOSTILE, fields)}))
     assert_same_rows(lines.select(*fields), [[row[f] or None for f in fields] for row in HOSTILE])
@@ -118,9 +138,27 @@ def test_only_exact_paths_are_daily_files(spark, tmp_path):
     assert sorted(row.file_path for row in found.collect()) == wanted
 
 
+@pytest.mark.parametrize("write", [write_folder, write_archive])
+def test_no_shop_is_hidden_by_its_name_or_by_a_stray(spark, tmp_path, write):
+    shops = ["a", "_a", ".a", "transactions", "k=v"]
+    strays = ["readme.txt", "transactions_2010-12-01.csv", "landing_date=2010-12-01/part-0.csv"]
+    paths = [*map(daily, shops), *(f"transactions/{stray}" for stray in strays)]
+    source = write(tmp_path, dict.fromkeys(paths, csv_file([line()])))
+    for lines in (read_landing(spark, source), read_day(spark, source, date(2010, 12, 1))):
+        assert_same_rows(lines.select("file_path"), [(daily(shop),) for shop in shops])
+
+
+def test_one_day_of_a_partitioned_archive_opens_no_other(spark, tmp_path):
+    archive = tmp_path / "files.parquet"
+    write_archive(archive / "file_date=2010-12-01", {daily("a"): csv_file([line()])})
+    (archive / "file_date=2010-12-02").mkdir()
+    (archive / "file_date=2010-12-02/files.parquet").write_text("made up, and no Parquet")
+    assert read_day(spark, str(archive), date(2010, 12, 1)).count() == 1
+
+
 def test_one_shop_can_be_read_from_its_own_folder(spark, tmp_path):
     folder = write_folder(tmp_path, {daily(shop): csv_file([line()]) for shop in ("a{1}", "b")})
-    lines = read_day(spark, f"{folder}/a{{1}}", date(2010, 12, 1))
+    lines = read_day(spark, Landing(f"{folder}/a{{1}}", "shop"), date(2010, 12, 1))
     assert rows_of(lines.select("file_path")) == [(daily("a{1}"),)]
 
 
@@ -158,12 +196,21 @@ def test_a_master_is_in_text_order_across_its_files(spark, tmp_path):
     codes = ["1000", "10A", "950", "a", "É", None]
     entries = raw_lines(spark, [line(stock_code=code) for code in reversed(codes)])
     write_master_csv(entries, str(tmp_path), "products")
-    parts = sorted((tmp_path / "products").glob("part-*.csv"))
+    parts = sorted((tmp_path / "products").glob("part-*"))
     written = [row["stock_code"] for part in parts for row in by_hand.csv_lines(part.read_bytes())]
     assert len(parts) > 1
     assert written == codes
 
 
+@pytest.mark.parametrize("countries", [[], ["", " a ", '"', "'", "NA", "x\ny", None]])
+def test_any_csv_reader_finds_a_masters_text_unchanged(spark, tmp_path, countries):
+    lines = raw_lines(spark, [line(country=country) for country in countries])
+    write_master_csv(lines, str(tmp_path), "countries")
+    (part,) = (tmp_path / "countries").glob("part-*")
+    records = list(csv.reader(io.StringIO(part.read_text())))
+    assert records == [["Country"], *([] if c is None else [c] for c in countries)]
+
+
 def test_masters_merge_in_place_and_a_second_merge_adds_nothing(spark, tmp_path):
     root, names = str(tmp_path), ("products", "countries")
     for name in names:
@@ -191,6 +238,30 @@ def test_publishing_copies_bytes_and_reports_missing_masters(spark, tmp_path, ca
     assert "raw/a b/countries.csv" in caplog.text
 
 
+def test_day_folders_published_again_in_fewer_parts_leave_no_line_doubled(spark, tmp_path):
+    landed, target = tmp_path / "landing", tmp_path / "published"
+    lines, period = raw_lines(spark, [line()]), Period.of("2010-12-01", "2010-12-02")
+    for extra_parts in (2, 0):
+        prepare_landing(lines, str(landed), period)
+        day = landed / "transactions/landing_date=2010-12-01"
+        for number in range(extra_parts):
+            (day / f"part-9{number}.csv").write_bytes(csv_file([line()], lineterminator="\n"))
+        manifest = publish_landing_zone(spark, str(landed), str(target))
+        assert_same_rows(
+            manifest.select("kind", "file_date", "size_bytes"),
+            landing_manifest(spark, str(landed), True).select("kind", "file_date", "size_bytes"),
+        )
+        copies = [(target / row.target_path).read_bytes() for row in manifest.collect()]
+        assert sorted(copies) == sorted(part.read_bytes() for part in landed.rglob("part-*"))
+        assert read_landing(spark, f"{target}/raw").count() == 1 + extra_parts
+
+
+def test_day_folders_without_masters_are_reported(spark, tmp_path):
+    write_daily_csv(raw_lines(spark, [line()]), str(tmp_path))
+    missing = landing_manifest(spark, str(tmp_path)).where(F.isnull("size_bytes"))
+    assert_same_rows(missing.select("file_path"), [("countries",), ("products",)])
+
+
 def test_publishing_refuses_an_unset_target(spark, tmp_path):
     with pytest.raises(ValueError, match="target"):
         publish_landing_zone(spark, str(tmp_path), "")

@@ -3,7 +3,8 @@
 Spark's CSV reader applies one column order to all files, while shops reorder, add and omit
 columns from one day to the next. These expressions let each file's own header decide.
 The dialect: commas, optional double quotes, inner quotes doubled, line breaks allowed within
-quotes. Backslashes and spaces are plain text, and empty lines are no records.
+quotes. Backslashes and spaces are plain text, and empty lines are no records. A quote is plain
+text too in the middle of a field, or if no later one closes it.
 """
 
 from pyspark.sql import Column
@@ -17,12 +18,47 @@ _NOT_BYTE_ORDER_MARK = r"(?!\A\x{FEFF})"
 _RECORD = rf"(?=[^\r\n]){_NOT_BYTE_ORDER_MARK}{_FIELD}(?:,{_FIELD})*+"
 _QUOTE = "'\"'"
 
+# Where a reader can be: at a place where a quote opens, in unquoted text, or within quotes.
+FIELD_START, PLAIN, QUOTED = range(3)
+_LEADS_TO = {FIELD_START: "", PLAIN: "x", QUOTED: '"'}
+# A field whose quotes may still be open where a passage ends.
+_OPEN_FIELD = r'(?:"[^"]*+"?+)*+[^,\r\n]*+'
+
 
 def records(text: str) -> Column:
     """All records in a column of CSV text, without line ends or a byte-order mark."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def gaps(text: str) -> Column:
+    """What lies before each of ``records``, and after the last."""
+    return F.split(text, _RECORD)
+
+
+def ended_records(text: str) -> Column:
+    """The records of text in which each has its line end, and an empty line is one too."""
+    return F.regexp_extract_all(text, F.lit(rf"({_FIELD}(?:,{_FIELD})*+)\r?\n"), 1)
+
+
+def passage_outcomes(text: str) -> Column:
+    """For each state in which a passage may begin: the ``state`` after it, and its ``record_end``.
+
+    That is the index of its first line break outside quotes, and null if it has none.
+    """
+
+    def outcome(lead: str) -> Column:
+        led = F.concat(F.lit(lead), text)
+        head = F.regexp_extract(led, rf"\A{_OPEN_FIELD}(?:,{_OPEN_FIELD})*+[\r\n]", 0)
+        rest = F.regexp_extract(led, rf'(?s)\A(?:{_OPEN_FIELD}[,\r\n])*+(?:"[^"]*+")*+(.?)', 1)
+        states = F.create_map(*map(F.lit, ("", FIELD_START, '"', QUOTED)))
+        return F.struct(
+            F.coalesce(states[rest], F.lit(PLAIN)).alias("state"),
+            (F.nullifzero(F.length(head)) - len(lead) - 1).alias("record_end"),
+        )
+
+    return F.array(*map(outcome, _LEADS_TO.values()))
+
+
 def first_record(text: str) -> Column:
     """The header record in a column of CSV text; null if it has no records."""
     return F.regexp_substr(text, F.lit(_RECORD))
@@ -46,10 +82,10 @@ def names(header: str) -> Column:
     return F.expr(f"coalesce(transform({quoted}, cell -> {_unquoted('cell')}), array())")
 
 
-def quote_count(text: str) -> Column:
-    """The number of double quotes in a column of text."""
-    text = sql_name(text)
-    return F.expr(f"octet_length({text}) - octet_length(replace({text}, {_QUOTE}))")
+def quoted(text: str) -> Column:
+    """The field that stands for a column of text: in quotes, or empty for null."""
+    doubled = f"replace({sql_name(text)}, {_QUOTE}, repeat({_QUOTE}, 2))"
+    return F.expr(f"coalesce({_QUOTE} || {doubled} || {_QUOTE}, '')")
 
 
 def _unquoted(field: str) -> str:

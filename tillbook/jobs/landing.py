@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import Period, utc_day
@@ -10,13 +10,14 @@ from tillbook.jobs.arguments import require
 from tillbook.operators.cleaning import drop_undated
 from tillbook.operators.frames import union_batches
 from tillbook.operators.masters import country_master, merge_master, product_master
+from tillbook.schema import RAW_FIELDS
 from tillbook.session import run_together
-from tillbook.sources.copies import copy_files
 from tillbook.sources.daily_csv import write_daily_csv
-from tillbook.sources.landing import classify_files, shop_files
+from tillbook.sources.landing import Landing, Source, classify_files, classify_parts, landed_files
 from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv, write_master_csv
+from tillbook.sources.stores import copy_files
 from tillbook.sources.workbooks import read_workbooks
-from tillbook.storage import checkpoint, checkpoint_measuring
+from tillbook.storage import checkpoint, checkpoint_measuring, spilled
 
 logger = logging.getLogger(__name__)
 
@@ -34,49 +35,57 @@ def split_workbooks(spark: SparkSession, source: str, target: str, period: Perio
 def prepare_landing(lines: DataFrame, target: str, period: Period) -> DataFrame:
     """Write the period's raw lines by day, uncleaned, and both masters; returns the summary.
 
-    Days that get no lines keep what they had.
+    The lines are read and parsed once. Days that get no lines keep what they had.
     """
     require(target=target, period=period)
-    kept = _in_period(lines, period).where("in_period")
-    *_, summary = run_together(
-        lines.sparkSession,
-        lambda: write_daily_csv(kept, target),
-        lambda: write_master_csv(product_master(kept), target, "products"),
-        lambda: write_master_csv(country_master(kept), target, "countries"),
-        lambda: checkpoint(split_summary(lines, period)),
-    )
-    return summary
+    spark, seen = lines.sparkSession, Observation()
+    counted = _in_period(lines, period).observe(seen, *_period_totals())
+
+    def write_master(entries: DataFrame, name: str, size: Column) -> int:
+        stored, found = checkpoint_measuring(entries, size=size)
+        write_master_csv(stored, target, name)
+        return found["size"]
+
+    with spilled(counted.where("in_period").select(*RAW_FIELDS, "instant")) as kept:
+        _, pairs, countries = run_together(
+            spark,
+            lambda: write_daily_csv(kept, target, time_column="instant"),
+            lambda: write_master(product_master(kept), "products", F.count("*")),
+            lambda: write_master(country_master(kept), "countries", F.count("country")),
+        )
+    figures = {**seen.get, "product_pairs": pairs, "country_count": countries}
+    typed = {n: F.lit(v).cast("date" if n.endswith("date") else "long") for n, v in figures.items()}
+    return spark.range(1, numPartitions=1).withColumns(typed).drop("id")
 
 
 def split_summary(lines: DataFrame, period: Period) -> DataFrame:
     """One row: the dated lines, and the period's lines, days, product pairs and countries."""
     kept = F.col("in_period")
-    day = F.when(kept, utc_day("instant"))
     pair = F.when(kept, F.struct("stock_code", "description"))
     return _in_period(lines, period).agg(
-        F.count("*").alias("dated_rows"),
-        F.count_if(kept).alias("period_rows"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.count_distinct(day).alias("day_count"),
+        *_period_totals(),
         F.count_distinct(pair).alias("product_pairs"),
         F.count_distinct(F.when(kept, F.col("country"))).alias("country_count"),
     )
 
 
-def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy the shops' daily files and masters byte for byte to ``raw/`` under ``target``.
+def publish_landing_zone(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Copy the daily files and masters byte for byte to ``raw/`` under ``target``.
 
     Returns the manifest, which is also stored in ``manifest/``. A master that a shop lacks holds
     nothing back. It is listed as missing, and gets an entry in the error report ``errors/``.
     """
     require(source=source, target=target)
-    files = shop_files(spark, source)
-    wanted = files.spread(classify_files(files.rows).where(F.isnotnull("kind")), "file_path")
-    copies = checkpoint(copy_files(wanted, f"{target}/{RAW_AREA}", files.root))
+    files, raw_area = landed_files(spark, source), f"{target}/{RAW_AREA}"
+    wanted = files.rows.withColumn("copy_path", F.col("file_path"))
+    if in_parts := Landing.of(source).resolved_layout(spark) == "days":
+        wanted = wanted.withColumn("copy_path", _numbered_part())
+    copies = checkpoint(copy_files(files.spread(wanted, "file_path"), raw_area, files.root))
+    if in_parts:
+        _blank_surplus_parts(copies, raw_area)
     is_missing = F.isnull("size_bytes")
     manifest, missing = checkpoint_measuring(
-        _manifest(copies).select(
+        _manifest((classify_parts if in_parts else classify_files)(copies)).select(
             F.concat(F.lit(RAW_AREA), "file_path").alias("target_path"),
             "shop",
             "kind",
@@ -98,12 +107,14 @@ def publish_landing_zone(spark: SparkSession, source: str, target: str) -> DataF
     return manifest
 
 
-def landing_manifest(spark: SparkSession, source: str, require_masters: bool = False) -> DataFrame:
-    """List the shops' daily files and masters with their sizes; a missing master has no size.
+def landing_manifest(
+    spark: SparkSession, source: Source, require_masters: bool = False
+) -> DataFrame:
+    """List the daily files and masters with their sizes; a missing master has no size.
 
     With ``require_masters``, a missing one raises ``FileNotFoundError`` instead.
     """
-    manifest = _manifest(shop_files(spark, source).rows.select("file_path", "size_bytes"))
+    manifest = _manifest(landed_files(spark, source).rows)
     if require_masters and (missing := manifest.where(F.isnull("size_bytes")).first()):
         raise FileNotFoundError(f"the master {missing.file_path} has not landed")
     return manifest
@@ -142,14 +153,46 @@ def _in_period(lines: DataFrame, period: Period) -> DataFrame:
     return dated.withColumn("in_period", period.holds(F.col("instant")))
 
 
-def _manifest(sizes: DataFrame) -> DataFrame:
-    present = classify_files(sizes).where(F.isnotnull("kind"))
+def _period_totals() -> list[Column]:
+    """Aggregates over ``_in_period``. The calendar bounds the set of days."""
+    day = F.when(F.col("in_period"), utc_day("instant"))
+    return [
+        F.count("*").alias("dated_rows"),
+        F.count(day).alias("period_rows"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.size(F.collect_set(day)).cast("bigint").alias("day_count"),
+    ]
+
+
+def _folder() -> Column:
+    return F.regexp_extract("file_path", "(.*)/", 1)
+
+
+def _numbered_part() -> Column:
+    """Spark names parts anew in every run. Numbered copies take the place of the earlier ones."""
+    number = F.row_number().over(Window.partitionBy(_folder()).orderBy("file_path"))
+    return F.format_string("%s/part-%05d.csv", _folder(), number)
+
+
+def _blank_surplus_parts(copies: DataFrame, raw_area: str) -> None:
+    """Where a day or master now has fewer parts, replace its further copies by empty files."""
+    published = landed_files(copies.sparkSession, Landing(raw_area, "days")).rows
+    surplus = (
+        published.join(copies, "file_path", "anti")
+        .withColumn("folder", _folder())
+        .join(copies.select(_folder().alias("folder")), "folder", "semi")
+    )
+    copy_files(surplus.selectExpr("file_path AS copy_path", "X'' AS file_bytes"), raw_area).count()
+
+
+def _manifest(present: DataFrame) -> DataFrame:
     absent_kinds = F.array_except(F.lit(list(MASTER_COLUMNS)), F.collect_set("kind"))
     absent = (
         present.groupBy("shop")
         .agg(absent_kinds.alias("kinds"))
         .select("shop", F.explode("kinds").alias("kind"))
-        .withColumn("file_path", F.format_string("%s/%s.csv", "shop", "kind"))
+        .withColumn("file_path", F.expr("if(shop = '', kind, shop || '/' || kind || '.csv')"))
     )
     columns = ("file_path", "shop", "kind", "file_date", "size_bytes")
     return union_batches(present, absent).select(*columns)

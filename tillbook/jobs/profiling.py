@@ -12,54 +12,76 @@ from tillbook.operators import profiling, quality
 from tillbook.operators.masters import master_staleness
 from tillbook.session import run_together
 from tillbook.sources.landing import (
-    ShopFolders,
+    Landing,
+    Source,
+    landed_files,
     open_landing,
     read_shop_masters,
-    shop_files,
     with_shop,
 )
+from tillbook.sources.master_csv import read_master_csv
 from tillbook.sources.tables import read_parquet
-from tillbook.storage import spilled
+from tillbook.storage import checkpoint, spilled
 
 
-def profile_landing_zone(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
+def profile_landing_zone(spark: SparkSession, source: Source, target: str) -> dict[str, DataFrame]:
     """Write each profile report as a Parquet table under ``target``, and return them by name.
 
-    The CSV text is parsed once. Each report then reads only the columns it needs.
+    The CSV text is parsed once. Three reports then read the columns they need, and the other six
+    come from one aggregate per day.
     """
     require(source=source, target=target)
     zone = open_landing(spark, source)
     file_count = zone.daily_files().agg(F.count("*")).scalar().alias("file_count")
-    reports: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "summary": lambda lines: profiling.profile_summary(lines).select(file_count, "*"),
-        "column_types": partial(profiling.column_types, file_column="file_path"),
-        "numeric_columns": profiling.describe_numeric,
-        "text_columns": profiling.describe_categorical,
-        "missing_values": profiling.missing_profile,
-        "anomalies": profiling.anomaly_counts,
-        "lines_per_day": profiling.daily_row_counts,
-        "lines_per_weekday": profiling.weekday_row_counts,
-    }
+
+    def write_day_reports(lines: DataFrame) -> dict[str, DataFrame]:
+        # The calendar bounds these rows, so what follows from them needs no shuffle.
+        days = profiling.DayProfile(checkpoint(profiling.DayProfile.of(lines).days).coalesce(1))
+        reports = {
+            "summary": lambda: days.summary().select(file_count, "*"),
+            "missing_values": days.missing_values,
+            "anomalies": days.anomalies,
+            "lines_per_day": days.lines_per_day,
+            "lines_per_weekday": days.lines_per_weekday,
+            "lines_per_month": days.lines_per_month,
+        }
+        return _write_together(spark, reports, target)
+
     with spilled(zone.lines()) as lines:
-        of_lines = {name: partial(report, lines) for name, report in reports.items()}
-        return _write_together(spark, of_lines, target)
+        column_reports = {
+            "column_types": partial(profiling.column_types, lines, file_column="file_path"),
+            "numeric_columns": partial(profiling.describe_numeric, lines),
+            "text_columns": partial(profiling.describe_categorical, lines),
+        }
+        of_days, of_columns = run_together(
+            spark,
+            lambda: write_day_reports(lines),
+            lambda: _write_together(spark, column_reports, target),
+        )
+    return of_days | of_columns
 
 
 def check_deliveries(
-    spark: SparkSession, source: str, target: str, first_day: date, last_day: date
+    spark: SparkSession, source: Source, target: str, first_day: date, last_day: date
 ) -> dict[str, DataFrame]:
-    """Write reports on the shops' headers, missing days, delays and masters under ``target``."""
+    """Write reports on the shops' headers, missing days, delays and masters under ``target``.
+
+    Day folders count as the deliveries of one shop, whose name is the empty text.
+    """
     require(source=source, target=target, first_day=first_day, last_day=last_day)
-    files = shop_files(spark, source)
-    zone = ShopFolders.of(files)
-    deliveries, expected = with_shop(zone.files.rows), quality.trading_days(first_day, last_day)
+    files, zone = landed_files(spark, source), open_landing(spark, source)
+    if Landing.of(source).resolved_layout(spark) == "days":
+        products = read_master_csv(spark, files.root, "products").withColumn("shop", F.lit(""))
+        lines = zone.lines().withColumn("shop", F.lit(""))
+    else:
+        products, lines = read_shop_masters(files, "products"), with_shop(zone.lines())
+    deliveries = files.rows.where("kind = 'daily'")
+    expected = quality.trading_days(first_day, last_day)
     reports = {
         "header_drift": partial(quality.header_drift, zone.headers()),
         "gaps": partial(quality.calendar_gaps, deliveries, expected),
         "punctuality": partial(quality.delivery_punctuality, deliveries),
-        "master_staleness": partial(
-            master_staleness, read_shop_masters(files, "products"), with_shop(zone.lines())
-        ),
+        "master_staleness": partial(master_staleness, products, lines),
     }
     return _write_together(spark, reports, target)
 

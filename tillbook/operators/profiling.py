@@ -1,13 +1,14 @@
 """Describe raw lines as they are, before any cleaning. Every figure here is exact."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import WEEKDAYS, month_start, utc_day
 from tillbook.functions.values import is_cancellation, is_plain_integer, read_instant, read_number
-from tillbook.operators.cleaning import coerce_timestamp, drop_undated, select_cancellations
+from tillbook.operators.cleaning import coerce_timestamp, select_cancellations
 from tillbook.operators.frames import labels, union_batches, with_columns_once
 from tillbook.operators.running import with_running
 from tillbook.schema import NUMERIC_FIELDS, RAW_FIELDS, TEXT_FIELDS
@@ -29,9 +30,7 @@ def anomalies() -> dict[str, Column]:
 
 def anomaly_counts(lines: DataFrame) -> DataFrame:
     """Count each anomaly, and the negative quantities that a cancellation explains."""
-    conditions = anomalies()
-    conditions["cancelled_negative"] = conditions["cancelled"] & conditions["negative_quantity"]
-    return lines.agg(*count_each(conditions))
+    return lines.agg(*count_each(_explained_anomalies()))
 
 
 def cancellation_overlap(lines: DataFrame) -> DataFrame:
@@ -60,30 +59,67 @@ def dataset_overview(lines: DataFrame, file_column: str = "source_file") -> Data
     )
 
 
+class DayProfile(NamedTuple):
+    """Counts of raw lines per day, from which several reports follow without a further pass."""
+
+    days: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "DayProfile":
+        """Undated lines count under a null day."""
+        timed = with_columns_once(lines, {"instant": read_instant("invoice_ts")})
+        return cls(
+            timed.groupBy(utc_day("instant").alias("day")).agg(
+                F.count("*").alias("rows"),
+                F.min("instant").alias("first_ts"),
+                F.max("instant").alias("last_ts"),
+                *(F.count(field).alias(field) for field in RAW_FIELDS),
+                *count_each(_explained_anomalies()),
+            )
+        )
+
+    def summary(self) -> DataFrame:
+        def missing_rate(*fields: str) -> Column:
+            cells = len(fields) * F.sum("rows")
+            return (cells - sum(map(F.sum, fields))) / cells
+
+        others = [field for field in RAW_FIELDS if field != "customer_id"]
+        return self.days.agg(
+            _total("rows").alias("row_count"),
+            F.lit(len(RAW_FIELDS)).cast("bigint").alias("column_count"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count("day").alias("day_count"),
+            F.count_if(F.weekday("day") >= WEEKDAYS.index("Saturday")).alias("weekend_days"),
+            _total(F.when(F.isnull("day"), F.col("rows"))).alias("undated_rows"),
+            missing_rate("customer_id").alias("customer_missing_rate"),
+            missing_rate(*others).alias("other_missing_rate"),
+            *_anomaly_totals(anomalies()),
+        )
+
+    def missing_values(self) -> DataFrame:
+        return _missing(self.days, _total("rows"), {field: _total(field) for field in RAW_FIELDS})
+
+    def anomalies(self) -> DataFrame:
+        return self.days.agg(*_anomaly_totals(_explained_anomalies()))
+
+    def lines_per_day(self) -> DataFrame:
+        return self._lines_per(F.col("day").alias("invoice_date")).orderBy("invoice_date")
+
+    def lines_per_month(self) -> DataFrame:
+        return self._lines_per(month_start("day").alias("month_start")).orderBy("month_start")
+
+    def lines_per_weekday(self) -> DataFrame:
+        name = F.lit(list(WEEKDAYS))[F.weekday("day")]
+        return complete_weekdays(self._lines_per(name.alias("day_of_week")))
+
+    def _lines_per(self, period: Column) -> DataFrame:
+        return self.days.dropna(subset="day").groupBy(period).agg(F.sum("rows").alias("row_count"))
+
+
 def profile_summary(lines: DataFrame) -> DataFrame:
     """One row: size, period, missing rates and the rows that need treatment."""
-    others = [field for field in RAW_FIELDS if field != "customer_id"]
-    timed = with_columns_once(lines, {"instant": read_instant("invoice_ts")})
-    per_day = timed.groupBy(utc_day("instant").alias("day")).agg(
-        F.count("*").alias("rows"),
-        F.min("instant").alias("first_ts"),
-        F.max("instant").alias("last_ts"),
-        F.count_if(F.isnull("customer_id")).alias("guests"),
-        sum(F.count_if(F.isnull(field)) for field in others).alias("other_nulls"),
-        *count_each(anomalies()),
-    )
-    return per_day.agg(
-        _total("rows").alias("row_count"),
-        F.lit(len(RAW_FIELDS)).cast("bigint").alias("column_count"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.count("day").alias("day_count"),
-        F.count_if(F.weekday("day") >= WEEKDAYS.index("Saturday")).alias("weekend_days"),
-        _total(F.when(F.isnull("day"), F.col("rows"))).alias("undated_rows"),
-        (F.sum("guests") / F.sum("rows")).alias("customer_missing_rate"),
-        (F.sum("other_nulls") / (len(others) * F.sum("rows"))).alias("other_missing_rate"),
-        *(_total(f"{name}_rows").alias(f"{name}_rows") for name in anomalies()),
-    )
+    return DayProfile.of(lines).summary()
 
 
 def column_types(
@@ -146,34 +182,22 @@ def describe_categorical(lines: DataFrame, columns: Sequence[str] = TEXT_FIELDS)
 
 def missing_profile(lines: DataFrame, columns: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Each column's nulls as a count, a rate and a percent label, the most missing first."""
-    filled = [F.struct(F.count(c).alias("filled"), F.lit(c).alias("name")) for c in columns]
-    counts = lines.agg(F.count("*").alias("rows"), F.sort_array(F.array(*filled)).alias("columns"))
-    missing = F.col("rows") - F.col("column.filled")
-    percent = F.try_divide((100 * missing).cast("decimal(20, 0)"), "rows")
-    return counts.select("rows", F.posexplode("columns").alias("index", "column")).select(
-        F.col("column.name").alias("column_name"),
-        missing.alias("missing_count"),
-        F.try_divide(missing, "rows").alias("missing_rate"),
-        F.concat(F.bround(percent, 1).cast("string"), F.lit("%")).alias("missing_label"),
-        (F.col("index") + 1).cast("bigint").alias("position"),
-    )
+    return _missing(lines, F.count("*"), {column: F.count(column) for column in columns})
 
 
 def daily_row_counts(lines: DataFrame) -> DataFrame:
     """The number of dated lines on each day, in date order."""
-    return _dated_counts(lines, utc_day().alias("invoice_date")).orderBy("invoice_date")
+    return _line_counts(lines).lines_per_day()
 
 
 def monthly_row_counts(lines: DataFrame) -> DataFrame:
     """The number of dated lines in each month, in date order."""
-    return _dated_counts(lines, month_start(utc_day()).alias("month_start")).orderBy("month_start")
+    return _line_counts(lines).lines_per_month()
 
 
 def weekday_row_counts(lines: DataFrame) -> DataFrame:
     """The number of dated lines on each of the seven weekdays; null where there are none."""
-    counts = _dated_counts(lines, F.weekday(utc_day()).alias("weekday"))
-    name = F.lit(list(WEEKDAYS))[F.col("weekday")]
-    return complete_weekdays(counts.select(name.alias("day_of_week"), "row_count"))
+    return _line_counts(lines).lines_per_weekday()
 
 
 def complete_weekdays(per_weekday: DataFrame, fill: float | None = None) -> DataFrame:
@@ -190,8 +214,32 @@ def complete_weekdays(per_weekday: DataFrame, fill: float | None = None) -> Data
     return completed if fill is None else completed.fillna(fill)
 
 
-def _dated_counts(lines: DataFrame, group: Column) -> DataFrame:
-    return drop_undated(lines).groupBy(group).agg(F.count("*").alias("row_count"))
+def _line_counts(lines: DataFrame) -> DayProfile:
+    days = drop_undated(lines).groupBy(utc_day().alias("day"))
+    return DayProfile(days.agg(F.count("*").alias("rows")))
+
+
+def _explained_anomalies() -> dict[str, Column]:
+    found = anomalies()
+    return {**found, "cancelled_negative": found["cancelled"] & found["negative_quantity"]}
+
+
+def _anomaly_totals(names: Iterable[str]) -> list[Column]:
+    return [_total(f"{name}_rows").alias(f"{name}_rows") for name in names]
+
+
+def _missing(rows: DataFrame, row_count: Column, filled: Mapping[str, Column]) -> DataFrame:
+    each = [F.struct(count.alias("filled"), F.lit(c).alias("name")) for c, count in filled.items()]
+    counts = rows.agg(row_count.alias("rows"), F.sort_array(F.array(*each)).alias("columns"))
+    missing = F.col("rows") - F.col("column.filled")
+    percent = F.try_divide((100 * missing).cast("decimal(20, 0)"), "rows")
+    return counts.select("rows", F.posexplode("columns").alias("index", "column")).select(
+        F.col("column.name").alias("column_name"),
+        missing.alias("missing_count"),
+        F.try_divide(missing, "rows").alias("missing_rate"),
+        F.concat(F.bround(percent, 1).cast("string"), F.lit("%")).alias("missing_label"),
+        (F.col("index") + 1).cast("bigint").alias("position"),
+    )
 
 
 def _value_counts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from tillbook.operators.running import with_position
 from tillbook.plans.settings import REPORTING_PERIOD
 from tillbook.plans.sql_terms import FILES, IN_PERIOD, TYPED, csv_lines
 from tillbook.sources import master_csv
-from tillbook.sources.landing import ShopFolders, read_shop_masters, shop_files, with_shop
+from tillbook.sources.landing import landed_files, read_landing, read_shop_masters, with_shop
 from tillbook.sources.tables import read_table, table_path
 from tillbook.storage import scratch_folder
 
@@ -87,9 +87,9 @@ MERGE_MASTER_LISTS_SQL = """
 
 def shop_master_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, the products in its daily files that its own master lacks, and the reverse."""
-    files = shop_files(spark, table_path(data_dir, "landing_files"))
-    lines = with_shop(ShopFolders.of(files).lines())
-    return masters.master_staleness(read_shop_masters(files, "products"), lines)
+    source = table_path(data_dir, "landing_files")
+    listed = read_shop_masters(landed_files(spark, source), "products")
+    return masters.master_staleness(listed, with_shop(read_landing(spark, source)))
 
 
 SHOP_MASTER_STALENESS_SQL = f"""

@@ -6,7 +6,8 @@ from tillbook.operators import quality
 from tillbook.plans.settings import FIRST_LANDING_DATE, LAST_LANDING_DATE
 from tillbook.plans.sql_terms import FILES, LANDED, RAW, TYPED
 from tillbook.schema import HEADER_NAMES
-from tillbook.sources.landing import ShopFolders, shop_files, with_shop
+from tillbook.sources.files import Files
+from tillbook.sources.landing import ShopFolders, with_shop
 from tillbook.sources.tables import read_table, table_path
 
 
@@ -15,7 +16,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shop_folders(spark: SparkSession, data_dir: str) -> ShopFolders:
-    return ShopFolders.of(shop_files(spark, table_path(data_dir, "landing_files")))
+    return ShopFolders.of(Files.at(spark, table_path(data_dir, "landing_files")))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

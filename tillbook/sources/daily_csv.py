@@ -39,12 +39,12 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def write_daily_csv(lines: DataFrame, root: str) -> int:
+def write_daily_csv(lines: DataFrame, root: str, time_column: str = "invoice_ts") -> int:
     """Write each dated line, uncleaned, under its UTC day, and return the number of days written.
 
-    Those days are replaced and all others are kept.
+    Those days are replaced and all others are kept. ``time_column`` may hold the parsed times.
     """
-    dated = drop_undated(lines.withColumn("_instant", F.col("invoice_ts")), "_instant")
+    dated = drop_undated(lines.withColumn("_instant", F.col(time_column)), "_instant")
     named = [F.col(field).alias(header) for field, header in HEADER_NAMES.items()]
     seen = Observation()
     (

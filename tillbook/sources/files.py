@@ -1,86 +1,91 @@
 """Collections of files as DataFrames.
 
 A collection is a folder, or an archive: a Parquet table with one row per file, which is the
-practical way to keep more small files than a file system can list.
+practical way to keep more small files than a file system can list. Both give the same rows.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileSystem
 from tillbook.schema import FILES_SCHEMA
+from tillbook.session import task_count
+from tillbook.sources.stores import list_files, read_ranges
 from tillbook.sources.tables import file_stream_reader, literal_path, read_parquet, stream_parquet
-
-_URI = "_metadata.file_path"
+from tillbook.storage import checkpoint
 
 
 @dataclass(frozen=True)
 class Files:
-    """``rows`` has each file's ``file_path``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
+    """``rows`` has each file's ``file_path``, ``modified_at`` and ``size_bytes``.
 
-    ``root`` is the folder that the paths start from; an archive has none. ``narrow`` says that the
-    scan has too few splits to keep the cluster busy with decoding the files.
+    ``root`` is the folder that the paths start from. An archive has none, and its rows hold the
+    ``file_bytes`` too. ``narrow`` says that its scan has too few splits to keep the cluster busy.
     """
 
     rows: DataFrame
-    narrow: bool
     root: str | None = None
+    narrow: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, name_pattern: str = "*") -> "Files":
-        """The files of an archive, or those under a folder whose name fits the glob."""
+    def at(cls, spark: SparkSession, path: str, name_pattern: str = "") -> "Files":
+        """The files of an archive, or those under a folder whose path holds the regex."""
         if is_archive(path):
             return cls.in_archive(read_parquet(spark, path, FILES_SCHEMA))
-        return cls.in_folder(spark, path, name_pattern=name_pattern)
+        files = cls.in_folder(spark, path)
+        return cls(files.rows.where(F.col("file_path").rlike(name_pattern)), files.root)
 
     @classmethod
     def in_archive(cls, archive: DataFrame) -> "Files":
         """The files that the rows of an archive hold."""
         size = "bigint(octet_length(file_bytes)) AS size_bytes"
         rows = archive.selectExpr("file_path", "modified_at", size, "file_bytes")
-        return cls(rows, _is_narrow(archive))
+        return cls(rows, narrow=_is_narrow(archive))
 
     @classmethod
-    def in_folder(
-        cls, spark: SparkSession, root: str, within: str = "", name_pattern: str = "*"
-    ) -> "Files":
-        """The files at any depth under ``root``, or only under the glob ``within`` it.
-
-        A filter on ``file_path`` or ``size_bytes`` keeps the other files from being opened at all.
+    def in_folder(cls, spark: SparkSession, root: str, within: str = "", only: str = "") -> "Files":
+        """The files that ``list_files`` finds now. None is opened until its content is asked for."""
+        file_system = FileSystem(spark, root)
+        if not file_system.is_folder(f"{root}/{within}"):
+            raise FileNotFoundError(f"there is no folder {root}/{within}")
+        root = file_system.qualified(root)
+        return cls(checkpoint(list_files(spark, root, within, only)), root)
+
+    def contents(self) -> DataFrame:
+        """Each ``file_path`` with all its ``file_bytes``, spread over the tasks."""
+        rows = self.spread(self.rows, "file_path")
+        if self.root:
+            whole = rows.selectExpr("file_path", "0L AS offset", "size_bytes AS length")
+            rows = read_ranges(whole, self.root)
+        return rows.select("file_path", "file_bytes")
+
+    def ranges(self, borders: Column, *keep: str) -> DataFrame:
+        """The ``offset`` and ``file_bytes`` between each two of a file's ascending ``borders``.
+
+        Each range of a folder's file is read by a task of its own. An archive's cell is cut up by
+        the task that scans it.
         """
-        found = FileSystem(spark, root).matches(f"{literal_path(root)}/{within}")
-        if not found:
-            raise FileNotFoundError(f"nothing lies at {root}/{within}")
-        options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
-        scan = spark.read.load([literal_path(path) for path in found], "binaryFile", **options)
-        filled = scan.select(
-            _relative(spark, root),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("content").alias("file_bytes"),
+        cut = self.rows.withColumn("_borders", borders).selectExpr(
+            "*",
+            "inline(transform(slice(_borders, 2, size(_borders)),"
+            " (next, i) -> struct(_borders[i] AS offset, next - _borders[i] AS length)))",
         )
-        # Spark lists files of length zero but leaves them out of the scan. They count as delivered.
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        empty = listed.select(_relative(spark, root, "uri")).join(filled, "file_path", "anti")
-        empty = empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")})
-        return cls(filled.unionByName(empty, allowMissingColumns=True), _is_narrow(scan), root)
+        dealt_by = (task_count(cut.sparkSession), "file_path", "offset")
+        if self.root:
+            wanted = cut.select("file_path", "offset", "length", *keep).repartition(*dealt_by)
+            return read_ranges(wanted, self.root).drop("length")
+        part = F.expr("substring(file_bytes, int(offset + 1), int(length)) AS file_bytes")
+        return cut.select("file_path", "offset", *keep, part).repartition(*dealt_by)
 
     def spread(self, work: DataFrame, *keys: str) -> DataFrame:
-        """Deal rows that stem from a narrow scan out over all cores, by their unique ``keys``."""
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        return work.repartition(cores, *keys) if self.narrow else work
-
-    def text_lines(self, paths: Sequence[str]) -> DataFrame:
-        """The ``text`` between line feeds of a folder's files, in order within each ``block``."""
-        spark = self.rows.sparkSession
-        scan = spark.read.text([literal_path(f"{self.root}/{p}") for p in paths], lineSep="\n")
-        block = F.col("_metadata.file_block_start").alias("block")
-        return scan.select(_relative(spark, self.root), block, F.col("value").alias("text"))
+        """Deal rows that stem from a listing or a narrow scan out, by their unique ``keys``."""
+        spark = work.sparkSession
+        if self.root:
+            return work.repartition(task_count(spark), *keys)
+        return work.repartition(spark.sparkContext.defaultParallelism, *keys) if self.narrow else work
 
 
 def is_archive(path: str) -> bool:
@@ -91,28 +96,33 @@ def is_archive(path: str) -> bool:
 
 
 def stream_files(
-    spark: SparkSession, path: str, within: str = "", files_per_batch: int | None = None
-) -> DataFrame:
-    """An archive's rows as they arrive, or just the ``file_path`` of a folder's new files."""
+    spark: SparkSession, path: str, glob: str, files_per_batch: int | None = None
+) -> Files:
+    """An archive's rows as they arrive, or a folder's new files that fit the glob.
+
+    Spark does not report a folder's empty files.
+    """
     if is_archive(path):
-        return stream_parquet(spark, path, FILES_SCHEMA, files_per_batch)
+        return Files(stream_parquet(spark, path, FILES_SCHEMA, files_per_batch))
+    root = FileSystem(spark, path).qualified(path)
     scan = file_stream_reader(spark, files_per_batch).load(
-        f"{literal_path(path)}/{within}",
+        f"{literal_path(root)}/{glob}",
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
     )
-    return scan.select(_relative(spark, path))
+    listed = scan.select(_relative(root), "modificationTime", "length")
+    return Files(listed.toDF("file_path", "modified_at", "size_bytes"), root)
 
 
 def _is_narrow(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
 
 
-def _relative(spark: SparkSession, root: str, uri: str = _URI) -> Column:
-    """The decoded path of a URI without the segments of ``root``."""
-    qualified = FileSystem(spark, root).qualified(root)
-    path = urlsplit(qualified.replace("?", "_").replace("#", "_")).path
+def _relative(root: str) -> Column:
+    """The decoded path of a scanned file without the segments of ``root``."""
+    path = urlsplit(root.replace("?", "_").replace("#", "_")).path
     depth = len([segment for segment in path.split("/") if segment])
-    inside = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    start = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    inside = F.regexp_replace("_metadata.file_path", start, "")
+    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,7 @@ of workbooks lie in one folder per day, and each such folder counts as one daily
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -17,19 +17,57 @@ from tillbook.filesystem import FileSystem
 from tillbook.functions.sql_text import is_among
 from tillbook.functions.values import DATE_PATTERN
 from tillbook.operators.skew import Lookup
-from tillbook.schema import RAW_FIELDS
+from tillbook.schema import FILES_SCHEMA, HEADER_NAMES, RAW_FIELDS
 from tillbook.sources import shop_csv
 from tillbook.sources.daily_csv import DAY_FOLDER_PREFIX, read_daily_csv
 from tillbook.sources.files import Files, is_archive, stream_files
 from tillbook.sources.master_csv import MASTER_COLUMNS
-from tillbook.sources.tables import literal_path
+from tillbook.sources.tables import literal_path, read_parquet
 
 # Up to this many wanted files are named in a filter, which a scan can use and a join cannot.
 MAX_NAMED_FILES = 10_000
 
+LAYOUTS = ("shops", "shop", "days")
+
 _SHOP = r"\A(?!\.\.?/)[^/]+"
 _DAILY_PATH = rf"{_SHOP}/transactions/transactions_({DATE_PATTERN})\.csv\z"
 _MASTER_PATH = rf"{_SHOP}/({'|'.join(MASTER_COLUMNS)})\.csv\z"
+_PART = r"part-[^/]+\z"
+_DAY_PART_PATH = rf"\A{DAY_FOLDER_PREFIX}({DATE_PATTERN})/{_PART}"
+_MASTER_PART_PATH = rf"\A({'|'.join(MASTER_COLUMNS)})/{_PART}"
+_DAILY_GLOB = "transactions/transactions_????-??-??.csv"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Where a landing zone lies and how to read it. Jobs also take just the ``path``.
+
+    ``layout`` is ``shops`` for a folder or archive of shops, ``shop`` for one shop's own folder, or
+    ``days`` for day folders. Unset, it is ``shops``, unless a folder holds day folders and not one
+    shop's daily file. ``date_formats`` are the spellings of a time that loads accept besides the
+    usual one, such as ``M/d/yyyy H:mm``.
+    """
+
+    path: str
+    layout: str | None = None
+    date_formats: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, source: "Source") -> "Landing":
+        return source if isinstance(source, Landing) else cls(source)
+
+    def resolved_layout(self, spark: SparkSession) -> str:
+        allowed = LAYOUTS[:1] if is_archive(self.path) else LAYOUTS
+        if self.layout not in (None, *allowed):
+            raise ValueError(f"the layout of {self.path} must be one of: {', '.join(allowed)}")
+        if self.layout or is_archive(self.path):
+            return self.layout or "shops"
+        matches, root = FileSystem(spark, self.path).matches, literal_path(self.path)
+        has_days = matches(f"{root}/{DAY_FOLDER_PREFIX}*")
+        return "days" if has_days and not matches(f"{root}/*/{_DAILY_GLOB}") else "shops"
+
+
+Source = str | Landing
 
 
 class LandingZone(ABC):
@@ -39,6 +77,10 @@ class LandingZone(ABC):
     def daily_files(self) -> DataFrame:
         """``file_path`` and ``file_date`` of each daily file, empty ones included."""
 
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """``file_path`` and ``header``, the list of column names, of each daily file."""
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """``file_path``, ``file_date`` and the eight raw fields of every line."""
@@ -80,7 +122,6 @@ class ShopFolders(LandingZone):
         return self.files.rows.select("file_path", "file_date")
 
     def headers(self) -> DataFrame:
-        """``file_path`` and ``header``, the list of column names, of each daily file."""
         return shop_csv.read_headers(self.files)
 
     def lines(self) -> DataFrame:
@@ -110,6 +151,9 @@ class DayFolders(LandingZone):
     def daily_files(self) -> DataFrame:
         return self.days
 
+    def headers(self) -> DataFrame:
+        return self.days.select("file_path", F.lit(list(HEADER_NAMES.values())).alias("header"))
+
     def lines(self) -> DataFrame:
         return self.stored
 
@@ -117,15 +161,16 @@ class DayFolders(LandingZone):
         return DayFolders(keep(self.days), keep(self.stored))
 
 
-def open_landing(spark: SparkSession, path: str, day: date | None = None) -> LandingZone:
-    """The landing zone in a folder or archive, whichever layout it has.
+def open_landing(spark: SparkSession, source: Source, day: date | None = None) -> LandingZone:
+    """The landing zone in a folder or archive.
 
     With a ``day``, only that date's files are listed, and having none raises ``FileNotFoundError``.
     """
-    if not is_archive(path) and _has_day_folders(spark, path):
-        zone = DayFolders.at(spark, path)
+    landing = Landing.of(source)
+    if landing.resolved_layout(spark) == "days":
+        zone = DayFolders.at(spark, landing.path)
     else:
-        zone = ShopFolders.of(shop_files(spark, path, day))
+        zone = ShopFolders.of(_shop_files(spark, landing, day))
     if day:
         zone = zone.where(F.col("file_date") == day)
         if zone.daily_files().isEmpty():
@@ -133,47 +178,52 @@ def open_landing(spark: SparkSession, path: str, day: date | None = None) -> Lan
     return zone
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
+def read_landing(spark: SparkSession, source: Source) -> DataFrame:
     """The lines of all daily files as one table."""
-    return open_landing(spark, path).lines()
+    return open_landing(spark, source).lines()
 
 
-def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
+def read_day(spark: SparkSession, source: Source, day: date) -> DataFrame:
     """The lines of one date's files. A date without a file is an error."""
-    return open_landing(spark, path, day).lines()
-
+    return open_landing(spark, source, day).lines()
 
-def read_shop_masters(files: Files, name: str) -> DataFrame:
-    """``shop`` and the entries of the shops' own ``products`` or ``countries`` masters."""
-    masters = replace(files, rows=classify_files(files.rows).where(F.col("kind") == name))
-    return with_shop(shop_csv.read_lines(masters, MASTER_COLUMNS[name])).drop("file_path")
 
+def landed_files(spark: SparkSession, source: Source) -> Files:
+    """The daily files and masters, with ``shop``, ``kind`` and ``file_date``, but no strays."""
+    landing = Landing.of(source)
+    if landing.resolved_layout(spark) != "days":
+        files = _shop_files(spark, landing)
+        return replace(files, rows=classify_files(files.rows).where(F.isnotnull("kind")))
+    files = Files.in_folder(spark, landing.path)
+    parts = classify_parts(files.rows).where("kind IS NOT NULL AND size_bytes > 0")
+    return replace(files, rows=parts)
 
-def shop_files(spark: SparkSession, path: str, day: date | None = None) -> Files:
-    """The files in an archive, in a folder of shops, or in one shop's own folder.
 
-    A ``day`` spares a folder from being listed beyond that date's files.
-    """
-    if is_archive(path):
-        return Files.at(spark, path)
-    root, shop = _root_and_shop(spark, path)
-    within = f"{shop or '*'}/transactions/transactions_{day}.csv" if day else shop
-    return Files.in_folder(spark, root, within)
+def read_shop_masters(files: Files, name: str) -> DataFrame:
+    """``shop`` and the entries of the ``products`` or ``countries`` among ``landed_files``."""
+    masters = replace(files, rows=files.rows.where(F.col("kind") == name))
+    return with_shop(shop_csv.read_lines(masters, MASTER_COLUMNS[name])).drop("file_path")
 
 
 def stream_shop_files(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of ``shop_files`` as they arrive."""
-    root, shop = (path, "") if is_archive(path) else _root_and_shop(spark, path)
-    return stream_files(spark, root, shop, files_per_batch)
+    spark: SparkSession, source: Source, files_per_batch: int | None = None
+) -> Files:
+    """The shops' files as they arrive. Of a folder, only what looks like a daily file is listed."""
+    landing = Landing.of(source)
+    if landing.layout == "days":
+        raise ValueError("day folders are replaced, not added to, so they cannot be streamed")
+    root, shop = _root_and_shop(spark, landing)
+    return stream_files(spark, root, f"{literal_path(shop) or '*'}/{_DAILY_GLOB}", files_per_batch)
 
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add ``shop``, ``kind`` (daily, products, countries or null for strays) and ``file_date``."""
-    master = F.nullif(F.regexp_extract("file_path", _MASTER_PATH, 1), F.lit(""))
-    kind = F.when(_file_date().isNotNull(), "daily").otherwise(master)
-    return with_shop(files).select("*", kind.alias("kind"), _file_date())
+    return _classified(with_shop(files), _DAILY_PATH, _MASTER_PATH)
+
+
+def classify_parts(files: DataFrame) -> DataFrame:
+    """Like ``classify_files``, for the part files of day folders. Their shop is the empty text."""
+    return _classified(files.withColumn("shop", F.lit("")), _DAY_PART_PATH, _MASTER_PART_PATH)
 
 
 def with_shop(rows: DataFrame) -> DataFrame:
@@ -186,21 +236,34 @@ def daily_path(shop: Column, day: Column) -> Column:
     return F.concat(shop, F.lit("/transactions/transactions_"), day, F.lit(".csv"))
 
 
-def _file_date() -> Column:
-    return F.regexp_extract("file_path", _DAILY_PATH, 1).try_cast("date").alias("file_date")
+def _file_date(daily_pattern: str = _DAILY_PATH) -> Column:
+    return F.regexp_extract("file_path", daily_pattern, 1).try_cast("date").alias("file_date")
 
 
-def _has_day_folders(spark: SparkSession, folder: str) -> bool:
-    names = FileSystem(spark, folder).names(f"{folder}/transactions")
-    return any(f"transactions/{name}".startswith(DAY_FOLDER_PREFIX) for name in names)
+def _classified(files: DataFrame, daily_pattern: str, master_pattern: str) -> DataFrame:
+    master = F.nullif(F.regexp_extract("file_path", master_pattern, 1), F.lit(""))
+    kind = F.when(_file_date(daily_pattern).isNotNull(), "daily").otherwise(master)
+    return files.select("*", kind.alias("kind"), _file_date(daily_pattern))
 
 
-def _root_and_shop(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """The folder that shops' paths start from, and the shop's glob if ``folder`` is its own."""
-    file_system = FileSystem(spark, folder)
-    if not file_system.is_folder(f"{folder}/transactions"):
-        return folder, ""
-    if _has_day_folders(spark, folder):
-        raise ValueError(f"{folder} holds lines split out of workbooks, not the files of shops")
-    root, _, shop = file_system.qualified(folder).rpartition("/")
-    return root, literal_path(shop)
+def _shop_files(spark: SparkSession, landing: Landing, day: date | None = None) -> Files:
+    """All the shops' files, or with a ``day`` not many more than that date's."""
+    name = f"transactions/transactions_{day}.csv" if day else ""
+    if not is_archive(landing.path):
+        root, shop = _root_and_shop(spark, landing)
+        return Files.in_folder(spark, root, shop, only="" if shop else name)
+    archive = read_parquet(spark, landing.path, FILES_SCHEMA)
+    if day:
+        # Unlike a pattern, these let the scan skip row groups and an archive's date partitions.
+        archive = archive.where(F.col("file_path").endswith(name))
+        if "file_date" in archive.columns:
+            archive = archive.where(F.col("file_date") == day)
+    return Files.in_archive(archive)
+
+
+def _root_and_shop(spark: SparkSession, landing: Landing) -> tuple[str, str]:
+    """The folder that shops' paths start from, and the shop if the landing zone is its own."""
+    if landing.layout != "shop":
+        return landing.path, ""
+    root, _, shop = FileSystem(spark, landing.path).qualified(landing.path).rpartition("/")
+    return root, shop

@@ -1,69 +1,61 @@
-"""Read CSV files that are too large for one task, although their fields may hold line breaks.
+"""Find where a large CSV file can be cut between records, although fields may hold line breaks.
 
-Spark's CSV reader gives such a file to a single task. Its text reader splits the file into blocks
-but knows nothing of quotes. A line break ends a record exactly if an even number of quotes precede
-it, so a running count of the lines with an odd number tells which lines belong together.
-
-This asks two things of a large file: its header is one line, and a field with a quote is quoted.
-Both functions take ``Files.text_lines`` as scanned, before any shuffle has mixed them.
+Whether a line break ends a record depends on all that came before it, but that comes down to one of
+three states. Tasks work out, for each block and each state it might start in, the state it ends in
+and its first record end. Chaining those few numbers gives the true ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
-
-_IS_FILLED = "text NOT IN ('', '\\r')"
-_BLOCK = ("file_path", "block")
-
-
-def headers(text: DataFrame) -> DataFrame:
-    """``file_path`` and the ``header`` record of each file."""
-    return _blocks(text.where("block = 0")).select("file_path", "header")
-
-
-def record_chunks(text: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """``file_path``, ``header`` and a bounded run of the file's further ``records``."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    counted = _with_turns(text).join(_blocks(text), list(_BLOCK))
-    counted = counted.withColumns(
-        {
-            "turns_before": F.col("earlier_turns") + F.sum("turn").over(in_block) - F.col("turn"),
-            "filled": F.count_if(F.expr(_IS_FILLED)).over(in_block),
-        }
-    )
-    # The lines of a broken record lie between one turn and the next, in whichever blocks.
-    chunk = F.expr(
-        "if(turn = 1 OR turns_before % 2 = 1, array(turns_before DIV 2),"
-        f" array(block, line_id DIV {lines_per_chunk}))"
+from tillbook.operators.frames import with_columns_once
+from tillbook.sources.files import Files
+
+
+def record_borders(files: Files, block_bytes: int) -> DataFrame:
+    """Per ``file_path``, ``borders`` about a block apart with only whole records between them.
+
+    The header lies between the first two.
+    """
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
+    blocks = files.ranges(F.array_append(starts, F.col("size_bytes")))
+    # In this encoding a character is a byte, so a block may end within one of UTF-8.
+    texts = with_columns_once(blocks, {"text": F.decode("file_bytes", "ISO-8859-1")})
+    summary = F.struct("offset", csv_text.passage_outcomes("text").alias("outcomes"))
+    has_content = F.col("text").rlike(r"[^\r\n\xEF\xBB\xBF]")
+    per_file = texts.groupBy("file_path").agg(
+        F.sort_array(F.collect_list(summary)).alias("blocks"),
+        F.min(F.when(has_content, F.col("offset"))).alias("header_block"),
+        F.max(F.when(F.col("text").contains('"'), F.col("offset"))).alias("last_quote_block"),
+        F.sum(F.length("text")).alias("size"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "text")))["text"]
-    return (
-        counted.where("block > 0 OR filled > 1")
-        .groupBy("file_path", "header", chunk.alias("chunk"))
-        .agg(F.concat_ws("\n", F.lit(""), in_order).alias("text"))
-        .select("file_path", "header", csv_text.records("text").alias("records"))
+    chained = with_columns_once(per_file, {"states": _start_states()})
+    return chained.select("file_path", _borders().alias("borders"))
+
+
+def _start_states() -> Column:
+    """One digit per block, as bytes."""
+    return F.aggregate(
+        "blocks",
+        F.lit(b"%d" % csv_text.FIELD_START),
+        lambda states, block: F.concat(
+            states, block["outcomes"][_digit(states, -1)]["state"].cast("string").cast("binary")
+        ),
     )
 
 
-def _with_turns(text: DataFrame) -> DataFrame:
-    """Number the lines of each block, and mark those that turn into or out of a quoted field."""
-    turn = csv_text.quote_count("text") % 2
-    return text.withColumns({"line_id": F.monotonically_increasing_id(), "turn": turn})
+def _borders() -> Column:
+    def cut(block: Column, index: Column) -> Column:
+        # A quote that nothing closes is plain text, so no field is open after the last one.
+        may_be_quoted = block["offset"] <= F.col("last_quote_block")
+        state = F.when(may_be_quoted, _digit(F.col("states"), index + 1)).otherwise(csv_text.PLAIN)
+        record_end = block["offset"] + block["outcomes"][state]["record_end"]
+        return F.when(block["offset"] > F.col("header_block"), record_end)
 
+    cuts = F.array_compact(F.transform("blocks", cut))
+    return F.concat(F.array(F.lit(0).cast("bigint")), cuts, F.array("size"))
 
-def _blocks(text: DataFrame) -> DataFrame:
-    """What a block must know of those before it: the ``header`` and their ``earlier_turns``."""
-    candidate = F.when(F.expr(f"block = 0 AND {_IS_FILLED}"), F.struct("line_id", "text"))
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    return (
-        _with_turns(text)
-        .select(*_BLOCK, "turn", candidate.alias("candidate"))
-        .groupBy(*_BLOCK)
-        .agg(F.sum("turn").alias("turns"), F.min("candidate")["text"].alias("first_line"))
-        .select(
-            *_BLOCK,
-            F.first(csv_text.first_record("first_line")).over(so_far).alias("header"),
-            (F.sum("turns").over(so_far) - F.col("turns")).alias("earlier_turns"),
-        )
-    )
+
+def _digit(states: Column, position: Column | int) -> Column:
+    return F.substring(states, position, 1).cast("string").cast("int")

@@ -1,41 +1,51 @@
 """The product and country masters as sorted CSV, in ``products/`` and ``countries/``.
 
-An empty field means null. To keep empty text apart from it, empty text is written as one
-apostrophe, as spreadsheets do, and text made only of apostrophes gets one more.
+Text is written unchanged, in quotes. Only an empty field without quotes is null, even where that
+leaves an empty line. Spark's CSV writer and reader would skip such a line, so the lines are put
+together and taken apart as text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions import csv_text
+from tillbook.operators.frames import with_columns_once
 from tillbook.schema import HEADER_NAMES
-from tillbook.sources.daily_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tillbook.sources.tables import literal_path
 
 MASTER_COLUMNS = {"products": ("stock_code", "description"), "countries": ("country",)}
 
+# Spark's increasing ids count a task's rows in their low bits.
+_IDS_PER_TASK = 1 << 33
+
 
 def write_master_csv(entries: DataFrame, root: str, name: str) -> None:
     """Replace a master. Read in name order, its part files are in code point order, nulls last."""
     columns = MASTER_COLUMNS[name]
+    record = F.concat_ws(",", *map(csv_text.quoted, columns)).alias("record")
+    # One row without a record gives even an empty master its header.
+    rows = entries.select(*columns, record).unionByName(
+        entries.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True
+    )
+    is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    header = F.when(is_first, ",".join(HEADER_NAMES[column] for column in columns))
     (
-        entries.orderBy(*(F.asc_nulls_last(column) for column in columns))
-        .select(*(_marked(F.col(column)).alias(HEADER_NAMES[column]) for column in columns))
-        .write.options(**CSV_WRITE_OPTIONS)
-        .csv(f"{root}/{name}", mode="overwrite")
+        rows.orderBy(*(F.asc_nulls_last(column) for column in columns))
+        .withColumn("header", header)
+        .select(F.explode(F.array("header", "record")))
+        .dropna()
+        .write.options(maxRecordsPerFile=0, compression="none")
+        .mode("overwrite")
+        .text(f"{root}/{name}")
     )
 
 
 def read_master_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A master exactly as it was written."""
     columns = MASTER_COLUMNS[name]
-    schema = ", ".join(f"{HEADER_NAMES[column]} string" for column in columns)
-    stored = spark.read.options(**CSV_READ_OPTIONS).csv(literal_path(f"{root}/{name}"), schema)
-    return stored.select(*(_unmarked(stored[HEADER_NAMES[c]]).alias(c) for c in columns))
-
-
-def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A('*)\z", "'$1")
-
-
-def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A'('*)\z", "$1")
+    parts = spark.read.text(literal_path(f"{root}/{name}"), wholetext=True)
+    records = parts.select(F.posexplode(csv_text.ended_records("value"))).where("pos > 0")
+    fields = with_columns_once(records, {"fields": csv_text.fields("col")}).selectExpr(
+        *(f"nullif(get(fields, {index}), '') AS {column}" for index, column in enumerate(columns))
+    )
+    return fields.select(*(csv_text.unquoted(column).alias(column) for column in columns))

@@ -1,6 +1,7 @@
 """Turn the shops' CSV files into raw lines. Each file's own header says where the fields are."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +9,31 @@ from pyspark.sql import functions as F
 from tillbook.functions import csv_text
 from tillbook.functions.values import null_if_missing
 from tillbook.operators.frames import with_columns_once
+from tillbook.operators.skew import Lookup, join_lookup
 from tillbook.schema import HEADER_NAMES
-from tillbook.sources import large_csv
 from tillbook.sources.files import Files
+from tillbook.sources.large_csv import record_borders
 
-# A file in a folder is read block by block if it is larger than this, and otherwise in one piece.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
-RECORDS_PER_CHUNK = 5_000
+# A larger file is cut into chunks of about this size. Its lines are the same either way.
+CHUNK_BYTES = 8 * 1024 * 1024
+
+_TEXT = "string(file_bytes) AS text"
 
 
 def read_headers(files: Files) -> DataFrame:
     """``file_path`` and ``header``, the list of column names, of each file."""
-    whole, large = _by_size(files)
-    headers = with_columns_once(whole, {"header": csv_text.first_record("text")}).drop("text")
-    if large is not None:
-        headers = headers.unionByName(large_csv.headers(large))
-    return headers.withColumn("header", csv_text.names("header"))
+    first = read_chunks(files).where("offset = 0")
+    return first.select("file_path", csv_text.names("header").alias("header"))
 
 
 def read_lines(files: Files, fields: Sequence[str], *origin: Column) -> DataFrame:
     """Each line's ``file_path``, any ``origin`` columns that derive from it, and its ``fields``."""
-    whole, large = _by_size(files)
-    chunks = files.spread(_record_chunks(whole), "file_path", "chunk_no").drop("chunk_no")
-    if large is not None:
-        chunks = chunks.unionByName(large_csv.record_chunks(large, RECORDS_PER_CHUNK))
-    per_chunk = {"origin": F.struct("file_path", *origin), "places": _places(fields)}
-    records = with_columns_once(chunks, per_chunk).select(
-        "origin", "places", F.explode_outer("records").alias("record")
+    per_chunk = {"origin": F.struct("file_path", *origin), "places": field_places(fields)}
+    records = with_columns_once(read_chunks(files), per_chunk).select(
+        "origin", "places", "offset", F.posexplode_outer(csv_text.records("text"))
     )
-    split = records.where("record IS NOT NULL").withColumn("fields", csv_text.fields("record"))
+    lines = records.where("col IS NOT NULL AND (offset > 0 OR pos > 0)")
+    split = lines.withColumn("fields", csv_text.fields("col"))
     picked = [f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(fields)]
     texts = with_columns_once(
         split.selectExpr("origin.*", *picked), {name: csv_text.unquoted(name) for name in fields}
@@ -44,29 +41,28 @@ def read_lines(files: Files, fields: Sequence[str], *origin: Column) -> DataFram
     return texts.withColumns({name: null_if_missing(name) for name in fields})
 
 
-def _by_size(files: Files) -> tuple[DataFrame, DataFrame | None]:
-    """The whole ``text`` of each ordinary file, and the text lines of the large ones, if any."""
-    rows, large = files.rows, None
-    if files.root:
-        # These are a few of the paths that Spark's listing of the folder holds in memory anyway.
-        is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-        if paths := [row.file_path for row in rows.where(is_large).select("file_path").collect()]:
-            rows, large = rows.where(~is_large), files.text_lines(paths)
-    return rows.selectExpr("file_path", "string(file_bytes) AS text"), large
-
-
-def _record_chunks(whole: DataFrame) -> DataFrame:
-    """Each file's ``header`` with bounded runs of its ``records``, which tasks can share out."""
-    starts = f"sequence(2, greatest(size(found), 2), {RECORDS_PER_CHUNK})"
-    runs = f"transform({starts}, start -> slice(found, start, {RECORDS_PER_CHUNK}))"
-    split = whole.select("file_path", csv_text.records("text").alias("found"))
-    return with_columns_once(split, {"header": F.get("found", 0)}).selectExpr(
-        "file_path", "header", f"posexplode({runs}) AS (chunk_no, records)"
-    )
+def read_chunks(files: Files) -> DataFrame:
+    """Each file's ``text`` in runs of whole records, by ``offset``, beside its ``header`` record."""
+    is_large = F.col("size_bytes") > CHUNK_BYTES
+    whole = replace(files, rows=files.rows.where(~is_large)).contents()
+    chunks = _with_header(whole.selectExpr("file_path", "0L AS offset", _TEXT))
+    large = replace(files, rows=files.rows.where(is_large))
+    if not large.rows.count():
+        return chunks
+    borders = Lookup.of(record_borders(large, CHUNK_BYTES), "file_path")
+    large = replace(large, rows=borders.join_to(large.rows))
+    first = large.ranges(F.slice("borders", 1, 2)).selectExpr("file_path", _TEXT)
+    headed = join_lookup(large.rows, _with_header(first).drop("text"), ["file_path"])
+    parts = replace(large, rows=headed).ranges(F.col("borders"), "header")
+    return chunks.unionByName(parts.selectExpr("file_path", "offset", _TEXT, "header"))
 
 
-def _places(fields: Sequence[str]) -> Column:
+def field_places(fields: Sequence[str]) -> Column:
     """For each field, its first index in the ``header`` record, or -1 if that lacks it."""
     expected = F.lit([HEADER_NAMES[field] for field in fields])
     names = csv_text.names("header")
     return F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+
+def _with_header(texts: DataFrame) -> DataFrame:
+    return with_columns_once(texts, {"header": csv_text.first_record("text")})

@@ -53,8 +53,7 @@ def read_workbooks(spark: SparkSession, source: str) -> Workbooks:
 
     Each is decoded once. A workbook that is damaged anywhere gives no lines at all.
     """
-    files = Files.at(spark, source, "*.xlsx")
-    contents = files.spread(files.rows.select("file_path", "file_bytes"), "file_path")
+    contents = Files.at(spark, source, r"\.xlsx\z").contents()
     unpacked, found = checkpoint_measuring(
         contents.mapInArrow(_unpack, from_arrow_schema(_UNPACKED)),
         broken=F.count("problem"),
