@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.filesystem import FileSystem
 from tillbook.llm.documents import stored_lookup
 from tillbook.llm.warc import warc_records
 from tillbook.sources.files import Files
@@ -43,9 +42,8 @@ class MerkleTrees:
     @classmethod
     def at(cls, spark: SparkSession, source: str, **shape: int) -> "MerkleTrees":
         """The trees of the WARC files in a folder or archive."""
-        files = Files.at(spark, source, "*.{warc,warc.gz}")
-        folder = files.root and FileSystem(spark, files.root).qualified(files.root)
-        return cls.of(warc_records(files.rows, folder), **shape)
+        files = Files.at(spark, source, r"\.warc(\.gz)?\z")
+        return cls.of(warc_records(files.spread(files.rows, "file_path"), files.root), **shape)
 
     @classmethod
     def of(cls, records: DataFrame, range_bytes: int = 1 << 16, fanout: int = 16) -> "MerkleTrees":

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.sources.copies import open_contents
+from tillbook.sources.stores import open_contents
 
 _GZIP_FORMAT = 31
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
