@@ -15,6 +15,8 @@ from tests.comparing import assert_same_rows, rows_of, table_rows
 from tillbook.models.cancellation_risk import cancellation_risk_model
 from tillbook.models.categories import UNCATEGORIZED, product_categories
 from tillbook.models.forecast import forecast_daily_sales
+from tillbook.models.logistic import fit_probability
+from tillbook.models.recommendations import recommend_products
 from tillbook.models.repeat_purchase import repeat_purchase_model
 from tillbook.models.segments import MEASURES, customer_segments
 from tillbook.models.unusual_invoices import unusual_invoices
@@ -76,6 +78,26 @@ def test_the_forecast_beats_a_flat_one(spark, large_dir):
     assert error <= 0.8 * (found["country"].map(flat) - found["actual_amount"]).abs().sum()
 
 
+def test_a_small_market_gets_a_forecast_that_even_its_oldest_sale_moves(spark):
+    def forecast(oldest_quantity):
+        days = [str(FORECAST_START - timedelta(age)) for age in range(1, 76)]
+        rows = [sale(day) for day in days] + [sale(day, country="Malta") for day in days[::5]]
+        rows.append(sale(days[-1], country="Malta", quantity=oldest_quantity))
+        found = forecast_daily_sales(fact_rows(spark, rows), FORECAST_START, days_ahead=1)
+        return found.where("country = 'Malta'").first().forecast_amount
+
+    assert 0 < forecast(1) < forecast(20)
+
+
+def test_a_model_is_fitted_on_however_few_examples_of_both_outcomes(spark, caplog):
+    examples = spark.createDataFrame([(0.0, False, 1.0), (1.0, True, 1.0)], ["x", "label", "weight"])
+    low, high = rows_of(examples.select(fit_probability(examples, ["x"])))
+    assert (0.2,) < low < (0.5,) < high < (0.8,)
+    one_sided = fit_probability(examples.where("label"), ["x"])
+    assert rows_of(examples.select(one_sided)) == [(2 / 3,)] * 2
+    assert "both outcomes" in caplog.text
+
+
 def test_the_forecast_covers_every_known_country_and_day(spark, odd_dir):
     mart = by_hand.daily_summary(table_rows(odd_dir, "fact_lines"))
     actual = {(country, day): amount for day, country, amount, *_ in mart}
@@ -93,6 +115,7 @@ def test_the_forecast_covers_every_known_country_and_day(spark, odd_dir):
     [
         (forecast_daily_sales, FORECAST_START, "actual_amount"),
         (repeat_purchase_model, MODEL_CUTOFF, "bought_again"),
+        (recommend_products, MODEL_CUTOFF, "nothing"),
     ],
 )
 def test_later_sales_do_not_move_a_prediction(spark, medium_dir, model, cutoff, outcome):

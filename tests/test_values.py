@@ -14,6 +14,7 @@ from tillbook.functions.dates import Period
 from tillbook.functions.money import exact_sum, round_to_cents
 from tillbook.functions.sql_text import sql_string
 from tillbook.functions.values import read_customer, read_instant, read_number
+from tillbook.operators.cleaning import stringify_keys
 
 # Made up for the tests; many are corrupted on purpose.
 NUMBERS = [
@@ -90,3 +91,24 @@ def test_any_text_survives_as_an_sql_literal(spark):
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="before its start"):
         Period.of("2011-01-02", "2011-01-01")
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [
+        ([0.0078125], Decimal("0.007813")),
+        ([-0.0078125, float("nan"), float("-inf"), None], Decimal("-0.007813")),
+        ([1e20, 0.25], Decimal("100000000000000000000.25")),
+        ([1e300, 5.0], None),
+    ],
+)
+def test_exact_sum_rounds_halves_outward_and_drops_no_finite_amount(spark, amounts, total):
+    frame = spark.createDataFrame(zip(amounts), "sales_amount double")
+    assert frame.agg(exact_sum()).first()[0] == total
+
+
+def test_numeric_keys_become_plain_digits(spark):
+    rows = [(536365, 12345678.0), (None, 1.5), (-1, float("nan")), (2, None)]
+    keys = stringify_keys(spark.createDataFrame(rows, "invoice_no long, stock_code double"))
+    expected = [("536365", "12345678"), (None, "1.5"), ("-1", "NaN"), ("2", None)]
+    assert [tuple(row) for row in keys.collect()] == expected

@@ -16,12 +16,13 @@ def exact_sum_sql(amount: str = "sales_amount") -> str:
     """SQL text for the decimal sum of amounts that are each rounded to six decimals.
 
     Whole units and millionths are added up apart. Both sums are exact for totals below 9e15, so
-    ranks and ties are the same in every run, and no row pays for decimal arithmetic. An amount
-    that is null, no number or beyond 1e20 counts as 0.
+    ranks and ties are the same in every run, and no row pays for decimal arithmetic. Halves round
+    away from zero. Every finite amount counts, and a total of 1e28 or more is null.
     """
-    counted = f"if(abs({amount}) < 1e20, {amount}, 0d)"
+    counted = f"if(abs({amount}) < double('Infinity'), {amount}, 0d)"
     units = f"try_cast(sum(rint({counted})) AS DECIMAL(28, 0))"
-    millionths = f"sum(CAST(rint(({counted} - rint({counted})) * 1e6) AS BIGINT))"
+    outward = f"floor((abs({counted}) - rint(abs({counted}))) * 1e6 + 0.5d)"
+    millionths = f"sum(if({amount} < 0, -1, 1) * {outward})"
     return f"({units} + {millionths} * 0.000001)"
 
 

@@ -6,6 +6,7 @@ for whatever it cannot read. The readers take column names and are written as SQ
 job applies them to many columns and Spark builds such an expression in a single call.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -61,8 +62,26 @@ def read_instant(column: str, formats: Sequence[str] = ()) -> Column:
     # Parsing a zone per row is slow. The optimizer folds that branch away in a UTC session.
     spelt = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, {zoned})"
     usual = f"if({text} RLIKE r'{INSTANT_PATTERN}', try_cast({spelt} AS TIMESTAMP_LTZ), NULL)"
-    others = [F.try_to_timestamp(F.expr(f"{text} || 'Z'"), F.lit(f"{form}X")) for form in formats]
-    return F.coalesce(F.expr(usual), *others)
+    return F.coalesce(F.expr(usual), *(read_spelt_instant(column, form) for form in formats))
+
+
+def read_spelt_instant(column: str, form: str) -> Column:
+    """The UTC instant that text names in one Spark date-time pattern, with nothing around it.
+
+    Spark would let a number have any length, so a field of one letter is held to two digits.
+    """
+
+    def shape(part: re.Match) -> str:
+        if part[0] == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        if part[1] and part[1] in "MdHhms" and len(part[0]) <= 2:
+            return f"[0-9]{{{len(part[0])},2}}"
+        marks = {"[": "(?:", "]": ")?"}
+        return ".*?" if part[1] or part[0][0] == "'" else marks.get(part[0], re.escape(part[0]))
+
+    text, pattern = F.expr(_text(column)), re.sub(r"([A-Za-z])\1*|'[^']*'|.", shape, form)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{form}X"))
+    return F.when(text.rlike(rf"\A{pattern}\z"), parsed)
 
 
 def read_customer(column: str) -> Column:

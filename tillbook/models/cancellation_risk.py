@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import Period, as_instant
-from tillbook.models.logistic import fit_probability, sigmoid
+from tillbook.models.logistic import fit_probability
 from tillbook.operators import cleaning
 from tillbook.operators.skew import Lookup, join_each
 from tillbook.session import run_together
@@ -67,11 +67,7 @@ def _learned_probability(history: DataFrame, records: list[Lookup], usual_rate:
         "log(bought) AS habit",
         "stack(2, true, taken_back, false, bought - taken_back) AS (label, weight)",
     )
-    fitted = fit_probability(examples.where("weight > 0"), [*_LIFTS, "habit"], penalty=0.005)
-    if fitted is not None:
-        return fitted
-    usual_odds = F.log(F.lit(usual_rate / (1 - usual_rate)))
-    return sigmoid(usual_odds + sum(F.col(lift) for lift in _LIFTS) / 2)
+    return fit_probability(examples.where("weight > 0"), [*_LIFTS, "habit"], penalty=0.005)
 
 
 def _identified(lines: DataFrame) -> DataFrame:

@@ -9,31 +9,45 @@ from tillbook.operators.frames import union_batches
 from tillbook.operators.sales import daily_country_sales, fill_trading_days
 from tillbook.storage import checkpoint_measuring
 
+# Weights of days must be whole numbers. The last day has this one, and no day less than 1.
+_FULL_WEIGHT = 1_000_000
+
 
 def forecast_daily_sales(
-    fact: DataFrame, first_day: date, days_ahead: int = 14, history_weeks: int = 6
+    fact: DataFrame,
+    first_day: date,
+    days_ahead: int = 14,
+    half_life_days: float = 28,
+    shrinkage: float = 0.25,
 ) -> DataFrame:
     """Forecast each day from ``first_day`` on for every country that sold before it.
 
-    Both parts are medians over the last ``history_weeks`` with sales. Medians minimize the
-    absolute error, and a holiday, a day loaded twice or one huge order does not move them.
+    Both parts are medians over all earlier days, weighted by recency. Medians minimize the absolute
+    error, and a holiday, a day loaded twice or one huge order hardly moves them. A small market's
+    median day is 0, so each level is moved by ``shrinkage`` toward the country's long-run share.
     Later sales only appear as ``actual_amount``.
     """
     day = F.col("invoice_date")
-    past_day = F.when(day < first_day, day)
     sold, known = checkpoint_measuring(
-        daily_country_sales(fact), first=F.min(past_day), last=F.max(past_day)
+        daily_country_sales(fact),
+        first=F.min(F.when(day < first_day, day)),
+        last=F.max(F.when(day < first_day, day)),
+        total=F.sum(F.when(day < first_day, F.col("day_amount"))),
     )
     last = known["last"] or first_day - timedelta(1)
-    first = max(known["first"] or last, last - timedelta(7 * history_weeks - 1))
-    recent = fill_trading_days(sold.where(day < first_day)).where(day >= first)
+    decay = F.pow(0.5, F.datediff(F.lit(last), day) / half_life_days)
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * decay), F.lit(1))
+    history = fill_trading_days(sold.where(day < first_day))
 
-    rhythm = _usual_weekday_totals(recent, first, last)
-    level = F.median(F.try_divide("day_amount", rhythm[F.weekday(day)]))
-    levels = recent.groupBy("country").agg(F.coalesce(level, F.lit(0.0)).alias("level"))
+    rhythm = _usual_weekday_totals(history, known["first"] or last, last, weight)
+    usual = F.percentile(F.try_divide("day_amount", rhythm[F.weekday(day)]), 0.5, weight)
+    share = F.nanvl(F.sum("day_amount") / (known["total"] or 1.0), F.lit(0.0))
+    level = (1 - shrinkage) * F.coalesce(usual, F.lit(0.0)) + shrinkage * share
     ahead = _each_day(first_day, first_day + timedelta(days_ahead - 1))
     return (
-        levels.select("*", ahead)
+        history.groupBy("country")
+        .agg(level.alias("level"))
+        .select("*", ahead)
         .join(sold, ["country", "invoice_date"], "left")
         .select(
             "country",
@@ -44,14 +58,14 @@ def forecast_daily_sales(
     )
 
 
-def _usual_weekday_totals(recent: DataFrame, first: date, last: date) -> Column:
+def _usual_weekday_totals(history: DataFrame, first: date, last: date, weight: Column) -> Column:
     """An array, Monday first, of the median sales of all countries on each weekday."""
-    calendar = recent.sparkSession.range(1).select(_each_day(first, last))
-    totals = union_batches(recent, calendar).groupBy("invoice_date")
+    calendar = history.sparkSession.range(1).select(_each_day(first, last))
+    totals = union_batches(history, calendar).groupBy("invoice_date")
     medians = (
         totals.agg(F.coalesce(F.sum("day_amount"), F.lit(0.0)).alias("total"))
         .groupBy(F.weekday("invoice_date"))
-        .agg(F.median("total"))
+        .agg(F.percentile("total", 0.5, weight))
     )
     usual = dict(medians.collect())
     average = sum(usual.values()) / len(usual)

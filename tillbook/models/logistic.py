@@ -1,5 +1,6 @@
 """Logistic regression whose fitted model is a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from tillbook.storage import checkpoint_measuring
 
-# With fewer examples of either outcome, fitted coefficients are mostly noise.
-MIN_EXAMPLES = 20
+logger = logging.getLogger(__name__)
+
+# The penalty grows by this over the number of examples, so that few give only gentle slopes.
+_PRIOR_EXAMPLES = 2
 
 
 def fit_probability(
     examples: DataFrame, features: Sequence[str], penalty: float = 0.01, step: float = 0.05
-) -> Column | None:
-    """Learn the chance of ``label`` from examples with a ``weight``; None if they are too few.
+) -> Column:
+    """Learn the chance of ``label`` from examples with a ``weight``.
+
+    Unless both outcomes occur there is nothing to tell apart, and all get the same smoothed rate.
 
     Examples whose features round to the same multiples of ``step`` are merged first. All of them
     count, but the solver's many passes then cost the same however many there are.
@@ -30,13 +35,11 @@ def fit_probability(
         positive=F.expr("zeroifnull(sum(examples * label))"),
         negative=F.expr("zeroifnull(sum(examples * (1 - label)))"),
     )
-    if min(seen.values()) < MIN_EXAMPLES:
-        return None
+    count = sum(seen.values())
+    if not all(seen.values()):
+        logger.warning("the %d examples do not show both outcomes, so no model is fitted", count)
+        return F.lit((seen["positive"] + 1) / (count + 2))
+    penalty += _PRIOR_EXAMPLES / count
     model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(training)
     terms = (float(slope) * F.col(name) for slope, name in zip(model.coefficients, features))
-    return sigmoid(sum(terms, F.lit(model.intercept)))
-
-
-def sigmoid(log_odds: Column) -> Column:
-    """The probability that log-odds stand for."""
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -24,18 +24,19 @@ def recommend_products(
     count: int = 10,
     min_invoices: int = 3,
     min_confidence: float = 0.1,
+    neighbours: int = 50,
 ) -> DataFrame:
     """For each customer who bought before ``cutoff``, the best products they have not bought.
 
-    Every product of theirs votes for those that its rules lead to, the more the more often they
-    bought it. The products with the most customers fill whatever places are left.
+    Every product of theirs votes for its ``neighbours``, those that its surest rules lead to, the
+    more the more often they bought it. The products with the most customers fill the places left.
     """
     history = customer_sales(fact.where(F.col("invoice_ts") < as_instant(cutoff)))
     times = F.count_distinct("invoice_no").alias("times")
     owned = checkpoint(history.groupBy("customer_id", "stock_code").agg(times))
     voted, popular = run_together(
         fact.sparkSession,
-        lambda: _votes(owned, _rules(Baskets.of(history), min_invoices, min_confidence)),
+        lambda: _votes(owned, _rules(history, min_invoices, min_confidence, neighbours)),
         lambda: _popular(owned, count),
     )
     candidates = (
@@ -58,15 +59,21 @@ def recommend_products(
     )
 
 
-def _rules(baskets: Baskets, min_invoices: int, min_confidence: float) -> DataFrame:
-    both_ways = baskets.pair_counts(min_invoices).selectExpr(
+def _rules(history: DataFrame, min_invoices: int, min_confidence: float, count: int) -> DataFrame:
+    """Each product's ``count`` surest rules, learned from all baskets."""
+    both_ways = Baskets.of(history).pair_counts(min_invoices).selectExpr(
         "pair_invoices",
         "stack(2, code_a, code_b, a_invoices, code_b, code_a, b_invoices)"
         " AS (stock_code, suggested, invoices)",
     )
     confidence = (F.col("pair_invoices") / (F.col("invoices") + _PRIOR_BASKETS)).alias("confidence")
-    rules = both_ways.select("stock_code", "suggested", confidence)
-    return rules.where(F.col("confidence") >= min_confidence)
+    surest_first = Window.partitionBy("stock_code").orderBy(F.desc("confidence"), "suggested")
+    return (
+        both_ways.select("stock_code", "suggested", confidence)
+        .where(F.col("confidence") >= min_confidence)
+        .withColumn("place", F.row_number().over(surest_first))
+        .where(F.col("place") <= count)
+    )
 
 
 def _votes(owned: DataFrame, rules: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def repeat_purchase_model(fact: DataFrame, cutoff: date, horizon_days: int = 28)
     """Score the customers known before ``cutoff``, beside whether they then ``bought_again``.
 
     The model learns from the same question asked one horizon earlier, whose answers are all in by
-    the cutoff. With too short a history for that, the customer's steady pace is taken as is.
+    the cutoff.
     """
     invoices = checkpoint(
         customer_sales(fact).select("customer_id", "invoice_date", "invoice_no").distinct()
@@ -26,8 +26,6 @@ def repeat_purchase_model(fact: DataFrame, cutoff: date, horizon_days: int = 28)
     earlier = _as_of(invoices, cutoff - timedelta(horizon_days), horizon_days)
     examples = earlier.withColumns({"label": F.col("bought_again"), "weight": F.lit(1.0)})
     probability = fit_probability(examples, list(HALF_LIFE_DAYS), penalty=0.05)
-    if probability is None:
-        probability = 1 - F.exp(-horizon_days * F.exp("steady_pace"))
     return _as_of(invoices, cutoff, horizon_days).select(
         "customer_id", "prior_invoices", probability.alias("probability"), "bought_again"
     )

@@ -1,11 +1,12 @@
 """Turn raw lines, whose fields are all text, into typed lines. Nothing here shuffles."""
 
 from collections.abc import Sequence
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import FractionalType, StringType, TimestampType
 
 from tillbook.functions.dates import Period, utc_day
 from tillbook.functions.money import is_sale
@@ -15,6 +16,7 @@ from tillbook.functions.values import (
     read_customer,
     read_instant,
     read_number,
+    read_spelt_instant,
 )
 from tillbook.operators.frames import with_columns_once
 from tillbook.schema import NUMERIC_FIELDS
@@ -36,6 +38,25 @@ def coerce_timestamp(
     return with_columns_once(lines, {column: _or_fail(instant, column) if strict else instant})
 
 
+def recover_timestamps(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Read ``invoice_ts`` as instants, and mark as ``recovered`` those that need ``formats``.
+
+    Where several fit, as for 1/2/2011, the day nearest ``file_date`` wins, and then the first.
+    """
+    readings = {f"_reading_{n}": read_spelt_instant("invoice_ts", f) for n, f in enumerate(formats)}
+    read = with_columns_once(lines, {"invoice_ts": read_instant("invoice_ts"), **readings})
+
+    def ranked(rank: int, reading: str) -> Column:
+        distance = F.abs(F.datediff(utc_day(reading), "file_date"))
+        fields = distance.alias("days"), F.lit(rank).alias("rank"), F.col(reading).alias("instant")
+        return F.when(F.isnotnull(reading), F.struct(*fields))
+
+    best = F.array_min(F.array(*starmap(ranked, enumerate(readings))))["instant"]
+    recovered = F.isnull("invoice_ts") & best.isNotNull()
+    changes = {"invoice_ts": F.coalesce("invoice_ts", best), "recovered": recovered}
+    return read.withColumns(changes).drop(*readings)
+
+
 def coerce_numeric(lines: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Read columns as doubles. Unreadable text becomes null."""
     return with_columns_once(lines, {column: read_number(column) for column in columns})
@@ -59,8 +80,18 @@ def normalize_customer_id(
 def stringify_keys(
     lines: DataFrame, columns: Sequence[str] = ("invoice_no", "stock_code")
 ) -> DataFrame:
-    """Make keys text, for sources that took an all-digit column for a numeric one."""
-    return lines.withColumns({column: _text(column) for column in columns})
+    """Make keys text, for sources that took an all-digit column for a numeric one.
+
+    A whole number becomes plain digits, without the point or exponent that Spark would print.
+    """
+
+    def spelt(column: str) -> Column:
+        if not isinstance(lines.schema[column].dataType, FractionalType):
+            return _text(column)
+        digits = F.col(column).try_cast("decimal(38, 0)").cast("string")
+        return F.coalesce(F.when(F.col(column) % 1 == 0, digits), _text(column))
+
+    return lines.withColumns({column: spelt(column) for column in columns})
 
 
 def drop_undated(lines: DataFrame, column: str = "invoice_ts") -> DataFrame:
