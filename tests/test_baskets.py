@@ -48,11 +48,8 @@ def page_rank(rows, iterations):
 
 
 @pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize(("tile_size", "bulk_baskets"), [(400, 63), (4, 63), (4, 2)])
-def test_pairs_are_the_same_however_large_baskets_are_handled(
-    spark, monkeypatch, tile_size, bulk_baskets
-):
-    monkeypatch.setattr(baskets, "BULK_BASKETS", bulk_baskets)
+@pytest.mark.parametrize("tile_size", [400, 20, 4])
+def test_pairs_are_the_same_however_large_baskets_are_handled(spark, tile_size):
     rows = mixed_sales()
     together = Counter(pair for basket in baskets_of(rows) for pair in combinations(basket, 2))
     found = baskets.product_pair_affinity(fact_rows(spark, rows), 3, tile_size)
@@ -72,13 +69,29 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_page_rank_with_large_baskets(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "BULK_BASKETS", 3)
+def test_page_rank_with_large_baskets(spark):
     rows = mixed_sales()
     found = product_copurchase_rank(fact_rows(spark, rows), iterations=3, tile_size=4)
     assert_same_rows(found, page_rank(rows, 3))
 
 
+def test_any_number_of_large_baskets_is_handled_in_bulk(spark):
+    random = Random(5)
+    rows = basket_sales(map(str, random.sample(range(300), 9)) for _ in range(200))
+    found = baskets.Baskets.of(fact_rows(spark, rows), tile_size=8)
+    together = Counter(pair for basket in baskets_of(rows) for pair in combinations(basket, 2))
+    products = found.products()
+    assert found.bulk_count == 200
+    assert_same_rows(
+        found.pair_counts(3).select("code_a", "code_b", "pair_invoices"),
+        [(*pair, count) for pair, count in together.items() if count >= 3],
+    )
+    partners = found.partner_counts(products).join(products.rows, "product_no")
+    assert_same_rows(
+        partners.select("stock_code", "partner_count"), [row[:2] for row in page_rank(rows, 0)]
+    )
+
+
 def test_page_rank_of_the_given_sales(spark, small_dir):
     expected = page_rank(table_rows(small_dir, "fact_lines"), 20)
     assert_same_rows(queries.product_copurchase_rank(spark, small_dir), expected)

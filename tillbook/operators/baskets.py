@@ -1,9 +1,9 @@
 """Baskets, the distinct products of each invoice's sales, and what is bought together.
 
 Every basket counts in full, yet going through the pairs of a huge one would take quadratic work.
-So the 63 largest baskets beyond ``tile_size`` are *bulk* baskets. Each product notes in one bit
-mask which of them hold it, and the number that two products share is read off their masks.
-``count_meetings`` handles all other baskets, of any size.
+So all baskets beyond ``tile_size`` are *bulk* baskets, numbered from the largest on. Each product
+lists those that hold it, and the number that two products share is read off their lists.
+``count_meetings`` handles the other baskets.
 """
 
 from dataclasses import dataclass
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import positive_sales
 from tillbook.operators.cooccurrence import count_meetings
 from tillbook.operators.frames import union_batches
+from tillbook.operators.running import with_position
 from tillbook.operators.skew import Lookup, join_each, join_lookup
 from tillbook.session import task_count
 from tillbook.storage import checkpoint, checkpoint_measuring
 
 TILE_SIZE = 1_000
-BULK_BASKETS = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``items`` has ``basket``, ``stock_code`` and ``bulk_bit``; ``sizes`` each basket's size."""
+    """``items`` has ``basket``, ``stock_code`` and ``bulk_no``; ``sizes`` each basket's size."""
 
     items: DataFrame
     sizes: DataFrame
@@ -44,15 +44,14 @@ class Baskets:
             count=F.count("*"),
             item_count=F.zeroifnull(F.sum("size")),
             largest_size=F.zeroifnull(F.max("size")),
-            bulk_count=F.least(F.count_if(F.col("size") > tile_size), F.lit(BULK_BASKETS)),
+            bulk_count=F.count_if(F.col("size") > tile_size),
         )
         if found["bulk_count"]:
-            bulk = sizes.where(F.col("size") > tile_size).orderBy(F.desc("size"), "basket")
-            bit = F.expr("shiftleft(1L, row_number() OVER (ORDER BY size DESC, basket) - 1)")
-            bits = checkpoint(bulk.limit(BULK_BASKETS).select("basket", bit.alias("bulk_bit")))
-            items = items.join(F.broadcast(bits), "basket", "left").fillna({"bulk_bit": 0})
+            bulk = with_position(sizes.where(F.col("size") > tile_size), [F.desc("size"), "basket"])
+            numbers = bulk.selectExpr("basket", "position AS bulk_no")
+            items = join_lookup(items, numbers, ["basket"], "left")
         else:
-            items = items.withColumn("bulk_bit", F.lit(0).cast("bigint"))
+            items = items.withColumn("bulk_no", F.lit(None).cast("bigint"))
         return cls(items, sizes, tile_size=tile_size, **found)
 
     @property
@@ -61,13 +60,17 @@ class Baskets:
         return task_count(self.items.sparkSession, self.item_count)
 
     def products(self, min_invoices: int = 1) -> Lookup:
-        """Per ``stock_code`` a ``product_no``, its ``invoices`` and its bulk baskets' ``mask``.
+        """Per ``stock_code`` a ``product_no``, its ``invoices`` and its ``bulk`` baskets.
 
-        The numbers are arbitrary. They stand in for the codes, being much cheaper to group by.
+        The numbers stand in for the codes, being much cheaper to group by. Products of the same
+        bulk baskets get neighbouring ones, so that a basket fills few bitmaps.
         """
+        bulk = F.collect_list("bulk_no") if self.bulk_count else F.array().cast("array<bigint>")
         counted = self.items.groupBy("stock_code").agg(
-            F.count("*").alias("invoices"), F.bit_or("bulk_bit").alias("mask")
+            F.count("*").alias("invoices"), F.sort_array(bulk).alias("bulk")
         )
+        if self.bulk_count:
+            counted = counted.orderBy("bulk", "stock_code")
         numbered = counted.withColumn("product_no", F.monotonically_increasing_id())
         return Lookup.of(numbered.where(F.col("invoices") >= min_invoices), "stock_code")
 
@@ -76,10 +79,10 @@ class Baskets:
 
         Products with fewer baskets are dropped first. Each of the others also stays out of its
         ``min_invoices - 1`` largest bulk baskets: a qualifying pair still meets in the smallest
-        basket it shares, and the masks supply the rest of its count.
+        basket it shares, and the lists supply the rest of its count.
         """
         products = self.products(min_invoices)
-        meets = f"bulk_bit = 0 OR bit_count(mask & (bulk_bit - 1)) >= {min_invoices - 1}"
+        meets = f"bulk_no IS NULL OR bulk_no >= get(bulk, {min_invoices - 1})"
         pairs = self._meetings(products.join_to(self.items).where(meets), products)
         pairs = pairs.where(F.col("weight") + self.bulk_count >= min_invoices)
         first, second = F.least("a_product", "b_product"), F.greatest("a_product", "b_product")
@@ -94,7 +97,7 @@ class Baskets:
 
     def partner_counts(self, products: Lookup) -> DataFrame:
         """Per ``product_no``, the ``partner_count`` of other products it shares a basket with."""
-        pairs = self._meetings(products.join_to(self.items.where("bulk_bit = 0")), products)
+        pairs = self._meetings(products.join_to(self.items.where("bulk_no IS NULL")), products)
         in_bulk = products.rows.select("product_no", F.lit(0).alias("partners"))
         if self.bulk_count:
             pairs = _with_products(pairs, products).where(_shared_bulk_baskets() == 0)
@@ -109,26 +112,35 @@ class Baskets:
         share = self.item_count / self.tasks
         dominant = products.rows.where(F.col("invoices") > share).select("product_no").collect()
         members = items.selectExpr(
-            "basket AS group", "int(bulk_bit = 0) AS weight", "product_no AS member"
+            "basket AS group", "int(bulk_no IS NULL) AS weight", "product_no AS member"
         )
         tile_size = self.tile_size if self.bulk_count else None
         return count_meetings(members, self.tasks, tile_size, [row.product_no for row in dominant])
 
     def _bulk_partners(self, products: DataFrame) -> DataFrame:
-        """Products with equal masks have the same partners in bulk, so only masks have to meet."""
-        classes = products.where("mask <> 0").groupBy("mask").agg(F.count("*").alias("products"))
-        members = classes.selectExpr(
-            f"explode(sequence(0, {BULK_BASKETS - 1})) AS group",
-            "1 AS weight",
-            "struct(mask, products) AS member",
-        ).where("getbit(member.mask, group) = 1")
-        overlaps = count_meetings(checkpoint(members), self.tasks, self.tile_size)
-        reach = union_batches(
-            overlaps.selectExpr("stack(2, a.mask, b.products, b.mask, a.products) AS (mask, n)"),
-            classes.selectExpr("mask", "products - 1 AS n"),
+        """A product's partners in bulk are the union of its baskets, which is taken as bitmaps.
+
+        Products with the same baskets are one ``kind`` and share that work.
+        """
+        bitmaps = (
+            products.select("product_no", F.explode("bulk").alias("bulk_no"))
+            .groupBy("bulk_no", F.bitmap_bucket_number("product_no").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("product_no")).alias("bitmap"))
+        )
+        bitmaps = Lookup.of(bitmaps, "bulk_no", "bucket")
+        kinds = checkpoint(products.groupBy("bulk").agg(F.min("product_no").alias("kind")))
+        holders = kinds.select("kind", F.explode("bulk").alias("bulk_no"))
+        # The rows are put in order while they are narrow, and then stream past the bitmaps.
+        wanted = (
+            bitmaps.selecting("bulk_no", "bucket")
+            .join_to(holders)
+            .repartition(self.tasks, "kind", "bucket")
+            .sortWithinPartitions("kind", "bucket")
         )
-        per_mask = reach.groupBy("mask").agg(F.sum("n").alias("partners"))
-        joined = join_lookup(products, per_mask, ["mask"], "left")
+        unions = bitmaps.join_to(wanted).groupBy("kind", "bucket")
+        sizes = unions.agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("products"))
+        reach = sizes.groupBy("kind").agg((F.sum("products") - 1).alias("partners"))
+        joined = join_lookup(products, kinds.join(reach, "kind"), ["bulk"], "left")
         return joined.selectExpr("product_no", "coalesce(partners, 0) AS partners")
 
 
@@ -149,7 +161,7 @@ def product_pair_affinity(
 
 def _with_products(pairs: DataFrame, products: Lookup) -> DataFrame:
     """Add ``a_product`` and ``b_product``. Salted joins read their input more than once."""
-    product = F.struct("stock_code", "invoices", "mask")
+    product = F.struct("stock_code", "invoices", "bulk")
     ends = [
         products.selecting(F.col("product_no").alias(end), product.alias(f"{end}_product"))
         for end in ("a", "b")
@@ -158,4 +170,4 @@ def _with_products(pairs: DataFrame, products: Lookup) -> DataFrame:
 
 
 def _shared_bulk_baskets() -> Column:
-    return F.expr("bit_count(a_product.mask & b_product.mask)")
+    return F.expr("size(array_intersect(a_product.bulk, b_product.bulk))")
