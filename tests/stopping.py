@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tillbook.filesystem import FileSystem
+from tillbook.sources.partitioned import PartitionedTable
 
 # Parts of the paths to which a change moves its note: before it counts, and once it is in place.
 BEFORE_COMMIT = "_changes/pending/"
@@ -26,3 +27,18 @@ def stopped_at(place: str) -> Iterator[None]:
         patch.setattr(FileSystem, "move", failing_move)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopped_after_overwrite() -> Iterator[None]:
+    """Expect the block to die just after it has overwritten a table."""
+    overwrite = PartitionedTable.overwrite
+
+    def failing_overwrite(*arguments) -> None:
+        overwrite(*arguments)
+        raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "overwrite", failing_overwrite)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

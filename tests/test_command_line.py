@@ -34,7 +34,9 @@ def test_from_workbooks_to_a_report(run, tmp_path, capsys):
     period = "--start 2010-12-01 --end 2010-12-02 --whole-end-day"
     assert run(f"split-workbooks --source {books} --target {landing} {period}") == DONE
     assert run(f"profile --source {landing} --target {tmp_path}/profile") == DONE
-    assert run(f"publish --source {landing} --target {tmp_path}/raw") == REFUSED
+    assert run(f"publish --source {landing} --target {tmp_path}/raw") == DONE
+    checks = f"--target {tmp_path}/checks --start 2010-12-01 --end 2010-12-02"
+    assert run(f"check-landing --source {landing} --layout days {checks}") == DONE
     assert run(f"load-day TABLES --source {landing} --day 2010-12-01") == DONE
     assert run(f"resume-backfill TABLES --source {landing}") == DONE
     assert run(f"store-products TABLES --masters {landing}") == DONE

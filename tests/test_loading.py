@@ -1,18 +1,23 @@
 """The jobs that load daily files and raw lines into the fact table."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.building import csv_file, daily, line, raw_lines, sale, stock, write_archive
 from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.stopping import BEFORE_COMMIT, stopped_at
 from tillbook.jobs import loading
+from tillbook.jobs.quarantine import load_with_quarantine
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.validation import FactSchemaError
 from tillbook.plans.loading import serve_load_requests
+from tillbook.plans.settings import DATE_FORMATS
+from tillbook.sources.landing import Landing
+from tillbook.sources.partitioned import PartitionedTable
 
 DAY = date(2010, 12, 1)
 
@@ -109,7 +114,7 @@ def test_one_unfit_row_refuses_a_whole_append(spark, warehouse):
 def test_loaded_and_quarantined_rows_add_up(spark, warehouse, odd_dir):
     rows = table_rows(odd_dir, "invoice_lines")
     for _ in range(2):
-        quarantine = loading.load_with_quarantine(warehouse, raw_lines(spark, rows))
+        quarantine = load_with_quarantine(warehouse, raw_lines(spark, rows))
     stored = warehouse.fact_table().read().drop("invoice_date")
     expected = [fact for row in rows for fact in by_hand.loaded([row]) or []]
     assert_same_rows(stored, [tuple(row[column] for column in stored.columns) for row in expected])
@@ -169,3 +174,40 @@ def test_requests_get_the_answers_worked_out_by_hand(spark, request, folder):
     calls = table_rows(data_dir, "load_requests")
     expected = [(call["request_id"], *answer(call["shop"], call["request_body"])) for call in calls]
     assert_same_rows(serve_load_requests(spark, data_dir), expected)
+
+
+def test_a_reload_whose_write_fails_leaves_the_old_rows(tmp_path, warehouse, monkeypatch):
+    stock(warehouse, [sale(invoice_no="old"), sale("2010-12-05", invoice_no="old")])
+    source = write_archive(tmp_path, {daily("a"): csv_file([line()])})
+    failing = F.assert_true(F.col("quantity") < 0, "the write fails").isNull()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the write fails"):
+        patch.setattr(PartitionedTable, "_arranged", lambda _, rows: rows.where(failing))
+        loading.full_reload(warehouse, source)
+    assert rows_of(warehouse.fact_table().read().select("invoice_no")) == [("old",)] * 2
+    for _ in range(2):
+        loading.full_reload(warehouse, source)
+    assert rows_of(warehouse.fact_table().read().select("invoice_no")) == [("1001",)]
+    assert loading.load_history(warehouse).count() == 1
+
+
+def test_other_date_spellings_go_to_the_day_nearest_their_file(tmp_path, warehouse):
+    readable = {
+        "2010-12-01 08:00:00": datetime(2010, 12, 1, 8),
+        "12/1/2010 8:26": datetime(2010, 12, 1, 8, 26),
+        "01/12/2010 08:27": datetime(2010, 12, 1, 8, 27),
+        "13/1/2010 0:00": datetime(2010, 1, 13),
+    }
+    odd = ["2/30/2010 8:26", "1/12/2010 24:00", "001/12/2010 8:26", "1/12/10 8:26", "1/12/2010 8:6"]
+    odd += [" 1/12/2010 8:26", "1/12/2010 8:26Z", "1/12/0000 8:26", "1/12/2010", None]
+    files = {
+        daily("a"): csv_file(line(invoice_ts=text) for text in [*readable, *odd]),
+        daily("tie", "2011-02-16"): csv_file([line(invoice_ts="3/2/2011 1:00")]),
+        daily("tie", "2012-02-01"): csv_file([line(invoice_ts="3/1/2012 1:00")]),
+    }
+    source = write_archive(tmp_path, files)
+    recovery = loading.load_mixed_dates(warehouse, source, DATE_FORMATS)
+    times = [*readable.values(), datetime(2011, 2, 3, 1), datetime(2012, 3, 1, 1)]
+    assert_same_rows(warehouse.fact_table().read().select("invoice_ts"), zip(times))
+    assert dict(rows_of(recovery.days))[date(2010, 12, 1)] == 2
+    report = loading.load_day(warehouse, Landing(source, date_formats=DATE_FORMATS), "2010-12-01")
+    assert rows_of(report.select("rows_before", "undated_rows", "rows_loaded")) == [(14, 10, 4)]

@@ -1,26 +1,29 @@
 """Arrival order, batch boundaries and restarts do not change what a stream stores."""
 
+import json
 from random import Random
 
 import pytest
 
-from tests.building import csv_file, daily, line, sale, write_folder, write_parquet
+from tests.building import csv_file, daily, line, sale, write_archive, write_folder, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows
-from tests.stopping import BEFORE_DONE, stopped_at
+from tests.stopping import BEFORE_DONE, stopped_after_overwrite, stopped_at
+from tillbook.functions.dates import as_instant
 from tillbook.jobs.derived import stored_daily_summary
 from tillbook.jobs.loading import load_history
 from tillbook.operators.sales import day_totals
 from tillbook.plans import streams
 from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA, RAW_FIELDS, TABLE_SCHEMAS
-from tillbook.sources.tables import stream_parquet
-from tillbook.streaming import loading, marts, products, quality, visits
+from tillbook.sources import files
+from tillbook.sources.tables import stream_parquet, stream_table
+from tillbook.streaming import loading, marts, products, quality, visits, watch
 
 
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path, warehouse):
     """Sends a table through a stream in three shuffled batches, with a restart after the first."""
 
-    def run(table, start, interrupt=True):
+    def run(table, start, stop=lambda: stopped_at(BEFORE_DONE)):
         rows, schema = table_rows(odd_dir, table), TABLE_SCHEMAS[table]
         Random(2).shuffle(rows)
         folder = tmp_path / "arrivals.parquet"
@@ -31,12 +34,23 @@ def feed(spark, odd_dir, tmp_path, warehouse):
             start(stream_parquet(spark, str(folder), schema, 1), warehouse).awaitTermination()
 
         catch_up(0)
-        if interrupt:
-            with stopped_at(BEFORE_DONE):
-                catch_up(1)
-            catch_up(2)
-        else:
-            catch_up(1, 2)
+        with stop():
+            catch_up(1)
+        catch_up(2)
+
+    return run
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, warehouse):
+    """Sends raw lines through a stream as one more batch, and returns the finished stream."""
+
+    def run(start, name, rows):
+        write_parquet(tmp_path / "lines" / name, rows, DELIVERED_LINES_SCHEMA)
+        arriving = stream_parquet(spark, str(tmp_path / "lines"), DELIVERED_LINES_SCHEMA)
+        stream = start(arriving, warehouse)
+        stream.awaitTermination()
+        return stream
 
     return run
 
@@ -54,8 +68,8 @@ def test_files_of_a_folder_load_once_and_rejections_are_recorded(tmp_path, wareh
         {daily("c"): csv_file([line(invoice_no="next")]), daily("d"): csv_file([line(country="")])},
         {},
     ]
-    for files in deliveries:
-        loading.start_file_loader(write_folder(tmp_path, files), warehouse).awaitTermination()
+    for delivery in deliveries:
+        loading.start_file_loader(write_folder(tmp_path, delivery), warehouse).awaitTermination()
     assert_same_rows(warehouse.fact_table().read().select("invoice_no"), [("first",), ("next",)])
     assert_same_rows(
         load_history(warehouse).select("file_path", "status"),
@@ -63,6 +77,67 @@ def test_files_of_a_folder_load_once_and_rejections_are_recorded(tmp_path, wareh
     )
 
 
+def test_every_shop_is_streamed_and_no_batch_lists_the_zone(tmp_path, warehouse, monkeypatch):
+    monkeypatch.delattr(files, "list_files")
+    shops = ["a", "_a", ".a", "transactions", "k=v"]
+    delivery = {daily(shop): csv_file([line(country=shop)]) for shop in shops}
+    source = write_folder(tmp_path, {**delivery, "transactions/readme.txt": b"x"})
+    loading.start_file_loader(source, warehouse).awaitTermination()
+    assert_same_rows(warehouse.fact_table().read().select("country"), zip(shops))
+
+
+def test_a_late_line_touches_only_its_own_keys_of_the_summary(deliver, warehouse):
+    deliver(marts.start_daily_summary, "first", [line(invoice_no=str(n)) for n in range(500)])
+    stream = deliver(marts.start_daily_summary, "late", [line(invoice_no="new")])
+    states = stream.recentProgress[0].stateOperators
+    assert [state.numRowsUpdated for state in states] == [1, 1]
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
+    assert stored_daily_summary(warehouse, marts.MART_NAME).first()[2:] == (7515, 3006, 501, 1)
+
+
+def test_products_are_appended_and_merged_only_when_that_pays(deliver, tmp_path, warehouse):
+    def stored_after(name, codes):
+        deliver(products.start_product_master, name, [line(stock_code=str(n)) for n in codes])
+        return set((tmp_path / "warehouse/live_products").glob("layer=*/*.parquet"))
+
+    first = stored_after("first", range(100))
+    assert first < stored_after("small", [1])
+    assert first.isdisjoint(stored_after("large", range(101)))
+    counts = products.current_products(warehouse).groupBy("line_count").count()
+    assert_same_rows(counts, [(1, 1), (2, 99), (3, 1)])
+
+
+def test_calls_and_files_meet_whichever_arrives_first(spark, tmp_path, warehouse):
+    tables = ("landing_files", "load_requests")
+
+    def arrive(name, shops, calls):
+        write_archive(tmp_path / "landing_files.parquet", {daily(s): b"" for s in shops}, name)
+        body = json.dumps({"date": "2010-12-01"})
+        rows = [
+            {"request_id": n, "received_at": as_instant(at), "shop": shop, "request_body": body}
+            for n, (shop, at) in enumerate(calls)
+        ]
+        write_parquet(tmp_path / "load_requests.parquet" / name, rows, TABLE_SCHEMAS[tables[1]])
+        arriving = [stream_table(spark, str(tmp_path), table) for table in tables]
+        watch.start_load_watch(*arriving, warehouse).awaitTermination()
+
+    early, landed, later = "2010-12-02", "2010-12-03 06:00", "2010-12-04"
+    arrive("1", ["a", "d", "stray/x"], [("b", later), ("c", early), ("nobody", later)])
+    with stopped_at(BEFORE_DONE):
+        arrive("2", ["b"], [("a", landed), ("a", early)])
+    arrive("3", ["c"], [("b", landed)])
+    first_call = as_instant(landed).replace(tzinfo=None)
+    assert_same_rows(
+        watch.file_statuses(warehouse),
+        [
+            (daily("a"), 1, 1, first_call, "once"),
+            (daily("b"), 0, 2, first_call, "repeated"),
+            (daily("c"), 1, 0, None, "too_early"),
+            (daily("d"), 0, 0, None, "never_called"),
+        ],
+    )
+
+
 def test_daily_summary(feed, odd_dir, warehouse):
     feed("invoice_lines", marts.start_daily_summary)
     stored = stored_daily_summary(warehouse, marts.MART_NAME)
@@ -85,14 +160,14 @@ def test_redeliveries(feed, odd_dir, warehouse):
 
 
 def test_quality_monitor(feed, odd_dir, warehouse):
-    feed("invoice_lines", quality.start_quality_monitor, interrupt=False)
+    feed("invoice_lines", quality.start_quality_monitor, stop=stopped_after_overwrite)
     stored = quality.hourly_quality_table(warehouse).read().drop("year")
     assert_matches_sql(stored, odd_dir, streams.STREAM_QUALITY_MONITOR_SQL)
 
 
 def test_product_master(feed, odd_dir, warehouse):
     feed("invoice_lines", products.start_product_master)
-    stored = products.current_products_table(warehouse).read().drop("shard")
+    stored = products.current_products(warehouse)
     assert_matches_sql(stored, odd_dir, streams.STREAM_PRODUCT_MASTER_SQL)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.cli.commands import COMMANDS, LINE_STREAMS, MODELS, REPORTS
 from tillbook.functions.dates import as_instant
 from tillbook.session import build_session
+from tillbook.sources.landing import LAYOUTS, Landing
 from tillbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,9 @@ _OPTIONS = {
     "day": {**_DAY, "help": "the date in the files' names"},
     "days": {**_DAY, "nargs": "+", "help": "only these dates"},
     "cutoff": {**_DAY, "help": "learn from what happened before this date"},
+    "unseen_since": {**_DAY, "help": "a customer without a line from this date on has lapsed"},
+    "layout": {"choices": LAYOUTS, "help": "a folder of shops, one shop's own, or day folders"},
+    "date_formats": {"nargs": "+", "default": (), "help": "further times to load: 'M/d/yyyy H:mm'"},
     "change_id": {"help": "a name under which the append happens at most once"},
     "every": {"help": "keep running and look for input at this interval, such as '5 minutes'"},
     "files_per_batch": {"type": int, "help": "take at most this many files at a time"},
@@ -73,6 +77,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame | None:
     values = {**vars(arguments), "spark": spark}
     if "warehouse" in values:
         values["warehouse"] = Warehouse.open(spark, arguments.warehouse, arguments.namespace)
+    if "layout" in values:
+        values["source"] = Landing(arguments.source, arguments.layout, arguments.date_formats)
     parameters = inspect.signature(arguments.command).parameters
     return arguments.command(**{name: values[name] for name in parameters})
 
@@ -93,6 +99,9 @@ def _parser() -> argparse.ArgumentParser:
             if option != "spark":
                 traits = {**_OPTIONS[option], "required": parameter.default is parameter.empty}
                 subparser.add_argument(f"--{option.replace('_', '-')}", **traits)
+        if "source" in parameters and parameters["source"].annotation is Landing:
+            subparser.add_argument("--layout", **_OPTIONS["layout"])
+            subparser.add_argument("--date-formats", **_OPTIONS["date_formats"])
         if "warehouse" in parameters:
             subparser.add_argument("--namespace", default="retail", help="of the tables and views")
         subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")

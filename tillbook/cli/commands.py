@@ -6,9 +6,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import Period
-from tillbook.jobs import derived, loading, maintenance, profiling
+from tillbook.jobs import (
+    conforming,
+    derived,
+    loading,
+    maintenance,
+    profiling,
+    quarantine,
+    retention,
+    star,
+)
 from tillbook.jobs import landing as landing_jobs
-from tillbook.jobs.rebuild import rebuild_from_workbooks
+from tillbook.jobs.rebuild import rebuild_from_workbooks, workbooks_to_raw_area
 from tillbook.models.forecast import forecast_daily_sales
 from tillbook.models.recommendations import recommend_products
 from tillbook.models.repeat_purchase import repeat_purchase_model
@@ -19,6 +28,7 @@ from tillbook.operators.marts import DAILY_SUMMARY, WEEKDAY_PATTERN, register_ma
 from tillbook.operators.sketches import unique_customers_by_period
 from tillbook.plans import named_queries
 from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA, REQUESTS_SCHEMA
+from tillbook.sources.landing import Landing, stream_shop_files
 from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv
 from tillbook.sources.tables import read_parquet, stream_parquet
 from tillbook.sources.warehouse import Warehouse
@@ -27,6 +37,7 @@ from tillbook.streaming.marts import start_daily_summary
 from tillbook.streaming.products import start_product_master
 from tillbook.streaming.quality import start_quality_monitor
 from tillbook.streaming.visits import start_customer_visits
+from tillbook.streaming.watch import file_statuses, start_load_watch
 
 _daily, _weekdays = DAILY_SUMMARY.with_exact_amount, WEEKDAY_PATTERN.with_exact_amount
 
@@ -40,6 +51,7 @@ REPORTS = {
     "invoices": sales.invoice_totals,
     "rollup": sales.sales_rollup,
     "country-trend": sales.country_sales_trend,
+    "sales-bridge": sales.monthly_sales_bridge,
     "top-products": products.top_products_by_country,
     "abc-classes": products.product_abc_classes,
     "price-outliers": products.price_outliers,
@@ -80,50 +92,64 @@ def split_workbooks(
     return landing_jobs.split_workbooks(spark, source, target, Period.of(start, end, whole_end_day))
 
 
-def publish(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy the shops' daily files and masters to a raw area, and report missing masters."""
+def publish(spark: SparkSession, source: Landing, target: str) -> DataFrame:
+    """Copy a landing zone's daily files and masters to a raw area, and report missing masters."""
     return landing_jobs.publish_landing_zone(spark, source, target)
 
 
-def profile(spark: SparkSession, source: str, target: str) -> DataFrame:
+def land(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    target: str,
+    start: datetime,
+    end: datetime,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    """Split workbooks into daily files and masters, then publish and profile those."""
+    period = Period.of(start, end, whole_end_day)
+    return workbooks_to_raw_area(spark, source, landing, target, period)
+
+
+def profile(spark: SparkSession, source: Landing, target: str) -> DataFrame:
     """Write the profile of a landing zone's lines, and show its summary."""
     return profiling.profile_landing_zone(spark, source, target)["summary"]
 
 
 def check_landing(
-    spark: SparkSession, source: str, target: str, start: datetime, end: datetime
+    spark: SparkSession, source: Landing, target: str, start: datetime, end: datetime
 ) -> DataFrame:
     """Write reports on the shops' headers, delays and masters, and show their missing days."""
     return profiling.check_deliveries(spark, source, target, start.date(), end.date())["gaps"]
 
 
-def load_day(warehouse: Warehouse, source: str, day: date) -> DataFrame:
+def load_day(warehouse: Warehouse, source: Landing, day: date) -> DataFrame:
     """Clean the files of one date and append them to the fact table."""
     return loading.load_day(warehouse, source, day)
 
 
-def replace_day(warehouse: Warehouse, source: str, day: date) -> DataFrame:
+def replace_day(warehouse: Warehouse, source: Landing, day: date) -> DataFrame:
     """Load the files of one date in place of what the fact table has for that day."""
     return loading.replace_day(warehouse, source, day)
 
 
-def backfill(warehouse: Warehouse, source: str, days: list[date] | None = None) -> DataFrame:
+def backfill(warehouse: Warehouse, source: Landing, days: list[date] | None = None) -> DataFrame:
     """Append the files of many dates in one pass."""
     return loading.backfill(warehouse, source, days)
 
 
-def resume_backfill(warehouse: Warehouse, source: str) -> DataFrame:
+def resume_backfill(warehouse: Warehouse, source: Landing) -> DataFrame:
     """Load only the landed dates that the fact table lacks."""
     return loading.resume_backfill(warehouse, source)
 
 
-def full_reload(warehouse: Warehouse, source: str) -> DataFrame:
-    """Empty the fact table and load every landed file."""
+def full_reload(warehouse: Warehouse, source: Landing) -> DataFrame:
+    """Load every landed file in place of all that the fact table holds."""
     return loading.full_reload(warehouse, source)
 
 
 def serve_requests(
-    warehouse: Warehouse, source: str, requests: str, change_id: str | None = None
+    warehouse: Warehouse, source: Landing, requests: str, change_id: str | None = None
 ) -> DataFrame:
     """Run a log of calls to the loader, and give each its answer."""
     calls = read_parquet(warehouse.spark, requests, REQUESTS_SCHEMA)
@@ -150,7 +176,27 @@ def rebuild(
 
 def load_with_quarantine(warehouse: Warehouse, lines: str) -> DataFrame:
     """Rebuild the fact table from the good raw lines, and quarantine the others."""
-    return loading.load_with_quarantine(warehouse, _lines(warehouse.spark, lines))
+    return quarantine.load_with_quarantine(warehouse, _lines(warehouse.spark, lines))
+
+
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Mend quarantined lines from the good lines of their invoices, and load those that pass."""
+    return quarantine.replay_quarantine(warehouse)
+
+
+def conform(warehouse: Warehouse, masters: str) -> DataFrame:
+    """Unify case and space variants of codes and countries, preferring the masters' spellings."""
+    return conforming.conform_to_masters(warehouse, *_masters(warehouse.spark, masters))
+
+
+def build_star(warehouse: Warehouse, masters: str) -> DataFrame:
+    """Write the sales table and add to its product, country, customer and date dimensions."""
+    return star.build_star_schema(warehouse, *_masters(warehouse.spark, masters))
+
+
+def erase_customers(warehouse: Warehouse, source: Landing, unseen_since: date) -> DataFrame:
+    """Erase the ids of lapsed customers from the fact table and the shops' daily files."""
+    return retention.erase_lapsed_customers(warehouse, source, unseen_since)
 
 
 def upsert_invoices(warehouse: Warehouse, lines: str) -> DataFrame:
@@ -194,8 +240,7 @@ def store_products(warehouse: Warehouse, masters: str) -> DataFrame:
 
 def merge_masters(spark: SparkSession, lines: str, masters: str) -> DataFrame:
     """Add the products and countries of raw lines to the masters."""
-    stored = [read_master_csv(spark, masters, name) for name in MASTER_COLUMNS]
-    return landing_jobs.merge_master_lists(_lines(spark, lines), *stored, masters)
+    return landing_jobs.merge_master_lists(_lines(spark, lines), *_masters(spark, masters), masters)
 
 
 def publish_marts(warehouse: Warehouse) -> DataFrame:
@@ -222,7 +267,10 @@ def predict(warehouse: Warehouse, model: str, cutoff: date) -> DataFrame:
 
 
 def stream_files(
-    warehouse: Warehouse, source: str, every: str | None = None, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    source: Landing,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Load daily files into the fact table as they land, each exactly once."""
     streams.start_file_loader(source, warehouse, every, files_per_batch).awaitTermination()
@@ -248,6 +296,16 @@ def stream_visits(
     start_customer_visits(arriving, warehouse, every).awaitTermination()
 
 
+def watch_loads(
+    warehouse: Warehouse, source: Landing, requests: str, every: str | None = None
+) -> DataFrame:
+    """Match arriving daily files with arriving calls to load them, and show each file's status."""
+    files = stream_shop_files(warehouse.spark, source).rows
+    calls = stream_parquet(warehouse.spark, requests, REQUESTS_SCHEMA)
+    start_load_watch(files, calls, warehouse, every).awaitTermination()
+    return file_statuses(warehouse)
+
+
 def queries(spark: SparkSession) -> DataFrame:
     """List the named queries."""
     purposes = [(name, inspect.getdoc(named.run)) for name, named in named_queries().items()]
@@ -265,9 +323,14 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, DELIVERED_LINES_SCHEMA)
 
 
+def _masters(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_master_csv(spark, folder, name) for name in MASTER_COLUMNS]
+
+
 COMMANDS = (
     split_workbooks,
     publish,
+    land,
     profile,
     check_landing,
     load_day,
@@ -279,6 +342,10 @@ COMMANDS = (
     load_history,
     rebuild,
     load_with_quarantine,
+    replay_quarantine,
+    conform,
+    build_star,
+    erase_customers,
     upsert_invoices,
     repair_double_loads,
     compact,
@@ -294,6 +361,7 @@ COMMANDS = (
     stream_files,
     stream_lines,
     stream_visits,
+    watch_loads,
     queries,
     query,
 )

@@ -5,7 +5,7 @@ rejected and the other files go on. Each line is stored under the day of its own
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
@@ -17,30 +17,28 @@ from tillbook.functions.dates import utc_day
 from tillbook.functions.requests import json_members, last_member
 from tillbook.functions.sql_text import is_among
 from tillbook.jobs.arguments import as_date, require
+from tillbook.operators.cleaning import recover_timestamps
 from tillbook.operators.frames import distinct_days, with_columns_once
 from tillbook.operators.skew import join_lookup, repeat_rows
 from tillbook.operators.validation import (
     VIOLATIONS,
     as_fact_rows,
-    barred_lines,
     enforce_fact_schema,
     file_verdicts,
     inspect_lines,
-    loadable_rows,
 )
-from tillbook.schema import DELIVERED_LINES_SCHEMA
-from tillbook.session import run_together
-from tillbook.sources.landing import LandingZone, daily_path, open_landing
+from tillbook.sources.landing import Landing, LandingZone, Source, daily_path, open_landing
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpoint, checkpoint_measuring, spilled
 
 logger = logging.getLogger(__name__)
 
-# One row per file. ``other_day_rows`` are the cleaned lines that are not of the file's own date.
+# One row per file. ``other_day_rows`` are the cleaned lines that are not of the file's own date,
+# and ``undated_rows`` the lines without a readable time.
 LOAD_REPORT_SCHEMA = (
     "file_path string, file_date date, status string, rows_before bigint, rows_loaded bigint,"
-    " amount_loaded double, other_day_rows bigint, "
+    " amount_loaded double, other_day_rows bigint, undated_rows bigint, "
     + ", ".join(f"{violation} bigint" for violation in VIOLATIONS)
 )
 
@@ -52,20 +50,32 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
+class Recovery(NamedTuple):
+    """A load ``report``, and the ``recovered_rows`` of each of the ``days`` that got rows."""
+
+    report: DataFrame
+    days: DataFrame
+
+
 @contextmanager
-def validated(zone: LandingZone) -> Iterator[Delivery]:
+def validated(zone: LandingZone, date_formats: Sequence[str] = ()) -> Iterator[Delivery]:
     """Read and check a zone's files. The report outlasts the block; the rows do not.
 
     The files are read once, so the rows that get written are the very rows that were checked.
+    They keep their ``file_path``, and say whether their time was ``recovered`` by ``date_formats``.
     """
     kept, accepted = F.col("kept"), F.coalesce("accepted", F.lit(True))
-    with spilled(inspect_lines(zone.lines()).drop("reason")) as lines:
+    raw = zone.lines().withColumn("recovered", F.lit(False))
+    if date_formats:
+        raw = recover_timestamps(raw, date_formats)
+    with spilled(inspect_lines(raw).drop("reason")) as lines:
         verdicts = file_verdicts(
             lines,
             "file_path",
             F.count("*").alias("rows_before"),
             F.sum(F.when(kept, F.col("sales_amount"))).alias("amount"),
             F.count_if(kept & (utc_day() != F.col("file_date"))).alias("other_day_rows"),
+            F.count_if(F.isnull("invoice_ts")).alias("undated_rows"),
         )
         files = zone.daily_files().join(verdicts, "file_path", "left").select(
             "file_path",
@@ -75,6 +85,7 @@ def validated(zone: LandingZone) -> Iterator[Delivery]:
             F.when(accepted, F.col("cleaned_rows")).alias("rows_loaded"),
             F.when(accepted, F.col("amount")).alias("amount_loaded"),
             "other_day_rows",
+            "undated_rows",
             *VIOLATIONS,
         )
         is_rejected = F.col("status") == "rejected"
@@ -88,14 +99,17 @@ def validated(zone: LandingZone) -> Iterator[Delivery]:
             logger.warning("%(count)d files are rejected, among them %(example)s", rejected)
             refused = report.where(is_rejected).select("file_path")
             rows = join_lookup(rows, refused, ["file_path"], "anti")
-        yield Delivery(report, as_fact_rows(rows, "file_path"))
+        yield Delivery(report, as_fact_rows(rows, "file_path", "recovered"))
 
 
 def load_files(
-    zone: LandingZone, fact: PartitionedTable, change_id: str | None = None
+    zone: LandingZone,
+    fact: PartitionedTable,
+    change_id: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Append a zone's accepted files and log all of them, as one change; returns the report."""
-    with validated(zone) as delivery:
+    with validated(zone, date_formats) as delivery:
         fact.append(delivery.rows, change_id, log=delivery.report)
     return delivery.report
 
@@ -110,17 +124,17 @@ def append_fact(warehouse: Warehouse, cleaned: DataFrame) -> int:
     return warehouse.fact_table().append(enforce_fact_schema(cleaned)).row_count
 
 
-def load_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame:
+def load_day(warehouse: Warehouse, source: Source, day: date | str) -> DataFrame:
     """Append the files of one date; returns their report.
 
     Loading a date again doubles it. Use ``replace_day`` to reload one.
     """
     require(warehouse=warehouse, source=source, day=day)
     zone = open_landing(warehouse.spark, source, as_date(day))
-    return load_files(zone, warehouse.fact_table())
+    return load_files(zone, warehouse.fact_table(), date_formats=_formats(source))
 
 
-def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame:
+def replace_day(warehouse: Warehouse, source: Source, day: date | str) -> DataFrame:
     """Make one day of the table hold just what the files of that date have for it.
 
     Their lines of other days are reported in ``other_day_rows`` but not loaded, because a second
@@ -128,7 +142,7 @@ def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame
     """
     require(warehouse=warehouse, source=source, day=day)
     day = as_date(day)
-    with validated(open_landing(warehouse.spark, source, day)) as delivery:
+    with validated(open_landing(warehouse.spark, source, day), _formats(source)) as delivery:
         fact = warehouse.fact_table()
         fact.recover()
         fact.overwrite(delivery.rows.where(F.col("invoice_date") == day), [day])
@@ -141,32 +155,41 @@ def replace_day(warehouse: Warehouse, source: str, day: date | str) -> DataFrame
 
 def backfill(
     warehouse: Warehouse,
-    source: str,
+    source: Source,
     days: Iterable[date | str] | None = None,
     truncate: bool = False,
 ) -> DataFrame:
     """Load the files of the given dates, or all, in one parallel pass; returns their report.
 
-    With ``truncate`` the table is emptied first, but only once every file is read and checked.
+    With ``truncate`` they replace all the table's rows, which stay until the new ones are written.
     """
     require(warehouse=warehouse, source=source)
     zone = open_landing(warehouse.spark, source)
     if days is not None:
         zone = zone.where(is_among("file_date", map(as_date, days), "date"))
     fact = warehouse.fact_table()
-    with validated(zone) as delivery:
-        if truncate:
-            fact.truncate()
-        fact.append(delivery.rows, log=delivery.report)
+    with validated(zone, _formats(source)) as delivery:
+        store = fact.refill if truncate else fact.append
+        store(delivery.rows, log=delivery.report)
     return delivery.report
 
 
-def full_reload(warehouse: Warehouse, source: str) -> DataFrame:
+def load_mixed_dates(warehouse: Warehouse, source: Source, date_formats: Sequence[str]) -> Recovery:
+    """Append all files, accepting further spellings of a time, and say what those recovered."""
+    require(warehouse=warehouse, source=source, date_formats=date_formats)
+    with validated(open_landing(warehouse.spark, source), date_formats) as delivery:
+        warehouse.fact_table().append(delivery.rows, log=delivery.report)
+        recovered = F.count_if("recovered").alias("recovered_rows")
+        days = checkpoint(delivery.rows.groupBy("invoice_date").agg(recovered))
+    return Recovery(delivery.report, days)
+
+
+def full_reload(warehouse: Warehouse, source: Source) -> DataFrame:
     """Rebuild the fact table from all landed files. Running it twice equals running it once."""
     return backfill(warehouse, source, truncate=True)
 
 
-def resume_backfill(warehouse: Warehouse, source: str) -> DataFrame:
+def resume_backfill(warehouse: Warehouse, source: Source) -> DataFrame:
     """Load the landed dates on which the table has no row; returns one row per landed date.
 
     A file may hold no line of its own date, so that its date still looks open after loading.
@@ -178,7 +201,8 @@ def resume_backfill(warehouse: Warehouse, source: str) -> DataFrame:
     fact.recover()
     is_done = is_among("file_date", distinct_days(fact.read(), "invoice_date"), "date")
     loaded_before = fact.read_log(LOAD_REPORT_SCHEMA).where("status = 'loaded'").where(~is_done)
-    report = load_files(zone.where(~is_done).without(loaded_before), fact)
+    to_load = zone.where(~is_done).without(loaded_before)
+    report = load_files(to_load, fact, date_formats=_formats(source))
     return (
         zone.daily_files()
         .join(report.drop("file_date"), "file_path", "left")
@@ -195,7 +219,7 @@ def resume_backfill(warehouse: Warehouse, source: str) -> DataFrame:
 
 
 def serve_load_requests(
-    warehouse: Warehouse, source: str, requests: DataFrame, change_id: str | None = None
+    warehouse: Warehouse, source: Source, requests: DataFrame, change_id: str | None = None
 ) -> DataFrame:
     """Answer a log of calls that each ask for one shop's daily file, and run the valid ones.
 
@@ -203,9 +227,10 @@ def serve_load_requests(
     rerun answer the calls again without loading anything twice.
     """
     require(warehouse=warehouse, source=source)
-    calls = checkpoint(_checked_requests(requests))
+    calls = checkpoint(checked_requests(requests))
     wanted = calls.where(F.isnull("refusal")).groupBy("file_path").agg(F.count("*").alias("calls"))
-    with validated(open_landing(warehouse.spark, source).only(wanted)) as delivery:
+    zone = open_landing(warehouse.spark, source).only(wanted)
+    with validated(zone, _formats(source)) as delivery:
         rows = repeat_rows(join_lookup(delivery.rows, wanted, ["file_path"]), "calls")
         warehouse.fact_table().append(rows, change_id, log=delivery.report)
     outcomes = delivery.report.select("file_path", "status", "rows_before", "rows_loaded")
@@ -217,29 +242,7 @@ def serve_load_requests(
     )
 
 
-def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Rebuild the fact table from the loadable lines, so that one bad line costs no whole file.
-
-    All other lines go unchanged, with their ``reason``, to the table ``quarantine``, whose rows
-    are returned.
-    """
-    fact = warehouse.fact_table()
-    schema = f"{DELIVERED_LINES_SCHEMA}, reason string"
-    quarantine = warehouse.table("quarantine", schema, "file_date")
-
-    def refill(table: PartitionedTable, rows: DataFrame) -> None:
-        table.truncate()
-        table.append(rows)
-
-    run_together(
-        warehouse.spark,
-        lambda: refill(fact, loadable_rows(lines)),
-        lambda: refill(quarantine, barred_lines(lines)),
-    )
-    return quarantine.read().select(*lines.columns, "reason")
-
-
-def _checked_requests(requests: DataFrame) -> DataFrame:
+def checked_requests(requests: DataFrame, *keep: str) -> DataFrame:
     """Each call's ``refusal``, or else the ``file_path`` that it asks for.
 
     The path is only ever compared with landed paths, so a pattern or ``../`` matches nothing.
@@ -252,4 +255,8 @@ def _checked_requests(requests: DataFrame) -> DataFrame:
         F.coalesce("shop", F.lit("")) == "", "not_configured"
     )
     path = F.when(refusal.isNull(), daily_path(F.col("shop"), asked["value"]))
-    return parsed.select("request_id", refusal.alias("refusal"), path.alias("file_path"))
+    return parsed.select("request_id", *keep, refusal.alias("refusal"), path.alias("file_path"))
+
+
+def _formats(source: Source) -> Sequence[str]:
+    return Landing.of(source).date_formats

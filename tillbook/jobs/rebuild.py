@@ -1,14 +1,20 @@
-"""Run all stages in one go, from source workbooks to the published marts."""
+"""Run several stages in one go, from source workbooks to a raw area or to the published marts."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.dates import Period
 from tillbook.jobs.arguments import require
-from tillbook.jobs.landing import split_workbooks
+from tillbook.jobs.landing import RAW_AREA, publish_landing_zone, split_workbooks
 from tillbook.jobs.loading import full_reload
+from tillbook.jobs.profiling import profile_landing_zone
+from tillbook.operators.frames import union_batches
 from tillbook.operators.marts import register_marts
+from tillbook.session import run_together
+from tillbook.sources.landing import Landing, read_landing
+from tillbook.sources.master_csv import MASTER_COLUMNS, read_master_csv
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -29,6 +35,35 @@ def rebuild_from_workbooks(
     """
     require(warehouse=warehouse, source=source, landing=landing, period=period)
     landed = split_workbooks(warehouse.spark, source, landing, period)
-    days = full_reload(warehouse, landing)
+    days = full_reload(warehouse, Landing(landing, "days"))
     marts = register_marts(warehouse.spark, warehouse.fact_table().name, warehouse.namespace)
     return Rebuild(landed, days, marts)
+
+
+def workbooks_to_raw_area(
+    spark: SparkSession, source: str, landing: str, target: str, period: Period
+) -> DataFrame:
+    """Land the workbooks' lines, publish the landed files to ``target`` and profile them there.
+
+    Returns each published day and master with the records read back from its copies.
+    """
+    require(source=source, landing=landing, target=target, period=period)
+    split_workbooks(spark, source, landing, period)
+    landed, raw_area = Landing(landing, "days"), f"{target}/{RAW_AREA}"
+    manifest, _ = run_together(
+        spark,
+        lambda: publish_landing_zone(spark, landed, target),
+        lambda: profile_landing_zone(spark, landed, f"{target}/profile"),
+    )
+    records = [read_landing(spark, raw_area).select(F.lit("daily").alias("kind"), "file_date")]
+    for name in MASTER_COLUMNS:
+        records.append(read_master_csv(spark, raw_area, name).select(F.lit(name).alias("kind")))
+    return (
+        union_batches(manifest, *records)
+        .groupBy("kind", "file_date")
+        .agg(
+            F.count_if(F.isnull("status")).alias("record_count"),
+            F.count("size_bytes").alias("file_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+        )
+    )

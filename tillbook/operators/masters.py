@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import with_invoice_date
 from tillbook.operators.frames import union_batches
-from tillbook.operators.skew import Lookup, join_each
+from tillbook.operators.skew import Lookup, join_each, join_lookup
 from tillbook.session import run_together
+from tillbook.storage import checkpoint
 
 
 def product_master(lines: DataFrame) -> DataFrame:
@@ -50,6 +51,28 @@ def master_staleness(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def standard_spellings(fact: DataFrame, master: DataFrame, column: str) -> DataFrame:
+    """Each ``spelling`` in a column, its ``standard_value``, whether that is ``listed``, its rows.
+
+    Spellings that differ only in case and outer spaces are alike. Their standard is one of the
+    master's if it has any, then the one on most rows, then the first by code point.
+    """
+    spelling = F.col(column)
+    # This collation lowers by Unicode's rules, whatever the machine's locale.
+    likeness = F.lower(F.collate(F.trim(spelling), "UNICODE")).cast("binary")
+    spellings = merge_master(master.select(column), fact).where(spelling.isNotNull())
+    spellings = checkpoint(spellings.withColumn("likeness", likeness))
+    unlisted = (F.col("status") == "added").alias("unlisted")
+    best = F.min(F.struct(unlisted, -F.col("line_count"), spelling.alias("value"))).alias("best")
+    standards = spellings.groupBy("likeness").agg(best)
+    return join_lookup(spellings.where("line_count > 0"), standards, ["likeness"]).select(
+        spelling.alias("spelling"),
+        F.col("best.value").alias("standard_value"),
+        (~F.col("best.unlisted")).alias("listed"),
+        F.col("line_count").alias("rows_before"),
+    )
+
+
 def master_coverage(fact: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Per day, how many fact rows have a code, description or country that the masters lack."""
     # Structs are equal where their fields are null on both sides, which plain keys are not.

@@ -1,13 +1,13 @@
 """Sales by invoice, period and country, straight from the fact rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.values import is_finite
 from tillbook.operators.cleaning import positive_sales, with_invoice_date
 from tillbook.operators.frames import union_batches
-from tillbook.storage import checkpoint
+from tillbook.storage import checkpoint, checkpoint_measuring
 
 
 def invoice_totals(fact: DataFrame) -> DataFrame:
@@ -85,6 +85,46 @@ def country_sales_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales_bridge(fact: DataFrame) -> DataFrame:
+    """Explain each country's change in sales from one month to the next.
+
+    It comes from products lost, products gained, and the volume and price of those sold in both
+    months. The two indexes multiply to the growth of the latter.
+    """
+    month = month_start("invoice_date").alias("month")
+    sold, known = checkpoint_measuring(
+        positive_sales(fact.where("quantity > 0"))
+        .groupBy(month, "country", "stock_code")
+        .agg(F.sum("sales_amount").alias("amount"), F.expr("sum(double(quantity)) AS units")),
+        first=F.min("month"),
+        last=F.max("month"),
+    )
+    # Each month stands once as itself and once as the month before the next, which spares a join.
+    sides = sold.selectExpr(
+        "country",
+        "stock_code",
+        "stack(2, month, amount, units, NULL, NULL, add_months(month, 1), NULL, NULL, amount, units)"
+        " AS (month_start, later, later_units, earlier, earlier_units)",
+    ).where((F.col("month_start") > known["first"]) & (F.col("month_start") <= known["last"]))
+    products = sides.groupBy("month_start", "country", "stock_code").agg(
+        *(F.max(name).alias(name) for name in sides.columns[3:])
+    )
+
+    def total(amount: str, condition: str = "true") -> Column:
+        return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0d)")
+
+    at_earlier_prices = total("later_units * (earlier / earlier_units)")
+    return products.groupBy("month_start", "country").agg(
+        total("earlier").alias("previous_amount"),
+        total("later").alias("current_amount"),
+        total("earlier", "later IS NULL").alias("lost_amount"),
+        total("later", "earlier IS NULL").alias("gained_amount"),
+        at_earlier_prices.alias("constant_price_amount"),
+        F.try_divide(at_earlier_prices, total("earlier", "later > 0")).alias("volume_index"),
+        F.try_divide(total("later", "earlier > 0"), at_earlier_prices).alias("price_index"),
+    )
+
+
 def day_totals(fact: DataFrame) -> DataFrame:
     """Control totals of all fact rows of each day, sales or not, to check a load by."""
     finite_amount = F.when(is_finite("sales_amount"), F.col("sales_amount")).otherwise(0.0)

@@ -26,6 +26,7 @@ from tillbook.plans import (
     quality,
     sales,
     streams,
+    upkeep,
 )
 
 _TOPICS = (
@@ -35,6 +36,7 @@ _TOPICS = (
     quality,
     cleaning,
     loading,
+    upkeep,
     marts,
     sales,
     products,

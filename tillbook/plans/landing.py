@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import landing as jobs
+from tillbook.jobs import rebuild
 from tillbook.operators import frames
 from tillbook.operators.cleaning import coerce_timestamp
 from tillbook.plans.settings import LOAD_DATE, REPORTING_PERIOD
@@ -24,6 +25,13 @@ def split_workbooks_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.split_workbooks(spark, source, target, REPORTING_PERIOD)
 
 
+def workbooks_to_raw_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the workbooks, publish and profile those very files, and count what the copies hold."""
+    source = table_path(data_dir, "workbooks")
+    folders = scratch_folder(spark, "landing"), scratch_folder(spark, "published")
+    return rebuild.workbooks_to_raw_area(spark, source, *folders, REPORTING_PERIOD)
+
+
 def prepare_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw lines of the period as daily CSV files and masters, and sum that up."""
     lines = read_table(spark, data_dir, "invoice_lines")

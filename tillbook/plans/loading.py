@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql_text import is_among
-from tillbook.jobs import derived, loading, maintenance
+from tillbook.jobs import derived, loading, maintenance, quarantine
 from tillbook.jobs.rebuild import rebuild_from_workbooks
-from tillbook.operators.cleaning import with_invoice_date
+from tillbook.operators.cleaning import exclude_cancellations
 from tillbook.operators.marts import DAILY_SUMMARY
 from tillbook.operators.sales import day_totals
 from tillbook.operators.validation import loadable_rows
 from tillbook.plans import sql_terms
-from tillbook.plans.settings import DELIVERY_DATE, LOAD_DATE, REPORTING_PERIOD
+from tillbook.plans.settings import DATE_FORMATS, DELIVERY_DATE, LOAD_DATE, REPORTING_PERIOD
 from tillbook.plans.sql_terms import DAILY_MART, FACT, LANDED, RAW, TYPED, exact, sales
+from tillbook.plans.trials import stocked_warehouse
 from tillbook.sources.tables import read_table, table_path
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import scratch_folder
@@ -20,20 +21,13 @@ from tillbook.storage import scratch_folder
 _FILE_OUTCOME = ("file_path", "status", "rows_before", "rows_loaded", "amount_loaded")
 
 
-def _stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose fact table is a copy of ``fact_lines``."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.fact_table().append(with_invoice_date(read_table(spark, data_dir, "fact_lines")))
-    return warehouse
-
-
 def _landing(data_dir: str) -> str:
     return table_path(data_dir, "landing_files")
 
 
 def create_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the day-partitioned table and fill it; creating it again finds the same days."""
-    return day_totals(_stocked_warehouse(spark, data_dir).fact_table().read())
+    return day_totals(stocked_warehouse(spark, data_dir).fact_table().read())
 
 
 CREATE_FACT_TABLE_SQL = sql_terms.day_totals("fact_lines")
@@ -41,7 +35,7 @@ CREATE_FACT_TABLE_SQL = sql_terms.day_totals("fact_lines")
 
 def append_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all loadable raw lines to the fact table, and total its days."""
-    warehouse = _stocked_warehouse(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
     loading.append_fact(warehouse, loadable_rows(read_table(spark, data_dir, "invoice_lines")))
     return day_totals(warehouse.fact_table().read())
 
@@ -54,7 +48,7 @@ APPEND_FACT_SQL = f"""
 
 def truncate_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the fact table, and count its rows before and after."""
-    fact = _stocked_warehouse(spark, data_dir).fact_table()
+    fact = stocked_warehouse(spark, data_dir).fact_table()
     rows_before = F.lit(fact.read().count()).cast("bigint").alias("rows_before")
     fact.truncate()
     return fact.read().agg(rows_before, F.count("*").alias("rows_after"))
@@ -65,7 +59,7 @@ TRUNCATE_FACT_SQL = "SELECT count(*) AS rows_before, 0::BIGINT AS rows_after FRO
 
 def load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the daily files of one date to the fact table, and report on each."""
-    warehouse = _stocked_warehouse(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
     report = loading.load_day(warehouse, _landing(data_dir), LOAD_DATE)
     table_rows = warehouse.fact_table().read().agg(F.count("*")).scalar()
     return report.select(*_FILE_OUTCOME, table_rows.alias("table_rows"))
@@ -81,7 +75,7 @@ LOAD_DAY_SQL = f"""
 
 def replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one date in place of what the fact table has for it, and total the table's days."""
-    warehouse = _stocked_warehouse(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
     loading.replace_day(warehouse, _landing(data_dir), LOAD_DATE)
     return day_totals(warehouse.fact_table().read())
 
@@ -106,7 +100,7 @@ BACKFILL_SQL = f"WITH {LANDED} SELECT {', '.join(_FILE_OUTCOME)} FROM verdicts"
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the fact table, load every daily file, and return the table."""
-    warehouse = _stocked_warehouse(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
     loading.full_reload(warehouse, _landing(data_dir))
     return warehouse.fact_table().read()
 
@@ -116,7 +110,7 @@ FULL_RELOAD_SQL = f"WITH {LANDED} SELECT {FACT}, invoice_date FROM accepted"
 
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed dates that the fact table lacks, and report on every landed date."""
-    return loading.resume_backfill(_stocked_warehouse(spark, data_dir), _landing(data_dir))
+    return loading.resume_backfill(stocked_warehouse(spark, data_dir), _landing(data_dir))
 
 
 RESUME_BACKFILL_SQL = f"""
@@ -140,7 +134,7 @@ def serve_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good raw lines, and return the quarantine that holds the others."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return loading.load_with_quarantine(Warehouse.scratch(spark), lines)
+    return quarantine.load_with_quarantine(Warehouse.scratch(spark), lines)
 
 
 LOAD_WITH_QUARANTINE_SQL = f"""
@@ -156,10 +150,59 @@ LOAD_WITH_QUARANTINE_SQL = f"""
 """
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the quarantined raw lines from the good ones of their invoices, and load what passes."""
+    lines, warehouse = read_table(spark, data_dir, "invoice_lines"), Warehouse.scratch(spark)
+    quarantine.load_with_quarantine(warehouse, exclude_cancellations(lines))
+    return quarantine.replay_quarantine(warehouse)
+
+
+REPLAY_QUARANTINE_SQL = f"""
+    WITH {TYPED}, siblings AS (
+        SELECT invoice_no,
+               if(count(DISTINCT invoice_ts) = 1, min(invoice_ts), NULL) AS their_instant,
+               if(count(DISTINCT country) = 1, min(country), NULL) AS their_country,
+               count(DISTINCT coalesce(customer_id, '')) = 1 AS have_one_customer,
+               min(customer_id) AS their_customer
+        FROM loadable GROUP BY invoice_no
+    ), mended AS (
+        SELECT *, coalesce(instant, their_instant) AS new_instant,
+               coalesce(country, their_country) AS new_country,
+               customer_id IS NOT NULL AND customer IS NULL AS is_unreadable,
+               coalesce(invoice_no || stock_code || new_country IS NOT NULL AND price IS NOT NULL
+                        AND new_instant IS NOT NULL AND units = trunc(units)
+                        AND abs(units) < 2 ** 63 AND (have_one_customer OR NOT is_unreadable),
+                        false) AS passes
+        FROM typed LEFT JOIN siblings USING (invoice_no)
+        WHERE NOT cancelled AND (faulty OR NOT kept)
+    )
+    SELECT source_file, line_no, invoice_no, if(passes, 'loaded', 'held') AS status,
+           if(passes, new_instant, NULL) AS invoice_ts, if(passes, new_country, NULL) AS country,
+           if(passes, if(is_unreadable, their_customer, customer), NULL) AS customer_id,
+           if(passes, units * price, NULL) AS sales_amount
+    FROM mended
+"""
+
+
+def load_mixed_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every daily file, times spelt with slashes included, and total the table's days."""
+    warehouse = Warehouse.scratch(spark)
+    recovery = loading.load_mixed_dates(warehouse, _landing(data_dir), DATE_FORMATS)
+    days = warehouse.fact_table().read().groupBy("invoice_date")
+    totals = days.agg(
+        F.count("*").alias("row_count"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.try_sum("quantity").alias("total_quantity"),
+    )
+    columns = [*totals.columns[:2], "recovered_rows", *totals.columns[2:]]
+    return totals.join(recovery.days, "invoice_date").select(*columns)
+
+
 def upsert_resent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered invoices into the fact table, and total each of its invoices."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return maintenance.upsert_invoices(_stocked_warehouse(spark, data_dir), lines)
+    return maintenance.upsert_invoices(stocked_warehouse(spark, data_dir), lines)
 
 
 UPSERT_RESENT_INVOICES_SQL = f"""
@@ -179,7 +222,7 @@ UPSERT_RESENT_INVOICES_SQL = f"""
 
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the surplus copies of days that were loaded several times, and report on each day."""
-    return maintenance.repair_double_loads(_stocked_warehouse(spark, data_dir))
+    return maintenance.repair_double_loads(stocked_warehouse(spark, data_dir))
 
 
 REPAIR_DOUBLE_LOADS_SQL = """
@@ -196,7 +239,7 @@ REPAIR_DOUBLE_LOADS_SQL = """
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one date's delivery, and return the stored mart with the rewritten days marked."""
-    warehouse = _stocked_warehouse(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
     derived.store_daily_summary(warehouse)
     delivery = read_table(spark, data_dir, "invoice_lines").where(
         F.col("file_date") == DELIVERY_DATE

@@ -65,6 +65,33 @@ COUNTRY_SALES_TREND_SQL = f"""
 """
 
 
+def monthly_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's change from month to month, split into price, volume and range."""
+    return sales.monthly_sales_bridge(read_table(spark, data_dir, "fact_lines"))
+
+
+MONTHLY_SALES_BRIDGE_SQL = f"""
+    WITH {SALES}, later AS (
+        SELECT date_trunc('month', invoice_date)::DATE AS month_start, country, stock_code,
+               sum(sales_amount) AS amount, sum(quantity) AS units
+        FROM sales WHERE quantity > 0 GROUP BY ALL
+    ), earlier AS (
+        SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM later
+    )
+    SELECT month_start, country, coalesce(sum(earlier.amount), 0) AS previous_amount,
+           coalesce(sum(later.amount), 0) AS current_amount,
+           coalesce(sum(earlier.amount) FILTER (later.units IS NULL), 0) AS lost_amount,
+           coalesce(sum(later.amount) FILTER (earlier.units IS NULL), 0) AS gained_amount,
+           coalesce(sum(later.units * earlier.amount / earlier.units), 0) AS constant_price_amount,
+           constant_price_amount / sum(earlier.amount) FILTER (later.units > 0) AS volume_index,
+           sum(later.amount) FILTER (earlier.units > 0) / constant_price_amount AS price_index
+    FROM later FULL JOIN earlier USING (month_start, country, stock_code)
+    WHERE month_start > (SELECT min(month_start) FROM later)
+      AND month_start <= (SELECT max(month_start) FROM later)
+    GROUP BY month_start, country
+"""
+
+
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation line with the purchase that it most likely takes back."""
     return cancellations.match_cancellations(read_table(spark, data_dir, "invoice_lines"))

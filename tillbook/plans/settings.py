@@ -18,3 +18,9 @@ DELIVERY_DATE = date(2011, 1, 25)
 # Models learn from what happened before these dates and are judged on what followed.
 MODEL_CUTOFF = date(2011, 1, 31)
 FORECAST_START = date(2011, 2, 14)
+
+# Customers who have not traded since this date lose their ids.
+RETENTION_CUTOFF = date(2011, 1, 31)
+
+# How some tills spell a time. Where both fit equally well, the month comes first.
+DATE_FORMATS = ("M/d/yyyy H:mm", "d/M/yyyy H:mm")

@@ -8,7 +8,7 @@ from tillbook.plans import sql_terms
 from tillbook.plans.sql_terms import DAILY_MART, LANDED, SALES, TYPED, sales
 from tillbook.sources.tables import stream_table, table_path
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import loading, marts, products, quality, visits
+from tillbook.streaming import loading, marts, products, quality, visits, watch
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each code's latest description current from arriving raw lines."""
     lines, warehouse = stream_table(spark, data_dir, "invoice_lines"), Warehouse.scratch(spark)
     products.start_product_master(lines, warehouse).awaitTermination()
-    return products.current_products_table(warehouse).read().drop("shard")
+    return products.current_products(warehouse)
 
 
 STREAM_PRODUCT_MASTER_SQL = f"""
@@ -100,3 +100,11 @@ STREAM_CUSTOMER_VISITS_SQL = f"""
            sum(sales_amount) AS total_amount
     FROM numbered GROUP BY customer_id, visit
 """
+
+
+def stream_load_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which arriving daily files were called for once, repeatedly, too early or never."""
+    arriving = [stream_table(spark, data_dir, name) for name in ("landing_files", "load_requests")]
+    warehouse = Warehouse.scratch(spark)
+    watch.start_load_watch(*arriving, warehouse).awaitTermination()
+    return watch.file_statuses(warehouse)

@@ -7,16 +7,18 @@ Appends and rewrites therefore take three steps, all inside the table's folder:
 2. A note in ``_changes/pending`` declares them complete.
 3. They are put in place by steps that can be repeated, and the note moves to ``_changes/applied``.
 
-A stop before step 2 changes nothing, and ``recover`` finishes one after it. A table is meant to
-have one writer at a time.
+A stop before step 2 changes nothing, and ``recover`` finishes one after it. A change can take
+another table's along, by making that one's note pending in its own step 3. A table is meant to have
+one writer at a time.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -89,18 +91,43 @@ class PartitionedTable:
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.has_applied(change_id):
-            self._change(rows, change_id, log=log)
+            with self._staged(rows, log=log) as note_path:
+                self._commit(note_path, change_id)
         note = json.loads(self._files.read_text(f"{self._applied}/{change_id}"))
         return Written(note["row_count"], self._typed(note["partitions"]))
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Iterable[Partition], along: "Rewrite | None" = None
+    ) -> None:
         """Take out what ``partitions`` hold and add ``rows``, wherever they fall, as one change.
 
-        This suits rows that derive from those partitions, which a rerun could not get back.
+        This suits rows that derive from those partitions, which a rerun could not get back. A
+        rewrite of another table that goes ``along`` happens exactly if this one does. After a stop,
+        recover this table and then that one.
+        """
+        if along is None:
+            with self._staged(rows, partitions) as note_path:
+                self._commit(note_path)
+            return
+        with along.table._staged(along.rows, along.partitions) as other_note:
+            handover = [other_note, along.table._pending_path(uuid.uuid4().hex)]
+            with self._staged(rows, partitions, handover=handover) as note_path:
+                self._commit(note_path)
+            along.table.recover()
+
+    def refill(self, rows: DataFrame, log: DataFrame | None = None) -> None:
+        """Make ``rows`` all that the table holds, and ``log`` its whole log.
+
+        Spark swaps no partition before it has written all, so a failed write leaves the old rows.
         """
         self.recover()
-        replaces = sorted(set(map(str, partitions)) & set(map(str, self.partitions())))
-        self._change(rows, uuid.uuid4().hex, replaces)
+        self.overwrite(rows, self.partitions())
+        if log is not None:
+            self.replace_log(log)
+
+    def replace_log(self, log: DataFrame) -> None:
+        """Start the log anew with these entries."""
+        log.write.parquet(f"{self.location}/{_LOG}", mode="overwrite")
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace the partitions of ``rows``, and empty those of ``partitions`` that get none.
@@ -131,13 +158,18 @@ class PartitionedTable:
             self._files.make_folder(self._applied)
             self._files.move(f"{self._pending}/{change_id}", f"{self._applied}/{change_id}")
 
-    def _change(
+    @contextmanager
+    def _staged(
         self,
         rows: DataFrame,
-        change_id: str,
-        replaces: Sequence[str] = (),
+        partitions: Iterable[Partition] = (),
         log: DataFrame | None = None,
-    ) -> None:
+        handover: list[str] | None = None,
+    ) -> Iterator[str]:
+        """Step 1. The block gets the note's path, and must see the change through."""
+        self.recover()
+        named = set(map(str, partitions))
+        replaces = sorted(named.intersection(map(str, self.partitions()))) if named else []
         staged = self._files.new_folder(f"{self.location}/_changes", "staged")
         try:
             written = self._write(self._arranged(rows), staged.path, "append")
@@ -146,14 +178,21 @@ class PartitionedTable:
         except Exception:
             staged.remove()
             raise
-        note = {**written, "staged": staged.path.rpartition("/")[2], "replaces": replaces}
+        name = staged.path.rpartition("/")[2]
+        note = {**written, "staged": name, "replaces": replaces, "handover": handover}
         self._files.write_text(f"{staged.path}/_note", json.dumps(note))
-        self._files.make_folder(self._pending)
-        self._files.move(f"{staged.path}/_note", f"{self._pending}/{change_id}")
-        self.recover()
+        yield f"{staged.path}/_note"
         staged.remove()
         logger.info("wrote %d rows to %s", written["row_count"], self.name)
 
+    def _commit(self, note_path: str, change_id: str | None = None) -> None:
+        self._files.move(note_path, self._pending_path(change_id or uuid.uuid4().hex))
+        self.recover()
+
+    def _pending_path(self, change_id: str) -> str:
+        self._files.make_folder(self._pending)
+        return f"{self._pending}/{change_id}"
+
     def _put_in_place(self, note: dict) -> None:
         """Spark overwrites the replaced partitions; all other staged files only have to move."""
         staged = f"{self.location}/_changes/{note['staged']}"
@@ -170,6 +209,8 @@ class PartitionedTable:
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             list(pool.map(move, [_LOG, *map(self._folder, filled - replaced)]))
         self._register(filled)
+        if handover := note.get("handover"):
+            self._files.move(*handover)
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> dict:
         """Write partition folders; returns their ``row_count`` and the ``partitions`` as text."""
@@ -233,6 +274,14 @@ class PartitionedTable:
             self.spark.catalog.recoverPartitions(self.name)
 
 
+class Rewrite(NamedTuple):
+    """The arguments of a rewrite that goes along with another."""
+
+    table: PartitionedTable
+    rows: DataFrame
+    partitions: Iterable[Partition]
+
+
 def _checked_id(change_id: str) -> str:
     if not re.fullmatch(r"\w[\w.-]*", change_id):
         raise ValueError(f"a change id holds letters, digits, dots and dashes, not {change_id!r}")

@@ -1,5 +1,6 @@
 """A namespace in Spark's catalog together with the folder that holds its tables."""
 
+import atexit
 import re
 import uuid
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.filesystem import FileSystem
 from tillbook.functions.sql_text import sql_string
-from tillbook.schema import FACT_SCHEMA
+from tillbook.schema import DELIVERED_LINES_SCHEMA, FACT_SCHEMA
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.storage import scratch_folder
 
@@ -47,7 +48,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse for trial runs, which lasts until the application ends."""
-        return cls.open(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid.uuid4().hex}")
+        trial = cls.open(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid.uuid4().hex}")
+        atexit.register(_forget_trial, spark, trial.namespace)
+        return trial
 
     def table(self, name: str, schema: str, partition_column: str) -> PartitionedTable:
         """Any partitioned table."""
@@ -58,6 +61,10 @@ class Warehouse:
         """The cleaned invoice lines, partitioned by their UTC day."""
         return self.table(name, f"{FACT_SCHEMA}, invoice_date date", "invoice_date")
 
+    def quarantine_table(self, name: str = "quarantine") -> PartitionedTable:
+        """Raw lines that could not be loaded, each with its ``reason``, by their file's date."""
+        return self.table(name, f"{DELIVERED_LINES_SCHEMA}, reason string", "file_date")
+
     def daily_summary_table(self, name: str = "daily_summary") -> PartitionedTable:
         """The day-by-country mart in stored form."""
         return self.table(name, DAILY_SUMMARY_SCHEMA, "invoice_date")
@@ -78,3 +85,10 @@ class Warehouse:
         location = sql_string(FileSystem(self.spark, path).qualified(path))
         self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION {location}")
         return table
+
+
+def _forget_trial(spark: SparkSession, namespace: str) -> None:
+    """Take a namespace of this run out of a lasting metastore, if the session is still there."""
+    is_running = spark.sparkContext._jsc is not None
+    if is_running and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")

@@ -1,9 +1,8 @@
 """Start a stream whose batches each change stored tables.
 
 No input is dropped for being late, so there is no watermark that would let Spark forget state.
-State that grows with the input is therefore kept in partitioned tables, of which a batch reads
-only the partitions it touches. Spark's state store holds only what the calendar or the catalogue
-bounds.
+State therefore never lies on the heap. It is kept in RocksDB, or in partitioned tables of which a
+batch reads only the partitions it touches.
 """
 
 from collections.abc import Callable
@@ -13,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_batches(
     stream: DataFrame,
@@ -33,10 +35,17 @@ def start_batches(
         apply(batch, f"{name}-{stream_id}-{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    settings = stream.sparkSession.conf
+    earlier = settings.get(_STATE_STORE)
+    settings.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        settings.set(_STATE_STORE, earlier)

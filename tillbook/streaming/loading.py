@@ -8,30 +8,32 @@ from tillbook.jobs.loading import load_files
 from tillbook.operators.frames import distinct_days
 from tillbook.operators.skew import Lookup
 from tillbook.schema import DELIVERED_LINES_SCHEMA
-from tillbook.sources.files import Files, is_archive
-from tillbook.sources.landing import ShopFolders, shop_files, stream_shop_files
+from tillbook.sources.files import Files
+from tillbook.sources.landing import Landing, ShopFolders, Source, stream_shop_files
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.batches import start_batches
 
 
 def start_file_loader(
-    source: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+    source: Source,
+    warehouse: Warehouse,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append each arriving daily file to the fact table; the load history records rejected ones."""
-    spark, fact = warehouse.spark, warehouse.fact_table()
+    """Append each arriving daily file to the fact table; the load history records rejected ones.
+
+    A batch opens its own files and lists nothing.
+    """
+    fact, date_formats = warehouse.fact_table(), Landing.of(source).date_formats
+    arriving = stream_shop_files(warehouse.spark, source, files_per_batch)
 
     def load(batch: DataFrame, change_id: str) -> None:
-        if fact.has_applied(change_id):
-            return
-        if is_archive(source):
-            zone = ShopFolders.of(Files.in_archive(batch))
-        else:
-            zone = ShopFolders.of(shop_files(spark, source)).only(batch)
-        load_files(zone, fact, change_id)
-
-    files = stream_shop_files(spark, source, files_per_batch)
-    return start_batches(files, warehouse, "file_loader", load, every)
+        if not fact.has_applied(change_id):
+            files = Files(batch, arriving.root) if arriving.root else Files.in_archive(batch)
+            load_files(ShopFolders.of(files), fact, change_id, date_formats)
+
+    return start_batches(arriving.rows, warehouse, "file_loader", load, every)
 
 
 def first_deliveries_table(warehouse: Warehouse) -> PartitionedTable:

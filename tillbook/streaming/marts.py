@@ -1,8 +1,8 @@
 """Keep the day-by-country mart current from arriving raw lines.
 
-Exact distinct counts need every invoice and customer seen so far, however old the day. They are
-kept in a table of invoice totals, far smaller than the lines, and a batch computes just the days
-that it touches from there.
+Exact distinct counts need every invoice and customer seen so far, however old the day. Spark keeps
+them in its state store on disk and looks up just those of a batch. Each first sighting adds one to
+its count, and each sale adds to the sums, so no day is ever aggregated again.
 """
 
 from pyspark.sql import DataFrame
@@ -10,34 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleaning import positive_sales
-from tillbook.operators.marts import daily_summary
+from tillbook.operators.frames import union_batches
 from tillbook.operators.validation import loadable_rows
 from tillbook.sources.warehouse import Warehouse
+from tillbook.storage import checkpoint_measuring
 from tillbook.streaming.batches import start_batches
 
 MART_NAME = "live_daily_summary"
 
-_INVOICE = ("invoice_date", "country", "invoice_no", "customer_id")
-_INVOICES_SCHEMA = (
-    "country string, invoice_no string, customer_id string, quantity decimal(30, 0),"
-    " sales_amount double, invoice_date date"
-)
+_GROUP = ["invoice_date", "country"]
 
 
 def start_daily_summary(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Rewrite the days of the table ``live_daily_summary`` on which arriving sales fall."""
-    invoices = warehouse.table("live_invoices", _INVOICES_SCHEMA, "invoice_date")
+    """Upsert the rows of ``live_daily_summary`` that each batch changes.
+
+    They come as totals, so a repeated batch does no harm.
+    """
     mart = warehouse.daily_summary_table(MART_NAME)
 
-    def update(batch: DataFrame, change_id: str) -> None:
-        totals = batch.groupBy(*_INVOICE).agg(
-            F.sum(F.col("quantity").cast("decimal(20, 0)")).alias("quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
+    def upsert(batch: DataFrame, _: str) -> None:
+        changed, touched = checkpoint_measuring(
+            batch, days=F.collect_set(F.col("invoice_date").cast("string"))
         )
-        days = invoices.append(totals, change_id).partitions
-        mart.overwrite(daily_summary(invoices.read(days)))
-
-    sales = positive_sales(loadable_rows(lines)).select(*_INVOICE, "quantity", "sales_amount")
-    return start_batches(sales, warehouse, "daily_summary", update, every)
+        mart.recover()
+        unchanged = mart.read(touched["days"]).join(changed, _GROUP, "anti")
+        mart.rewrite(unchanged.unionByName(changed), touched["days"])
+
+    totals = _running_totals(positive_sales(loadable_rows(lines)))
+    return start_batches(totals, warehouse, MART_NAME, upsert, every, "update")
+
+
+def _running_totals(sales: DataFrame) -> DataFrame:
+    sightings = sales.unpivot(_GROUP, ["invoice_no", "customer_id"], "kind", "value")
+    first_sightings = sightings.where(F.isnotnull("value")).dropDuplicates()
+    amounts = sales.select(*_GROUP, "sales_amount", F.col("quantity").cast("decimal(20, 0)"))
+    return (
+        union_batches(amounts, first_sightings)
+        .groupBy(*_GROUP)
+        .agg(
+            F.sum("sales_amount").alias("total_sales_amount"),
+            F.sum("quantity").try_cast("bigint").alias("total_quantity"),
+            F.count_if(F.col("kind") == "invoice_no").alias("transaction_count"),
+            F.count_if(F.col("kind") == "customer_id").alias("unique_customers"),
+        )
+    )

@@ -5,56 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleaning import drop_undated
-from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.totals import TotalsTable
 from tillbook.sources.warehouse import Warehouse
-from tillbook.storage import checkpoint_measuring
 from tillbook.streaming.batches import start_batches
 
-# Part of the stored layout: changing it means building the table anew.
-SHARDS = 16
-
 _SCHEMA = (
-    "stock_code string, description string, first_seen timestamp, last_seen timestamp,"
-    " line_count bigint, shard int"
+    "stock_code string, naming struct<named_at: timestamp, description: string>,"
+    " first_seen timestamp, last_seen timestamp, line_count bigint"
 )
 
 
-def current_products_table(warehouse: Warehouse) -> PartitionedTable:
-    """One row per stock code, sharded by a hash of the code."""
-    return warehouse.table("current_products", _SCHEMA, "shard")
-
-
-def latest_products(lines: DataFrame) -> DataFrame:
+def current_products(warehouse: Warehouse) -> DataFrame:
     """Each code's newest description, first and last time and number of dated lines.
 
     Newest goes by the line's own time, so a late line cannot bring an old name back.
     """
-    naming = F.when(F.isnotnull("description"), F.struct("invoice_ts", "description"))
-    return (
-        drop_undated(lines.where(F.isnotnull("stock_code")))
-        .groupBy("stock_code")
-        .agg(
-            F.max(naming)["description"].alias("description"),
-            F.min("invoice_ts").alias("first_seen"),
-            F.max("invoice_ts").alias("last_seen"),
-            F.count("*").alias("line_count"),
-        )
-    )
+    products = _products(warehouse).read()
+    return products.select("stock_code", "naming.description", *products.columns[2:])
 
 
 def start_product_master(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the codes that each batch changes. They come as totals, so a repeat does no harm."""
-    table = current_products_table(warehouse)
-    shard = F.pmod(F.xxhash64("stock_code"), SHARDS).cast("int")
-
-    def upsert(batch: DataFrame, _: str) -> None:
-        changed, touched = checkpoint_measuring(
-            batch.withColumn("shard", shard), shards=F.collect_set("shard")
-        )
-        table.recover()
-        unchanged = table.read(touched["shards"]).join(changed, "stock_code", "anti")
-        table.rewrite(unchanged.unionByName(changed), touched["shards"])
-
-    return start_batches(latest_products(lines), warehouse, "products", upsert, every, "update")
+    """Upsert the codes of each batch. The table is the only state, and a batch only adds to it."""
+    sightings = drop_undated(lines.where(F.isnotnull("stock_code"))).selectExpr(
+        "stock_code",
+        "if(description IS NULL, NULL, struct(invoice_ts AS named_at, description)) AS naming",
+        "invoice_ts AS first_seen",
+        "invoice_ts AS last_seen",
+        "1L AS line_count",
+    )
+    return start_batches(sightings, warehouse, "live_products", _products(warehouse).add, every)
+
+
+def _products(warehouse: Warehouse) -> TotalsTable:
+    return TotalsTable.open(warehouse, "live_products", _SCHEMA, _merged)
+
+
+def _merged(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("stock_code").agg(
+        F.max("naming").alias("naming"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("line_count").alias("line_count"),
+    )
