@@ -4,24 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Lookup, join_each
-from tillbook.storage import checkpoint_as_table, checkpoint_measuring
+from tillbook.storage import Keep, checkpoint_as_table, checkpoint_measuring, table_of_about
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Keep = checkpoint_as_table) -> DataFrame:
     """Give each ``node`` that a two-column table links to another the label of its ``component``.
 
     In every step each node merges into the neighbour, or itself, that a hash puts first. A step
     removes a constant share of the nodes on average, so long chains take logarithmically many.
+    ``keep`` stores the distinct links.
     """
-    edges, edge_count = _stored_edges(links)
+    edges, edge_count = _stored_edges(links, keep)
     if not edge_count:
         return edges.toDF("node", "component")
     steps = []
     while edge_count:
-        merges = Lookup.of(_merges(edges, seed=len(steps)), "node")
+        keep = table_of_about(edge_count)
+        merges = Lookup.of(_merges(edges, seed=len(steps)), "node", keep=keep)
         steps.append(merges)
         ends = [_renamed(merges, end, f"new_{end}") for end in ("a", "b")]
-        edges, edge_count = _stored_edges(join_each(edges, ends).select("new_a", "new_b"))
+        edges, edge_count = _stored_edges(join_each(edges, ends).select("new_a", "new_b"), keep)
 
     labels = steps.pop()
     for merges in reversed(steps):
@@ -29,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
+def _stored_edges(links: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
     edges = links.toDF("a", "b").where("a <> b")
     ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    stored, measured = checkpoint_measuring(ordered.distinct(), checkpoint_as_table, n=F.count("*"))
+    stored, measured = checkpoint_measuring(ordered.distinct(), keep, n=F.count("*"))
     return stored, measured["n"]
 
 
@@ -51,7 +53,7 @@ def _followed(merges: Lookup, later: Lookup) -> Lookup:
     """Where the nodes of one step end up, given the labels of the steps after it."""
     joined = _renamed(later, "component", "final").join_to(merges.rows, "left")
     label = F.coalesce("final", "component").alias("component")
-    return Lookup.of(joined.select("node", label), "node")
+    return Lookup.of(joined.select("node", label), "node", keep=table_of_about(merges.row_count))
 
 
 def _renamed(merges: Lookup, node: str, component: str) -> Lookup:

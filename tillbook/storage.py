@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.filesystem import FileSystem, OwnFolder
+from tillbook.session import task_count
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +54,11 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def table_of_about(row_count: int) -> Keep:
+    """``checkpoint_as_table`` for work on about so many rows, in no more files than they need."""
+    return lambda rows: checkpoint_as_table(rows.coalesce(task_count(rows.sparkSession, row_count)))
+
+
 def checkpoint_measuring(
     rows: DataFrame, keep: Keep = checkpoint, /, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
