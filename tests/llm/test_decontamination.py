@@ -79,6 +79,12 @@ def test_odd_rows_and_an_item_that_most_documents_hold(spark):
     assert_same_rows(kept, docs.where("doc_id IN (52, 53, 54)"))
 
 
+def test_a_part_of_an_item_stays_rare_however_often_it_is_copied(spark):
+    rows = [(n, within(" ".join(words(1, 60)[:14]), 2 * n + 10)) for n in range(100)]
+    items = documents(spark, [(1, prose(1, 60))], ITEMS)
+    assert decontamination.benchmark_matches(documents(spark, rows), items).count() == len(rows)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c")]), ([(1, "a b c")], [])])
 def test_an_empty_table_on_either_side_drops_nothing(spark, rows, items):
     docs = documents(spark, rows)

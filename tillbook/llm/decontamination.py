@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import id_and_text, stored_lookup, without_ids
-from tillbook.llm.tally import slots, tally
 from tillbook.llm.words import chunks, distinct, long_lists, ngrams, plain, split_words
 from tillbook.operators.skew import Lookup
 from tillbook.storage import checkpoint_as_table
@@ -22,6 +21,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # A passage is aligned if it has so many of an item's rare seeds, or else all of them.
 _SEEDS_PER_PASSAGE = 2
 _TIMES_THE_MEDIAN = 2
+_ALWAYS_RARE = 10
+_FILTER_BITS_PER_SEED = 1024
+_MAX_FILTER_BITS = 1 << 29
 _KEY = "struct<id: long, text_hash: int>"
 
 
@@ -39,17 +41,19 @@ def benchmark_matches(
     ``end_word`` the number of the document's words up to its end. A pair is a leak from
     ``min_similarity`` on, or if it scores as much as ``sure_words`` words in a row.
 
-    A seed is rare if at most ``rare_share`` of all documents hold it, or at most twice as many as
-    hold its item's median seed. So an item is found however often it has leaked. Items of fewer
-    than ``seed_words`` words match only a document of just those words. Null and blank texts match
-    nothing. Rows that share an id, even a null one, are one document or item with its best score.
+    A seed is counted by its distinct contexts in the corpus, the words on either side, so a leak
+    stays rare however often it is copied. It is rare with at most ``rare_share`` contexts for each
+    document, or at most twice as many as its item's median seed has.
+
+    Items of fewer than ``seed_words`` words match only a document of just those words. Null and
+    blank texts match nothing. Rows that share an id, even a null one, count with their best score.
     """
     texts = id_and_text(docs).select(_key("doc_id").alias("doc"), "text")
     item_texts = id_and_text(items, id_column="item_id").distinct()
     item_texts = item_texts.select(_key("item_id").alias("item"), "text")
     known = stored_lookup(_described_items(item_texts, seed_words), "item")
-    hits = checkpoint_as_table(_hits(texts, item_texts, seed_words))
-    seeds = _rare_seeds(known.rows, hits, max(rare_share * texts.count(), _TIMES_THE_MEDIAN))
+    hits = checkpoint_as_table(_hits(texts, _seed_filter(known.rows), seed_words))
+    seeds = _rare_seeds(known.rows, hits, max(rare_share * texts.count(), _ALWAYS_RARE))
     passages = _passages(_windows(seeds.join_to(hits)).join_to(texts))
     aligned = _aligned(known.selecting("item", "words").join_to(checkpoint_as_table(passages)))
 
@@ -126,43 +130,52 @@ def _described_items(items: DataFrame, seed_words: int) -> DataFrame:
     return items.mapInArrow(describe, f"item {_KEY}, words array<long>, seeds array<long>")
 
 
-def _hits(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """Each ``position`` at which a document may have a ``seed``.
-
-    A filter of fixed size lets all the items' n-grams through, and few others.
-    """
+def _seed_filter(items: DataFrame) -> np.ndarray:
+    """A bit for each value of a hash's low bits, set for the seeds'. It is at most 64 MB."""
+    seeds = items.select(F.explode("seeds").alias("seed"))
+    wanted = _FILTER_BITS_PER_SEED << seeds.count().bit_length()
+    bits = np.zeros(min(wanted, _MAX_FILTER_BITS) // 64, np.int64)
+    place = F.pmod(F.shiftright("seed", 6), len(bits))
+    filled = seeds.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow()
+    bits[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bits
 
-    def grams_of(batch: pa.Array) -> list[np.ndarray]:
-        return [ngrams(hashes, seed_words) for hashes in _words(batch)]
 
-    may_be_seed = texts.sparkSession.sparkContext.broadcast(tally(items, grams_of) > 0)
+def _hits(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -> DataFrame:
+    """Each ``position`` at which a document may have a ``seed``, and a hash of its ``context``."""
+    shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for chunk in chunks(batches):
-            by_text = grams_of(chunk["text"])
-            grams, starts = np.concatenate(by_text), np.cumsum([0, *map(len, by_text)])
-            places = np.flatnonzero(may_be_seed.value[slots(grams)])
+            by_text = [ngrams(hashes, seed_words) for hashes in _words(chunk["text"])]
+            grams = np.concatenate(by_text).view(np.int64)
+            starts = np.cumsum([0, *map(len, by_text)])
+            places = np.flatnonzero(bits[(grams >> 6) & (len(bits) - 1)] >> (grams & 63) & 1)
             rows = np.searchsorted(starts, places, side="right") - 1
+            before = grams[np.maximum(places - 1, starts[rows])]
+            after = grams[np.minimum(places + 1, starts[rows + 1] - 1)]
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(rows),
-                    "seed": grams[places].view(np.int64),
+                    "seed": grams[places],
                     "position": places - starts[rows],
+                    "context": (before + after).astype(np.int32),
                 }
             )
 
-    return texts.mapInArrow(find, f"doc {_KEY}, seed long, position long")
+    return texts.mapInArrow(find, f"doc {_KEY}, seed long, position long, context int")
 
 
 def _rare_seeds(items: DataFrame, hits: DataFrame, rare_count: float) -> Lookup:
     seeds = items.select("item", F.size("words").alias("length"), F.explode("seeds").alias("seed"))
-    holders = hits.groupBy("seed").agg(F.count_distinct("doc").alias("holders"))
-    counted = seeds.join(holders, "seed", "left").fillna(0, ["holders"])
+    contexts = hits.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
+    counted = seeds.join(contexts, "seed", "left").fillna(0, ["contexts"])
     of_item = Window.partitionBy("item")
-    limit = F.greatest(F.lit(rare_count), _TIMES_THE_MEDIAN * F.median("holders").over(of_item))
+    limit = F.greatest(F.lit(rare_count), _TIMES_THE_MEDIAN * F.median("contexts").over(of_item))
     needed = F.least(F.count("*").over(of_item), F.lit(_SEEDS_PER_PASSAGE))
-    rare = counted.withColumn("most", limit).where("holders <= most").withColumn("needed", needed)
-    return stored_lookup(rare.where("holders > 0").drop("holders", "most"), "seed")
+    rare = counted.withColumn("most", limit).where("contexts <= most").withColumn("needed", needed)
+    return stored_lookup(rare.where("contexts > 0").drop("contexts", "most"), "seed")
 
 
 def _windows(hits: DataFrame) -> Lookup:
