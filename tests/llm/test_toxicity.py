@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, words
 from tillbook.llm import toxicity
 from tillbook.llm.documents import read_corpus_table
 from tillbook.llm.linear import Sparse
@@ -15,7 +15,8 @@ from tillbook.llm.linear import Sparse
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
 # These abusive words are made up for the test.
-INSULTS, THREATS = ["zorfwit", "zorfhead", "quuxling"], ["vrawl", "wyrmax"]
+INSULTS = ["zorfwit", "quuxling"] * 10 + [f"zorf{ending}" for ending in words(0, 20, "klmnop")]
+THREATS = ["vrawl", "wyrmax"]
 
 
 def labelled_rows(count):

@@ -19,7 +19,7 @@ from tillbook.llm.linear import Sparse, fit_logistic, sigmoid
 from tillbook.llm.words import Words, chunks, distinct, plain, split_words
 from tillbook.storage import checkpoint_as_table
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6, 7)
 _MIN_EVIDENCE = 2.0
 _FREE_VARIANCE = 100.0
 
