@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.comparing import assert_same_rows, table_rows
@@ -26,6 +27,12 @@ def counts_by_encoding(vocabulary, rows):
     return [(doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in rows]
 
 
+def counts_with_the_models(vocabulary, rows):
+    model = SentencePieceProcessor(model_proto=vocabulary.model)
+    counts = zip(counts_by_encoding(vocabulary, rows), rows)
+    return [(*unigram, len(model.encode(text or ""))) for unigram, (_, text) in counts]
+
+
 @pytest.fixture(scope="module")
 def public_vocabulary():
     return Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
@@ -41,7 +48,8 @@ def test_ties_and_unknown_characters_go_as_in_the_tokenizer(byte_fallback):
         vocabulary = Vocabulary(scores, byte_fallback)
         rows = [(n, "".join(dice.choices("aaabbbéé ▁\n😀", k=n))) for n in range(40)]
         counter = PieceCounter(vocabulary)
-        assert [(n, counter.count(text)) for n, text in rows] == counts_by_encoding(vocabulary, rows)
+        counts = [(n, counter.count(text)) for n, text in rows]
+        assert counts == counts_by_encoding(vocabulary, rows)
 
 
 def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_pieces():
@@ -52,15 +60,15 @@ def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_pieces():
 def test_odd_rows(spark, public_vocabulary):
     texts = [None, "", " ", "  two  spaces ", "tab\tand\nline", "漢字 😀 \x00", "unbroken" * 30_000]
     rows = [*enumerate(texts), (None, "no id"), (None, "no id")]
-    found = count_tokens(documents(spark, rows), public_vocabulary)
-    assert_same_rows(found, counts_by_encoding(public_vocabulary, rows))
+    found = count_tokens(documents(spark, rows), public_vocabulary, compare=True)
+    assert_same_rows(found, counts_with_the_models(public_vocabulary, rows))
     assert count_tokens(documents(spark, []), public_vocabulary).collect() == []
 
 
 def test_the_query_matches_the_tokenizer(spark, small_dir, public_vocabulary):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(small_dir, "documents")]
     found = queries.document_tokens(spark, small_dir)
-    assert_same_rows(found, counts_by_encoding(public_vocabulary, rows))
+    assert_same_rows(found, counts_with_the_models(public_vocabulary, rows))
 
 
 def test_only_a_unigram_tokenizer_file_is_read(tmp_path):

@@ -77,10 +77,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
-    """Each document's number of unigram tokens. The vocabulary is by default in TOKENIZER_DIR."""
+    """Each document's unigram tokens, and those of the model, by default one in TOKENIZER_DIR."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return token_counts.count_tokens(docs, token_counts.Vocabulary.read(path))
+    return token_counts.count_tokens(docs, token_counts.Vocabulary.read(path), compare=True)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ and its number of pieces to each position. No path is traced back.
 
 import heapq
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import inf
 from operator import itemgetter
@@ -24,8 +25,9 @@ WORD_MARK = "▁"
 
 # An unknown character scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 40
+_LONE_SPACE = re.compile(f" (?<=[^ {WORD_MARK}] )(?=[^ {WORD_MARK}])")
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,12 @@ class Vocabulary:
     """The ``scores`` of the pieces that text can spell.
 
     With ``byte_fallback`` an unknown character is a token per UTF-8 byte. Without, a run of them
-    is one token.
+    is one token. ``model`` is the SentencePiece model that the pieces come from, if any.
     """
 
     scores: dict[str, float]
     byte_fallback: bool
+    model: bytes | None = None
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -52,13 +55,14 @@ class Vocabulary:
         ids = range(model.get_piece_size())
         spelt = [i for i in ids if not any(test(i) for test in unspelt)]
         scores = {model.id_to_piece(i): model.get_score(i) for i in spelt}
-        return cls(scores, any(map(model.is_byte, ids)))
+        return cls(scores, any(map(model.is_byte, ids)), model.serialized_model_proto())
 
 
-class PieceCounter(dict):
-    """Counts the tokens of texts, and remembers those of a bounded number of words."""
+class PieceCounter:
+    """Counts the pieces of the best-scoring way to spell each word of a text."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._words = _WordCounts(lambda word: self._viterbi(WORD_MARK + word))
         self._byte_fallback = vocabulary.byte_fallback
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
@@ -71,16 +75,7 @@ class PieceCounter(dict):
         """Each space is a word mark and begins a word, and so does the start of the text."""
         if not text:
             return 0
-        words = text.replace(WORD_MARK, " ").removeprefix(" ").split(" ")
-        return sum(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> int:
-        pieces = self._viterbi(WORD_MARK + word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = pieces
-        return pieces
+        return self._words.total(text.replace(WORD_MARK, " ").removeprefix(" ").split(" "))
 
     def _viterbi(self, word: str) -> int:
         """Entry i is about the best path through character i; the last entry is the empty path.
@@ -111,16 +106,50 @@ class PieceCounter(dict):
                 yield end, (1, self._unknown_score, tokens)
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, compare: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``n_tokens`` of its whole text.
 
     The text is not normalized, and no special token is added. A null or empty text has 0 tokens.
+    ``compare`` adds ``n_model_tokens``, what the vocabulary's SentencePiece model itself counts.
+    That differs if the model normalizes, or joins its pieces by BPE merges and not by their scores.
     """
+    if compare and vocabulary.model is None:
+        raise ValueError("only a vocabulary from a SentencePiece model can be compared with it")
+    names = ["n_tokens", "n_model_tokens"] if compare else ["n_tokens"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(vocabulary)
+        counters = [PieceCounter(vocabulary).count]
+        if compare:
+            counters.append(_model_counter(vocabulary.model))
         for chunk in chunks(batches):
-            counts = pa.array(map(counter.count, chunk["text"].to_pylist()), pa.int64())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": counts})
+            texts = chunk["text"].to_pylist()
+            counts = [pa.array(map(counter, texts), pa.int64()) for counter in counters]
+            yield pa.record_batch([chunk["doc_id"], *counts], ["doc_id", *names])
+
+    schema = ", ".join(f"{name} long" for name in ["doc_id", *names])
+    return id_and_text(docs).mapInArrow(count, schema)
+
+
+class _WordCounts(dict):
+    """Counts each word once, as long as no more than a bounded number must be remembered."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def total(self, words: Iterable[str]) -> int:
+        return sum(map(self.__getitem__, words))
+
+    def __missing__(self, word: str) -> int:
+        pieces = self._count(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = pieces
+        return pieces
+
 
-    return id_and_text(docs).mapInArrow(count, "doc_id long, n_tokens long")
+def _model_counter(serialized: bytes) -> Callable[[str], int]:
+    """No piece reaches across a lone space, and the model puts one before what it encodes."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+    words = _WordCounts(lambda word: len(model.encode(word)))
+    return lambda text: words.total(_LONE_SPACE.split(text))
