@@ -50,19 +50,27 @@ RULES = (
 )
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def trigram_index(docs: DataFrame) -> DataFrame:
+    """All distinct postings in trigram order, to be stored where rules change more than texts."""
+    return postings(_keyed(docs), "key").distinct().orderBy("trigram")
+
+
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and its ``spans`` of ``(kind, start, end)``.
 
     Spans count code points from 0, exclude their end, and are ordered by start and then by rule.
     Those of different rules may overlap. A null or empty text has none. Rows with a null or
     repeated id get the spans of their own text.
+
+    Without a stored ``trigram_index`` of ``docs``, the rules' postings are made on the way.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    texts = id_and_text(docs).select(key, "text")
+    texts = _keyed(docs)
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     marked = texts
     if queries:
-        found = candidates(postings(texts, "key"), "key", queries)
+        found = candidates(postings(texts, "key") if index is None else index, "key", queries)
         how = "inner" if len(queries) == len(rules) else "left"
         marked = stored_lookup(found, "key").join_to(texts, how)
 
@@ -82,6 +90,12 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return joined.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``key`` that tells it apart even under a null or repeated id."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    return id_and_text(docs).select(key, "text")
+
+
 def _matches(rule: Rule) -> Column:
     """For each match, its ``length``, the ``gap`` before it and whether it ``counts``."""
     pattern = F.lit(rule.pattern)

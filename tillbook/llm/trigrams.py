@@ -11,7 +11,7 @@ from re import _parser as syntax
 from re import error as PatternError
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_SPELLINGS = 16
@@ -79,7 +79,8 @@ def candidates(index: DataFrame, key: str, queries: Mapping[str, Query]) -> Data
     }
     names = F.array(*(F.when(query.holds(has), name) for name, query in queries.items()))
     return (
-        index.join(F.broadcast(bits), "trigram")
+        index.where(F.col("trigram").isin(wanted))
+        .join(F.broadcast(bits), "trigram")
         .groupBy(key)
         .agg(*masks)
         .select(key, F.array_compact(names).alias("candidate_for"))
