@@ -19,7 +19,8 @@ def score_by_table(item, passage):
     for word in item:
         above, row = table[-1], [0]
         for n, other in enumerate(passage):
-            row.append(max(0, above[n] + (2 if word == other else -1), above[n + 1] - 1, row[n] - 1))
+            paired = above[n] + (2 if word == other else -1)
+            row.append(max(0, paired, above[n + 1] - 1, row[n] - 1))
         table.append(row)
     return max(map(max, table))
 

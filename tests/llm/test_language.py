@@ -9,13 +9,20 @@ from tests.llm.corpus import by_id, documents, prose
 from tillbook.llm import language, queries
 
 # Invented languages: those of one family differ in a single letter.
-LETTERS = {"da": "abcdeæ", "no": "abcdeø", "sv": "abcdeä", "es": "lmnopñ", "pt": "lmnopã", "xx": "αβγ"}
+LETTERS = {
+    "da": "abcdeæ",
+    "no": "abcdeø",
+    "sv": "abcdeä",
+    "es": "lmnopñ",
+    "pt": "lmnopã",
+    "xx": "αβγ",
+}
 SCHEMA = "doc_id long, text string, lang string"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 40, letters), lang) for lang, letters in LETTERS.items() for n in range(30)]
+    rows = [(n, prose(n, 40, LETTERS[lang]), lang) for lang in LETTERS for n in range(30)]
     rows += [(1, None, "da"), (2, "12 34", "digits"), (None, "abc", None), *[rows[0]] * 50]
     return language.fit_language_model(documents(spark, rows, SCHEMA), examples_per_class=24)
 

@@ -32,14 +32,18 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, mon
     folder = data_folder(spark, tmp_path, clean | toxic | copies | leaks | others, labels)
 
     outputs, store = [], corpus_pipeline.checkpoint_as_table
-    monkeypatch.setattr(
-        corpus_pipeline, "checkpoint_as_table", lambda rows: outputs.append(store(rows)) or outputs[-1]
-    )
+
+    def recording(rows):
+        outputs.append(store(rows))
+        return outputs[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "checkpoint_as_table", recording)
     mix = corpus_pipeline.run(spark, folder).collect()
 
     kept = [dict(output.select("doc_id", "text").collect()) for output in outputs]
     redacted = clean | others | {400: f"{prose(400, 20)} [EMAIL]"}
-    assert kept[:4] == [clean | copies | leaks | others, clean | leaks | others, clean | others, redacted]
+    assert kept[:3] == [clean | copies | leaks | others, clean | leaks | others, clean | others]
+    assert kept[3] == redacted
     assert all(output.dtypes == outputs[0].dtypes for output in outputs[:4])
     assert all(row.text == redacted[row.doc_id] for row in mix)
     visits = Counter(row.source for row in mix)

@@ -25,7 +25,8 @@ def labelled_rows(count):
         insult, threat = dice.random() < 0.1, dice.random() < 0.1
         abuse = [dice.choice(INSULTS)] * insult + [dice.choice(THREATS)] * threat
         text = " ".join([prose(n, dice.randint(5, 200), "abcd"), *abuse])
-        yield (n, text), (n, int(insult), None if n % 9 == 0 else int(threat), int(insult or threat))
+        labels = int(insult), None if n % 9 == 0 else int(threat), int(insult or threat)
+        yield (n, text), (n, *labels)
 
 
 @pytest.fixture(scope="module")

@@ -71,10 +71,10 @@ class MerkleTrees:
 def audit_fixity(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     """A ``finding`` for each file, with both roots, and one for each record that differs.
 
-    A file is ``intact``, ``damaged``, ``missing_file`` or ``extra_file``. In a damaged one, a record
-    of the original is ``altered``, ``missing`` or merely ``moved``, and a record that only the
-    replica has is ``extra``; ``offset``, ``length`` and ``record_id`` say which. Records that are
-    alike are paired off in file order. Two empty collections give no rows.
+    A file is ``intact``, ``damaged``, ``missing_file`` or ``extra_file``. In a damaged one, a
+    record of the original is ``altered``, ``missing`` or merely ``moved``, and a record that only
+    the replica has is ``extra``; ``offset``, ``length`` and ``record_id`` say which. Records that
+    are alike are paired off in file order. Two empty collections give no rows.
     """
     if (original.range_bytes, original.fanout) != (replica.range_bytes, replica.fanout):
         raise ValueError("trees can only be compared if they have the same ranges and fanout")

@@ -54,7 +54,8 @@ class Mix(NamedTuple):
             .sortWithinPartitions("position")
         )
         row = F.col("row").withField("mix_position", F.col("position"))
-        return placed.select(row.withField("mix_epoch", F.col("epoch")).alias("row")).select("row.*")
+        row = row.withField("mix_epoch", F.col("epoch"))
+        return placed.select(row.alias("row")).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -23,7 +23,7 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def tally(texts: DataFrame, hashes_of: Callable[[pa.Array], list[np.ndarray]]) -> np.ndarray:
-    """Count by slot the hashes of every ``text``. A slot never understates any of its hashes.
+    """Count by slot the hashes of every ``text``. Counts are exact up to 16 million.
 
     Each task fills one table, and the tables are added up slice by slice in further tasks.
     """

@@ -47,7 +47,7 @@ def fit_toxicity_chain(
     terms_per_category: int = 4000,
     folds: int = 3,
 ) -> ToxicityChain:
-    """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the texts of ``docs``.
+    """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from ``docs``.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id. Copies of a
     text count once, so none is in two folds, and are positive if any is. A null label leaves the
