@@ -111,7 +111,7 @@ def test_charts_start_on_sunday_and_break_ties_by_name(query):
 
 
 def test_equal_customers_get_equal_scores_and_a_guest_sets_today(query):
-    fact = [sold(0.3, 1, customer_id="a"), sold(9, 3, customer_id="c"), sold(1, 5, customer_id=None)]
+    fact = [sold(0.3, customer_id="a"), sold(9, 3, customer_id="c"), sold(1, 5, customer_id=None)]
     fact += [sold(0.1, customer_id="b"), sold(0.2, customer_id="b", invoice_no="2")]
     assert_same_rows(
         query("customer_rfm", fact_lines=fact),
@@ -124,7 +124,8 @@ def test_a_cohorts_week_ends_on_sunday(query):
     monday = date(2010, 11, 29)
     assert_same_rows(
         query("cohort_retention", fact_lines=[*fact, sold(16, customer_id=None)]),
-        [(monday, 0, 2, 2, 1.0, 5.0), (monday, 1, 2, 1, 0.5, 2.0), (december(6), 0, 1, 1, 1.0, 8.0)],
+        [(monday, 0, 2, 2, 1.0, 5.0), (monday, 1, 2, 1, 0.5, 2.0)]
+        + [(december(6), 0, 1, 1, 1.0, 8.0)],
     )
 
 

@@ -90,7 +90,8 @@ def test_a_small_market_gets_a_forecast_that_even_its_oldest_sale_moves(spark):
 
 
 def test_a_model_is_fitted_on_however_few_examples_of_both_outcomes(spark, caplog):
-    examples = spark.createDataFrame([(0.0, False, 1.0), (1.0, True, 1.0)], ["x", "label", "weight"])
+    rows = [(0.0, False, 1.0), (1.0, True, 1.0)]
+    examples = spark.createDataFrame(rows, ["x", "label", "weight"])
     low, high = rows_of(examples.select(fit_probability(examples, ["x"])))
     assert (0.2,) < low < (0.5,) < high < (0.8,)
     one_sided = fit_probability(examples.where("label"), ["x"])

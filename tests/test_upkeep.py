@@ -109,7 +109,8 @@ def test_members_keep_their_keys_when_more_rows_come(spark, warehouse):
 @pytest.mark.parametrize("chunk_bytes", [9, 10**6])
 def test_erasing_changes_only_the_lapsed_ids(tmp_path, warehouse, monkeypatch, chunk_bytes):
     monkeypatch.setattr(shop_csv, "CHUNK_BYTES", chunk_bytes)
-    stock(warehouse, [sale(customer_id="7"), sale(customer_id="8"), sale("2011-01-31", customer_id="9")])
+    rows = [sale(customer_id="7"), sale(customer_id="8"), sale("2011-01-31", customer_id="9")]
+    stock(warehouse, rows)
     old = b'\xef\xbb\xbf7,CustomerID,Note\r\n7,"07.9","a,\n""7"""\r\n\n1,9\n2,seven\n3\n4,7,x,y'
     files = {
         daily("a"): old,
@@ -138,8 +139,8 @@ def test_erasing_changes_only_the_lapsed_ids(tmp_path, warehouse, monkeypatch, c
 def test_workbooks_are_landed_published_and_profiled(spark, tmp_path):
     lines = [line(), line(), line(invoice_ts="2011-01-02 09:00:00", country=None)]
     books = write_folder(tmp_path, {"_a.xlsx": workbook_of(lines)})
-    folders, period = (f"{tmp_path}/landing", f"{tmp_path}/out"), Period.of("2010-12-01", "2011-02-28")
-    found = workbooks_to_raw_area(spark, books, *folders, period)
+    period = Period.of("2010-12-01", "2011-02-28")
+    found = workbooks_to_raw_area(spark, books, f"{tmp_path}/landing", f"{tmp_path}/out", period)
     assert_same_rows(
         found.where("size_bytes > 0").drop("size_bytes"),
         [

@@ -1,9 +1,8 @@
 """Give the fact table one spelling for each stock code and country."""
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import distinct_days, union_batches
@@ -14,7 +13,9 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpoint
 
 
-def conform_to_masters(warehouse: Warehouse, products: DataFrame, countries: DataFrame) -> DataFrame:
+def conform_to_masters(
+    warehouse: Warehouse, products: DataFrame, countries: DataFrame
+) -> DataFrame:
     """Replace case and space variants by their standard spelling, so the marts stop splitting them.
 
     Only the days that hold a variant are rewritten. Returns each spelling that the table had, with
@@ -31,7 +32,8 @@ def conform_to_masters(warehouse: Warehouse, products: DataFrame, countries: Dat
     spellings = dict(zip(masters, decided))
     variants = [_variants(rows, column) for column, rows in spellings.items()]
     standards = {column: F.col(f"standard_{column}") for column in masters}
-    with_variants = join_each(fact.read(), variants, "left").where(_any_given(standards))
+    has_variant = F.coalesce(*standards.values()).isNotNull()
+    with_variants = join_each(fact.read(), variants, "left").where(has_variant)
     if days := distinct_days(with_variants, "invoice_date"):
         conformed = {column: F.coalesce(standard, column) for column, standard in standards.items()}
         fact.rewrite(join_each(fact.read(days), variants, "left").withColumns(conformed), days)
@@ -43,10 +45,6 @@ def _variants(spellings: DataFrame, column: str) -> Lookup:
     return Lookup.of(variants.toDF(column, f"standard_{column}"), column)
 
 
-def _any_given(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*values.values()).isNotNull()
-
-
 def _report(spellings: DataFrame, conformed: DataFrame, column: str) -> DataFrame:
     after = conformed.groupBy(column).count().toDF("standard_value", "standard_rows")
     return join_lookup(spellings, after, ["standard_value"]).select(

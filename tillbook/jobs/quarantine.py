@@ -36,7 +36,7 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Mend quarantined lines from the fact rows of their invoice, and load those that then pass.
 
     A missing time or country and an unreadable customer take the value on which all those rows
-    agree. Returns each line but the cancellations, as ``loaded`` with its new values or as ``held``.
+    agree. Returns each line but the cancellations, ``loaded`` with its new values or ``held``.
     """
     fact, quarantine = _recovered_tables(warehouse)
     passes = F.isnull("reason")

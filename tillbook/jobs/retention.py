@@ -59,10 +59,10 @@ def erase_lapsed_customers(warehouse: Warehouse, source: Source, cutoff: date |
 
 def _customer_rows(fact: PartitionedTable, landing: Landing) -> DataFrame:
     """How many rows each ``customer`` has per ``store``, ``record_date`` and ``file_path``."""
-    lines = open_landing(fact.spark, landing).lines()
+    lines = open_landing(fact.spark, landing).lines().withColumnRenamed("file_date", "record_date")
     both = union_batches(
         fact.read().selectExpr("'fact' AS store", "invoice_date AS record_date", "customer_id"),
-        lines.selectExpr("'landing' AS store", "file_date AS record_date", "customer_id", "file_path"),
+        lines.selectExpr("'landing' AS store", "record_date", "customer_id", "file_path"),
     )
     customer = read_customer("customer_id").alias("customer")
     return both.groupBy("store", "record_date", "file_path", customer).agg(
@@ -85,10 +85,10 @@ def _erase_in_files(files: Files, affected: DataFrame, lapsed: Lookup) -> None:
     paths = Lookup.of(affected.select("file_path").dropna().distinct(), "file_path")
     chunks = shop_csv.read_chunks(replace(files, rows=paths.join_to(files.rows, "semi")))
     place = shop_csv.field_places(["customer_id"])[0]
-    parts = F.arrays_zip(csv_text.gaps("text").alias("gap"), csv_text.records("text").alias("record"))
+    parts = csv_text.gaps("text").alias("gap"), csv_text.records("text").alias("record")
     records = (
         with_columns_once(chunks, {"place": place})
-        .select("file_path", "offset", "place", F.posexplode(parts))
+        .select("file_path", "offset", "place", F.posexplode(F.arrays_zip(*parts)))
         .select("file_path", "offset", "place", "pos", "col.*")
         .transform(with_columns_once, {"fields": csv_text.fields("record")})
         .withColumn("field", F.expr("if(offset > 0 OR pos > 0, get(fields, place), NULL)"))

@@ -33,7 +33,8 @@ def sales_table(warehouse: Warehouse) -> PartitionedTable:
     """The fact rows with a ``<dimension>_key`` for each dimension, by their day."""
     keys = [f"{dimension}_key bigint" for dimension in DIMENSIONS]
     others = [f"{c} {kind}" for c, kind in FACT_TYPES.items() if c not in DIMENSIONS.values()]
-    return warehouse.table("sales", ", ".join([*keys, *others, "invoice_date date"]), "invoice_date")
+    schema = ", ".join([*keys, *others, "invoice_date date"])
+    return warehouse.table("sales", schema, "invoice_date")
 
 
 def build_star_schema(warehouse: Warehouse, products: DataFrame, countries: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _extended(warehouse: Warehouse, dimension: str, members: DataFrame) -> Looku
     counts = table.read().agg(F.count("*"), F.count_distinct(key), F.count_distinct(member)).first()
     if len(set(counts)) > 1:
         raise ValueError(f"the keys and members of {table.name} do not match one to one")
-    return Lookup.of(table.read().select(member, key.alias(f"{dimension}_key")), f"{dimension}_member")
+    keys = table.read().select(member, key.alias(f"{dimension}_key"))
+    return Lookup.of(keys, f"{dimension}_member")
 
 
 def _member_totals(warehouse: Warehouse, dimension: str) -> DataFrame:

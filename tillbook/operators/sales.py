@@ -103,7 +103,8 @@ def monthly_sales_bridge(fact: DataFrame) -> DataFrame:
     sides = sold.selectExpr(
         "country",
         "stock_code",
-        "stack(2, month, amount, units, NULL, NULL, add_months(month, 1), NULL, NULL, amount, units)"
+        "stack(2, month, amount, units, NULL, NULL,"
+        " add_months(month, 1), NULL, NULL, amount, units)"
         " AS (month_start, later, later_units, earlier, earlier_units)",
     ).where((F.col("month_start") > known["first"]) & (F.col("month_start") <= known["last"]))
     products = sides.groupBy("month_start", "country", "stock_code").agg(

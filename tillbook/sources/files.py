@@ -47,7 +47,7 @@ class Files:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, within: str = "", only: str = "") -> "Files":
-        """The files that ``list_files`` finds now. None is opened until its content is asked for."""
+        """The files that ``list_files`` finds now. None of them is opened yet."""
         file_system = FileSystem(spark, root)
         if not file_system.is_folder(f"{root}/{within}"):
             raise FileNotFoundError(f"there is no folder {root}/{within}")
@@ -85,7 +85,8 @@ class Files:
         spark = work.sparkSession
         if self.root:
             return work.repartition(task_count(spark), *keys)
-        return work.repartition(spark.sparkContext.defaultParallelism, *keys) if self.narrow else work
+        cores = spark.sparkContext.defaultParallelism
+        return work.repartition(cores, *keys) if self.narrow else work
 
 
 def is_archive(path: str) -> bool:

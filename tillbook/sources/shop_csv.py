@@ -42,7 +42,7 @@ def read_lines(files: Files, fields: Sequence[str], *origin: Column) -> DataFram
 
 
 def read_chunks(files: Files) -> DataFrame:
-    """Each file's ``text`` in runs of whole records, by ``offset``, beside its ``header`` record."""
+    """Each file's ``text`` in runs of whole records, by ``offset``, beside its ``header``."""
     is_large = F.col("size_bytes") > CHUNK_BYTES
     whole = replace(files, rows=files.rows.where(~is_large)).contents()
     chunks = _with_header(whole.selectExpr("file_path", "0L AS offset", _TEXT))
