@@ -10,7 +10,9 @@ so far, and the full join then pairs only cells of different components. It leav
 that could change a class.
 """
 
+import logging
 from fractions import Fraction
+from functools import partial
 from itertools import count
 from math import inf
 
@@ -21,7 +23,9 @@ from tillbook.llm.documents import id_and_text, packed, stored_lookup
 from tillbook.llm.shingles import FIRST_FREQUENT_TOKEN, Similarity, prefixes, verified
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import Lookup
-from tillbook.storage import checkpoint_as_table, checkpoint_measuring
+from tillbook.storage import Keep, checkpoint_as_table, checkpoint_measuring, table_of_about
+
+logger = logging.getLogger(__name__)
 
 # These shape the plan and never the result.
 PAIRS_PER_POSTING = 16
@@ -45,21 +49,24 @@ def similarity_classes(
         raise ValueError("shingles need a word or more, and a threshold above 0 and at most 1")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
     texts = id_and_text(docs)
-    sets = checkpoint_as_table(prefixes(texts, similarity))
+    sets, described = checkpoint_measuring(
+        prefixes(texts, similarity), checkpoint_as_table, rows=F.count("*")
+    )
     linkable = F.isnotnull("doc_id") & (F.col("size") > 0)
-    members = checkpoint_as_table(
-        sets.where(linkable)
-        .groupBy("group", "fingerprint")
-        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"))
+    distinct_sets = sets.where(linkable).groupBy("group", "fingerprint")
+    postings, posted = checkpoint_measuring(
+        _shared_postings(sets.where(linkable)), checkpoint_as_table, rows=F.count("*")
     )
-    labels = _link(members, _shared_postings(sets.where(linkable)), texts, similarity)
+    keep = table_of_about(described["rows"] + posted["rows"])
+    members = keep(distinct_sets.agg(F.min("doc_id").alias("member"), F.count("*").alias("copies")))
+    labels = _link(members, postings, texts, similarity, keep)
 
     names = labels.rows.groupBy("component").agg(F.min("member").alias("name"))
-    named = stored_lookup(names, "component").join_to(_labelled(members, labels), "left")
+    named = Lookup.of(names, "component", keep=keep).join_to(_labelled(members, labels), "left")
     classes = named.where("name IS NOT NULL OR copies > 1").select(
         "group", "fingerprint", F.coalesce("name", "member").alias("name")
     )
-    found = stored_lookup(classes, "group", "fingerprint").join_to(sets, "left")
+    found = Lookup.of(classes, "group", "fingerprint", keep=keep).join_to(sets, "left")
     return found.select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
@@ -87,57 +94,66 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return kept.select("row.*")
 
 
+def _is_frequent() -> Column:
+    """Only the postings of the other tokens, which the tally proves few, ever meet in one task."""
+    return F.col("token") >= FIRST_FREQUENT_TOKEN
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
-    """The ``token`` and ``position`` of each group's prefix, less the tokens no other set has."""
+    """The ``token`` and ``position`` of each group's prefix, less rare tokens that it has alone."""
     varied = F.min("fingerprint") != F.max("fingerprint")
     groups = sets.groupBy("group", "size", "prefix").agg(varied.alias("varied"))
     postings = groups.select(
         "group", "size", "varied", F.posexplode("prefix").alias("position", "token")
     )
-    # Frequent tokens are kept uncounted, so that their postings need not meet in one task.
-    frequent = F.col("token") >= FIRST_FREQUENT_TOKEN
+    frequent = _is_frequent()
     holders = F.count("*").over(Window.partitionBy("token", F.when(frequent, F.col("group"))))
     shared = postings.withColumn("shared", frequent | F.col("varied") | (holders > 1))
-    return checkpoint_as_table(shared.where("shared").drop("shared", "varied"))
+    return shared.where("shared").drop("shared", "varied")
 
 
 def _link(
-    members: DataFrame, postings: DataFrame, texts: DataFrame, similarity: Similarity
+    members: DataFrame, postings: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep
 ) -> Lookup:
     """The ``component`` of each ``member`` that links with another."""
+    lookup = partial(Lookup.of, keep=keep)
 
     def merged(labels: Lookup | None, pairs: DataFrame) -> Lookup:
-        ordered = pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        stored, found = checkpoint_measuring(
-            ordered.where("a < b").distinct(), checkpoint_as_table, pairs=F.count("*")
-        )
+        ends = F.sort_array(F.array("member", "pivot")).alias("ends")
+        once = pairs.where("member <> pivot").groupBy(ends).agg(F.min("pivot").alias("pivot"))
+        member = F.array_remove("ends", F.col("pivot"))[0].alias("member")
+        stored, found = checkpoint_measuring(once.select(member, "pivot"), keep, pairs=F.count("*"))
+        logger.info("verifying %d pairs", found["pairs"])
         if labels and not found["pairs"]:
             return labels
-        links = verified(stored, texts, similarity)
-        components = connected_components(links.union(labels.rows) if labels else links)
-        return stored_lookup(components.toDF("member", "component"), "member")
+        links = verified(stored, texts, similarity, keep)
+        components = connected_components(links.union(labels.rows) if labels else links, keep)
+        return lookup(components.toDF("member", "component"), "member")
 
     leaders = members.groupBy("group").agg(F.min("member").alias("delegate"))
-    cells = stored_lookup(leaders.withColumn("component", F.col("delegate")), "group")
+    cells = lookup(leaders.withColumn("component", F.col("delegate")), "group")
     within_groups = cells.join_to(members).select("member", "delegate")
     # Whoever has a token earliest has the fewest shingles of its own, and is likely the original.
-    across_groups = _pivot_pairs(cells.join_to(postings), F.col("position"), similarity)
+    across_groups = _pivot_pairs(cells.join_to(postings), F.col("position"), similarity, keep)
     labels = merged(None, across_groups.union(within_groups))
 
     earlier_pairs = inf
     for attempt in count():
         labelled = _labelled(members, labels)
         cells = labelled.groupBy("group", "component").agg(F.min("member").alias("delegate"))
-        posted = stored_lookup(cells, "group").join_to(postings)
-        tokens = stored_lookup(_open_tokens(posted), "token")
-        if not tokens.row_count:
+        open_postings, found = checkpoint_measuring(
+            _open_postings(lookup(cells, "group").join_to(postings), keep),
+            keep,
+            postings=F.count("*"),
+            pairs=F.sum(F.when(~F.col("in_largest"), F.col("holders").cast("double"))),
+        )
+        if not (pairs := found["pairs"]):
             return labels
-        open_postings = tokens.join_to(posted)
-        pairs, holders = tokens.rows.agg(F.sum("pairs"), F.sum("holders")).first()
-        if not PAIRS_PER_POSTING * holders < pairs < _WORTHWHILE_SHRINKAGE * earlier_pairs:
+        are_few = pairs <= PAIRS_PER_POSTING * found["postings"]
+        if are_few or pairs >= _WORTHWHILE_SHRINKAGE * earlier_pairs:
             return merged(labels, _expanded(_cell_pairs(open_postings, similarity), labelled))
         by_lot = F.xxhash64("delegate", F.lit(attempt))
-        labels = merged(labels, _pivot_pairs(open_postings, by_lot, similarity))
+        labels = merged(labels, _pivot_pairs(open_postings, by_lot, similarity, keep))
         earlier_pairs = pairs
 
 
@@ -146,35 +162,49 @@ def _labelled(members: DataFrame, labels: Lookup) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "member"))
 
 
-def _pivot_pairs(postings: DataFrame, rank: Column, similarity: Similarity) -> DataFrame:
+def _pivot_pairs(
+    postings: DataFrame, rank: Column, similarity: Similarity, keep: Keep
+) -> DataFrame:
     """Pair each cell with the few pivots that hold a good share of its prefix."""
     entry = F.struct("delegate", "component", "size", "position")
-    first = F.min(F.struct(rank.alias("rank"), entry.alias("entry")))["entry"]
-    pivots = stored_lookup(postings.groupBy("token").agg(first.alias("pivot")), "token")
-    pivot = F.col("pivot")
+    first = F.min(F.struct(rank.alias("rank"), entry.alias("entry")))
+    rare, frequent = postings.where(~_is_frequent()), postings.where(_is_frequent())
+    firsts = Lookup.of(frequent.groupBy("token").agg(first.alias("first")), "token", keep=keep)
+    pivot = F.col("first.entry")
     prefix_length = F.col("size") * float(1 - similarity.threshold)
     return (
-        pivots.join_to(postings)
+        rare.withColumn("first", first.over(Window.partitionBy("token")))
+        .unionByName(firsts.join_to(frequent))
         .where((F.col("component") != pivot["component"]) & similarity.is_early(entry, pivot))
-        .groupBy(F.col("delegate").alias("a"), pivot["delegate"].alias("b"), "size")
+        .groupBy(F.col("delegate").alias("member"), pivot["delegate"].alias("pivot"), "size")
         .agg(F.count("*").alias("tokens"))
         .where(F.col("tokens") * _PIVOTS_PER_CELL >= prefix_length)
-        .select("a", "b")
+        .select("member", "pivot")
     )
 
 
-def _open_tokens(postings: DataFrame) -> DataFrame:
-    """The tokens held by several components, with the one that holds them most often."""
-    held = postings.groupBy("token", "component").agg(F.count("*").cast("double").alias("cells"))
-    holders = F.sum("cells")
+def _open_postings(postings: DataFrame, keep: Keep) -> DataFrame:
+    """The postings of tokens that several components hold, with the token's ``holders``.
+
+    ``in_largest`` marks the component with the most of them. For a rare token any one will do.
+    """
+    of_token = Window.partitionBy("token")
+    lowest, highest = (extreme("component").over(of_token) for extreme in (F.min, F.max))
+    rare = postings.where(~_is_frequent()).withColumns(
+        {"holders": F.count("*").over(of_token), "largest": lowest, "is_open": lowest < highest}
+    )
+    frequent = postings.where(_is_frequent())
+    by_token = frequent.groupBy("token", "component").count().groupBy("token")
+    tokens = by_token.agg(
+        F.sum("count").alias("holders"),
+        F.max_by("component", "count").alias("largest"),
+        (F.count("*") > 1).alias("is_open"),
+    )
     return (
-        held.groupBy("token")
-        .agg(
-            holders.alias("holders"),
-            (holders * (holders - F.max("cells"))).alias("pairs"),
-            F.max_by("component", "cells").alias("largest"),
-        )
-        .where("pairs > 0")
+        rare.unionByName(Lookup.of(tokens.where("is_open"), "token", keep=keep).join_to(frequent))
+        .where("is_open")
+        .withColumn("in_largest", F.col("component") == F.col("largest"))
+        .drop("is_open", "largest")
     )
 
 
@@ -185,13 +215,11 @@ def _cell_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     is spread over several tasks.
     """
     cell = F.struct("group", "component").alias("cell")
-    entries = checkpoint_as_table(
-        postings.select(
-            "token",
-            F.struct(cell, "size", "position").alias("entry"),
-            F.ceil(F.col("holders") / POSTINGS_PER_TASK).alias("ways"),
-            (F.col("component") == F.col("largest")).alias("in_largest"),
-        )
+    entries = postings.select(
+        "token",
+        F.struct(cell, "size", "position").alias("entry"),
+        F.ceil(F.col("holders") / POSTINGS_PER_TASK).alias("ways"),
+        "in_largest",
     )
     one, other = F.col("one"), F.col("other")
     every_way = F.explode(F.sequence(F.lit(0), F.col("ways") - 1))
@@ -217,6 +245,6 @@ def _cell_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _expanded(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
     cell = F.struct("group", "component")
-    left = members.select(cell.alias("one"), F.col("member").alias("a"))
-    right = members.select(cell.alias("other"), F.col("member").alias("b"))
-    return cell_pairs.join(left, "one").join(right, "other").select("a", "b")
+    left = members.select(cell.alias("one"), "member")
+    right = members.select(cell.alias("other"), F.col("member").alias("pivot"))
+    return cell_pairs.join(left, "one").join(right, "other").select("member", "pivot")

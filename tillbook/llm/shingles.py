@@ -16,11 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import stored_lookup
 from tillbook.llm.tally import slots, tally
 from tillbook.llm.words import chunks, distinct, long_lists, ngrams, split_words
-from tillbook.operators.skew import join_each
+from tillbook.operators.skew import Lookup
 from tillbook.session import task_count
+from tillbook.storage import Keep
 
 # A prefix token is a shingle's frequency class above the low bits of its hash.
 _HASH_BITS = 58
@@ -29,6 +29,10 @@ FIRST_FREQUENT_TOKEN = 1 << _HASH_BITS
 # Prefixes are one token longer for every so many shingles, and must then share one token more.
 _SHINGLES_PER_EXTRA_TOKEN = 64
 
+_MEMBERS_PER_BUNDLE = 256
+# A text is as much work as so many ordinary rows.
+_ROWS_PER_TEXT = 200
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -99,22 +103,37 @@ def prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(describe, schema).withColumn("group", F.xxhash64("size", "prefix"))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those stored ``pairs`` of ids ``(a, b)`` whose texts link. Only their texts are moved."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = stored_lookup(stored_lookup(ids, "doc_id").join_to(texts, "semi"), "doc_id")
-    sides = [
-        wanted.selecting(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-        for side in "ab"
-    ]
+def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Those stored ``pairs`` of a ``member`` and a ``pivot`` whose texts link.
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, ["text_a", "text_b"]):
-            left, right = similarity.sets(chunk["text_a"]), similarity.sets(chunk["text_b"])
-            yield chunk.select(["a", "b"]).filter(list(map(similarity.links, left, right)))
+    The texts are shuffled once, in bundles of a pivot and a bounded number of its members.
+    """
+    ways = F.ceil(F.count("*") / _MEMBERS_PER_BUNDLE).alias("ways")
+    busy = Lookup.of(pairs.groupBy("pivot").agg(ways).where("ways > 1"), "pivot", keep=keep)
+    way = F.pmod(F.hash("member"), F.coalesce("ways", F.lit(1))).alias("way")
+    either = F.explode(F.array("member", "pivot")).alias("doc_id")
+    places = busy.join_to(pairs, "left").select("pivot", way, either).distinct()
+    places = Lookup.of(places, "doc_id", keep=keep)
 
-    spread = pairs.repartition(task_count(pairs.sparkSession, wanted.row_count))
-    return join_each(spread, sides).mapInArrow(verify, "a long, b long")
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, pivot_sets = None, []
+        for chunk in chunks(batches):
+            ids, linked = zip(chunk["doc_id"].to_pylist(), chunk["pivot"].to_pylist()), []
+            for (doc_id, pivot), shingles in zip(ids, similarity.sets(chunk["text"])):
+                if pivot != current:
+                    current, pivot_sets = pivot, []
+                if doc_id == pivot:
+                    pivot_sets.append(shingles)
+                linked.append(any(similarity.links(shingles, other) for other in pivot_sets))
+            yield chunk.select(["doc_id", "pivot"]).filter(linked)
+
+    tasks = task_count(texts.sparkSession, places.row_count * _ROWS_PER_TEXT)
+    return (
+        places.join_to(texts)
+        .repartition(tasks, "pivot", "way")
+        .sortWithinPartitions("pivot", F.col("doc_id") != F.col("pivot"))
+        .mapInArrow(verify, "doc_id long, pivot long")
+    )
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
