@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import id_and_text, stored_lookup, without_ids
+from tillbook.llm.documents import id_and_text, stored_lookup, whole_text
 from tillbook.llm.linear import Sparse, fit_logistic, sigmoid
 from tillbook.llm.words import Words, chunks, distinct, plain, split_words
 from tillbook.storage import checkpoint_as_table
@@ -73,24 +73,14 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     A document is toxic if the chain's last category is more probable than ``threshold``. A null
     text, or one without words, has the probability 0 in every category.
     """
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = pa.array(chain.terms, pa.string())
-        for chunk in chunks(batches):
-            rows, columns, sizes = _known_terms(chunk["text"], terms)
-            found = chain.probabilities(_features(rows, columns, sizes, len(terms)))
-            scores = {f"p_{name}": np.where(sizes > 0, p.round(6), 0) for name, p in found.items()}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **scores})
-
-    names = [f"`p_{category}`" for category in chain.weights]
-    schema = ", ".join(["doc_id long", *(f"{name} double" for name in names)])
-    scored = id_and_text(docs).mapInArrow(score, schema)
-    return scored.select("doc_id", (F.col(names[-1]) > threshold).alias("is_toxic"), *names)
+    scored = id_and_text(docs).withColumn("p", _probabilities(chain))
+    each = [F.col("p")[index].alias(f"p_{name}") for index, name in enumerate(chain.weights)]
+    return scored.select("doc_id", (F.element_at("p", -1) > threshold).alias("is_toxic"), *each)
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
-    """``docs`` less the toxic ones. Rows that share an id, even a null one, go together."""
-    return without_ids(docs, score_toxicity(docs, chain, threshold).where("is_toxic"))
+    """``docs`` less the toxic rows. Each is judged by its own text, and nothing is shuffled."""
+    return docs.where(F.element_at(_probabilities(chain), -1) <= threshold)
 
 
 def out_of_fold(
@@ -105,6 +95,21 @@ def out_of_fold(
     return probabilities
 
 
+def _probabilities(chain: ToxicityChain) -> Column:
+    """The probability of each category for ``text``."""
+
+    @F.arrow_udf("array<double>")
+    def score(texts: pa.Array) -> pa.Array:
+        terms, scores = pa.array(chain.terms, pa.string()), []
+        for chunk in chunks([pa.record_batch({"text": texts})]):
+            rows, columns, sizes = _known_terms(chunk["text"], terms)
+            found = chain.probabilities(_features(rows, columns, sizes, len(terms)))
+            scores += (np.round([*found.values()], 6) * (sizes > 0)).T.tolist()
+        return pa.array(scores, pa.list_(pa.float64()))
+
+    return score(whole_text())
+
+
 def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int) -> DataFrame:
     flags = F.array(*((F.col(name).cast("double") > 0).cast("double") for name in categories))
     drawn = (
