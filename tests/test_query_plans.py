@@ -11,6 +11,7 @@ from tillbook.operators.cleaning import filter_period
 from tillbook.operators.marts import register_marts
 from tillbook.plans import cleaning, landing, marts, quality
 from tillbook.sources.landing import read_day
+from tillbook.sources.stores import list_files
 from tillbook.storage import scratch_folder
 
 
@@ -44,10 +45,17 @@ def test_listing_files_does_not_read_their_bytes(spark, small_dir, plan):
     assert "file_bytes" not in plan(quality.landing_calendar_gaps(spark, small_dir))
 
 
-def test_one_day_lists_only_its_own_files(spark, tmp_path):
+def test_one_day_lists_only_its_own_files(spark, tmp_path, monkeypatch):
+    listed = []
+
+    def recording(*arguments):
+        listed.extend(row.file_path for row in list_files(*arguments).collect())
+        return list_files(*arguments)
+
+    monkeypatch.setattr("tillbook.sources.files.list_files", recording)
     files = {daily("a", day): csv_file([line()]) for day in ("2010-12-01", "2010-12-02")}
-    (read,) = read_day(spark, write_folder(tmp_path, files), date(2010, 12, 1)).inputFiles()
-    assert read.endswith(daily("a"))
+    assert read_day(spark, write_folder(tmp_path, files), date(2010, 12, 1)).count() == 1
+    assert listed == [daily("a")]
 
 
 def test_days_are_pruned_through_a_view_and_by_a_period(spark, warehouse, plan):
