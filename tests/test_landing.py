@@ -196,7 +196,7 @@ def test_a_master_is_in_text_order_across_its_files(spark, tmp_path):
     codes = ["1000", "10A", "950", "a", "É", None]
     entries = raw_lines(spark, [line(stock_code=code) for code in reversed(codes)])
     write_master_csv(entries, str(tmp_path), "products")
-    parts = sorted((tmp_path / "products").glob("part-*"))
+    parts = sorted((tmp_path / "products").glob("part-*.csv"))
     written = [row["stock_code"] for part in parts for row in by_hand.csv_lines(part.read_bytes())]
     assert len(parts) > 1
     assert written == codes
@@ -206,7 +206,7 @@ def test_a_master_is_in_text_order_across_its_files(spark, tmp_path):
 def test_any_csv_reader_finds_a_masters_text_unchanged(spark, tmp_path, countries):
     lines = raw_lines(spark, [line(country=country) for country in countries])
     write_master_csv(lines, str(tmp_path), "countries")
-    (part,) = (tmp_path / "countries").glob("part-*")
+    (part,) = (tmp_path / "countries").glob("part-*.csv")
     records = list(csv.reader(io.StringIO(part.read_text())))
     assert records == [["Country"], *([] if c is None else [c] for c in countries)]
 

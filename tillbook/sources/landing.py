@@ -208,12 +208,12 @@ def read_shop_masters(files: Files, name: str) -> DataFrame:
 def stream_shop_files(
     spark: SparkSession, source: Source, files_per_batch: int | None = None
 ) -> Files:
-    """The shops' files as they arrive. Of a folder, only what looks like a daily file is listed."""
+    """The shops' files as they arrive. Of a folder, only each shop's ``transactions`` is listed."""
     landing = Landing.of(source)
     if landing.layout == "days":
         raise ValueError("day folders are replaced, not added to, so they cannot be streamed")
     root, shop = _root_and_shop(spark, landing)
-    return stream_files(spark, root, f"{literal_path(shop) or '*'}/{_DAILY_GLOB}", files_per_batch)
+    return stream_files(spark, root, f"{literal_path(shop) or '*'}/transactions", files_per_batch)
 
 
 def classify_files(files: DataFrame) -> DataFrame:

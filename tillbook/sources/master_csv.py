@@ -8,6 +8,7 @@ together and taken apart as text.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.filesystem import FileSystem
 from tillbook.functions import csv_text
 from tillbook.operators.frames import with_columns_once
 from tillbook.schema import HEADER_NAMES
@@ -21,7 +22,7 @@ _IDS_PER_TASK = 1 << 33
 
 def write_master_csv(entries: DataFrame, root: str, name: str) -> None:
     """Replace a master. Read in name order, its part files are in code point order, nulls last."""
-    columns = MASTER_COLUMNS[name]
+    columns, folder = MASTER_COLUMNS[name], f"{root}/{name}"
     record = F.concat_ws(",", *map(csv_text.quoted, columns)).alias("record")
     # One row without a record gives even an empty master its header.
     rows = entries.select(*columns, record).unionByName(
@@ -36,8 +37,11 @@ def write_master_csv(entries: DataFrame, root: str, name: str) -> None:
         .dropna()
         .write.options(maxRecordsPerFile=0, compression="none")
         .mode("overwrite")
-        .text(f"{root}/{name}")
+        .text(folder)
     )
+    files = FileSystem(entries.sparkSession, folder)
+    for part in files.matches(f"{literal_path(folder)}/part-*.txt"):
+        files.move(part, f"{part.removesuffix('.txt')}.csv")
 
 
 def read_master_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
