@@ -101,6 +101,18 @@ def test_a_large_family_is_tied_together_without_comparing_all_its_pairs(spark,
     assert sum(verified_counts) < 10 * len(rows)
 
 
+def test_near_misses_of_a_large_family_are_not_tried_against_all_of_it(spark, verified_counts):
+    def with_run_changed(number, length):
+        pieces, start = words(0, 150), 5 + number % 120
+        pieces[start : start + length] = words(number + 1, length, "xyz0123456789")
+        return number, " ".join(pieces)
+
+    rows = [with_run_changed(n, 1 if n < 500 else 12) for n in range(600)]
+    found = jaccard.similarity_classes(documents(spark, rows))
+    assert_same_rows(found, classes_by_all_pairs(rows, 5, 0.8))
+    assert sum(verified_counts) < 100 * 500 / 3
+
+
 def test_one_of_each_class_stays_and_the_threshold_itself_links(spark):
     first, second = words(1, 24), words(2, 24)
     rows = [

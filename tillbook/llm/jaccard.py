@@ -1,8 +1,8 @@
 """Classes of near copies by a grouped prefix join (Bouros, Ge and Mamoulis, VLDB 2012).
 
 Documents with the same prefix and size form one *group*, and only groups meet in the join. Group
-pairs that pass the length, position and count filters are expanded to their *members*, the
-distinct shingle sets, which are then verified.
+pairs that pass the length, position, signature and count filters are expanded to their *members*,
+the distinct shingle sets, which are then verified.
 
 A family of a million near copies has half a trillion links, but a million tie it together. So each
 group is first tried against one pivot per token. A *cell* is what one group has of one component
@@ -28,7 +28,7 @@ from tillbook.storage import Keep, checkpoint_as_table, checkpoint_measuring, ta
 logger = logging.getLogger(__name__)
 
 # These shape the plan and never the result.
-PAIRS_PER_POSTING = 16
+PAIRS_PER_POSTING = 8
 POSTINGS_PER_TASK = 256
 _PIVOTS_PER_CELL = 8
 _WORTHWHILE_SHRINKAGE = 0.8
@@ -102,11 +102,16 @@ def _is_frequent() -> Column:
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """The ``token`` and ``position`` of each group's prefix, less rare tokens that it has alone."""
     varied = F.min("fingerprint") != F.max("fingerprint")
-    groups = sets.groupBy("group", "size", "prefix").agg(varied.alias("varied"))
-    postings = groups.select(
-        "group", "size", "varied", F.posexplode("prefix").alias("position", "token")
+    groups = sets.groupBy("group", "size", "prefix").agg(
+        varied.alias("varied"), F.when(~varied, F.first("signature")).alias("signature")
     )
     frequent = _is_frequent()
+    # A signature is only worth carrying where a token has many holders.
+    postings = (
+        groups.select("*", F.posexplode("prefix").alias("position", "token"))
+        .drop("prefix")
+        .withColumn("signature", F.when(frequent, F.col("signature")))
+    )
     holders = F.count("*").over(Window.partitionBy("token", F.when(frequent, F.col("group"))))
     shared = postings.withColumn("shared", frequent | F.col("varied") | (holders > 1))
     return shared.where("shared").drop("shared", "varied")
@@ -137,6 +142,7 @@ def _link(
     across_groups = _pivot_pairs(cells.join_to(postings), F.col("position"), similarity, keep)
     labels = merged(None, across_groups.union(within_groups))
 
+    seeks = ~F.col("in_largest") & similarity.is_early(F.struct("size", "position"), F.col("size"))
     earlier_pairs = inf
     for attempt in count():
         labelled = _labelled(members, labels)
@@ -145,10 +151,11 @@ def _link(
             _open_postings(lookup(cells, "group").join_to(postings), keep),
             keep,
             postings=F.count("*"),
-            pairs=F.sum(F.when(~F.col("in_largest"), F.col("holders").cast("double"))),
+            pairs=F.sum(F.when(seeks, F.col("holders").cast("double"))),
         )
-        if not (pairs := found["pairs"]):
+        if not found["postings"]:
             return labels
+        pairs = found["pairs"] or 0
         are_few = pairs <= PAIRS_PER_POSTING * found["postings"]
         if are_few or pairs >= _WORTHWHILE_SHRINKAGE * earlier_pairs:
             return merged(labels, _expanded(_cell_pairs(open_postings, similarity), labelled))
@@ -166,7 +173,7 @@ def _pivot_pairs(
     postings: DataFrame, rank: Column, similarity: Similarity, keep: Keep
 ) -> DataFrame:
     """Pair each cell with the few pivots that hold a good share of its prefix."""
-    entry = F.struct("delegate", "component", "size", "position")
+    entry = F.struct("delegate", "component", "size", "position", "signature")
     first = F.min(F.struct(rank.alias("rank"), entry.alias("entry")))
     rare, frequent = postings.where(~_is_frequent()), postings.where(_is_frequent())
     firsts = Lookup.of(frequent.groupBy("token").agg(first.alias("first")), "token", keep=keep)
@@ -175,7 +182,7 @@ def _pivot_pairs(
     return (
         rare.withColumn("first", first.over(Window.partitionBy("token")))
         .unionByName(firsts.join_to(frequent))
-        .where((F.col("component") != pivot["component"]) & similarity.is_early(entry, pivot))
+        .where((F.col("component") != pivot["component"]) & similarity.may_link(entry, pivot))
         .groupBy(F.col("delegate").alias("member"), pivot["delegate"].alias("pivot"), "size")
         .agg(F.count("*").alias("tokens"))
         .where(F.col("tokens") * _PIVOTS_PER_CELL >= prefix_length)
@@ -217,7 +224,7 @@ def _cell_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     cell = F.struct("group", "component").alias("cell")
     entries = postings.select(
         "token",
-        F.struct(cell, "size", "position").alias("entry"),
+        F.struct(cell, "size", "position", "signature").alias("entry"),
         F.ceil(F.col("holders") / POSTINGS_PER_TASK).alias("ways"),
         "in_largest",
     )
@@ -231,12 +238,12 @@ def _cell_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
         "token", own_way.alias("way"), F.col("entry").alias("other"), "in_largest"
     )
     once = F.col("in_largest") | (one["cell"]["component"] < other["cell"]["component"])
-    needed = similarity.least_early_tokens(one["size"], other["size"])
+    needed = similarity.least_early(one["size"], other["size"])
     # Which of two cells is the seeker may differ from token to token.
     cells = one["cell"], other["cell"]
     return (
         seekers.join(holders.hint("merge"), ["token", "way"])
-        .where(once & similarity.is_early(one, other))
+        .where(once & similarity.may_link(one, other))
         .groupBy(F.least(*cells).alias("one"), F.greatest(*cells).alias("other"))
         .agg((F.count("*") >= F.min(needed)).alias("passes"))
         .where("passes")

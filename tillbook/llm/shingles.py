@@ -29,6 +29,8 @@ FIRST_FREQUENT_TOKEN = 1 << _HASH_BITS
 # Prefixes are one token longer for every so many shingles, and must then share one token more.
 _SHINGLES_PER_EXTRA_TOKEN = 64
 
+_SIGNATURE_WORDS = range(8)
+
 _MEMBERS_PER_BUNDLE = 256
 # A text is as much work as so many ordinary rows.
 _ROWS_PER_TEXT = 200
@@ -59,21 +61,28 @@ class Similarity:
         rounded_up = top * (size.cast("long") + other) + (top + bottom - 1)
         return F.call_function("div", rounded_up, F.lit(top + bottom))
 
-    def least_early_tokens(self, size: Column, other: Column) -> Column:
+    def least_early(self, size: Column, other: Column) -> Column:
         """The number of tokens that linked sets of these sizes share and both have early."""
         extended = 1 + F.floor(F.least(size, other) / _SHINGLES_PER_EXTRA_TOKEN)
         return F.least(extended, self.least_overlap(size, other))
 
-    def is_early(self, one: Column, other: Column) -> Column:
-        """The length and position filters on two ``(size, position)`` postings of a token."""
-        overlap = self.least_overlap(one["size"], other["size"])
-        remaining = F.least(one["size"] - one["position"], other["size"] - other["position"])
-        early = remaining > overlap - self.least_early_tokens(one["size"], other["size"])
-        return early & (F.least(one["size"], other["size"]) >= overlap)
+    def is_early(self, posting: Column, other_size: Column) -> Column:
+        """The length and position filters: whether a token can count toward a link of that size."""
+        size = posting["size"]
+        overlap, needed = self.least_overlap(size, other_size), self.least_early(size, other_size)
+        return (size >= overlap) & (posting["position"] < size - overlap + needed)
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """All filters on two postings of a token. A null ``signature`` rules nothing out."""
+        words = (one["signature"][i].bitwiseXOR(other["signature"][i]) for i in _SIGNATURE_WORDS)
+        sizes = one["size"], other["size"]
+        too_different = sum(map(F.bit_count, words)) > sum(sizes) - 2 * self.least_overlap(*sizes)
+        both_early = self.is_early(one, other["size"]) & self.is_early(other, one["size"])
+        return both_early & ~too_different.eqNullSafe(True)
 
 
 def prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` with its set's ``size``, ``fingerprint``, ``prefix`` and ``group``.
+    """Each ``doc_id``'s ``size``, ``fingerprint``, ``signature``, ``prefix`` and ``group``.
 
     The prefix holds the set's rarest shingles, and the group stands for prefix and size. Any one
     order of the shingles gives the same links; rarity only keeps boilerplate out of the join.
@@ -95,11 +104,12 @@ def prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": chunk["doc_id"],
                     "size": pa.array(map(len, sets), pa.int32()),
                     "fingerprint": fingerprints.view(np.int64),
+                    "signature": long_lists([_signature(shingles) for shingles in sets]),
                     "prefix": long_lists([prefix(shingles) for shingles in sets]),
                 }
             )
 
-    schema = "doc_id long, size int, fingerprint long, prefix array<long>"
+    schema = "doc_id long, size int, fingerprint long, signature array<long>, prefix array<long>"
     return texts.mapInArrow(describe, schema).withColumn("group", F.xxhash64("size", "prefix"))
 
 
@@ -136,6 +146,16 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, keep: K
     )
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so sets differ in no fewer shingles than their signatures do.
+
+    This is the bitmap filter of Sandes, Teodoro and Melo (Information Systems, 2020).
+    """
+    bits = 64 * len(_SIGNATURE_WORDS)
+    flips = np.bincount(slots(shingles) % bits, minlength=bits)
+    return np.packbits(flips & 1).view(np.uint64)
+
+
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
     """0 for slots that chance alone could have filled, else the logarithm of their excess."""
     usual = float(np.median(counts))
