@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import id_and_text, stored_lookup
-from tillbook.llm.trigrams import candidates, postings, trigram_query
+from tillbook.llm.trigrams import candidates, postings, trigram_query, trigrams_of
 
 
 class Rule(NamedTuple):
@@ -70,7 +70,9 @@ def scan_secrets(
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     marked = texts
     if queries:
-        found = candidates(postings(texts, "key") if index is None else index, "key", queries)
+        is_asked_for = F.col("trigram").isin(trigrams_of(queries.values()))
+        index = postings(texts, "key") if index is None else index.where(is_asked_for)
+        found = candidates(index, "key", queries)
         how = "inner" if len(queries) == len(rules) else "left"
         marked = stored_lookup(found, "key").join_to(texts, how)
 

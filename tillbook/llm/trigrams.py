@@ -47,6 +47,11 @@ def trigram_query(pattern: str) -> Query | None:
         return None
 
 
+def trigrams_of(queries: Iterable[Query]) -> list[str]:
+    """All trigrams that the queries ask about, in order."""
+    return sorted(set().union(*(query.trigrams() for query in queries)))
+
+
 def postings(texts: DataFrame, key: str) -> DataFrame:
     """The index: a ``trigram`` and the text's ``key`` for every place in every ``text``."""
     lowered = texts.select(key, F.lower("text").cast("binary").alias("bytes"))
@@ -58,10 +63,10 @@ def postings(texts: DataFrame, key: str) -> DataFrame:
 def candidates(index: DataFrame, key: str, queries: Mapping[str, Query]) -> DataFrame:
     """Each ``key`` that satisfies a query, with the names of those it does in ``candidate_for``.
 
-    Only the postings of the queries' trigrams are read. They are intersected as bit masks, which
+    Only the postings of the queries' trigrams are kept. They are intersected as bit masks, which
     combine before the shuffle, so a trigram that every text holds is no hot key.
     """
-    wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
+    wanted = trigrams_of(queries.values())
     places = {trigram: divmod(number, _MASK_BITS) for number, trigram in enumerate(wanted)}
     entries = [
         F.struct(F.lit(trigram), F.lit(mask), F.lit(1 << bit).cast("long"))
@@ -79,8 +84,7 @@ def candidates(index: DataFrame, key: str, queries: Mapping[str, Query]) -> Data
     }
     names = F.array(*(F.when(query.holds(has), name) for name, query in queries.items()))
     return (
-        index.where(F.col("trigram").isin(wanted))
-        .join(F.broadcast(bits), "trigram")
+        index.join(F.broadcast(bits), "trigram")
         .groupBy(key)
         .agg(*masks)
         .select(key, F.array_compact(names).alias("candidate_for"))
