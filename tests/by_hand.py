@@ -3,8 +3,10 @@
 import csv
 import io
 import math
+import re
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from xml.dom import minidom
 from zipfile import ZipFile
@@ -47,6 +49,16 @@ def filled(text: str | None) -> str | None:
     return None if text in ("", *MISSING_MARKS) else text
 
 
+def daily_files(files: Iterable[dict]) -> list[dict]:
+    """The daily files among an archive's rows, each with its ``shop`` and ``file_date``."""
+    pattern, found = r"([^/]+)/transactions/transactions_([-\d]{10})\.csv", []
+    for file in files:
+        if name := re.fullmatch(pattern, file["file_path"]):
+            with suppress(ValueError):
+                found.append({**file, "shop": name[1], "file_date": date.fromisoformat(name[2])})
+    return found
+
+
 def csv_lines(content: bytes) -> list[dict]:
     reader = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
     header, *records = [record for record in reader if record] or [[]]

@@ -1,6 +1,7 @@
 """The jobs that load daily files and raw lines into the fact table."""
 
 import json
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -14,7 +15,7 @@ from tillbook.jobs import loading
 from tillbook.jobs.quarantine import load_with_quarantine
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.validation import FactSchemaError
-from tillbook.plans.loading import serve_load_requests
+from tillbook.plans.loading import load_mixed_date_formats, serve_load_requests
 from tillbook.plans.settings import DATE_FORMATS
 from tillbook.sources.landing import Landing
 from tillbook.sources.partitioned import PartitionedTable
@@ -211,3 +212,27 @@ def test_other_date_spellings_go_to_the_day_nearest_their_file(tmp_path, warehou
     assert dict(rows_of(recovery.days))[date(2010, 12, 1)] == 2
     report = loading.load_day(warehouse, Landing(source, date_formats=DATE_FORMATS), "2010-12-01")
     assert rows_of(report.select("rows_before", "undated_rows", "rows_loaded")) == [(14, 10, 4)]
+
+
+def test_the_given_files_load_with_their_slashed_dates(spark, medium_dir):
+    def respelt(raw, file_date):
+        readings = []
+        for form in ("%m/%d/%Y %H:%M", "%d/%m/%Y %H:%M"):
+            with suppress(ValueError):
+                readings.append(datetime.strptime(raw["invoice_ts"] or "", form))
+        nearest = min(readings, key=lambda at: abs(at.date() - file_date), default=None)
+        return {**raw, "invoice_ts": str(nearest), "recovered": True} if nearest else raw
+
+    rows = [
+        row
+        for file in by_hand.daily_files(table_rows(medium_dir, "landing_files"))
+        for lines in [by_hand.csv_lines(file["file_bytes"])]
+        for row in by_hand.loaded(respelt(raw, file["file_date"]) for raw in lines) or []
+    ]
+    expected = []
+    for day, own in by_hand.grouped(rows, lambda row: row["invoice_ts"].date()).items():
+        times, units = [row["invoice_ts"] for row in own], sum(row["quantity"] for row in own)
+        recovered = sum("recovered" in row for row in own)
+        expected.append((day, len(own), recovered, min(times), max(times), units))
+    assert any(row[2] for row in expected)
+    assert_same_rows(load_mixed_date_formats(spark, medium_dir), expected)

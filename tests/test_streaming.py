@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tests import by_hand
 from tests.building import csv_file, daily, line, sale, write_archive, write_folder, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows
 from tests.stopping import BEFORE_DONE, stopped_after_overwrite, stopped_at
@@ -138,6 +139,22 @@ def test_calls_and_files_meet_whichever_arrives_first(spark, tmp_path, warehouse
     )
 
 
+def test_the_given_calls_are_counted_for_their_files(spark, medium_dir):
+    def wanted(request):
+        try:
+            return request["shop"], str(json.loads(request["request_body"])["date"])
+        except (KeyError, TypeError, ValueError):
+            return None
+
+    calls, expected = by_hand.grouped(table_rows(medium_dir, "load_requests"), wanted), []
+    for file in by_hand.daily_files(table_rows(medium_dir, "landing_files")):
+        own = calls.get((file["shop"], str(file["file_date"])), [])
+        later = [call["received_at"] for call in own if call["received_at"] >= file["modified_at"]]
+        counts = len(own) - len(later), len(later)
+        expected.append((file["file_path"], *counts, min(later, default=None)))
+    assert_same_rows(streams.stream_load_watch(spark, medium_dir).drop("status"), expected)
+
+
 def test_daily_summary(feed, odd_dir, warehouse):
     feed("invoice_lines", marts.start_daily_summary)
     stored = stored_daily_summary(warehouse, marts.MART_NAME)
