@@ -23,9 +23,9 @@ _IDS_PER_TASK = 1 << 33
 def write_master_csv(entries: DataFrame, root: str, name: str) -> None:
     """Replace a master. Read in name order, its part files are in code point order, nulls last."""
     columns, folder = MASTER_COLUMNS[name], f"{root}/{name}"
-    record = F.concat_ws(",", *map(csv_text.quoted, columns)).alias("record")
-    # One row without a record gives even an empty master its header.
-    rows = entries.select(*columns, record).unionByName(
+    record = F.when(F.col("is_entry"), F.concat_ws(",", *map(csv_text.quoted, columns)))
+    # One row that is no entry gives even an empty master its header.
+    rows = entries.select(*columns, F.lit(True).alias("is_entry")).unionByName(
         entries.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True
     )
     is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
@@ -33,7 +33,7 @@ def write_master_csv(entries: DataFrame, root: str, name: str) -> None:
     (
         rows.orderBy(*(F.asc_nulls_last(column) for column in columns))
         .withColumn("header", header)
-        .select(F.explode(F.array("header", "record")))
+        .select(F.explode(F.array("header", record)))
         .dropna()
         .write.options(maxRecordsPerFile=0, compression="none")
         .mode("overwrite")
