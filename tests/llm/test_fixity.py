@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose
@@ -114,6 +115,18 @@ def test_only_mismatching_branches_of_a_folder_are_descended(spark, tmp_path, mo
     assert sizes == [1, 4, 4, 4, 4]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_file_of_equal_records_is_paired_off_by_several_tasks(spark):
+    lost, rest = record(1, b"short"), [record(2)] * 400
+    original, replica = ([("a.warc", b"".join(records))] for records in ([lost, *rest], rest[1:]))
+    found = audit_fixity(trees(spark, original), trees(spark, replica))
+    found = found.select("finding", "offset", F.spark_partition_id().alias("task")).collect()
+    first, *middle, last, _ = offsets([lost, *rest])
+    ends = [("damaged", None), ("missing", first), ("missing", last)]
+    assert_same_rows([row[:2] for row in found], ends + [("moved", at) for at in middle])
+    assert len({row.task for row in found if row.finding == "moved"}) > 1
+
+
 def test_a_root_does_not_depend_on_the_other_files(spark):
     small, large = ("a.warc", record(1)), ("b.warc", b"".join(map(record, range(20))))
     found = audit_fixity(trees(spark, [small]), trees(spark, [small, large]))

@@ -7,11 +7,13 @@ mismatching branches are followed, so the comparison grows with the damage and n
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import stored_lookup
 from tillbook.llm.warc import warc_records
+from tillbook.operators.frames import union_batches
+from tillbook.operators.running import with_running
 from tillbook.sources.files import Files
 from tillbook.storage import checkpoint_as_table, checkpoint_measuring
 
@@ -115,24 +117,27 @@ def _compared(original: DataFrame, replica: DataFrame) -> DataFrame:
 
 
 def _differences(original: DataFrame, replica: DataFrame) -> DataFrame:
-    """Pair off the records of both sides, likeness by likeness, and report all but equal pairs."""
-    records = (
-        original.withColumn("is_original", F.lit(True))
-        .union(replica.withColumn("is_original", F.lit(False)))
-        .repartition("file_path")
-        .distinct()
-        .withColumn("finding", F.lit(None).cast("string"))
-    )
+    """Pair off the records of both sides, likeness by likeness, and report all but equal pairs.
+
+    One lost byte makes the rest of its file suspect, and any number of records may be alike. So
+    they are counted off in even slices, and neither a file nor a likeness is one task's work.
+    """
+    unpaired = union_batches(
+        original.selectExpr("*", "1 AS originals", "0 AS copies"),
+        replica.selectExpr("*", "0 AS originals", "1 AS copies"),
+    ).distinct()
+    is_original = F.col("originals") == 1
+    place = F.when(is_original, F.col("running_originals")).otherwise(F.col("running_copies"))
+    has_partner = place <= F.least("overall_originals", "overall_copies")
+    file_order, findings = ["offset", "originals", "digest"], []
     for finding, keys in _LIKENESSES:
-        alike = ["file_path", "finding", *keys]
-        place = F.row_number().over(Window.partitionBy(*alike, "is_original").orderBy("offset"))
-        counts = [F.count_if(F.col("is_original") == side) for side in (True, False)]
-        pairs = F.least(*(count.over(Window.partitionBy(*alike)) for count in counts))
-        paired = F.isnotnull(keys[0]) & (place <= pairs)
-        records = records.withColumn("finding", F.coalesce("finding", F.when(paired, finding)))
-    unpaired = F.when(F.col("is_original"), "missing").otherwise("extra")
-    return (
-        records.withColumn("finding", F.coalesce("finding", unpaired))
-        .where("finding = 'extra' OR is_original AND finding <> 'same'")
-        .select("file_path", "finding", "offset", "length", "record_id")
-    )
+        counted = with_running(unpaired, ["originals", "copies"], file_order, ["file_path", *keys])
+        is_paired = F.isnotnull(keys[0]) & has_partner
+        findings.append(_reported(counted.where(is_paired & is_original), F.lit(finding)))
+        unpaired = counted.where(~is_paired).select(unpaired.columns)
+    findings.append(_reported(unpaired, F.when(is_original, "missing").otherwise("extra")))
+    return union_batches(*findings).where("finding <> 'same'")
+
+
+def _reported(records: DataFrame, finding: Column) -> DataFrame:
+    return records.select("file_path", finding.alias("finding"), "offset", "length", "record_id")
