@@ -61,7 +61,7 @@ def mix(spark, rows):
 
 def test_targets_are_capped_reshared_and_met(mix, rows):
     shares = mix.shares().collect()
-    assert len(shares) == len(set(rows))
+    assert len(shares) == len(rows)
     assert_meets_targets(shares)
     assert not runs_python(mix.shares())
 
@@ -70,7 +70,8 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark, mix, rows):
     shares = mix.shares().collect()
     stream = mix.applied_to(documents(spark, rows, SCHEMA)).collect()
     assert [row.mix_position for row in stream] == list(range(1, len(stream) + 1))
-    assert Counter(row.doc_id for row in stream) == {r.doc_id: r.copies for r in shares if r.copies}
+    planned = Counter(row.doc_id for row in shares for _ in range(row.copies))
+    assert Counter(row.doc_id for row in stream) == planned
     assert {row.key for row in stream} == {"extra"}
     budget, so_far = sum(row.size for row in shares), Counter()
     targets = {row.source: row.target for row in shares}
@@ -85,6 +86,20 @@ def test_another_layout_gives_the_same_mix(spark, mix, rows):
     assert_same_rows(again.shares(), mix.shares())
 
 
+@pytest.mark.usefixtures("either_join")
+def test_every_repeat_of_a_row_counts_toward_its_source(spark):
+    rows = [(1, "said again", "a")] * 100 + [(n, prose(n, 2), "b") for n in range(2, 252)]
+    docs = documents(spark, rows, SCHEMA)
+    mix = mixed(docs)
+    shares = mix.shares().collect()
+    assert Counter((row.source, row.source_size) for row in shares) == {
+        ("a", 200): 100,
+        ("b", 500): 250,
+    }
+    assert_meets_targets(shares)
+    assert Counter(row.source for row in mix.applied_to(docs).collect()) == {"a": 250, "b": 100}
+
+
 def test_unweighted_sources_and_texts_beyond_the_budget_are_not_taken(spark):
     rows = [(1, "a b", "kept"), (2, "c d", "zero"), (3, "e", "unlisted"), (4, "w " * 10**6, "long")]
     weights = [("kept", 1.0), ("zero", 0.0), ("long", 1.0)]

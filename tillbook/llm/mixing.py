@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import stored_lookup, whole_text
 from tillbook.operators.running import with_position, with_running
+from tillbook.operators.skew import repeat_rows
 from tillbook.storage import checkpoint_as_table, checkpoint_measuring
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -47,16 +48,21 @@ class Mix(NamedTuple):
         ``mix_position`` counts from 1 and ``mix_epoch`` from 0; they replace columns so named.
         """
         places = stored_lookup(self.visits.select("key", "position", "epoch"), "key")
-        placed = (
-            places.join_to(docs.select(_key().alias("key"), F.struct("*").alias("row")))
-            .repartitionByRange("position")
-            .dropDuplicates(["position"])
-            .sortWithinPartitions("position")
-        )
+        placed = places.join_to(self._row_per_key(docs))
+        placed = placed.repartitionByRange("position").sortWithinPartitions("position")
         row = F.col("row").withField("mix_position", F.col("position"))
         row = row.withField("mix_epoch", F.col("epoch"))
         return placed.select(row.alias("row")).select("row.*")
 
+    def _row_per_key(self, docs: DataFrame) -> DataFrame:
+        """One ``row`` stands for all twins, or each of them would meet the visits of all."""
+        rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+        repeated = stored_lookup(self.queues.where("twin = 2").select("key"), "key")
+        if not repeated.row_count:
+            return rows
+        merged = repeated.join_to(rows, "semi").dropDuplicates(["key"])
+        return repeated.join_to(rows, "anti").union(merged)
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
@@ -80,21 +86,24 @@ def mix_sources(
     never exceeds the budget. The same rows and seed give the same mix, however they are laid out.
 
     Null is a source like any other. A source without a positive weight has the target 0. A null or
-    blank text has size 0 and is never taken. Rows equal in id, source and text are one document,
-    and a null id is an id. Visits that finish together go by source.
+    blank text has size 0 and is never taken. Every row is a document, also with a null id. So are
+    *twins*, rows equal in id, source and text; in the mixed corpus all have the other columns of
+    one of them. Visits that finish together go by source. An empty table gives an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("a mix needs a budget of 0 or more and at least one epoch")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    keyed = docs.select(_key().alias("key"), size.alias("size")).distinct()
+    keyed = docs.select(_key().alias("key"), size.alias("size"))
+    numbered = repeat_rows(keyed.groupBy("key", "size").agg(F.count("*").alias("twin")), "twin")
+    lot = F.xxhash64("key", "twin", F.lit(seed))
     sized, total = checkpoint_measuring(
-        keyed.withColumns({"queue": F.struct("key.source"), "lot": F.xxhash64("key", F.lit(seed))}),
+        numbered.withColumns({"queue": F.struct("key.source"), "lot": lot}),
         checkpoint_as_table,
         words=F.sum("size"),
     )
     budget = budget_share * (total["words"] or 0)
     targets = stored_lookup(_targets(sized, weights, budget, max_epochs), "queue")
-    shuffled = with_running(targets.join_to(sized), ["size"], ["lot", "key"], by=["queue"])
+    shuffled = with_running(targets.join_to(sized), ["size"], ["lot", "key", "twin"], by=["queue"])
     queues = checkpoint_as_table(shuffled.drop("lot", "overall_size"))
     return Mix(queues, _served(_visits(queues, max_epochs), budget))
 
