@@ -54,7 +54,7 @@ def test_edited_copies_get_the_score_of_aligning_the_whole_document(spark):
     found = decontamination.benchmark_matches(documents(spark, rows), items)
     scores = [score_by_table(item, text.split()) for _, text in rows[: len(copies)]]
     expected = [(n, 7, score, score / 80) for n, score in enumerate(scores)]
-    assert_same_rows(found.drop("end_word"), expected)
+    assert_same_rows(found.drop("end_word", "text_hash"), expected)
 
 
 def test_odd_rows_and_an_item_that_most_documents_hold(spark):
@@ -80,6 +80,18 @@ def test_odd_rows_and_an_item_that_most_documents_hold(spark):
     assert_same_rows(kept, docs.where("doc_id IN (52, 53, 54)"))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_clean_text_stays_although_it_shares_its_id_with_a_leak(spark):
+    item = prose(1, 20)
+    clean = [(1, prose(2, 50)), (None, prose(3, 50)), (None, None)]
+    docs = documents(spark, [(1, within(item, 10)), (None, within(item, 20)), *clean])
+    items = documents(spark, [(7, item)], ITEMS)
+    found = decontamination.flag_contaminated(docs, decontamination.benchmark_matches(docs, items))
+    expected = [(1, True), (None, True), *((doc_id, False) for doc_id, _ in clean)]
+    assert_same_rows(found.select("doc_id", "contaminated"), expected)
+    assert_same_rows(decontamination.drop_contaminated(docs, items), documents(spark, clean))
+
+
 def test_a_part_of_an_item_stays_rare_however_often_it_is_copied(spark):
     rows = [(n, within(" ".join(words(1, 60)[:14]), 2 * n + 10)) for n in range(100)]
     items = documents(spark, [(1, prose(1, 60))], ITEMS)

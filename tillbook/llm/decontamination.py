@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import id_and_text, stored_lookup, without_ids
+from tillbook.llm.documents import id_and_text, stored_lookup, whole_text
 from tillbook.llm.words import chunks, distinct, long_lists, ngrams, plain, split_words
 from tillbook.operators.skew import Lookup
 from tillbook.storage import checkpoint_as_table
@@ -24,7 +24,7 @@ _TIMES_THE_MEDIAN = 2
 _ALWAYS_RARE = 10
 _FILTER_BITS_PER_SEED = 1024
 _MAX_FILTER_BITS = 1 << 29
-_KEY = "struct<id: long, text_hash: int>"
+_KEY = "struct<id: long, text_hash: long>"
 
 
 def benchmark_matches(
@@ -46,9 +46,10 @@ def benchmark_matches(
     document, or at most twice as many as its item's median seed has.
 
     Items of fewer than ``seed_words`` words match only a document of just those words. Null and
-    blank texts match nothing. Rows that share an id, even a null one, count with their best score.
+    blank texts match nothing. ``text_hash`` tells apart the texts under a null or repeated
+    ``doc_id``. Items that share an id count with their best score.
     """
-    texts = id_and_text(docs).select(_key("doc_id").alias("doc"), "text")
+    texts = docs.select(_key("doc_id").alias("doc"), whole_text().alias("text"))
     item_texts = id_and_text(items, id_column="item_id").distinct()
     item_texts = item_texts.select(_key("item_id").alias("item"), "text")
     known = stored_lookup(_described_items(item_texts, seed_words), "item")
@@ -61,10 +62,15 @@ def benchmark_matches(
     best = F.max(F.struct("score", "similarity", (-F.col("end_word")).alias("earliness")))
     return (
         aligned.where(is_leak)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc", "item_id")
         .agg(best.alias("best"))
         .selectExpr(
-            "doc_id", "item_id", "best.score", "best.similarity", "-best.earliness AS end_word"
+            "doc.id AS doc_id",
+            "item_id",
+            "best.score",
+            "best.similarity",
+            "-best.earliness AS end_word",
+            "doc.text_hash",
         )
     )
 
@@ -73,24 +79,25 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per row of ``docs``: whether it is ``contaminated``, and by how many items.
 
     ``item_id`` and ``similarity`` are the most similar item's; ties go to the smaller id. A clean
-    document has null and 0 there.
+    document has null and 0 there. Each row is judged by its own text, whatever its id.
     """
-    key = F.struct("doc_id").alias("key")
     closest = F.min(F.struct(-F.col("similarity"), "item_id"))["item_id"]
-    found = matches.groupBy(key).agg(
+    found = matches.groupBy(_matched_key()).agg(
         F.count("*").alias("n_items"),
         closest.alias("item_id"),
         F.max("similarity").alias("similarity"),
     )
-    joined = stored_lookup(found, "key").join_to(id_and_text(docs).select(key), "left")
-    flag = F.isnotnull("n_items").alias("contaminated")
-    flagged = joined.select("key.doc_id", flag, "n_items", "item_id", "similarity")
+    joined = stored_lookup(found, "key").join_to(docs.select(_key("doc_id")), "left")
+    flag = "n_items IS NOT NULL AS contaminated"
+    flagged = joined.selectExpr("key.id AS doc_id", flag, "n_items", "item_id", "similarity")
     return flagged.fillna(0, ["n_items", "similarity"])
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """``docs`` less those in ``benchmark_matches``. Rows that share an id go together."""
-    return without_ids(docs, benchmark_matches(docs, items, **settings))
+    """``docs`` less those in ``benchmark_matches``. A clean text stays, whatever its id."""
+    leaks = benchmark_matches(docs, items, **settings).select(_matched_key()).distinct()
+    rows = docs.select(_key("doc_id"), F.struct("*").alias("row"))
+    return stored_lookup(leaks, "key").join_to(rows, "anti").select("row.*")
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -111,7 +118,12 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def _key(id_column: str) -> Column:
     """Tells texts apart even under a null or repeated id."""
-    return F.struct(F.col(id_column).alias("id"), F.hash("text").alias("text_hash"))
+    identifier = F.col(id_column).cast("long").alias("id")
+    return F.struct(identifier, F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+
+
+def _matched_key() -> Column:
+    return F.struct(F.col("doc_id").alias("id"), "text_hash").alias("key")
 
 
 def _words(texts: pa.Array) -> list[np.ndarray]:
@@ -210,14 +222,14 @@ def _passages(texts: DataFrame) -> DataFrame:
             borders = zip(rows, starts.to_numpy(), ends.to_numpy())
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc"].field("id").take(rows),
+                    "doc": chunk["doc"].take(rows),
                     "item": items,
                     "start": starts,
                     "passage": long_lists([words[row][start:end] for row, start, end in borders]),
                 }
             )
 
-    return texts.mapInArrow(cut, f"doc_id long, item {_KEY}, start long, passage array<long>")
+    return texts.mapInArrow(cut, f"doc {_KEY}, item {_KEY}, start long, passage array<long>")
 
 
 def _aligned(passages: DataFrame) -> DataFrame:
@@ -230,7 +242,7 @@ def _aligned(passages: DataFrame) -> DataFrame:
     found = passages.withColumn("found", align.asNondeterministic()("words", "passage"))
     score, end = F.col("found")[0], F.col("found")[1]
     return found.select(
-        "doc_id",
+        "doc",
         F.col("item.id").alias("item_id"),
         score.alias("score"),
         (score / (MATCH * F.size("words"))).alias("similarity"),

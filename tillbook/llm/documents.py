@@ -32,13 +32,3 @@ def stored_lookup(rows: DataFrame, *keys: str) -> Lookup:
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id`` beside the whole ``row``, so that working columns cannot clash with its names."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-
-
-def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs``, all columns unchanged, less those whose ``doc_id`` is in ``rejected``.
-
-    A null id matches a null id: if one unnamed document is rejected, all of them are.
-    """
-    key = F.struct("doc_id").alias("key")
-    ids = stored_lookup(rejected.select(key), "key")
-    return ids.join_to(packed(docs).select(key, "row"), "anti").select("row.*")
