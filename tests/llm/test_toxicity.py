@@ -47,6 +47,12 @@ def test_each_category_is_found_wherever_its_word_stands(spark, chain):
     assert verdicts == [(0, 0, 0), (1, 0, 1), (0, 1, 1), (1, 0, 1), (0, 0, 0), (1, 1, 1)]
 
 
+def test_repeated_abuse_scores_higher_than_a_single_word(spark, chain):
+    texts = ["zorfish abc abc abc", "zorfish zorfish zorfish abc"]
+    found = by_id(toxicity.score_toxicity(documents(spark, enumerate(texts)), chain))
+    assert found[0].p_insult < found[1].p_insult
+
+
 def test_the_last_model_leans_on_the_earlier_probabilities(chain):
     sizes = [len(chain.weights[category]) for category in CATEGORIES]
     assert np.diff(sizes).tolist() == [1, 1]
@@ -86,4 +92,4 @@ def test_held_out_accuracy(spark, large_dir):
     scored = toxicity.score_toxicity(docs, chain).join(labels.where(held_out), "doc_id").collect()
     caught = sum(row.is_toxic and row.toxic for row in scored)
     assert caught >= 0.97 * sum(row.is_toxic for row in scored)
-    assert caught >= 0.7 * sum(row.toxic for row in scored)
+    assert caught >= 0.85 * sum(row.toxic for row in scored)

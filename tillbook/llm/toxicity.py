@@ -1,8 +1,8 @@
 """Score toxicity with a classifier chain (Read et al., Machine Learning 2011).
 
-Each category has a logistic model over the words and word stems of the whole text, and over the
-probabilities of the categories before it. In training those probabilities come from models that
-never saw the example, so a later model trusts them no more than it can on new documents.
+Each category has a logistic model over the counts of words and word stems in the whole text, and
+over the probabilities of the categories before it. In training those probabilities come from models
+that never saw the example, so a later model trusts them no more than it can on new documents.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import id_and_text, stored_lookup, whole_text
 from tillbook.llm.linear import Sparse, fit_logistic, sigmoid
-from tillbook.llm.words import Words, chunks, distinct, plain, split_words
+from tillbook.llm.words import Words, chunks, plain, split_words
 from tillbook.storage import checkpoint_as_table
 
 _STEM_LETTERS = (4, 5, 6, 7)
@@ -102,8 +102,8 @@ def _probabilities(chain: ToxicityChain) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         terms, scores = pa.array(chain.terms, pa.string()), []
         for chunk in chunks([pa.record_batch({"text": texts})]):
-            rows, columns, sizes = _known_terms(chunk["text"], terms)
-            found = chain.probabilities(_features(rows, columns, sizes, len(terms)))
+            counts, sizes = _known_terms(chunk["text"], terms)
+            found = chain.probabilities(_features(counts, sizes))
             scores += (np.round([*found.values()], 6) * (sizes > 0)).T.tolist()
         return pa.array(scores, pa.list_(pa.float64()))
 
@@ -136,9 +136,8 @@ def _telling_terms(sample: DataFrame, category_count: int, limit: int) -> list[s
         for chunk in chunks(batches):
             words = split_words(plain(chunk["text"]))
             terms = pa.concat_arrays(_forms(words)).unique()
-            rows, columns = _occurrences(words, terms)
-            starts = np.searchsorted(rows, np.arange(chunk.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(starts, terms.take(columns))
+            counts = _term_counts(words, terms)
+            lists = _by_row(counts, terms.take(counts.columns))
             yield chunk.select(["labels"]).append_column("terms", lists)
 
     labels = [F.col("labels")[i] for i in range(category_count)]
@@ -164,23 +163,26 @@ def _telling_terms(sample: DataFrame, category_count: int, limit: int) -> list[s
 def _design(
     sample: DataFrame, terms: list[str], category_count: int
 ) -> tuple[Sparse, np.ndarray, np.ndarray]:
-    """The sample's features, targets and lots. Only the numbers of known terms leave the tasks."""
+    """The sample's features, targets and lots. Only the counts of known terms leave the tasks."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(terms, pa.string())
         for chunk in chunks(batches):
-            rows, columns, sizes = _known_terms(chunk["text"], known)
-            starts = np.searchsorted(rows, np.arange(chunk.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(starts, columns.astype(np.int32))
-            described = chunk.select(["lot", "labels"]).append_column("terms", lists)
-            yield described.append_column("size", pa.array(sizes))
-
-    schema = "lot long, labels array<double>, terms array<int>, size long"
+            counts, sizes = _known_terms(chunk["text"], known)
+            yield (
+                chunk.select(["lot", "labels"])
+                .append_column("terms", _by_row(counts, pa.array(counts.columns, pa.int32())))
+                .append_column("counts", _by_row(counts, pa.array(counts.values, pa.int32())))
+                .append_column("size", pa.array(sizes))
+            )
+
+    schema = "lot long, labels array<double>, terms array<int>, counts array<int>, size long"
     described = sample.withColumn("lot", F.xxhash64("text")).mapInArrow(describe, schema)
     table = described.toArrow().sort_by("lot")
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
-    columns = pc.list_flatten(table["terms"]).to_numpy()
-    features = _features(rows, columns, table["size"].to_numpy(), len(terms))
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    counts = Sparse(rows, *entries, (table.num_rows, len(terms)))
+    features = _features(counts, table["size"].to_numpy())
     targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, category_count)
     return features, targets, table["lot"].to_numpy()
 
@@ -199,15 +201,15 @@ def _fit(features: Sparse, target: np.ndarray, term_count: int) -> np.ndarray:
     return fit_logistic(features, positive, used, variances)
 
 
-def _features(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, term_count: int) -> Sparse:
-    """Which terms a text has, a constant, and its length, since long texts hit terms by chance."""
-    present = Sparse(rows, columns, np.ones(len(rows)), (len(sizes), term_count))
-    return present.with_column(np.ones(len(sizes))).with_column(np.log1p(sizes / 1000))
+def _features(counts: Sparse, sizes: np.ndarray) -> Sparse:
+    """A text's damped counts, a constant, and its length, since long texts hit terms by chance."""
+    damped = counts._replace(values=1 + np.log(counts.values))
+    return damped.with_column(np.ones(len(sizes))).with_column(np.log1p(sizes / 1000))
 
 
-def _known_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _known_terms(texts: pa.Array, terms: pa.Array) -> tuple[Sparse, np.ndarray]:
     words = split_words(plain(texts))
-    return *_occurrences(words, terms), np.diff(words.starts)
+    return _term_counts(words, terms), np.diff(words.starts)
 
 
 def _forms(words: Words) -> list[pa.Array]:
@@ -217,11 +219,19 @@ def _forms(words: Words) -> list[pa.Array]:
     return [whole, *(pc.binary_join_element_wise(stem, "", "-") for stem in stems)]
 
 
-def _occurrences(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term that it has, ordered by text."""
+def _term_counts(words: Words, terms: pa.Array) -> Sparse:
+    """How often each text has each term, with the entries ordered by text."""
     rows, cells = words.rows(), []
     for form in _forms(words):
         columns = pc.index_in(form, terms).fill_null(-1).to_numpy()[words.ids]
         known = columns >= 0
         cells.append(rows[known] * len(terms) + columns[known])
-    return np.divmod(distinct(np.concatenate(cells)), max(len(terms), 1))
+    places, counts = np.unique(np.concatenate(cells), return_counts=True)
+    shape = len(words.starts) - 1, len(terms)
+    return Sparse(*np.divmod(places, max(len(terms), 1)), counts, shape)
+
+
+def _by_row(matrix: Sparse, entries: pa.Array) -> pa.ListArray:
+    """One list per row of ``matrix``, of what ``entries`` holds for that row's entries."""
+    starts = np.searchsorted(matrix.rows, np.arange(matrix.shape[0] + 1))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), entries)
