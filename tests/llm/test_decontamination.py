@@ -98,6 +98,27 @@ def test_a_part_of_an_item_stays_rare_however_often_it_is_copied(spark):
     assert decontamination.benchmark_matches(documents(spark, rows), items).count() == len(rows)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_part_of_an_item_is_found_in_each_of_thousands_of_edited_copies(spark):
+    # A made-up family of near copies. Some have their edit in the middle of the leaked words.
+    item = words(1, 55)
+    original = within(" ".join(item[10:30]), 10)
+    rows = list(enumerate([original, *(edited(original, n, 1) for n in range(3000))]))
+    docs = documents(spark, [*rows, (-1, within(" ".join(item[10:22]), 10))])
+    found = decontamination.benchmark_matches(docs, documents(spark, [(7, " ".join(item))], ITEMS))
+    assert found.count() == len(rows)
+    expected = [(n, score_by_table(item, text.split()[80:100])) for n, text in rows]
+    assert_same_rows(found.select("doc_id", "score"), expected)
+
+
+@pytest.mark.parametrize(("run", "seed_words"), [(["0"] * 13, 3), (words(2, 13), 13)])
+def test_a_sure_run_is_found_although_it_has_only_one_seed(spark, run, seed_words):
+    docs = documents(spark, [(1, within(" ".join(run), 10)), (2, within(" ".join(run[1:]), 20))])
+    items = documents(spark, [(7, " ".join(words(1, 40) + run))], ITEMS)
+    found = decontamination.benchmark_matches(docs, items, seed_words)
+    assert_same_rows(found.select("doc_id", "score"), [(1, 26)])
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c")]), ([(1, "a b c")], [])])
 def test_an_empty_table_on_either_side_drops_nothing(spark, rows, items):
     docs = documents(spark, rows)

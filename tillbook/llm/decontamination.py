@@ -1,6 +1,6 @@
 """Find benchmark items in training documents, even where words were changed, added or left out.
 
-Rare word n-grams of the items are the *seeds*. They join documents to items, and the passage around
+The word n-grams of the items are the *seeds*. They join documents to items, and the passage around
 the hits is aligned with the item by Smith-Waterman. Case and punctuation are ignored throughout.
 """
 
@@ -18,10 +18,8 @@ from tillbook.storage import checkpoint_as_table
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# A passage is aligned if it has so many of an item's rare seeds, or else all of them.
+# A passage is aligned if it has so many of an item's seeds, or else all of them.
 _SEEDS_PER_PASSAGE = 2
-_TIMES_THE_MEDIAN = 2
-_ALWAYS_RARE = 10
 _FILTER_BITS_PER_SEED = 1024
 _MAX_FILTER_BITS = 1 << 29
 _KEY = "struct<id: long, text_hash: long>"
@@ -31,7 +29,7 @@ def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
     seed_words: int = 3,
-    rare_share: float = 1e-4,
+    *,
     min_similarity: float = 0.5,
     sure_words: int = 13,
 ) -> DataFrame:
@@ -41,9 +39,8 @@ def benchmark_matches(
     ``end_word`` the number of the document's words up to its end. A pair is a leak from
     ``min_similarity`` on, or if it scores as much as ``sure_words`` words in a row.
 
-    A seed is counted by its distinct contexts in the corpus, the words on either side, so a leak
-    stays rare however often it is copied. It is rare with at most ``rare_share`` contexts for each
-    document, or at most twice as many as its item's median seed has.
+    A passage is aligned if it holds two of an item's seeds, or seeds over ``sure_words`` words in a
+    row. Every seed counts, however common, so a document's result does not depend on the others.
 
     Items of fewer than ``seed_words`` words match only a document of just those words. Null and
     blank texts match nothing. ``text_hash`` tells apart the texts under a null or repeated
@@ -54,7 +51,7 @@ def benchmark_matches(
     item_texts = item_texts.select(_key("item_id").alias("item"), "text")
     known = stored_lookup(_described_items(item_texts, seed_words), "item")
     hits = checkpoint_as_table(_hits(texts, _seed_filter(known.rows), seed_words))
-    seeds = _rare_seeds(known.rows, hits, max(rare_share * texts.count(), _ALWAYS_RARE))
+    seeds = _seeds(known.rows, min(_SEEDS_PER_PASSAGE, sure_words - seed_words + 1))
     passages = _passages(_windows(seeds.join_to(hits)).join_to(texts))
     aligned = _aligned(known.selecting("item", "words").join_to(checkpoint_as_table(passages)))
 
@@ -154,7 +151,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 
 def _hits(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -> DataFrame:
-    """Each ``position`` at which a document may have a ``seed``, and a hash of its ``context``."""
+    """Each ``position`` at which a document may have a ``seed``."""
     shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,47 +162,43 @@ def _hits(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -> DataFra
             starts = np.cumsum([0, *map(len, by_text)])
             places = np.flatnonzero(bits[(grams >> 6) & (len(bits) - 1)] >> (grams & 63) & 1)
             rows = np.searchsorted(starts, places, side="right") - 1
-            before = grams[np.maximum(places - 1, starts[rows])]
-            after = grams[np.minimum(places + 1, starts[rows + 1] - 1)]
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(rows),
                     "seed": grams[places],
                     "position": places - starts[rows],
-                    "context": (before + after).astype(np.int32),
                 }
             )
 
-    return texts.mapInArrow(find, f"doc {_KEY}, seed long, position long, context int")
+    return texts.mapInArrow(find, f"doc {_KEY}, seed long, position long")
 
 
-def _rare_seeds(items: DataFrame, hits: DataFrame, rare_count: float) -> Lookup:
-    seeds = items.select("item", F.size("words").alias("length"), F.explode("seeds").alias("seed"))
-    contexts = hits.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
-    counted = seeds.join(contexts, "seed", "left").fillna(0, ["contexts"])
-    of_item = Window.partitionBy("item")
-    limit = F.greatest(F.lit(rare_count), _TIMES_THE_MEDIAN * F.median("contexts").over(of_item))
-    needed = F.least(F.count("*").over(of_item), F.lit(_SEEDS_PER_PASSAGE))
-    rare = counted.withColumn("most", limit).where("contexts <= most").withColumn("needed", needed)
-    return stored_lookup(rare.where("contexts > 0").drop("contexts", "most"), "seed")
+def _seeds(items: DataFrame, per_passage: int) -> Lookup:
+    length = F.size("words").alias("length")
+    needed = F.least(F.size("seeds"), F.lit(per_passage)).alias("needed")
+    sized = items.select("item", length, needed, "seeds")
+    return stored_lookup(sized.withColumn("seed", F.explode("seeds")).drop("seeds"), "seed")
 
 
 def _windows(hits: DataFrame) -> Lookup:
-    """Per document, the stretches of words in which enough seeds of one item lie close together."""
+    """Per document, the stretches of words in which enough seeds of one item lie close together.
+
+    Two hits in a row are always enough, since a run of one repeated word has only one seed.
+    """
     in_order = Window.partitionBy("doc", "item").orderBy("position")
     reach = 2 * F.col("length")
-    is_apart = F.col("position") - F.lag("position").over(in_order) > reach
     stretches = (
         hits.repartition("doc")
-        .withColumn("is_apart", is_apart)
-        .withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .withColumn("step", F.col("position") - F.lag("position").over(in_order))
+        .withColumn("stretch", F.count_if(F.col("step") > reach).over(in_order))
         .groupBy("doc", "item", "length", "needed", "stretch")
         .agg(
             F.greatest(F.min("position") - reach, F.lit(0)).alias("start"),
             (F.max("position") + reach).alias("end"),
             F.count_distinct("seed").alias("seeds"),
+            F.bool_or(F.col("step") == 1).alias("has_run"),
         )
-        .where("seeds >= needed")
+        .where("seeds >= needed OR has_run")
     )
     windows = F.collect_list(F.struct("item", "start", "end")).alias("windows")
     return stored_lookup(stretches.groupBy("doc").agg(windows), "doc")
