@@ -208,6 +208,21 @@ def test_each_customer_is_offered_ten_new_products_or_all_there_are(spark, reque
         assert len({code for *_, code in own} & (known - codes)) == count
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("size", [70, 600])
+def test_every_rule_of_a_repeated_large_basket_votes(spark, size):
+    codes = [f"{number:03}" for number in range(size)]
+    baskets = [("wholesaler", codes)] * 3 + [("collector", codes[:-10])]
+    baskets += [(customer, [f"popular {n}" for n in range(10)]) for customer in "ab"]
+    rows = [
+        sale(invoice_no=str(number), customer_id=customer, stock_code=code)
+        for number, (customer, basket) in enumerate(baskets)
+        for code in basket
+    ]
+    offers = recommend_products(fact_rows(spark, rows), CUTOFF).where("customer_id = 'collector'")
+    assert_same_rows(offers.drop("customer_id"), list(enumerate(codes[-10:], 1)))
+
+
 def test_planted_oddities_lead_the_review_list(spark):
     random = Random(9)
     rows = [

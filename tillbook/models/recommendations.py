@@ -17,6 +17,8 @@ from tillbook.storage import checkpoint
 # Baskets added to each product's count, so that a few lucky ones do not make a certain rule.
 _PRIOR_BASKETS = 5
 
+_RULES_PER_PART = 64
+
 
 def recommend_products(
     fact: DataFrame,
@@ -24,19 +26,18 @@ def recommend_products(
     count: int = 10,
     min_invoices: int = 3,
     min_confidence: float = 0.1,
-    neighbours: int = 50,
 ) -> DataFrame:
     """For each customer who bought before ``cutoff``, the best products they have not bought.
 
-    Every product of theirs votes for its ``neighbours``, those that its surest rules lead to, the
-    more the more often they bought it. The products with the most customers fill the places left.
+    Every product of theirs votes for all those that its rules lead to, the more the more often
+    they bought it. The products with the most customers fill the places left.
     """
     history = customer_sales(fact.where(F.col("invoice_ts") < as_instant(cutoff)))
     times = F.count_distinct("invoice_no").alias("times")
     owned = checkpoint(history.groupBy("customer_id", "stock_code").agg(times))
     voted, popular = run_together(
         fact.sparkSession,
-        lambda: _votes(owned, _rules(history, min_invoices, min_confidence, neighbours)),
+        lambda: _votes(owned, _rules(history, min_invoices, min_confidence)),
         lambda: _popular(owned, count),
     )
     candidates = (
@@ -59,27 +60,26 @@ def recommend_products(
     )
 
 
-def _rules(history: DataFrame, min_invoices: int, min_confidence: float, count: int) -> DataFrame:
-    """Each product's ``count`` surest rules, learned from all baskets."""
+def _rules(history: DataFrame, min_invoices: int, min_confidence: float) -> DataFrame:
+    """All rules that are frequent and sure enough, learned from all baskets."""
     both_ways = Baskets.of(history).pair_counts(min_invoices).selectExpr(
         "pair_invoices",
         "stack(2, code_a, code_b, a_invoices, code_b, code_a, b_invoices)"
         " AS (stock_code, suggested, invoices)",
     )
     confidence = (F.col("pair_invoices") / (F.col("invoices") + _PRIOR_BASKETS)).alias("confidence")
-    surest_first = Window.partitionBy("stock_code").orderBy(F.desc("confidence"), "suggested")
-    return (
-        both_ways.select("stock_code", "suggested", confidence)
-        .where(F.col("confidence") >= min_confidence)
-        .withColumn("place", F.row_number().over(surest_first))
-        .where(F.col("place") <= count)
-    )
+    rules = both_ways.select("stock_code", "suggested", confidence)
+    return checkpoint(rules.where(F.col("confidence") >= min_confidence))
 
 
 def _votes(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """A vote for each purchase and rule. A product with many rules is joined in several parts."""
+    part_count = F.ceil(F.count("*") / _RULES_PER_PART).alias("part")
+    parts = Lookup.of(rules.groupBy("stock_code").agg(part_count), "stock_code")
+    split = parts.join_to(rules).withColumn("part", F.pmod(F.xxhash64("suggested"), "part") + 1)
     # Whole numbers add up the same in any order, so ties fall the same way in every run.
     votes = F.ceil(1e6 * F.sqrt("times") * F.col("confidence")).alias("votes")
-    voting = join_lookup(owned, rules, ["stock_code"])
+    voting = join_lookup(repeat_rows(parts.join_to(owned), "part"), split, ["stock_code", "part"])
     return voting.select("customer_id", F.col("suggested").alias("stock_code"), votes)
 
 
