@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.sources.stores import open_contents
 
+FILE_BYTES = 1 << 26
+
 _GZIP_FORMAT = 31
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _SIGNATURE = b"WARC/1."
@@ -38,7 +40,7 @@ _RECORDS = pa.schema(
 )
 
 
-def pack_warc(pages: DataFrame, captured_at: datetime, file_bytes: int = 1 << 26) -> DataFrame:
+def pack_warc(pages: DataFrame, captured_at: datetime, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Gzipped WARC files with one resource record for each ``page_id``, ``url`` and ``html``.
 
     Pages are dealt to files by a hash of id and URL, about ``file_bytes`` of HTML to each, and lie
