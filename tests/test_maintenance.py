@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import line, raw_lines, sale, stock
 from tests.comparing import assert_same_rows, rows_of
+from tests.shuffling import table_writes
 from tests.stopping import BEFORE_COMMIT, BEFORE_DONE, stopped_at
 from tillbook.jobs import derived, maintenance
 from tillbook.operators.marts import daily_summary
@@ -40,6 +41,36 @@ def test_a_corrected_invoice_replaces_its_earlier_version(spark, warehouse, plac
     assert files_of(warehouse.fact_table(), "2010-12-02") == untouched
 
 
+def test_a_large_delivery_shuffles_new_and_staying_lines_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.skew.BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("tillbook.session.MAX_ROWS_PER_SLICE", 50, raising=False)
+    stock(warehouse, [sale(invoice_no="0"), sale(invoice_no="stays")])
+    lines = [line(invoice_no=str(n)) for n in range(100)] * 2
+    lines.append(line(invoice_no="0", source_file="b.csv", quantity="1"))
+    with table_writes() as writes:
+        merged = maintenance.upsert_invoices(warehouse, raw_lines(spark, lines))
+    inserted = [(str(n), "inserted", 1, 6, 15.0) for n in range(1, 100)]
+    assert_same_rows(
+        merged, [("0", "replaced", 1, 1, 2.5), ("stays", "kept", 1, 2, 5.0), *inserted]
+    )
+    wide = [columns for shuffles in writes for columns in shuffles if "description" in columns]
+    assert sorted("line_no" in columns for columns in wide) == [False, True]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_every_invoice_may_be_resent_at_once(spark, warehouse):
+    stock(warehouse, [sale(invoice_no=str(n)) for n in range(20)])
+    lines = [
+        line(invoice_no=str(n), source_file=name, quantity=quantity)
+        for n in range(20)
+        for name, quantity in [("b.csv", "1"), ("a.csv", "9"), ("c.csv", "many")]
+    ]
+    assert_same_rows(
+        maintenance.upsert_invoices(warehouse, raw_lines(spark, lines)),
+        [(str(n), "replaced", 1, 1, 2.5) for n in range(20)],
+    )
+
+
 def test_a_repair_keeps_lines_that_were_entered_twice(warehouse):
     def day(name, *copies):
         return [sale(name, stock_code=str(code)) for code, n in enumerate(copies) for _ in range(n)]

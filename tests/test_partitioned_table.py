@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
+from tests.shuffling import table_writes
 from tests.stopping import BEFORE_COMMIT, BEFORE_DONE, stopped_at
 from tillbook.sources.warehouse import Warehouse
 
@@ -70,6 +71,20 @@ def test_overwriting_and_emptying_ignore_the_session_mode(configure, table, rows
     assert names(table) == ""
 
 
+def test_a_large_rewrite_is_put_in_place_by_more_tasks(spark, configure, monkeypatch, table):
+    monkeypatch.setattr("tillbook.session.MAX_ROWS_PER_SLICE", 10, raising=False)
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    many = spark.range(120).selectExpr("'a' AS name", "int(id % 12) AS part")
+    table.append(many)
+    settings = spark.conf.getAll
+    with table_writes(lambda written: written.rdd.getNumPartitions()) as tasks:
+        table.rewrite(many, range(12))
+    assert tasks[-1] == 12
+    assert_same_rows(table.read(), many)
+    assert all(name.endswith(".gz.parquet") for name in table.read().inputFiles())
+    assert spark.conf.getAll == settings
+
+
 def test_emptying_forgets_the_history(table, rows):
     table.append(rows("b1"), "delivery-1", log=rows("entry0"))
     table.truncate()

@@ -1,18 +1,19 @@
 """Correct the fact table, touching only the days concerned."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum
-from tillbook.operators.frames import distinct_days, union_batches
+from tillbook.operators.frames import distinct_days, sorted_distinct, union_batches
 from tillbook.operators.skew import Lookup, repeat_rows
 from tillbook.operators.validation import loadable_rows
 from tillbook.schema import FACT_COLUMNS
 from tillbook.sources.warehouse import Warehouse
-from tillbook.storage import checkpoint, checkpoint_measuring
+from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuring
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
+_VERSION = ("invoice_no", "file_date", "source_file")
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
 
@@ -25,18 +26,20 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     fact = warehouse.fact_table()
     fact.recover()
-    newest = Lookup.of(_newest_files(lines), "invoice_no", "file_date", "source_file")
-    incoming = loadable_rows(newest.join_to(lines, "semi").distinct())
-    invoices = newest.selecting("invoice_no")
+    versions = checkpoint_as_table(_versions(lines))
+    invoices = versions.where("is_newest").select("invoice_no")
+    stored = fact.read().select("invoice_no", "invoice_date").distinct()
     outdated, found = checkpoint_measuring(
-        invoices.join_to(fact.read().select("invoice_no", "invoice_date"), "semi").distinct(),
-        days=_days(),
+        stored.join(invoices.hint("merge"), "invoice_no", "semi"), days=_days()
     )
-    staying = invoices.join_to(fact.read(found["days"]), "anti")
-    fact.rewrite(staying.unionByName(incoming), found["days"])
+    # Whole lines are joined only to the invoices that must go, which are often few among many.
+    replaced = Lookup.of(outdated.select("invoice_no").distinct(), "invoice_no")
+    superseded = Lookup.of(versions.where("NOT is_newest").select(*_VERSION), *_VERSION)
+    staying = replaced.join_to(fact.read(found["days"]), "anti").hint("rebalance", "invoice_date")
+    fact.rewrite(staying.unionByName(_incoming(lines, superseded)), found["days"], arranged=True)
 
     changes = union_batches(
-        invoices.rows.select("invoice_no", F.lit(True).alias("is_delivered")),
+        invoices.select("invoice_no", F.lit(True).alias("is_delivered")),
         outdated.select("invoice_no", F.lit(True).alias("was_stored")),
     )
     action = (
@@ -119,12 +122,18 @@ def _days(condition: str = "true") -> Column:
     return F.expr(f"collect_set(if({condition}, string(invoice_date), NULL))")
 
 
-def _newest_files(lines: DataFrame) -> DataFrame:
-    """For each invoice, the last file in which it has a loadable line."""
-    loadable = loadable_rows(lines, "file_date", "source_file")
-    files = loadable.select("invoice_no", "file_date", "source_file").distinct()
-    newest = F.max(F.struct("file_date", "source_file")).alias("newest")
-    return files.groupBy("invoice_no").agg(newest).select("invoice_no", "newest.*")
+def _versions(lines: DataFrame) -> DataFrame:
+    """For each invoice, the files in which it has a loadable line. The last one ``is_newest``."""
+    files = loadable_rows(lines, "file_date", "source_file").select(*_VERSION).distinct()
+    by_age = Window.partitionBy("invoice_no").orderBy(F.desc("file_date"), F.desc("source_file"))
+    return files.withColumn("is_newest", F.row_number().over(by_age) == 1)
+
+
+def _incoming(lines: DataFrame, superseded: Lookup) -> DataFrame:
+    """The fact rows of the newest versions, gathered by the day with which their time begins."""
+    current = superseded.join_to(lines.dropna(subset=list(_VERSION)), "anti")
+    dated = current.withColumn("_day", F.expr("left(string(invoice_ts), 10)"))
+    return loadable_rows(sorted_distinct(dated, ["_day", "source_file"], lines.count()))
 
 
 def _files_per_day(stored: DataFrame) -> DataFrame:

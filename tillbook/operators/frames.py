@@ -1,11 +1,13 @@
 """Small reshaping helpers that many operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import slice_count
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated exactly once per row.
@@ -39,6 +41,27 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def sorted_distinct(
+    rows: DataFrame, order: Sequence[str], row_count: int, unless_in: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows that are not in ``unless_in``, in even slices sorted by ``order``.
+
+    ``row_count`` is about how many rows both hold. Null equals null. Unlike ``distinct``, the one
+    shuffle keeps neighbours together, so they compress well and can be written as they lie.
+    """
+    columns = list(dict.fromkeys([*order, *rows.columns]))
+    marked = rows.withColumn("_wanted", F.lit(True))
+    if unless_in is not None:
+        marked = marked.unionByName(unless_in.select(*columns, F.lit(False).alias("_wanted")))
+    copies = Window.partitionBy(*columns).orderBy("_wanted")
+    return (
+        marked.repartitionByRange(slice_count(rows.sparkSession, row_count), *columns)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1 AND _wanted")
+        .select(*rows.columns)
+    )
+
+
 def distinct_days(rows: DataFrame, column: str) -> list:
     """The sorted dates that occur in a date column. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

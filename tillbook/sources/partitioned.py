@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillbook.filesystem import FileSystem
 from tillbook.functions.sql_text import is_among, sql_string
+from tillbook.session import session_with, slice_count
 from tillbook.sources.tables import literal_path, read_parquet
 
 logger = logging.getLogger(__name__)
@@ -83,35 +84,44 @@ class PartitionedTable:
         return read_parquet(self.spark, f"{self.location}/{_LOG}", schema)
 
     def append(
-        self, rows: DataFrame, change_id: str | None = None, log: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        change_id: str | None = None,
+        log: DataFrame | None = None,
+        arranged: bool = False,
     ) -> Written:
         """Add all of ``rows`` and ``log``, or nothing.
 
         A ``change_id`` is applied at most once. A retry only learns what the first try wrote.
+        Rows are ``arranged`` if each task holds few partitions already; that spares a shuffle.
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.has_applied(change_id):
-            with self._staged(rows, log=log) as note_path:
+            with self._staged(rows, log=log, arranged=arranged) as note_path:
                 self._commit(note_path, change_id)
         note = json.loads(self._files.read_text(f"{self._applied}/{change_id}"))
         return Written(note["row_count"], self._typed(note["partitions"]))
 
     def rewrite(
-        self, rows: DataFrame, partitions: Iterable[Partition], along: "Rewrite | None" = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        along: "Rewrite | None" = None,
+        arranged: bool = False,
     ) -> None:
         """Take out what ``partitions`` hold and add ``rows``, wherever they fall, as one change.
 
         This suits rows that derive from those partitions, which a rerun could not get back. A
         rewrite of another table that goes ``along`` happens exactly if this one does. After a stop,
-        recover this table and then that one.
+        recover this table and then that one. ``arranged`` is as for ``append``.
         """
         if along is None:
-            with self._staged(rows, partitions) as note_path:
+            with self._staged(rows, partitions, arranged=arranged) as note_path:
                 self._commit(note_path)
             return
         with along.table._staged(along.rows, along.partitions) as other_note:
             handover = [other_note, along.table._pending_path(uuid.uuid4().hex)]
-            with self._staged(rows, partitions, handover=handover) as note_path:
+            with self._staged(rows, partitions, handover=handover, arranged=arranged) as note_path:
                 self._commit(note_path)
             along.table.recover()
 
@@ -165,14 +175,16 @@ class PartitionedTable:
         partitions: Iterable[Partition] = (),
         log: DataFrame | None = None,
         handover: list[str] | None = None,
+        arranged: bool = False,
     ) -> Iterator[str]:
         """Step 1. The block gets the note's path, and must see the change through."""
         self.recover()
+        rows = rows.to(self.schema)
         named = set(map(str, partitions))
         replaces = sorted(named.intersection(map(str, self.partitions()))) if named else []
         staged = self._files.new_folder(f"{self.location}/_changes", "staged")
         try:
-            written = self._write(self._arranged(rows), staged.path, "append")
+            written = self._write(rows if arranged else self._arranged(rows), staged.path, "append")
             if log is not None:
                 log.write.parquet(f"{staged.path}/{_LOG}")
         except Exception:
@@ -199,7 +211,10 @@ class PartitionedTable:
         filled, replaced = set(note["partitions"]), set(note["replaces"])
         if filled & replaced:
             folders = [literal_path(f"{staged}/{self._folder(v)}") for v in filled & replaced]
-            reader = self.spark.read.schema(self.schema).option("basePath", staged)
+            # A task sorts its rows before it writes them, and a usual file split would spill.
+            splits = slice_count(self.spark, note["row_count"])
+            session = session_with(self.spark, {"spark.sql.files.minPartitionNum": str(splits)})
+            reader = session.read.schema(self.schema).option("basePath", staged)
             self._write(reader.parquet(*folders), self.location, "overwrite")
         self._empty(replaced - filled)
 
