@@ -5,6 +5,7 @@ from itertools import combinations, permutations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.building import basket_sales, fact_rows, sale
@@ -75,6 +76,26 @@ def test_page_rank_with_large_baskets(spark):
     assert_same_rows(found, page_rank(rows, 3))
 
 
+def test_no_step_of_page_rank_broadcasts_the_scores(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.centrality.ITEMS_PER_BLOCK", 60, raising=False)
+    rows, broadcast, sent = mixed_sales(), F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda side: sent.append(side) or broadcast(side))
+
+    def broadcasts(iterations):
+        sent.clear()
+        found = product_copurchase_rank(fact_rows(spark, rows), iterations, tile_size=20)
+        assert_same_rows(found, page_rank(rows, iterations))
+        return len(sent)
+
+    assert broadcasts(3) == broadcasts(0)
+
+
+@pytest.mark.parametrize("contents", [[], [["a"], ["b"]]])
+def test_page_rank_without_joint_purchases(spark, contents):
+    found = product_copurchase_rank(fact_rows(spark, basket_sales(contents)), iterations=2)
+    assert sorted(map(tuple, found.collect())) == [(c, 0, pytest.approx(0.5)) for (c,) in contents]
+
+
 def test_any_number_of_large_baskets_is_handled_in_bulk(spark):
     random = Random(5)
     rows = basket_sales(map(str, random.sample(range(300), 9)) for _ in range(200))

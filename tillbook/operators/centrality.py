@@ -2,16 +2,44 @@
 
 The edges are never built. A product pays its score per unit of weight into each of its baskets
 and receives what the others there paid, so a step is linear in the number of basket items.
+
+Baskets are dealt into *blocks* and products onto *shelves*, and both stay where they are. In a step
+each shelf sends each block one array of payments, and gets one of takings back. An array has a
+*slot* per product that the block holds. What a shelf's products pay into a bulk basket shares one
+slot, so that neither a huge basket nor a product in every basket overloads a task. No score passes
+through the driver.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import TILE_SIZE, Baskets
 from tillbook.operators.skew import Lookup, join_each
-from tillbook.session import run_together
+from tillbook.session import run_together, slice_count
 from tillbook.storage import checkpoint
 
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ITEMS_PER_BLOCK = 2_500_000
+
+_BLOCK = "block int, slots binary, sizes binary"
+_SHELF = (
+    "shelf int, product_count long, products binary, weights binary, baskets binary,"
+    " payers binary, slots binary, blocks binary, starts binary"
+)
+_AMOUNTS = "shelf int, block int, amounts binary"
+# Stands in place of a block where the amounts are a shelf's scores.
+_SCORES = -1
+
 
 def product_copurchase_rank(
     fact: DataFrame, iterations: int = 20, damping: float = 0.85, tile_size: int = TILE_SIZE
@@ -34,45 +62,157 @@ def _page_rank(
     """The scores of products with partners, and the one score that all the others have."""
     product_count = max(products.row_count, 1)
     unlinked_score = 1 / product_count
-    # A basket with more than a quarter of a task's share of the items is spread over all tasks.
-    spread_above = max(baskets.tile_size, baskets.item_count // (4 * baskets.tasks))
-    items = _shared_items(baskets, products, spread_above).persist()
-    try:
-        weights = items.groupBy("product_no").agg(F.expr("sum(size - 1) AS weight"))
-        scores = Lookup.of(weights.withColumn("score", F.lit(unlinked_score)), "product_no")
-        unlinked_count = products.row_count - scores.row_count
-        ways = scores.ways_for(items)
+    parts = slice_count(baskets.items.sparkSession, baskets.item_count, ITEMS_PER_BLOCK)
+
+    def pack(rows: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
+        packed = rows.repartition(parts, key).groupBy(key).applyInArrow(step, schema)
+        return packed.repartition(parts, key)
+
+    def send(amounts: DataFrame, to: DataFrame, step: Callable, schema=_AMOUNTS) -> DataFrame:
+        key = to.columns[0]
+        arriving = amounts.repartition(parts, key).groupBy(key)
+        return to.groupBy(key).cogroup(arriving).applyInArrow(step, schema)
+
+    def start(shelf: pa.Table) -> pa.Table:
+        return _scores(shelf, np.full(shelf["product_count"][0].as_py(), 1 / product_count))
+
+    with ExitStack() as held:
+        with _cached(_shared_items(baskets, products, parts)) as items:
+            blocks = held.enter_context(_cached(pack(_slots(items), "block", _block, _BLOCK)))
+            shelves = held.enter_context(_cached(pack(_routes(items), "shelf", _shelf, _SHELF)))
+        linked_count = shelves.agg(F.zeroifnull(F.sum("product_count"))).first()[0]
+        unlinked_count = products.row_count - linked_count
+        scores = shelves.groupBy("shelf").applyInArrow(start, _AMOUNTS)
         for _ in range(iterations):
             spread_evenly = 1 - damping + damping * unlinked_count * unlinked_score
             unlinked_score = spread_evenly / product_count
-            paying = scores.join_to(items, ways=ways).selectExpr("*", "score / weight AS paid")
-            pool = _pool(paying, any_spread=baskets.largest_size > spread_above)
-            receivers = paying.withColumn("pool", pool).groupBy("product_no", "weight")
-            score = unlinked_score + damping * F.expr("sum(pool - paid)")
-            scores = Lookup.of(receivers.agg(score.alias("score")), "product_no")
+            takings = send(send(scores, shelves, _pay), blocks, _pool)
+            receive = partial(_receive, unlinked_score, damping)
+            scores = checkpoint(send(scores.union(takings), shelves, receive))
+        listed = send(scores, shelves, _unpack, "product_no long, score double")
+        return checkpoint(listed), unlinked_score
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Spark only knows how cached rows are partitioned once it has computed them."""
+    try:
+        rows.persist().count()
+        yield rows
     finally:
-        items.unpersist()
-    return scores.rows, unlinked_score
+        rows.unpersist()
 
 
-def _shared_items(baskets: Baskets, products: Lookup, spread_above: int) -> DataFrame:
-    """The numbered items of baskets with several products. Only spread ones have a ``salt``."""
+def _shared_items(baskets: Baskets, products: Lookup, parts: int) -> DataFrame:
+    """The numbered items of baskets with several products. The slots of bulk ones are negative."""
     number = F.monotonically_increasing_id()
     shared = baskets.sizes.where("size > 1").withColumn("basket_no", number)
-    salt = F.when(F.col("size") > spread_above, F.col("product_no")).alias("salt")
-    return (
-        join_each(baskets.items, [Lookup.of(shared, "basket"), products])
-        .select("basket_no", "product_no", "size", salt)
-        .repartition(baskets.tasks, "basket_no", "salt")
-        .sortWithinPartitions("basket_no", "salt")
+    return join_each(baskets.items, [Lookup.of(shared, "basket"), products]).selectExpr(
+        "basket_no",
+        "product_no",
+        "size",
+        f"pmod(hash(basket_no), {parts}) AS block",
+        f"pmod(hash(product_no), {parts}) AS shelf",
+        f"if(size > {baskets.tile_size}, -1 - basket_no, product_no) AS slot",
+    )
+
+
+def _slots(items: DataFrame) -> DataFrame:
+    """The slots through which each basket is paid."""
+    slots = items.select("block", "shelf", "slot", "basket_no")
+    return slots.where("slot >= 0").union(slots.where("slot < 0").distinct())
+
+
+def _routes(items: DataFrame) -> DataFrame:
+    """The slots through which each product pays, with the ``baskets`` and ``weight`` behind."""
+    routes = items.groupBy("shelf", "block", "slot", "product_no")
+    return routes.agg(F.count("*").alias("baskets"), F.expr("sum(size - 1) AS weight"))
+
+
+def _block(slots: pa.Table) -> pa.Table:
+    """One row with the ``slots`` of a block's baskets end to end, and their ``sizes``."""
+    baskets = slots["basket_no"].to_numpy()
+    return _row(
+        block=slots["block"][0],
+        slots=_slot_places(slots, "shelf")[np.argsort(baskets)],
+        sizes=np.unique(baskets, return_counts=True)[1].astype(np.int32),
     )
 
 
-def _pool(paying: DataFrame, any_spread: bool) -> Column:
-    """What an item's whole basket paid. Spread baskets, under four per task, are summed apart."""
-    in_task = F.expr("sum(paid) OVER (PARTITION BY basket_no, salt)")
-    if not any_spread:
-        return in_task
-    spread = paying.where("salt IS NOT NULL").groupBy("basket_no").agg(F.sum("paid").alias("pool"))
-    pools = spread.selectExpr("map_from_entries(collect_list(struct(basket_no, pool)))").scalar()
-    return F.coalesce(pools[F.col("basket_no")], in_task)
+def _shelf(routes: pa.Table) -> pa.Table:
+    """One row with a shelf's products, the ``payers`` of ``slots``, and each block's first slot."""
+    products, payers = np.unique(routes["product_no"].to_numpy(), return_inverse=True)
+    slots = _slot_places(routes, "block")
+    block_of_slot = routes["block"].to_numpy()[np.unique(slots, return_index=True)[1]]
+    blocks, starts = np.unique(block_of_slot, return_index=True)
+    return _row(
+        shelf=routes["shelf"][0],
+        product_count=len(products),
+        products=products,
+        weights=np.bincount(payers, routes["weight"].to_numpy()),
+        baskets=np.bincount(payers, routes["baskets"].to_numpy()),
+        payers=payers.astype(np.int32),
+        slots=slots,
+        blocks=blocks,
+        starts=starts.astype(np.int32),
+    )
+
+
+def _slot_places(rows: pa.Table, other_side: str) -> np.ndarray:
+    """Number the distinct slots in an order on which shelves and blocks agree."""
+    distinct, ranks = np.unique(rows["slot"].to_numpy(), return_inverse=True)
+    order = rows[other_side].to_numpy().astype(np.int64) * len(distinct) + ranks
+    return np.unique(order, return_inverse=True)[1].astype(np.int32)
+
+
+def _pay(shelf: pa.Table, scores: pa.Table) -> pa.Table:
+    """For each block, what a shelf pays into its slots."""
+    paid = _array(scores, "amounts") / _array(shelf, "weights")
+    payers, slots = _array(shelf, "payers", np.int32), _array(shelf, "slots", np.int32)
+    amounts = np.split(np.bincount(slots, paid[payers]), _array(shelf, "starts", np.int32)[1:])
+    return _amounts(shelf["shelf"][0].as_py(), _array(shelf, "blocks", np.int32), amounts)
+
+
+def _pool(block: pa.Table, payments: pa.Table) -> pa.Table:
+    """For each shelf, all that was paid into the baskets of its slots."""
+    payments = payments.sort_by("shelf")
+    paid = [np.frombuffer(cell) for cell in payments["amounts"].to_pylist()]
+    slots, sizes = _array(block, "slots", np.int32), _array(block, "sizes", np.int32)
+    pools = np.add.reduceat(np.concatenate(paid)[slots], np.cumsum(sizes) - sizes)
+    takings = np.bincount(slots, np.repeat(pools, sizes))
+    amounts = np.split(takings, np.cumsum([len(part) for part in paid])[:-1])
+    return _amounts(payments["shelf"].to_numpy(), block["block"][0].as_py(), amounts)
+
+
+def _receive(base: float, damping: float, shelf: pa.Table, arrived: pa.Table) -> pa.Table:
+    """A shelf's next scores, from its takings less what each product paid in itself."""
+    scores, *takings = map(np.frombuffer, arrived.sort_by("block")["amounts"].to_pylist())
+    payers, slots = _array(shelf, "payers", np.int32), _array(shelf, "slots", np.int32)
+    pooled = np.bincount(payers, np.concatenate(takings)[slots])
+    own = scores / _array(shelf, "weights") * _array(shelf, "baskets")
+    return _scores(shelf, base + damping * (pooled - own))
+
+
+def _unpack(shelf: pa.Table, scores: pa.Table) -> pa.Table:
+    products = _array(shelf, "products", np.int64)
+    return pa.table({"product_no": products, "score": _array(scores, "amounts")})
+
+
+def _scores(shelf: pa.Table, scores: np.ndarray) -> pa.Table:
+    return _amounts(shelf["shelf"][0].as_py(), _SCORES, [scores])
+
+
+def _amounts(shelf: int | np.ndarray, block: int | np.ndarray, amounts: list) -> pa.Table:
+    shelves, blocks = (np.full(len(amounts), side, np.int32) for side in (shelf, block))
+    cells = [part.tobytes() for part in amounts]
+    return pa.table({"shelf": shelves, "block": blocks, "amounts": cells})
+
+
+def _row(**cells: object) -> pa.Table:
+    """A table of one row, which holds arrays as their bytes."""
+    stored = [cell.tobytes() if isinstance(cell, np.ndarray) else cell for cell in cells.values()]
+    return pa.table([[cell] for cell in stored], names=list(cells))
+
+
+def _array(row: pa.Table, column: str, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(row[column][0].as_py(), kind)
