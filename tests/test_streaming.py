@@ -8,6 +8,7 @@ import pytest
 from tests import by_hand
 from tests.building import csv_file, daily, line, sale, write_archive, write_folder, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows
+from tests.shuffling import table_writes
 from tests.stopping import BEFORE_DONE, stopped_after_overwrite, stopped_at
 from tillbook.functions.dates import as_instant
 from tillbook.jobs.derived import stored_daily_summary
@@ -96,6 +97,18 @@ def test_a_late_line_touches_only_its_own_keys_of_the_summary(deliver, warehouse
     assert stored_daily_summary(warehouse, marts.MART_NAME).first()[2:] == (7515, 3006, 501, 1)
 
 
+def test_a_batch_of_redeliveries_is_shuffled_once(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr("tillbook.session.MAX_ROWS_PER_SLICE", 20, raising=False)
+    first = [line(line_no=n, customer_id=None) for n in range(30)]
+    others = [line(line_no=1, customer_id=""), line(line_no=30, customer_id=None)]
+    with table_writes() as writes:
+        deliver(loading.start_redelivery_filter, "first", first * 2)
+        deliver(loading.start_redelivery_filter, "again", first[:20] + others * 2)
+    stored = loading.first_deliveries_table(warehouse).read().select(*line())
+    assert_same_rows(stored, [tuple(row.values()) for row in first + others])
+    assert [len(shuffles) for shuffles in writes] == [1, 1]
+
+
 def test_products_are_appended_and_merged_only_when_that_pays(deliver, tmp_path, warehouse):
     def stored_after(name, codes):
         deliver(products.start_product_master, name, [line(stock_code=str(n)) for n in codes])

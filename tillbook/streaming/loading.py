@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.loading import load_files
-from tillbook.operators.frames import distinct_days
+from tillbook.operators.frames import distinct_days, sorted_distinct
 from tillbook.operators.skew import Lookup
 from tillbook.schema import DELIVERED_LINES_SCHEMA
 from tillbook.sources.files import Files
@@ -54,10 +54,10 @@ def start_redelivery_filter(
         if table.has_applied(change_id):
             return
         origin = ("file_date", "source_file")
-        files = Lookup.of(batch.select(*origin).distinct(), *origin)
+        files = Lookup.of(batch.groupBy(*origin).count(), *origin)
         seen = files.join_to(table.read(distinct_days(files.rows, "file_date")), "semi")
-        is_same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in batch.columns]
-        new = batch.distinct().alias("new").join(seen.alias("seen"), is_same, "anti")
-        table.append(new, change_id)
+        row_count = files.rows.agg(F.zeroifnull(F.sum("count"))).first()[0] + seen.count()
+        new = sorted_distinct(batch, origin, row_count, unless_in=seen)
+        table.append(new, change_id, arranged=True)
 
     return start_batches(lines, warehouse, "redelivery_filter", append_new, every)
