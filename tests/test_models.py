@@ -12,6 +12,8 @@ import pytest
 from tests import by_hand
 from tests.building import fact_rows, sale
 from tests.comparing import assert_same_rows, rows_of, table_rows
+from tests.shuffling import shuffles_of
+from tillbook.models import categories
 from tillbook.models.cancellation_risk import cancellation_risk_model
 from tillbook.models.categories import UNCATEGORIZED, product_categories
 from tillbook.models.forecast import forecast_daily_sales
@@ -20,6 +22,7 @@ from tillbook.models.recommendations import recommend_products
 from tillbook.models.repeat_purchase import repeat_purchase_model
 from tillbook.models.segments import MEASURES, customer_segments
 from tillbook.models.unusual_invoices import unusual_invoices
+from tillbook.operators.baskets import Baskets
 from tillbook.plans import models
 from tillbook.plans.settings import FORECAST_START, MODEL_CUTOFF
 from tillbook.sources.tables import read_table
@@ -269,6 +272,37 @@ def test_categories_follow_the_words_that_sell_together_and_not_the_colours(spar
     assert [row.category for row in found] == [row.stock_code.split("-")[0] for row in found]
 
 
+def themed_sales():
+    """Baskets of two to six products, most of them of one kind. Some have no description."""
+    random, kinds, rows = Random(3), ("LAMP", "MUG", "BAG", "CARD", "VASE", "KITE"), []
+    for number in range(200):
+        main, other = random.sample(kinds, 2)
+        for kind, count in ((main, random.randrange(2, 5)), (other, random.choice([0, 0, 1, 2]))):
+            for colour in random.sample(("RED", "BLUE", "PINK", "GREY", None), count):
+                code, name = f"{kind}-{colour or number % 40}", colour and f"{colour} {kind}"
+                rows.append(sale(invoice_no=str(number), stock_code=code, description=name))
+    return rows
+
+
+def test_the_words_of_ordinary_baskets_are_not_shuffled_one_by_one(spark, monkeypatch):
+    keep, stored = categories.checkpoint, []
+    monkeypatch.setattr(categories, "checkpoint", lambda rows: stored.append(rows) or keep(rows))
+    fact = fact_rows(spark, themed_sales())
+    product_categories(fact, fact.limit(0))
+    by_basket = [columns for rows in stored for columns in shuffles_of(rows) if "basket" in columns]
+    assert by_basket
+    assert not any("word" in columns for columns in by_basket)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_categories_are_the_same_however_large_baskets_are_handled(spark, monkeypatch):
+    fact, build = fact_rows(spark, themed_sales()), Baskets.of
+    expected = rows_of(product_categories(fact, fact.limit(0)))
+    assert {"description", "baskets"} <= {row[-1] for row in expected}
+    monkeypatch.setattr(Baskets, "of", lambda rows: build(rows, tile_size=3))
+    assert_same_rows(product_categories(fact, fact.limit(0)), expected)
+
+
 def test_every_odd_product_gets_one_category(spark, odd_dir):
     rows = by_hand.sales(table_rows(odd_dir, "fact_lines")) + table_rows(odd_dir, "product_list")
     found = models.product_categories(spark, odd_dir).where("category IS NOT NULL").collect()

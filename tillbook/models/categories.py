@@ -3,6 +3,9 @@
 A word of a description names a kind of product if the products that share it are bought together
 more often than chance would have it. That holds for a range's name or for LAMP, but not for a
 colour. Both rates come from counting words per basket, so no pairs of products are formed.
+
+An ordinary basket is gathered once and counted in place. Only bulk baskets, which may be too large
+for one task, are counted by shuffling their words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.products import product_dimension
-from tillbook.operators.skew import Lookup, join_lookup
-from tillbook.session import run_together
+from tillbook.operators.skew import Lookup, join_each, join_lookup
+from tillbook.session import run_together, slice_count
 from tillbook.storage import checkpoint
 
 UNCATEGORIZED = "(none)"
@@ -36,9 +39,10 @@ def product_categories(
         lambda: Baskets.of(fact),
     )
     distinct_words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(_WORD), 0))
-    words = named.select("stock_code", F.explode(distinct_words).alias("word"))
+    worded = Lookup.of(named.select("stock_code", distinct_words.alias("words")), "stock_code")
+    words = worded.rows.select("stock_code", F.explode("words").alias("word"))
 
-    cohesive = word_cohesion(baskets, words).where(F.col("cohesion") >= min_cohesion)
+    cohesive = word_cohesion(baskets, worded).where(F.col("cohesion") >= min_cohesion)
     spread = words.groupBy("word").agg(F.count("*").alias("products"))
     by_words = Lookup.of(
         join_lookup(words, cohesive.join(spread, "word"), ["word"])
@@ -63,13 +67,15 @@ def product_categories(
     )
 
 
-def word_cohesion(baskets: Baskets, words: DataFrame) -> DataFrame:
-    """Per ``word``, how far its products come in company of each other: 0 by chance, 1 always."""
-    per_basket = join_lookup(baskets.items, words, ["stock_code"]).groupBy("basket", "word").count()
+def word_cohesion(baskets: Baskets, worded: Lookup) -> DataFrame:
+    """Per ``word``, how far its products come in company of each other: 0 by chance, 1 always.
+
+    ``worded`` has the distinct ``words`` of each ``stock_code``.
+    """
     per_size = checkpoint(
-        join_lookup(per_basket, baskets.sizes, ["basket"])
+        _word_purchases(baskets, worded)
         .groupBy("word", "size")
-        .agg(F.sum("count").alias("purchases"), F.count_if(F.col("count") == 1).alias("alone"))
+        .agg(F.sum("count").alias("purchases"), F.count_if("is_alone").alias("alone"))
     )
     all_purchases = baskets.sizes.agg(F.sum("size")).scalar()
     totals = per_size.groupBy("word").agg(F.sum("purchases").alias("total"))
@@ -79,16 +85,52 @@ def word_cohesion(baskets: Baskets, words: DataFrame) -> DataFrame:
     return join_lookup(per_size, shares, ["word"]).groupBy("word").agg(cohesion.alias("cohesion"))
 
 
+def _word_purchases(baskets: Baskets, worded: Lookup) -> DataFrame:
+    """A ``count`` of purchases of a ``word``, their basket's ``size`` and if it ``is_alone``."""
+    in_order = F.sort_array(F.flatten(F.collect_list("words"))).alias("words")
+    is_alone = "NOT (word <=> get(words, place - 1) OR word <=> get(words, place + 1))"
+    ordinary = (
+        _per_ordinary_basket(baskets, worded, F.count("*").alias("size"), in_order)
+        .select("size", "words", F.posexplode("words").alias("place", "word"))
+        .selectExpr("word", "size", "1L AS count", f"{is_alone} AS is_alone")
+    )
+    if not baskets.bulk_count:
+        return ordinary
+    sizes = Lookup.of(baskets.sizes.where(F.col("size") > baskets.tile_size), "basket")
+    return ordinary.unionByName(
+        join_each(baskets.items.where("bulk_no IS NOT NULL"), [sizes, worded])
+        .select("basket", "size", F.explode("words").alias("word"))
+        .groupBy("basket", "size", "word")
+        .count()
+        .selectExpr("word", "size", "count", "count = 1 AS is_alone")
+    )
+
+
 def _basket_votes(baskets: Baskets, by_words: Lookup) -> DataFrame:
     """For each product without a category, the one that leads most of its baskets."""
     most_frequent = _least("category", -F.col("count"))
-    in_basket = by_words.join_to(baskets.items).groupBy("basket", "category").count()
-    leaders = in_basket.groupBy("basket").agg(most_frequent.alias("category"))
-    voters = join_lookup(by_words.join_to(baskets.items, "anti"), leaders, ["basket"])
+    leader = F.mode("category", deterministic=True).alias("category")
+    lacking = F.collect_list(F.when(F.isnull("category"), F.col("stock_code"))).alias("codes")
+    led = _per_ordinary_basket(baskets, by_words, leader, lacking).where(F.isnotnull("category"))
+    voters = led.select(F.explode("codes").alias("stock_code"), "category")
+    if baskets.bulk_count:
+        items = baskets.items.where("bulk_no IS NOT NULL")
+        in_basket = by_words.join_to(items).groupBy("basket", "category").count()
+        leaders = in_basket.groupBy("basket").agg(most_frequent.alias("category"))
+        in_bulk = join_lookup(by_words.join_to(items, "anti"), leaders, ["basket"])
+        voters = voters.union(in_bulk.select(*voters.columns))
     votes = voters.groupBy("stock_code", "category").count()
     return votes.groupBy("stock_code").agg(most_frequent.alias("voted"))
 
 
+def _per_ordinary_basket(baskets: Baskets, products: Lookup, *totals: Column) -> DataFrame:
+    """Aggregate the items of each basket that is not bulk, beside what ``products`` has on them."""
+    items = baskets.items.where("basket IS NOT NULL AND bulk_no IS NULL")
+    slices = slice_count(items.sparkSession, baskets.item_count)
+    gathered = products.join_to(items, "left").repartition(slices, "basket")
+    return gathered.groupBy("basket").agg(*totals)
+
+
 def _least(column: str, order: Column) -> Column:
     """The column's value on the row with the least ``order``; ties go to the least value."""
     return F.min(F.struct(order.alias("order"), column))[column]
