@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.shuffling import table_writes
 from tests.stopping import BEFORE_COMMIT, BEFORE_DONE, stopped_at
+from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
 SCHEMA = "name string, part int"
@@ -85,6 +86,12 @@ def test_a_large_rewrite_is_put_in_place_by_more_tasks(spark, configure, monkeyp
     assert spark.conf.getAll == settings
 
 
+def test_a_rewrite_works_in_a_session_that_was_built_twice(table, rows):
+    build_session(settings={"spark.task.maxFailures": "7"})
+    table.rewrite(rows("b1"), [1])
+    assert names(table) == "a2 a3 b1"
+
+
 def test_emptying_forgets_the_history(table, rows):
     table.append(rows("b1"), "delivery-1", log=rows("entry0"))
     table.truncate()
