@@ -1,9 +1,11 @@
 """The jobs that correct the fact table touch only the days concerned, and can be repeated."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import line, raw_lines, sale, stock
 from tests.comparing import assert_same_rows, rows_of
@@ -71,6 +73,66 @@ def test_every_invoice_may_be_resent_at_once(spark, warehouse):
     )
 
 
+def test_a_delivery_is_read_once_for_its_versions_and_once_for_its_lines(spark, warehouse):
+    stock(warehouse, [sale(invoice_no="0")])
+    lines = raw_lines(spark, [line(invoice_no=str(n % 100), line_no=n) for n in range(60_000)])
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(lines.rdd.map(lambda row: reads.add(1) or row), lines.schema)
+    merged = maintenance.upsert_invoices(warehouse, counted)
+    assert sum(row.line_count for row in merged.collect()) == 60_000
+    assert reads.value == 2 * 60_000
+
+
+@pytest.mark.parametrize("quantity", ["6", "many"])
+def test_one_huge_invoice_is_shared_out_whether_or_not_it_loads(
+    spark, warehouse, monkeypatch, quantity
+):
+    monkeypatch.setattr("tillbook.session.MAX_ROWS_PER_SLICE", 10_000)
+    huge = [line(line_no=n, quantity=quantity if n else "6") for n in range(39_000)]
+    others = [line(invoice_no=f"A{n}", invoice_ts=f"2010-12-{10 + n % 9}") for n in range(1000)]
+    dedupe, sizes = maintenance.sorted_distinct, Counter()
+
+    def recording(*arguments, **options):
+        distinct = dedupe(*arguments, **options)
+        sizes.update(rows_of(distinct.select(F.spark_partition_id())))
+        return distinct
+
+    monkeypatch.setattr(maintenance, "sorted_distinct", recording)
+    assert maintenance.upsert_invoices(warehouse, raw_lines(spark, huge + others)).count() == 1001
+    assert len(sizes) == 4
+    assert max(sizes.values()) < sizes.total() / 3
+    assert len(files_of(warehouse.fact_table(), "2010-12-14")) == 1
+
+
+@pytest.mark.usefixtures("either_join")
+def test_lines_that_cannot_load_neither_replace_nor_hide_an_invoice(spark, warehouse):
+    stock(warehouse, [sale(invoice_no="stays"), sale(invoice_no="spans")])
+    newer = {"invoice_no": "spans", "source_file": "b.csv", "quantity": "1"}
+    # The faulty values are made up for the test.
+    barred = [
+        line(invoice_no=None),
+        line(invoice_no="C1"),
+        line(invoice_no="stays", invoice_ts=None),
+        line(invoice_no="stays", invoice_ts="soon"),
+        line(invoice_no="stays", invoice_ts="2010-12-01 25:00:00"),
+        line(invoice_no="spans", source_file="c.csv", country=None),
+        line(**newer, invoice_ts="2010-12-03", stock_code=None),
+    ]
+    loadable = [
+        line(invoice_no="spans", invoice_ts="2010-12-02"),
+        line(invoice_no="spans", invoice_ts="2010-12-04"),
+        line(**newer, invoice_ts="2010-12-01 23:59:59", description=None, customer_id=None),
+        line(**newer, invoice_ts="2010-12-02", line_no=None),
+    ]
+    kept = [("stays", "kept", 1, 2, 5.0), ("spans", "kept", 1, 2, 5.0)]
+    for lines in ([], barred):
+        assert_same_rows(maintenance.upsert_invoices(warehouse, raw_lines(spark, lines)), kept)
+    assert_same_rows(
+        maintenance.upsert_invoices(warehouse, raw_lines(spark, (barred + loadable) * 2)),
+        [kept[0], ("spans", "replaced", 2, 2, 5.0)],
+    )
+
+
 def test_a_repair_keeps_lines_that_were_entered_twice(warehouse):
     def day(name, *copies):
         return [sale(name, stock_code=str(code)) for code, n in enumerate(copies) for _ in range(n)]

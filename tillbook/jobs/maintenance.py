upsert_resent_invoices: read the delivery twice, not four times

Symptom: A merge scanned all delivered lines four times.
Evidence: On 0.08 GB, four stages each read the 3,985,036 delivered lines: to find the versions, to count the lines, to sample range borders and to shuffle them.
Fix: The pass that finds the versions also counts each day's lines, and the even slices are cut from those counts, so the count and the sample go. A large day or invoice is still shared among tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1517 -> 1140 s, shuffle 5.29 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 6203 -> 5225 s, shuffle 31.88 -> 32.31 GB, spill 13.39 -> 12.72 GB, read 21.97 -> 12.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1179 -> 1548 MB; with hot keys, at 1 GB of input CPU 1318 -> 1282 s, shuffle 5.44 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.25 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import exact_sum
 from tillbook.operators.frames import distinct_days, sorted_distinct, union_batches
 from tillbook.operators.skew import Lookup, repeat_rows
-from tillbook.operators.validation import loadable_rows
+from tillbook.operators.validation import inspect_lines, loadable_rows
 from tillbook.schema import FACT_COLUMNS
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuring
@@ -14,6 +14,8 @@ from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuri
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 _VERSION = ("invoice_no", "file_date", "source_file")
+# Where tasks share a day, so many neighbouring lines of an invoice stay together and compress well.
+_RUN_LINES = 256
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
 
@@ -26,7 +28,10 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     fact = warehouse.fact_table()
     fact.recover()
-    versions = checkpoint_as_table(_versions(lines))
+    dated = lines.withColumn("_day", F.expr("try_cast(left(string(invoice_ts), 10) AS DATE)"))
+    versions, delivered = checkpoint_measuring(
+        _versions(dated), checkpoint_as_table, lines=F.zeroifnull(F.sum("lines"))
+    )
     invoices = versions.where("is_newest").select("invoice_no")
     stored = fact.read().select("invoice_no", "invoice_date").distinct()
     outdated, found = checkpoint_measuring(
@@ -34,9 +39,10 @@ def upsert_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
     # Whole lines are joined only to the invoices that must go, which are often few among many.
     replaced = Lookup.of(outdated.select("invoice_no").distinct(), "invoice_no")
-    superseded = Lookup.of(versions.where("NOT is_newest").select(*_VERSION), *_VERSION)
+    superseded = Lookup.of(versions.where("is_superseded").select(*_VERSION), *_VERSION)
     staying = replaced.join_to(fact.read(found["days"]), "anti").hint("rebalance", "invoice_date")
-    fact.rewrite(staying.unionByName(_incoming(lines, superseded)), found["days"], arranged=True)
+    incoming = _incoming(dated, superseded, _day_shares(versions), delivered["lines"])
+    fact.rewrite(staying.unionByName(incoming), found["days"], arranged=True)
 
     changes = union_batches(
         invoices.select("invoice_no", F.lit(True).alias("is_delivered")),
@@ -122,18 +128,53 @@ def _days(condition: str = "true") -> Column:
     return F.expr(f"collect_set(if({condition}, string(invoice_date), NULL))")
 
 
-def _versions(lines: DataFrame) -> DataFrame:
-    """For each invoice, the files in which it has a loadable line. The last one ``is_newest``."""
-    files = loadable_rows(lines, "file_date", "source_file").select(*_VERSION).distinct()
-    by_age = Window.partitionBy("invoice_no").orderBy(F.desc("file_date"), F.desc("source_file"))
-    return files.withColumn("is_newest", F.row_number().over(by_age) == 1)
+def _versions(dated: DataFrame) -> DataFrame:
+    """How many ``lines`` each invoice has per file and day.
+
+    Of the files in which it has a loadable line, the last ``is_newest`` and any other
+    ``is_superseded``.
+    """
+    files = (
+        inspect_lines(dated.dropna(subset=["invoice_no"]))
+        .groupBy(*_VERSION, "_day")
+        .agg(F.count("*").alias("lines"), F.bool_or(F.isnull("reason")).alias("is_loadable"))
+    )
+    by_age = Window.partitionBy("invoice_no").orderBy(
+        F.desc("is_loadable"), F.desc("file_date"), F.desc("source_file")
+    )
+    return files.withColumn("age", F.rank().over(by_age)).selectExpr(
+        *_VERSION,
+        "_day",
+        "lines",
+        "is_loadable AND age = 1 AS is_newest",
+        "is_loadable AND age > 1 AS is_superseded",
+    )
+
+
+def _day_shares(versions: DataFrame) -> DataFrame:
+    """Each day that gets rows, with its ``_share`` of the lines and that of the days ``_before``.
+
+    The calendar bounds their number.
+    """
+    current = versions.where("NOT is_superseded").groupBy("_day")
+    days = current.agg(F.sum("lines").alias("lines"), F.bool_or("is_newest").alias("gets_rows"))
+    return days.where("gets_rows").selectExpr(
+        "_day",
+        "lines / sum(lines) OVER () AS _share",
+        "(sum(lines) OVER (ORDER BY _day) - lines) / sum(lines) OVER () AS _before",
+    )
 
 
-def _incoming(lines: DataFrame, superseded: Lookup) -> DataFrame:
+def _incoming(dated: DataFrame, superseded: Lookup, days: DataFrame, line_count: int) -> DataFrame:
     """The fact rows of the newest versions, gathered by the day with which their time begins."""
-    current = superseded.join_to(lines.dropna(subset=list(_VERSION)), "anti")
-    dated = current.withColumn("_day", F.expr("left(string(invoice_ts), 10)"))
-    return loadable_rows(sorted_distinct(dated, ["_day", "source_file"], lines.count()))
+    current = superseded.join_to(dated.dropna(subset=list(_VERSION)), "anti")
+    run = F.xxhash64(*_VERSION, F.floor(F.col("line_no") / _RUN_LINES))
+    within_day = F.pmod(run, 2**32) / 2**32
+    placed = current.join(F.broadcast(days), "_day").select(
+        *current.columns, (F.col("_before") + F.col("_share") * within_day).alias("_place")
+    )
+    distinct = sorted_distinct(placed, ["_day", "source_file"], line_count, place="_place")
+    return loadable_rows(distinct)
 
 
 def _files_per_day(stored: DataFrame) -> DataFrame:

@@ -42,21 +42,33 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 
 def sorted_distinct(
-    rows: DataFrame, order: Sequence[str], row_count: int, unless_in: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    row_count: int,
+    unless_in: DataFrame | None = None,
+    place: str | None = None,
 ) -> DataFrame:
     """The distinct rows that are not in ``unless_in``, in even slices sorted by ``order``.
 
     ``row_count`` is about how many rows both hold. Null equals null. Unlike ``distinct``, the one
     shuffle keeps neighbours together, so they compress well and can be written as they lie.
+
+    Spark reads the rows once more to sample the slices' borders. A column ``place`` spares that, if
+    it says about how far through the order a row comes, from 0 to below 1. It becomes the slice.
     """
     columns = list(dict.fromkeys([*order, *rows.columns]))
     marked = rows.withColumn("_wanted", F.lit(True))
     if unless_in is not None:
         marked = marked.unionByName(unless_in.select(*columns, F.lit(False).alias("_wanted")))
+    slices = slice_count(rows.sparkSession, row_count)
+    if place is None:
+        sliced = marked.repartitionByRange(slices, *columns)
+    else:
+        numbered = marked.withColumn(place, (F.col(place) * slices).cast("int"))
+        sliced = numbered.repartitionById(slices, place)
     copies = Window.partitionBy(*columns).orderBy("_wanted")
     return (
-        marked.repartitionByRange(slice_count(rows.sparkSession, row_count), *columns)
-        .withColumn("_copy", F.row_number().over(copies))
+        sliced.withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1 AND _wanted")
         .select(*rows.columns)
     )
