@@ -63,6 +63,43 @@ def test_a_stopped_rewrite_happens_wholly_or_not_at_all(table, rows, place, expe
     assert names(table) == expected
 
 
+def test_a_rewrite_reads_back_only_the_smallest_file_of_a_partition(spark, table, rows):
+    many = spark.range(900, numPartitions=3).selectExpr("string(id) AS name", "1 AS part")
+    new = many.union(rows("b1 b2"))
+    with table_writes(lambda written: written.count()) as row_counts:
+        table.rewrite(new, [1, 2], arranged=True)
+    assert row_counts == [902, 2]
+    assert_same_rows(table.read(), new.union(rows("a3")))
+
+
+@pytest.mark.parametrize("place", ["part=2/", "part=4", BEFORE_DONE])
+def test_a_stopped_rewrite_neither_loses_nor_doubles_a_file(configure, table, rows, place):
+    configure("spark.sql.files.maxRecordsPerFile", "1")
+    with stopped_at(place):
+        table.rewrite(rows("b1 b1 c1 b2 c2 b4"), [1, 2, 3])
+    with stopped_at(BEFORE_DONE):
+        table.recover()
+    table.recover()
+    assert names(table) == "b1 b1 b2 b4 c1 c2"
+
+
+def test_a_rewrite_survives_a_stop_just_after_its_overwrite(configure, monkeypatch, table, rows):
+    configure("spark.sql.files.maxRecordsPerFile", "1")
+    write = table._write
+
+    def failing_write(written, folder, mode):
+        found = write(written, folder, mode)
+        if mode == "overwrite":
+            raise OSError("stopped by the test")
+        return found
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(table, "_write", failing_write)
+        table.rewrite(rows("b1 b1 c1"), [1])
+    table.recover()
+    assert names(table) == "a2 a3 b1 b1 c1"
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_overwriting_and_emptying_ignore_the_session_mode(configure, table, rows, mode):
     configure("spark.sql.sources.partitionOverwriteMode", mode)

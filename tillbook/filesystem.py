upsert_resent_invoices: move staged files, don't rewrite them

Symptom: Every row of a replaced day was staged, then read back and written a second time.
Evidence: On 0.08 GB, the stage that puts the days in place read and wrote 5,553,723 rows, and was the second costliest of the merge.
Fix: Spark overwrites each replaced day with only its smallest staged file, and the other files move in as they do for an append. A marker keeps a restart from overwriting a day again. Every table rewrite works this way now.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1517 -> 1140 s, shuffle 5.29 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 6203 -> 5225 s, shuffle 31.88 -> 32.31 GB, spill 13.39 -> 12.72 GB, read 21.97 -> 12.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1179 -> 1548 MB; with hot keys, at 1 GB of input CPU 1318 -> 1282 s, shuffle 5.44 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.25 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -30,6 +30,11 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The names directly inside ``folder``, each with its size in bytes."""
+        entries = self._fs.listStatus(self._path(folder))
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def matches(self, glob: str) -> list[str]:
         """The paths that fit a glob."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(glob)) or []]

@@ -206,27 +206,41 @@ class PartitionedTable:
         return f"{self._pending}/{change_id}"
 
     def _put_in_place(self, note: dict) -> None:
-        """Spark overwrites the replaced partitions; all other staged files only have to move."""
+        """Spark overwrites each replaced partition with one staged file; all others only move."""
         staged = f"{self.location}/_changes/{note['staged']}"
         filled, replaced = set(note["partitions"]), set(note["replaces"])
-        if filled & replaced:
-            folders = [literal_path(f"{staged}/{self._folder(v)}") for v in filled & replaced]
+        copied, moved = [], [_LOG, *map(self._folder, filled - replaced)]
+        for folder in map(self._folder, filled & replaced):
+            smallest, *others = self._files_by_size(f"{staged}/{folder}")
+            copied.append(literal_path(f"{staged}/{folder}/{smallest}"))
+            moved.extend(f"{folder}/{name}" for name in others)
+
+        # Overwriting again after a stop would lose the files that have moved in since.
+        overwritten = f"{staged}/_overwritten"
+        if copied and not self._files.exists(overwritten):
             # A task sorts its rows before it writes them, and a usual file split would spill.
             splits = slice_count(self.spark, note["row_count"])
             session = session_with(self.spark, {"spark.sql.files.minPartitionNum": str(splits)})
             reader = session.read.schema(self.schema).option("basePath", staged)
-            self._write(reader.parquet(*folders), self.location, "overwrite")
+            self._write(reader.parquet(*copied), self.location, "overwrite")
+            self._files.make_folder(overwritten)
         self._empty(replaced - filled)
 
-        def move(folder: str) -> None:
-            self._files.move(f"{staged}/{folder}", f"{self.location}/{folder}")
+        def move(path: str) -> None:
+            self._files.move(f"{staged}/{path}", f"{self.location}/{path}")
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, [_LOG, *map(self._folder, filled - replaced)]))
+            list(pool.map(move, moved))
         self._register(filled)
         if handover := note.get("handover"):
             self._files.move(*handover)
 
+    def _files_by_size(self, folder: str) -> list[str]:
+        """The names of a partition's data files, smallest first and always in the same order."""
+        sizes = self._files.sizes(folder)
+        names = (name for name in sizes if not name.startswith(("_", ".")))
+        return sorted(names, key=lambda name: (sizes[name], name))
+
     def _write(self, rows: DataFrame, folder: str, mode: str) -> dict:
         """Write partition folders; returns their ``row_count`` and the ``partitions`` as text."""
         seen = Observation()
