@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillbook.sources.partitioned import PartitionedTable
 
@@ -31,3 +32,17 @@ def table_writes(describe=shuffles_of) -> Iterator[list]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PartitionedTable, "_write", recording)
         yield found
+
+
+@contextmanager
+def checkpoints() -> Iterator[list]:
+    """List the shuffles that lead to each checkpoint that the block makes."""
+    store, found = ClassicDataFrame.checkpoint, []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        found.append(shuffles_of(rows))
+        return store(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", recording)
+        yield found

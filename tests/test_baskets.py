@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.building import basket_sales, fact_rows, sale
 from tests.comparing import assert_same_rows, table_rows
+from tests.shuffling import checkpoints, shuffles_of
 from tillbook.operators import baskets
 from tillbook.operators.centrality import product_copurchase_rank
 from tillbook.operators.itemsets import frequent_product_sets
@@ -60,6 +61,46 @@ def test_pairs_are_the_same_however_large_baskets_are_handled(spark, tile_size):
     )
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("tile_size", [400, 4])
+def test_repeated_and_unnamed_lines_change_no_figure_of_a_pair(spark, tile_size):
+    contents = {
+        "1": "aabb",
+        "2": "ab" * 9,
+        "3": "abcdeeea",
+        "4": "cccb",
+        "5": [None, None, "a"],
+        "6": [None],
+        None: "aab",
+    }
+    rows = [(invoice, code, 1.0) for invoice, codes in contents.items() for code in codes]
+    sold = spark.createDataFrame(rows, "invoice_no string, stock_code string, sales_amount double")
+    fact = fact_rows(spark, []).unionByName(sold, allowMissingColumns=True)
+    assert_same_rows(
+        baskets.product_pair_affinity(fact, 3, tile_size),
+        [("a", "b", 4, 5, 5, 0.8, 0.8, 4 * 7 / 25)],
+    )
+
+
+def test_no_sales_make_no_pairs(spark):
+    assert baskets.product_pair_affinity(fact_rows(spark, [])).isEmpty()
+    assert baskets.product_pair_affinity(fact_rows(spark, [sale(unit_price=0.0)])).isEmpty()
+
+
+def test_repeats_do_not_make_a_basket_bulk(spark):
+    fact = fact_rows(spark, basket_sales(["ab" * 50, "abc"]))
+    found = baskets.Baskets.of(fact, tile_size=4, keep_repeats=True)
+    assert (found.bulk_count, found.item_count, found.items.count()) == (0, 5, 5)
+
+
+def test_items_are_shuffled_once_on_their_way_to_pairs(spark):
+    with checkpoints() as steps:
+        found = baskets.product_pair_affinity(fact_rows(spark, mixed_sales()))
+    shuffles = [columns for step in [*steps, shuffles_of(found)] for columns in step]
+    of_items = [c for c in shuffles if c & {"basket", "group"} and c & {"stock_code", "member"}]
+    assert len(of_items) == 1
+
+
 def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     small = fact_rows(spark, basket_sales([["1", "2"], ["1", "2", "3"]]))
     huge = spark.range(200_000).selectExpr(

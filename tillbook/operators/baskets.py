@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import positive_sales
-from tillbook.operators.cooccurrence import count_meetings
+from tillbook.operators.cooccurrence import Meetings, count_meetings
 from tillbook.operators.frames import union_batches
 from tillbook.operators.running import with_position
 from tillbook.operators.skew import Lookup, join_each, join_lookup
@@ -33,26 +33,30 @@ class Baskets:
     largest_size: int
     bulk_count: int
     tile_size: int
+    keeps_repeats: bool = False
 
     @classmethod
-    def of(cls, fact: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
-        """Build and store the baskets of fact rows."""
+    def of(
+        cls, fact: DataFrame, tile_size: int = TILE_SIZE, keep_repeats: bool = False
+    ) -> "Baskets":
+        """Build and store the baskets of fact rows.
+
+        ``keep_repeats`` spares a shuffle where only ``count`` and ``pair_counts`` are needed, which
+        stay exact. An invoice of up to ``tile_size`` lines then has an item for each of them.
+        """
         sold = positive_sales(fact).select(F.col("invoice_no").alias("basket"), "stock_code")
-        items = checkpoint(sold.distinct())
-        sizes, found = checkpoint_measuring(
-            items.groupBy("basket").agg(F.count("*").alias("size")),
-            count=F.count("*"),
-            item_count=F.zeroifnull(F.sum("size")),
-            largest_size=F.zeroifnull(F.max("size")),
-            bulk_count=F.count_if(F.col("size") > tile_size),
-        )
+        items = checkpoint(sold if keep_repeats else sold.distinct())
+        sizes, found = _measured(_sizes(items), tile_size)
+        if keep_repeats and found["bulk_count"]:
+            items, sizes = _distinct_where_long(items, sizes, tile_size)
+            sizes, found = _measured(sizes, tile_size)
         if found["bulk_count"]:
             bulk = with_position(sizes.where(F.col("size") > tile_size), [F.desc("size"), "basket"])
             numbers = bulk.selectExpr("basket", "position AS bulk_no")
             items = join_lookup(items, numbers, ["basket"], "left")
         else:
             items = items.withColumn("bulk_no", F.lit(None).cast("bigint"))
-        return cls(items, sizes, tile_size=tile_size, **found)
+        return cls(items, sizes, tile_size=tile_size, keeps_repeats=keep_repeats, **found)
 
     @property
     def tasks(self) -> int:
@@ -83,7 +87,9 @@ class Baskets:
         """
         products = self.products(min_invoices)
         meets = f"bulk_no IS NULL OR bulk_no >= get(bulk, {min_invoices - 1})"
-        pairs = self._meetings(products.join_to(self.items).where(meets), products)
+        pairs, totals = self._meetings(products.join_to(self.items).where(meets), products)
+        if self.keeps_repeats:
+            products = _recounted(products, totals)
         pairs = pairs.where(F.col("weight") + self.bulk_count >= min_invoices)
         first, second = F.least("a_product", "b_product"), F.greatest("a_product", "b_product")
         named = _with_products(pairs, products).select(
@@ -97,7 +103,7 @@ class Baskets:
 
     def partner_counts(self, products: Lookup) -> DataFrame:
         """Per ``product_no``, the ``partner_count`` of other products it shares a basket with."""
-        pairs = self._meetings(products.join_to(self.items.where("bulk_no IS NULL")), products)
+        pairs, _ = self._meetings(products.join_to(self.items.where("bulk_no IS NULL")), products)
         in_bulk = products.rows.select("product_no", F.lit(0).alias("partners"))
         if self.bulk_count:
             pairs = _with_products(pairs, products).where(_shared_bulk_baskets() == 0)
@@ -106,7 +112,7 @@ class Baskets:
         counts = union_batches(ends, in_bulk).groupBy("product_no")
         return counts.agg(F.sum("partners").alias("partner_count"))
 
-    def _meetings(self, items: DataFrame, products: Lookup) -> DataFrame:
+    def _meetings(self, items: DataFrame, products: Lookup) -> Meetings:
         """The product numbers that meet, with the ``weight`` of their baskets that are not bulk."""
         # Fewer products than there are tasks can have more than one task's share of the items.
         share = self.item_count / self.tasks
@@ -148,7 +154,7 @@ def product_pair_affinity(
     fact: DataFrame, min_invoices: int = 3, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The pairs of products that are bought together, with confidence both ways and lift."""
-    baskets = Baskets.of(fact, tile_size)
+    baskets = Baskets.of(fact, tile_size, keep_repeats=True)
     together = F.col("pair_invoices")
     return baskets.pair_counts(min_invoices).withColumns(
         {
@@ -159,6 +165,42 @@ def product_pair_affinity(
     )
 
 
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _measured(sizes: DataFrame, tile_size: int) -> tuple[DataFrame, dict[str, int]]:
+    return checkpoint_measuring(
+        sizes,
+        count=F.count("*"),
+        item_count=F.zeroifnull(F.sum("size")),
+        largest_size=F.zeroifnull(F.max("size")),
+        bulk_count=F.count_if(F.col("size") > tile_size),
+    )
+
+
+def _distinct_where_long(
+    items: DataFrame, sizes: DataFrame, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Items and sizes without the repeats of long invoices, which would all go to one task.
+
+    No join finds the basket without an invoice number, so it is taken to be long.
+    """
+    is_long = F.isnull("basket") | (F.zeroifnull("size") > tile_size)
+    marked = join_lookup(items, sizes.where(is_long), ["basket"], "left")
+    distinct = checkpoint(marked.where(is_long).drop("size").distinct())
+    short = marked.where(~is_long).drop("size")
+    return short.union(distinct), sizes.where(~is_long).union(_sizes(distinct))
+
+
+def _recounted(products: Lookup, totals: DataFrame) -> Lookup:
+    """The products with their true ``invoices``, where repeated items had been counted too."""
+    by_number = products.selecting("product_no", "stock_code", "bulk")
+    joined = by_number.join_to(totals.withColumnRenamed("member", "product_no"))
+    counted = joined.withColumn("invoices", F.col("weight") + F.size("bulk"))
+    return Lookup.of(counted.select(*products.rows.columns), *products.keys)
+
+
 def _with_products(pairs: DataFrame, products: Lookup) -> DataFrame:
     """Add ``a_product`` and ``b_product``. Salted joins read their input more than once."""
     product = F.struct("stock_code", "invoices", "bulk")

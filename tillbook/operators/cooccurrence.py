@@ -9,33 +9,44 @@ Two things keep that balanced:
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql_text import is_among
 from tillbook.operators.skew import join_lookup
+from tillbook.storage import checkpoint
 
 # Stripes are small but expand, so they are dealt out to more tasks than their size suggests.
 _EXPANSION = 4
 
 
+class Meetings(NamedTuple):
+    """The summed ``weight`` of the groups that hold two members ``a < b``, or one ``member``."""
+
+    pairs: DataFrame
+    totals: DataFrame
+
+
 def count_meetings(
     members: DataFrame, tasks: int, tile_size: int | None, dominant: Sequence[int] = ()
-) -> DataFrame:
-    """For each two members ``a < b`` that meet, the summed ``weight`` of the groups they share.
+) -> Meetings:
+    """Weigh the groups of each member, and of each two that meet. Repeated rows count once.
 
     ``members`` has ``group``, its ``weight`` and ``member``. Without a ``tile_size``, every group
     must be known to be small. ``dominant`` lists the members that one of ``tasks`` cannot hold.
     """
-    tiles = _tiles(members, tile_size, tasks)
+    tiles = checkpoint(_tiles(members, tile_size, tasks))
     own = tiles.select("weight", "members", F.posexplode_outer("members").alias("index", "a"))
     stripes = own.select("weight", "a", after("members", "index").alias("stripe"))
     if tile_size:
         stripes = stripes.union(_across_tiles(tiles, tasks))
     is_dominant = is_among("a", dominant, "bigint")
     gathered = stripes.where(~is_dominant).repartition(_EXPANSION * tasks, "a")
-    return _counted(gathered).union(_counted(stripes.where(is_dominant)))
+    pairs = _counted(gathered).union(_counted(stripes.where(is_dominant)))
+    totals = own.groupBy(F.col("a").alias("member")).agg(F.sum("weight").alias("weight"))
+    return Meetings(pairs, totals)
 
 
 def after(array: str, index: str) -> Column:
@@ -55,7 +66,7 @@ def _tiles(members: DataFrame, tile_size: int | None, tasks: int) -> DataFrame:
         members.withColumn("tile", F.pmod(F.xxhash64("member"), "tiles").cast("int"))
         .repartition(tasks, "group", "tile")
         .groupBy("group", "weight", "tiles", "tile")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .agg(F.sort_array(F.collect_set("member")).alias("members"))
     )
 
 
