@@ -101,6 +101,26 @@ def test_items_are_shuffled_once_on_their_way_to_pairs(spark):
     assert len(of_items) == 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_products_are_paired_as_small_numbers_from_the_rarest_on(spark, monkeypatch):
+    count, seen = baskets.count_meetings, []
+    monkeypatch.setattr(baskets, "count_meetings", lambda *a: seen.append(a[0]) or count(*a))
+    found = baskets.Baskets.of(fact_rows(spark, basket_sales(["abcd", "abc", "ac", "a"])))
+    numbers = found.products(2).rows.select("stock_code", "product_no")
+    assert_same_rows(numbers, [("b", 1), ("c", 2), ("a", 3)])
+    assert_same_rows(found.pair_counts(3), [("a", "c", 3, 4, 3)])
+    assert dict(seen[0].dtypes)["member"] == "int"
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_product_in_every_basket_keeps_all_its_pairs(spark):
+    rows = basket_sales(["bag", str(number % 50)] for number in range(150))
+    assert_same_rows(
+        baskets.product_pair_affinity(fact_rows(spark, rows)),
+        [(str(number), "bag", 3, 3, 150, 1.0, 0.02, 1.0) for number in range(50)],
+    )
+
+
 def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     small = fact_rows(spark, basket_sales([["1", "2"], ["1", "2", "3"]]))
     huge = spark.range(200_000).selectExpr(

@@ -67,16 +67,16 @@ class Baskets:
         """Per ``stock_code`` a ``product_no``, its ``invoices`` and its ``bulk`` baskets.
 
         The numbers stand in for the codes, being much cheaper to group by. Products of the same
-        bulk baskets get neighbouring ones, so that a basket fills few bitmaps.
+        bulk baskets get neighbouring ones, so that a basket fills few bitmaps. Among those the
+        rarest come first, which leaves the best sellers few later partners to count.
         """
         bulk = F.collect_list("bulk_no") if self.bulk_count else F.array().cast("array<bigint>")
         counted = self.items.groupBy("stock_code").agg(
             F.count("*").alias("invoices"), F.sort_array(bulk).alias("bulk")
         )
-        if self.bulk_count:
-            counted = counted.orderBy("bulk", "stock_code")
-        numbered = counted.withColumn("product_no", F.monotonically_increasing_id())
-        return Lookup.of(numbered.where(F.col("invoices") >= min_invoices), "stock_code")
+        frequent = counted.where(F.col("invoices") >= min_invoices)
+        numbered = with_position(frequent, ["bulk", "invoices", "stock_code"])
+        return Lookup.of(numbered.withColumnRenamed("position", "product_no"), "stock_code")
 
     def pair_counts(self, min_invoices: int) -> DataFrame:
         """The pairs ``code_a < code_b`` that share at least ``min_invoices`` baskets.
@@ -117,11 +117,17 @@ class Baskets:
         # Fewer products than there are tasks can have more than one task's share of the items.
         share = self.item_count / self.tasks
         dominant = products.rows.where(F.col("invoices") > share).select("product_no").collect()
+        number = "int(product_no)" if products.row_count < 2**31 else "product_no"
         members = items.selectExpr(
-            "basket AS group", "int(bulk_no IS NULL) AS weight", "product_no AS member"
+            "basket AS group", "int(bulk_no IS NULL) AS weight", f"{number} AS member"
         )
         tile_size = self.tile_size if self.bulk_count else None
-        return count_meetings(members, self.tasks, tile_size, [row.product_no for row in dominant])
+        met = count_meetings(members, self.tasks, tile_size, [row.product_no for row in dominant])
+        # A salted join hashes its keys, so they must have the type of ``product_no`` again.
+        return Meetings(
+            met.pairs.selectExpr("bigint(a) AS a", "bigint(b) AS b", "weight"),
+            met.totals.selectExpr("bigint(member) AS member", "weight"),
+        )
 
     def _bulk_partners(self, products: DataFrame) -> DataFrame:
         """A product's partners in bulk are the union of its baskets, which is taken as bitmaps.
