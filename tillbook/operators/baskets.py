@@ -195,7 +195,7 @@ def _distinct_where_long(
     is_long = F.isnull("basket") | (F.zeroifnull("size") > tile_size)
     marked = join_lookup(items, sizes.where(is_long), ["basket"], "left")
     distinct = checkpoint(marked.where(is_long).drop("size").distinct())
-    short = marked.where(~is_long).drop("size")
+    short = checkpoint(marked.where(~is_long).drop("size"))
     return short.union(distinct), sizes.where(~is_long).union(_sizes(distinct))
 
 
