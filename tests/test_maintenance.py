@@ -83,12 +83,15 @@ def test_a_delivery_is_read_once_for_its_versions_and_once_for_its_lines(spark,
     assert reads.value == 2 * 60_000
 
 
-@pytest.mark.parametrize("quantity", ["6", "many"])
+@pytest.mark.parametrize(
+    ("quantity", "varying"), [("6", "line_no"), ("many", "line_no"), ("6", "stock_code")]
+)
 def test_one_huge_invoice_is_shared_out_whether_or_not_it_loads(
-    spark, warehouse, monkeypatch, quantity
+    spark, warehouse, monkeypatch, quantity, varying
 ):
     monkeypatch.setattr("tillbook.session.MAX_ROWS_PER_SLICE", 10_000)
-    huge = [line(line_no=n, quantity=quantity if n else "6") for n in range(39_000)]
+    kind = type(line()[varying])
+    huge = [line(**{varying: kind(n)}, quantity=quantity if n else "6") for n in range(39_000)]
     others = [line(invoice_no=f"A{n}", invoice_ts=f"2010-12-{10 + n % 9}") for n in range(1000)]
     dedupe, sizes = maintenance.sorted_distinct, Counter()
 

@@ -14,8 +14,8 @@ from tillbook.storage import checkpoint, checkpoint_as_table, checkpoint_measuri
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 _VERSION = ("invoice_no", "file_date", "source_file")
-# Where tasks share a day, so many neighbouring lines of an invoice stay together and compress well.
-_RUN_LINES = 256
+# Tasks share a day by whole invoices, which compress well, unless one has more lines than this.
+_LONG_INVOICE = 5_000
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
 
@@ -157,9 +157,14 @@ def _day_shares(versions: DataFrame) -> DataFrame:
     The calendar bounds their number.
     """
     current = versions.where("NOT is_superseded").groupBy("_day")
-    days = current.agg(F.sum("lines").alias("lines"), F.bool_or("is_newest").alias("gets_rows"))
+    days = current.agg(
+        F.sum("lines").alias("lines"),
+        F.bool_or("is_newest").alias("gets_rows"),
+        (F.max("lines") > _LONG_INVOICE).alias("_by_line"),
+    )
     return days.where("gets_rows").selectExpr(
         "_day",
+        "_by_line",
         "lines / sum(lines) OVER () AS _share",
         "(sum(lines) OVER (ORDER BY _day) - lines) / sum(lines) OVER () AS _before",
     )
@@ -168,8 +173,8 @@ def _day_shares(versions: DataFrame) -> DataFrame:
 def _incoming(dated: DataFrame, superseded: Lookup, days: DataFrame, line_count: int) -> DataFrame:
     """The fact rows of the newest versions, gathered by the day with which their time begins."""
     current = superseded.join_to(dated.dropna(subset=list(_VERSION)), "anti")
-    run = F.xxhash64(*_VERSION, F.floor(F.col("line_no") / _RUN_LINES))
-    within_day = F.pmod(run, 2**32) / 2**32
+    lot = F.when(F.col("_by_line"), F.xxhash64(*current.columns)).otherwise(F.xxhash64(*_VERSION))
+    within_day = F.pmod(lot, 2**32) / 2**32
     placed = current.join(F.broadcast(days), "_day").select(
         *current.columns, (F.col("_before") + F.col("_share") * within_day).alias("_place")
     )
